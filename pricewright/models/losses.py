@@ -1,0 +1,81 @@
+"""Convex losses of a linear predictor, with the derivatives that Newton's method needs."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class RowTerms:
+    """A loss on each row of a block. Derivatives are taken with respect to the linear predictor.
+
+    Attributes:
+        smooth: the loss that is differentiated; the same as `loss` unless that has a kink.
+        cautious: a larger curvature, under which a step does not overshoot.
+        slack: how much of the distance to the true minimum the smoothing may hide.
+    """
+
+    error: np.ndarray
+    loss: np.ndarray
+    smooth: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
+    cautious: np.ndarray
+    slack: np.ndarray | float = 0.0
+
+
+@dataclass(frozen=True)
+class HuberLoss:
+    """Squared error up to `threshold`, and linear beyond it."""
+
+    threshold: float
+
+    def terms(self, target: np.ndarray, predictor: np.ndarray) -> RowTerms:
+        error = predictor - target
+        clipped = np.clip(error, -self.threshold, self.threshold)
+        loss = clipped * (2 * error - clipped)
+        cautious = 2 * self.threshold / np.maximum(np.abs(error), self.threshold)
+        return RowTerms(error, loss, loss, 2 * clipped, 2.0 * (clipped == error), cautious)
+
+
+@dataclass(frozen=True)
+class GammaLoss:
+    """Half the gamma deviance of a positive target, with the predictor as the logarithm of its mean."""
+
+    def terms(self, target: np.ndarray, predictor: np.ndarray) -> RowTerms:
+        log_ratio = np.log(target) - predictor
+        ratio = np.exp(log_ratio)
+        loss = ratio - log_ratio - 1
+        return RowTerms(np.exp(predictor) - target, loss, loss, 1 - ratio, ratio, np.maximum(ratio, 1.0))
+
+
+@dataclass(frozen=True)
+class PinballLoss:
+    """The loss whose minimum is a quantile. Its kink is smoothed over about `bandwidth`."""
+
+    quantile: float
+    bandwidth: float
+
+    def terms(self, target: np.ndarray, predictor: np.ndarray) -> RowTerms:
+        error = predictor - target
+        size, softened = np.abs(error), np.sqrt(error * error + self.bandwidth**2)
+        tilt, cautious = 0.5 - self.quantile, 0.5 / softened
+        return RowTerms(
+            error=error,
+            loss=tilt * error + size / 2,
+            smooth=tilt * error + softened / 2,
+            slope=tilt + error * cautious,
+            curvature=cautious * (self.bandwidth / softened) ** 2,
+            cautious=cautious,
+            # The duality gap of the exact problem at the minimum of the smooth one.
+            slack=size * (0.5 - size * cautious),
+        )
+
+    def sharpened(self, factor: float) -> PinballLoss:
+        """The same loss with less smoothing."""
+        return replace(self, bandwidth=self.bandwidth * factor)
+
+
+Loss = HuberLoss | GammaLoss | PinballLoss

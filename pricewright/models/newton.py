@@ -1,0 +1,126 @@
+"""Damped Newton minimisation of a convex loss over distributed rows.
+
+A pass over the data costs far more than the arithmetic in it. So each pass sums value, gradient and Hessian
+at several trial points, for several problems at once, and about ten passes replace the hundreds that a
+gradient method would need.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from pricewright.models.blocks import Block, BlockRows
+from pricewright.models.gram import solve_symmetric
+from pricewright.models.losses import Loss
+from pricewright.session import cached
+
+# Each pass tries these multiples of the damping that worked last.
+_DAMPING_FACTORS = (1 / 8, 1.0, 8.0)
+# The damping under which the remaining gain is estimated, and with which a search starts.
+_SLIGHT_DAMPING = 1 / 64
+
+
+@dataclass(frozen=True)
+class Point:
+    """The penalised sums at one choice of coefficients."""
+
+    coefficients: np.ndarray
+    damping: float
+    objective: float
+    smooth: float
+    slack: float
+    squared_error: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+    cautious_hessian: np.ndarray
+
+    def step(self, damping: float) -> np.ndarray:
+        """The Newton step from here, shortened where the loss is nearly flat."""
+        return -solve_symmetric(self.hessian + damping * self.cautious_hessian, self.gradient)
+
+
+class Search:
+    """The minimisation of a summed loss plus `penalty` times the squared weights.
+
+    It has converged once the estimated distance to the minimum is below `tolerance` times the objective, or
+    the objective itself is below `negligible`.
+    """
+
+    def __init__(self, loss: Loss, penalty: float, start: np.ndarray, tolerance: float, negligible: float):
+        self.loss = loss
+        self.penalty = penalty
+        self.tolerance = tolerance
+        self.negligible = negligible
+        self.trials = [(start, _SLIGHT_DAMPING)]
+        self.best: Point | None = None
+        self.passes = 0
+        self.converged = False
+        self._to_beat = math.inf
+
+    def advance(self, sums: Sequence[np.ndarray]) -> None:
+        """Take in the sums at the trial points and choose the next ones."""
+        self.passes += 1
+        points = [self._point(*trial, total) for trial, total in zip(self.trials, sums) if np.isfinite(total).all()]
+        improved = [point for point in points if point.smooth < self._to_beat]
+        if improved:
+            self.best = min(improved, key=lambda point: point.smooth)
+            self._to_beat = self.best.smooth
+        best = self.best
+        damping = best.damping if improved else self.trials[-1][1] * _DAMPING_FACTORS[-1] ** 2
+        self.trials = [(best.coefficients + best.step(damping * factor), damping * factor) for factor in _DAMPING_FACTORS]
+
+        gain = -float(best.gradient @ best.step(_SLIGHT_DAMPING))
+        allowed = self.tolerance * best.objective
+        self.converged = gain + best.slack <= allowed or best.objective <= self.negligible
+        if not self.converged and gain < best.slack:
+            # Slack falls with the square of the bandwidth. Values under the new loss start afresh.
+            self.loss = self.loss.sharpened(float(np.clip(math.sqrt(allowed / best.slack) / 2, 0.2, 0.7)))
+            self.trials.insert(0, (best.coefficients, damping))
+            self._to_beat = math.inf
+
+    def _point(self, coefficients: np.ndarray, damping: float, sums: np.ndarray) -> Point:
+        size = len(coefficients)
+        loss, smooth, slack, squared_error = sums[:4].tolist()
+        gradient, hessian, cautious = np.split(sums[4:].reshape(-1, size), [1, 1 + size])
+        penalties = np.where(np.arange(size) > 0, self.penalty, 0.0)
+        cost = float(penalties @ coefficients**2)
+        return Point(
+            coefficients=coefficients,
+            damping=damping,
+            objective=loss + cost,
+            smooth=smooth + cost,
+            slack=slack,
+            squared_error=squared_error,
+            gradient=gradient[0] + 2 * penalties * coefficients,
+            hessian=hessian + np.diag(2 * penalties),
+            cautious_hessian=cautious,
+        )
+
+
+def minimise(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> None:
+    """Advance all searches, sharing each pass over the rows, until they converge or run out of passes."""
+    with cached(rows.frame):
+        for _ in range(max_passes):
+            active = [search for search in searches if not search.converged]
+            if not active:
+                return
+            trials = [(search.loss, coefficients) for search in active for coefficients, _ in search.trials]
+            sums = iter(rows.sum(lambda block: _block_sums(block, trials)).reshape(len(trials), -1))
+            for search in active:
+                search.advance([next(sums) for _ in search.trials])
+
+
+def _block_sums(block: Block, trials: Sequence[tuple[Loss, np.ndarray]]) -> np.ndarray:
+    features, sums = block.features, []
+    # A wild trial may overflow; it is then passed over.
+    with np.errstate(over="ignore", invalid="ignore"):
+        for loss, coefficients in trials:
+            terms = loss.terms(block.target, features @ coefficients)
+            sums.append([terms.loss.sum(), terms.smooth.sum(), np.sum(terms.slack), terms.error @ terms.error])
+            sums.append(terms.slope @ features)
+            sums += [((features.T * weight) @ features).ravel() for weight in (terms.curvature, terms.cautious)]
+    return np.concatenate(sums)

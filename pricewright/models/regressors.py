@@ -1,0 +1,267 @@
+"""The regressors that a configuration can name. All of them leave the intercept unpenalised."""
+
+from __future__ import annotations
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, fields
+from typing import ClassVar
+
+import numpy as np
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import functions as F
+
+from pricewright.errors import EmptyColumnError, SettingsError
+from pricewright.functions.columns import col
+from pricewright.functions.metrics import error_metrics
+from pricewright.models.blocks import BlockRows
+from pricewright.models.dense import DenseDesign
+from pricewright.models.gram import r2_of
+from pricewright.models.losses import GammaLoss, HuberLoss, PinballLoss
+from pricewright.models.model import Fit, TreeModel
+from pricewright.models.newton import Search, minimise
+from pricewright.models.preparation import FEATURES
+from pricewright.models.training_set import TrainingSet
+from pricewright.session import cached
+from pricewright.sources.scratch import checkpoint_folder
+
+# The ridge penalty of the standard price model. It is not scaled by the number of rows.
+DEFAULT_ALPHA = 506.0
+
+# An error of this share of the typical target is rounding noise.
+_NOISE = 1e-9
+
+
+@dataclass(frozen=True)
+class Regressor(ABC):
+    """A family of models with its settings. Invalid settings are refused on construction."""
+
+    name: ClassVar[str]
+    # Numeric settings may be 0 unless they are listed here.
+    positive: ClassVar[tuple[str, ...]] = ()
+
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value, kind = getattr(self, field.name), type(field.default)
+            if type(value) is not kind and (kind, type(value)) != (float, int):
+                raise SettingsError(f"{self.name}: {field.name} must be a {kind.__name__}, not {value!r}")
+            if kind in (int, float) and not (0 <= value < math.inf and (value or field.name not in self.positive)):
+                raise SettingsError(f"{self.name}: {field.name} is out of range: {value}")
+
+    @abstractmethod
+    def fit(self, data: TrainingSet) -> Fit:
+        """Fit a model to the training set."""
+
+    def params(self) -> dict[str, str]:
+        """The family, as 'model', and every setting, as the run log keeps them."""
+        return {"model": self.name} | {name: str(value).removesuffix(".0") for name, value in asdict(self).items()}
+
+
+@dataclass(frozen=True)
+class Ridge(Regressor):
+    """Summed squared error plus `alpha` times the squared weights, for any number of levels.
+
+    `tolerance`, the allowed relative excess of the objective, matters only where the vocabulary is too wide
+    for a direct solution.
+    """
+
+    name = "ridge"
+    positive = ("tolerance",)
+    alpha: float = DEFAULT_ALPHA
+    fit_intercept: bool = True
+    tolerance: float = 1e-16
+
+    def fit(self, data: TrainingSet) -> Fit:
+        return data.design.ridge(self.alpha, self.fit_intercept, tolerance=self.tolerance)
+
+
+@dataclass(frozen=True)
+class LeastSquares(Regressor):
+    """Squared error alone. Indicators are collinear, so one of many equally good solutions is returned."""
+
+    name = "least_squares"
+    fit_intercept: bool = True
+
+    def fit(self, data: TrainingSet) -> Fit:
+        return data.design.ridge(0.0, self.fit_intercept)
+
+
+@dataclass(frozen=True)
+class ElasticNet(Regressor):
+    """Half the mean squared error plus `l1` times the absolute and `l2` times the squared weights."""
+
+    name = "elastic_net"
+    positive = ("tolerance", "max_iterations")
+    l1: float = 2000.0
+    l2: float = 0.005
+    tolerance: float = 1e-10
+    max_iterations: int = 20_000
+
+    def fit(self, data: TrainingSet) -> Fit:
+        design = data.dense_design(self.name)
+        coefficients, sweeps, settled = design.gram.elastic_net(self.l1, self.l2, self.tolerance, self.max_iterations)
+        rows, mse, r2_score = design.gram.quality(design.gram.squared_error(coefficients))
+        weights = coefficients[1:]
+        objective = float(mse / 2 + self.l1 * np.abs(weights).sum() + self.l2 * weights @ weights)
+        return Fit(design.model(coefficients), rows, mse, r2_score, objective, sweeps, settled)
+
+
+@dataclass(frozen=True)
+class Huber(Regressor):
+    """Like ridge, but an error beyond `threshold` counts linearly, so wrong prices cannot pull far."""
+
+    name = "huber"
+    positive = ("threshold", "tolerance", "max_iterations")
+    threshold: float = 100_000.0
+    alpha: float = DEFAULT_ALPHA
+    tolerance: float = 1e-7
+    max_iterations: int = 100
+
+    def fit(self, data: TrainingSet) -> Fit:
+        design = data.dense_design(self.name)
+        negligible = design.gram.rows * _noise(design) ** 2
+        search = Search(HuberLoss(self.threshold), self.alpha, design.gram.ridge(self.alpha), self.tolerance, negligible)
+        minimise(BlockRows.of(data.encoded(), data.preparation), [search], self.max_iterations)
+        return _searched_fit(design, search, search.best.objective)
+
+
+@dataclass(frozen=True)
+class Gamma(Regressor):
+    """A multiplicative model: half the mean gamma deviance plus `l2` times the squared weights.
+
+    It is fitted on the rows with a positive target, and its predictions are positive.
+    """
+
+    name = "gamma"
+    positive = ("tolerance", "max_iterations")
+    l2: float = 0.0005
+    tolerance: float = 1e-6
+    max_iterations: int = 100
+
+    def fit(self, data: TrainingSet) -> Fit:
+        design, target = data.dense_design(self.name), col(data.layout.target)
+        positive = data.encoded().where(target > 0)
+        rows, mean, variance = positive.agg(F.count("*"), F.avg(target), F.var_pop(target - design.gram.offset)).first()
+        if rows == 0:
+            raise EmptyColumnError(f"no training row has a positive '{data.layout.target}'")
+        start = np.concatenate([[math.log(mean)], np.zeros(data.preparation.width)])
+        search = Search(GammaLoss(), self.l2 * rows, start, self.tolerance, negligible=rows * 1e-14)
+        minimise(BlockRows.of(positive, data.preparation), [search], self.max_iterations)
+        best = search.best
+        mse = best.squared_error / rows
+        model = design.model(best.coefficients, log_link=True)
+        return Fit(model, rows, mse, r2_of(rows, mse, variance), best.objective / rows, search.passes, search.converged)
+
+
+@dataclass(frozen=True)
+class Quantile(Regressor):
+    """The linear model, without a penalty, that `percentile` percent of the targets lie below."""
+
+    name = "quantile"
+    positive = ("percentile", "tolerance", "max_iterations")
+    percentile: float = 50.0
+    tolerance: float = 1e-3
+    max_iterations: int = 100
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.percentile >= 100:
+            raise SettingsError(f"{self.name}: percentile is out of range: {self.percentile}")
+
+    def fit(self, data: TrainingSet) -> Fit:
+        return self.fit_together([self], data)[0]
+
+    @classmethod
+    def fit_together(cls, regressors: Sequence[Quantile], data: TrainingSet) -> list[Fit]:
+        """Fit several percentiles in the same passes over the rows."""
+        design = data.dense_design(cls.name)
+        rows, noise, start = design.gram.rows, _noise(design), design.gram.ridge(0.0)
+        bandwidth = max(math.sqrt(design.gram.squared_error(start) / rows) / 8, noise)
+        searches = [
+            Search(PinballLoss(each.percentile / 100, bandwidth), 0.0, start, each.tolerance, rows * noise)
+            for each in regressors
+        ]
+        max_passes = max(each.max_iterations for each in regressors)
+        minimise(BlockRows.of(data.encoded(), data.preparation), searches, max_passes)
+        return [_searched_fit(design, search, search.best.objective / rows) for search in searches]
+
+
+@dataclass(frozen=True)
+class _Trees(Regressor):
+    positive = ("trees", "max_depth", "max_bins", "min_leaf_rows", "learning_rate")
+    trees: int = 30
+    max_depth: int = 8
+    max_bins: int = 32
+    min_leaf_rows: int = 10
+    seed: int = 42
+
+    @abstractmethod
+    def _estimator(self) -> RandomForestRegressor | GBTRegressor:
+        """The MLlib estimator, with the settings that only this family has."""
+
+    def fit(self, data: TrainingSet) -> Fit:
+        checkpoint_folder(data.rows.sparkSession)
+        estimator = self._estimator().setParams(
+            featuresCol=FEATURES,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=self.seed,
+        )
+        assembled = data.preparation.assemble(data.encoded())
+        with cached(assembled.select(FEATURES, col(data.layout.target).alias("label"))) as rows:
+            ensemble = estimator.fit(rows)
+            metrics = error_metrics(F.col("prediction"), F.col("label"), "row_count", "mse", "r2_score")
+            quality = ensemble.transform(rows).agg(*metrics).first()
+        return Fit(TreeModel(data.preparation, ensemble), *quality, iterations=self.trees)
+
+
+@dataclass(frozen=True)
+class RandomForest(_Trees):
+    """The mean of regression trees, each grown on a resample of the rows."""
+
+    name = "random_forest"
+
+    def _estimator(self) -> RandomForestRegressor:
+        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="0.5")
+
+
+@dataclass(frozen=True)
+class BoostedTrees(_Trees):
+    """A sum of shallow regression trees, each grown on the errors of those before it."""
+
+    name = "boosted_trees"
+    trees: int = 20
+    max_depth: int = 4
+    learning_rate: float = 0.1
+
+    def _estimator(self) -> GBTRegressor:
+        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate)
+
+
+FAMILIES = {
+    family.name: family
+    for family in (Ridge, LeastSquares, ElasticNet, Huber, Gamma, Quantile, RandomForest, BoostedTrees)
+}
+
+
+def regressor_from(settings: Mapping) -> Regressor:
+    """The regressor that a configuration names under 'model', with its other entries as settings."""
+    settings = dict(settings)
+    name = settings.pop("model", None)
+    if name not in FAMILIES:
+        raise SettingsError(f"unknown model {name!r}; choose one of {', '.join(FAMILIES)}")
+    unknown = settings.keys() - {field.name for field in fields(FAMILIES[name])}
+    if unknown:
+        raise SettingsError(f"{name} has no setting {', '.join(sorted(unknown))}")
+    return FAMILIES[name](**settings)
+
+
+def _noise(design: DenseDesign) -> float:
+    return _NOISE * (abs(design.gram.target_mean) or 1.0)
+
+
+def _searched_fit(design: DenseDesign, search: Search, objective: float) -> Fit:
+    quality = design.gram.quality(search.best.squared_error)
+    return Fit(design.model(search.best.coefficients), *quality, objective, search.passes, search.converged)
