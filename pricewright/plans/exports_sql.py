@@ -45,7 +45,7 @@ CSV_INFER_TYPES = f"""WITH {_LINES},
 cells AS (
     SELECT file_name, place, column_name, row_no, fields[place] AS value
     FROM (SELECT file_name, generate_subscripts(header, 1) AS place, unnest(header) AS column_name FROM headers)
-    LEFT JOIN lines USING (file_name))
+    LEFT JOIN (SELECT * FROM lines WHERE NOT broken) USING (file_name))
 SELECT file_name, (place - 1)::INT AS column_index, column_name, count(row_no) AS data_rows,
        count(row_no) - count(value) AS missing_rows,
        CASE WHEN missing_rows = 0 AND bool_and(regexp_full_match(value, ' *[+-]?[0-9]+ *')

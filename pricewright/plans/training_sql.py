@@ -26,7 +26,8 @@ SCORE_LISTINGS = f"{SCORED_TEST_ROWS} SELECT row_id, prediction, reason FROM sco
 _LOGGED_RUNS = "(SELECT DISTINCT *, [entry FOR entry IN params IF entry.name = 'alpha'][1].value AS alpha FROM training_runs)"
 
 RECORD_TRAINING_RUN = f"""{PRICE_MODEL}
-SELECT run_id, experiment, commit_id, alpha, nullif(r2_score, 'NaN') AS r2_score, nullif(mse, 'NaN') AS mse
+SELECT run_id, experiment, commit_id, alpha, if(isnan(r2_score), NULL, r2_score) AS r2_score,
+       if(isnan(mse), NULL, mse) AS mse
 FROM {_LOGGED_RUNS} WHERE run_id <> 'current'
 UNION ALL SELECT 'current', 'Ridge best params', 'abc123', '506', r2_score, mse FROM quality"""
 
