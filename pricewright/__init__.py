@@ -17,6 +17,7 @@ from pricewright.models.regressors import (
     Gamma,
     Huber,
     LeastSquares,
+    MLlib,
     Quantile,
     RandomForest,
     Ridge,
@@ -34,6 +35,7 @@ __all__ = [
     "Huber",
     "Layout",
     "LeastSquares",
+    "MLlib",
     "OutputFolder",
     "PricewrightError",
     "Quantile",

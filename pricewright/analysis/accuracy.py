@@ -12,6 +12,7 @@ from pricewright.models.model import Model
 from pricewright.operators.dedup import identity
 from pricewright.operators.medians import group_order_statistic
 from pricewright.operators.ordering import number_rows
+from pricewright.sources.scratch import materialize
 
 
 def prediction_errors(rows: DataFrame, model: Model) -> DataFrame:
@@ -71,10 +72,13 @@ def errors_by_segment(rows: DataFrame, model: Model, columns: Sequence[str]) ->
 
 def errors_by_group(rows: DataFrame, model: Model, key: str) -> DataFrame:
     """Per value of `key`: rows, bias, exact median absolute error and share of all squared error."""
-    order, error = model.preparation.layout.order, F.col("error")
-    errors = prediction_errors(rows, model).select(col(key), col(order), error, F.abs(error).alias("size"))
-    sums = [F.avg(error).alias("bias"), F.sum(error * error).alias("squared")]
-    groups = group_order_statistic(errors, [key], "size", order, aggregates=sums)
+    by_size = (
+        prediction_errors(rows, model)
+        .groupBy(col(key), F.abs("error").alias("size"))
+        .agg(F.count("*").alias("count"), F.sum("error").alias("error"))
+    )
+    sums = [(F.sum("error") / F.sum("count")).alias("bias"), F.sum(F.col("size") ** 2 * F.col("count")).alias("squared")]
+    groups = materialize(group_order_statistic(by_size, [key], "size", aggregates=sums))
     total = groups.agg(F.sum("squared")).first()[0]
     return groups.select(
         col(key),

@@ -46,8 +46,8 @@ def price_ranges(rows: DataFrame, model: Model, key: str, coverage_percent: int)
     def conformal_rank(count: Column) -> list[Column]:
         return [F.call_function("div", coverage_percent * (count + 1) + 99, F.lit(100))]
 
-    errors = prediction_errors(rows, model).select(*cols([key, layout.order]), F.abs("error").alias("size"))
-    margins = group_order_statistic(errors, [key], "size", layout.order, conformal_rank)
+    sizes = prediction_errors(rows, model).groupBy(col(key), F.abs("error").alias("size")).count()
+    margins = group_order_statistic(sizes, [key], "size", conformal_rank)
     unpriced = model.priced(rows.where(finite(col(layout.target)).isNull()))
     return lookup(unpriced.select(*cols([key, layout.order]), "prediction"), margins, [key]).select(
         col(layout.order),

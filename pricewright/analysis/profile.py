@@ -78,18 +78,22 @@ def price_conflicts(rows: DataFrame, layout: Layout) -> DataFrame:
     listings = rows.select(order, price, *identity(rows, {layout.order, layout.target}))
     listings = listings.withColumn("_listing", F.xxhash64(*cols(keys)))
     suspects = listings.groupBy("_listing").agg((F.min(price) < F.max(price)).alias("_differs")).where("_differs")
+    by_price = (
+        lookup(listings, suspects.select("_listing"), ["_listing"], "inner")
+        .groupBy("_listing", *cols(keys), price)
+        .agg(F.count("*").alias("count"), F.min(order).alias("_first"))
+    )
     summary = [
-        F.min(order).alias("kept_row_id"),
-        F.min_by(price, order).alias("kept_price"),
-        F.count("*").alias("copies"),
-        F.count_distinct(price).alias("distinct_prices"),
+        F.min("_first").alias("kept_row_id"),
+        F.min_by(price, "_first").alias("kept_price"),
+        F.sum("count").alias("copies"),
+        F.count(price).alias("distinct_prices"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
     ]
-    candidates = lookup(listings, suspects.select("_listing"), ["_listing"], "inner")
-    groups = group_order_statistic(candidates, ["_listing", *keys], layout.target, layout.order, aggregates=summary)
-    conflicts = groups.where(F.col("distinct_prices") > 1).withColumnRenamed("statistic", "median_price")
-    return conflicts.drop("_listing", "value_count", *keys)
+    groups = group_order_statistic(by_price, ["_listing", *keys], layout.target, aggregates=summary)
+    conflicts = groups.where(F.col("distinct_prices") > 1)
+    return conflicts.withColumn("median_price", F.col("statistic")).drop("_listing", "statistic", "value_count", *keys)
 
 
 def correlations(data: TrainingSet) -> DataFrame:

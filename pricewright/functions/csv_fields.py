@@ -16,8 +16,9 @@ MISSING_MARKERS = (
 )
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-# A quote is special only at the start of a field.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"[^,]*+|[^",][^,]*+|)'
+# A quote is special only at the start of a field. One that is never closed takes the rest of the line.
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,]*+'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def split_fields(line: Column) -> Column:
@@ -28,7 +29,7 @@ def split_fields(line: Column) -> Column:
 
 def has_unclosed_quote(line: Column) -> Column:
     """Whether some field opens a quote that the line never closes."""
-    return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
 def unless_missing(field: Column) -> Column:
@@ -48,10 +49,10 @@ def is_long(field: Column) -> Column:
 
 def is_boolean(field: Column) -> Column:
     """Whether the field is 'true' or 'false', in any case."""
-    return field.rlike(r"\A(?i:true|false)\z")
+    return (F.octet_length(field) <= 5) & field.rlike(r"\A(?i:true|false)\z")
 
 
 def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+    quoted = rf'\A"({_INSIDE_QUOTES})"?+'
+    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted, ""))).otherwise(field)

@@ -22,22 +22,23 @@ class UnitRule:
     strip: tuple[str, ...]
     bare_unit_is_missing: bool = False
 
-    def number(self, text: Column) -> Column:
-        """The number in front of the unit, or null if what stands there is not a decimal number."""
-        remainder = self._without_unit(text)
-        return F.when(remainder.rlike(rf"\A\s*+{DECIMAL}\s*+\z"), remainder.cast("double"))
+    def without_unit(self, text: Column) -> Column:
+        """What stands in front of the unit."""
+        for characters in self.strip:
+            text = F.rtrim(text, F.lit(characters))
+        return text
 
     def is_malformed(self, text: Column, number: Column) -> Column:
         """Whether `text`, which was read as `number`, is faulty rather than just missing."""
         unreadable = number.isNull() & text.isNotNull()
         if self.bare_unit_is_missing:
-            return unreadable & self._without_unit(text).rlike(r"\S")
+            return unreadable & self.without_unit(text).rlike(r"\S")
         return unreadable
 
-    def _without_unit(self, text: Column) -> Column:
-        for characters in self.strip:
-            text = F.rtrim(text, F.lit(characters))
-        return text
+
+def decimal_number(text: Column) -> Column:
+    """The text as a double, or null unless it is a decimal number with at most white space around it."""
+    return F.when(text.rlike(rf"\A\s*+{DECIMAL}\s*+\z"), text.cast("double"))
 
 
 def unit_of(text: Column) -> Column:

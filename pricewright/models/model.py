@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +70,13 @@ class LinearModel(Model):
 
 
 @dataclass(frozen=True)
-class TreeModel(Model):
-    """An MLlib tree ensemble on the assembled features."""
+class MLlibModel(Model):
+    """A regression model of MLlib, such as a tree ensemble, on the assembled features."""
 
-    ensemble: RandomForestRegressionModel | GBTRegressionModel
+    fitted: Transformer
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        predicted = self.ensemble.transform(self.preparation.assemble(encoded).drop("prediction"))
+        predicted = self.fitted.transform(self.preparation.assemble(encoded).drop("prediction"))
         positions = sum(map(position_of, self.preparation.layout.categorical), F.lit(0))
         return predicted.withColumn("prediction", F.when(positions.isNotNull(), F.col("prediction"))).drop(FEATURES)
 

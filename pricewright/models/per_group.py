@@ -79,7 +79,10 @@ class GroupModels:
         layout.check_features(rows.schema)
         models = self.read().where(F.col("status") == "ok")
         keyed = rows.select(*cols([layout.order, *layout.features]), col(notes["group"]).cast("string").alias("_group"))
-        joined = lookup(keyed, models.select(F.col("group").alias("_group"), F.struct("*").alias("_model")), ["_group"])
+        # Arrays in feature order are smaller than the stored maps, and need no search.
+        arrays = [F.map_values(name).alias(name) for name in ("medians", "means", "scales", "weights", "level_weights")]
+        state = F.struct("intercept", "wide_version", *arrays)
+        joined = lookup(keyed, models.select(F.col("group").alias("_group"), state.alias("_model")), ["_group"])
         version = F.col("_model.wide_version")
         scored = [_score_by_row_model(joined.where(version.isNull()), layout)]
         if self._wide.versions():
@@ -128,8 +131,8 @@ def _with_light_medians(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _with_heavy_medians(rows: DataFrame, layout: Layout) -> DataFrame:
-    values = rows.select("_group", col(layout.order), stack({name: col(name) for name in layout.numbers}, "_value"))
-    medians = group_order_statistic(values, ["_group", "column_name"], "_value", layout.order)
+    values = rows.select("_group", stack({name: col(name) for name in layout.numbers}, "value"))
+    medians = group_order_statistic(values.groupBy(*values.columns).count(), ["_group", "column_name"], "value")
     by_column = [F.max(F.when(F.col("column_name") == name, F.col("statistic"))) for name in layout.numbers]
     return lookup(rows, medians.groupBy("_group").agg(F.array(*by_column).alias("_medians")), ["_group"])
 
@@ -194,16 +197,19 @@ def _solve_group(levels: list[list[str]], sums: np.ndarray, medians: list[float]
 def _score_by_row_model(rows: DataFrame, layout: Layout) -> DataFrame:
     """Price rows that carry their group's fitted state in the struct `_model`."""
     model = F.col("_model")
-    level_effects = {name: F.try_element_at(model["level_weights"][name], col(name)) for name in layout.categorical}
+    level_effects = {
+        name: F.try_element_at(F.get(model["level_weights"], index), col(name))
+        for index, name in enumerate(layout.categorical)
+    }
     checks = [
         *screening.training_checks(layout),
         screening.Check(NO_GROUP_MODEL, "_group", model.isNull()),
         *[screening.Check(screening.UNSEEN_LEVEL, name, effect.isNull()) for name, effect in level_effects.items()],
     ]
     total = sum(level_effects.values(), model["intercept"])
-    for name in layout.numeric:
-        value = filled(layout, name, model["medians"][name])
-        total += (value - model["means"][name]) / model["scales"][name] * model["weights"][name]
+    for index, name in enumerate(layout.numeric):
+        median, mean, scale, weight = (F.get(model[field], index) for field in ("medians", "means", "scales", "weights"))
+        total += (filled(layout, name, median) - mean) / scale * weight
     reason = F.col(screening.REASON)
     judged = screening.with_verdict(screening.parse_numbers(rows, layout), checks)
     return judged.withColumns({"prediction": F.when(reason.isNull(), total), "reason": reason})

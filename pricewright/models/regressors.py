@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, field, fields, replace
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml import regression
 from pyspark.sql import functions as F
 
 from pricewright.errors import EmptyColumnError, SettingsError
@@ -19,7 +20,7 @@ from pricewright.models.blocks import BlockRows
 from pricewright.models.dense import DenseDesign
 from pricewright.models.gram import r2_of
 from pricewright.models.losses import GammaLoss, HuberLoss, PinballLoss
-from pricewright.models.model import Fit, TreeModel
+from pricewright.models.model import Fit, MLlibModel
 from pricewright.models.newton import Search, minimise
 from pricewright.models.preparation import FEATURES
 from pricewright.models.training_set import TrainingSet
@@ -32,6 +33,8 @@ DEFAULT_ALPHA = 506.0
 # An error of this share of the typical target is rounding noise.
 _NOISE = 1e-9
 
+_ACCEPTED_TYPES = {float: (float, int), int: (int,), bool: (bool,), str: (str,)}
+
 
 @dataclass(frozen=True)
 class Regressor(ABC):
@@ -42,12 +45,12 @@ class Regressor(ABC):
     positive: ClassVar[tuple[str, ...]] = ()
 
     def __post_init__(self) -> None:
-        for field in fields(self):
-            value, kind = getattr(self, field.name), type(field.default)
-            if type(value) is not kind and (kind, type(value)) != (float, int):
-                raise SettingsError(f"{self.name}: {field.name} must be a {kind.__name__}, not {value!r}")
-            if kind in (int, float) and not (0 <= value < math.inf and (value or field.name not in self.positive)):
-                raise SettingsError(f"{self.name}: {field.name} is out of range: {value}")
+        for name, kind in ((setting.name, type(setting.default)) for setting in fields(self)):
+            value = getattr(self, name)
+            if kind in _ACCEPTED_TYPES and type(value) not in _ACCEPTED_TYPES[kind]:
+                raise SettingsError(f"{self.name}: {name} must be of type {kind.__name__}, not {value!r}")
+            if kind in (int, float) and not (0 <= value < math.inf and (value or name not in self.positive)):
+                raise SettingsError(f"{self.name}: {name} is out of range: {value}")
 
     @abstractmethod
     def fit(self, data: TrainingSet) -> Fit:
@@ -188,33 +191,44 @@ class Quantile(Regressor):
 
 
 @dataclass(frozen=True)
-class _Trees(Regressor):
-    positive = ("trees", "max_depth", "max_bins", "min_leaf_rows", "learning_rate")
-    trees: int = 30
-    max_depth: int = 8
-    max_bins: int = 32
-    min_leaf_rows: int = 10
-    seed: int = 42
+class MLlib(Regressor):
+    """Any regressor of `pyspark.ml.regression`, by its class name and with its own `settings`."""
 
-    @abstractmethod
-    def _estimator(self) -> RandomForestRegressor | GBTRegressor:
-        """The MLlib estimator, with the settings that only this family has."""
+    name = "mllib"
+    estimator: str = "DecisionTreeRegressor"
+    settings: Mapping = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        kind = vars(regression).get(self.estimator)
+        if not (isinstance(kind, type) and issubclass(kind, regression.Regressor)):
+            raise SettingsError(f"pyspark.ml.regression has no regressor {self.estimator!r}")
+        unknown = self.settings.keys() - inspect.signature(kind).parameters.keys()
+        if unknown:
+            raise SettingsError(f"{self.estimator} has no setting {', '.join(sorted(unknown))}")
 
     def fit(self, data: TrainingSet) -> Fit:
         checkpoint_folder(data.rows.sparkSession)
-        estimator = self._estimator().setParams(
-            featuresCol=FEATURES,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=self.seed,
-        )
+        estimator = vars(regression)[self.estimator](featuresCol=FEATURES, **self.settings)
         assembled = data.preparation.assemble(data.encoded())
         with cached(assembled.select(FEATURES, col(data.layout.target).alias("label"))) as rows:
-            ensemble = estimator.fit(rows)
+            fitted = estimator.fit(rows)
             metrics = error_metrics(F.col("prediction"), F.col("label"), "row_count", "mse", "r2_score")
-            quality = ensemble.transform(rows).agg(*metrics).first()
-        return Fit(TreeModel(data.preparation, ensemble), *quality, iterations=self.trees)
+            return Fit(MLlibModel(data.preparation, fitted), *fitted.transform(rows).agg(*metrics).first())
+
+
+@dataclass(frozen=True)
+class _Trees(Regressor):
+    positive = ("trees", "max_depth", "max_bins", "min_leaf_rows", "learning_rate")
+    trees: int = 30
+    max_depth: int = 7
+    max_bins: int = 32
+    min_leaf_rows: int = 8
+    seed: int = 42
+
+    def _grow(self, data: TrainingSet, estimator: str, **settings) -> Fit:
+        shape = {"maxDepth": self.max_depth, "maxBins": self.max_bins, "minInstancesPerNode": self.min_leaf_rows}
+        return replace(MLlib(estimator, shape | settings | {"seed": self.seed}).fit(data), iterations=self.trees)
 
 
 @dataclass(frozen=True)
@@ -223,8 +237,8 @@ class RandomForest(_Trees):
 
     name = "random_forest"
 
-    def _estimator(self) -> RandomForestRegressor:
-        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="0.5")
+    def fit(self, data: TrainingSet) -> Fit:
+        return self._grow(data, "RandomForestRegressor", numTrees=self.trees, featureSubsetStrategy="0.5")
 
 
 @dataclass(frozen=True)
@@ -233,16 +247,16 @@ class BoostedTrees(_Trees):
 
     name = "boosted_trees"
     trees: int = 20
-    max_depth: int = 4
-    learning_rate: float = 0.1
+    max_depth: int = 3
+    learning_rate: float = 0.4
 
-    def _estimator(self) -> GBTRegressor:
-        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate)
+    def fit(self, data: TrainingSet) -> Fit:
+        return self._grow(data, "GBTRegressor", maxIter=self.trees, stepSize=self.learning_rate)
 
 
 FAMILIES = {
     family.name: family
-    for family in (Ridge, LeastSquares, ElasticNet, Huber, Gamma, Quantile, RandomForest, BoostedTrees)
+    for family in (Ridge, LeastSquares, ElasticNet, Huber, Gamma, Quantile, RandomForest, BoostedTrees, MLlib)
 }
 
 
@@ -252,7 +266,7 @@ def regressor_from(settings: Mapping) -> Regressor:
     name = settings.pop("model", None)
     if name not in FAMILIES:
         raise SettingsError(f"unknown model {name!r}; choose one of {', '.join(FAMILIES)}")
-    unknown = settings.keys() - {field.name for field in fields(FAMILIES[name])}
+    unknown = settings.keys() - {setting.name for setting in fields(FAMILIES[name])}
     if unknown:
         raise SettingsError(f"{name} has no setting {', '.join(sorted(unknown))}")
     return FAMILIES[name](**settings)

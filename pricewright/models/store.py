@@ -11,18 +11,16 @@ from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml import regression
 from pyspark.sql import SparkSession
 
 from pricewright.errors import StateError
 from pricewright.layout import Layout
-from pricewright.models.model import LinearModel, Model, TreeModel
+from pricewright.models.model import LinearModel, MLlibModel, Model
 from pricewright.models.preparation import Preparation
 from pricewright.operators.vocabulary import InlineVocabulary, Span, TableVocabulary, Vocabulary
 from pricewright.sources.stored import CommitLog
 
-_ENSEMBLES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
-
 
 class ModelStore:
     """Numbered versions in a folder, one of which is live. Earlier versions stay loadable."""
@@ -65,10 +63,10 @@ class ModelStore:
     def load(self, version: int | None = None) -> Model:
         """A saved model, by default the live one."""
         with self._reading(version) as entry:
-            if "trees" not in entry:
+            if "mllib" not in entry:
                 return LinearModel(self._preparation(entry), **entry["linear"])
-            reader = _ENSEMBLES[entry["trees"]["kind"]].read().session(self.spark)
-            return TreeModel(self._preparation(entry), reader.load(f"{self.folder}/{entry['trees']['name']}"))
+            reader = vars(regression)[entry["mllib"]["kind"]].read().session(self.spark)
+            return MLlibModel(self._preparation(entry), reader.load(f"{self.folder}/{entry['mllib']['name']}"))
 
     def load_preparation(self, version: int | None = None) -> Preparation:
         """The medians, moments and levels of a version, by default the live one."""
@@ -97,10 +95,10 @@ class ModelStore:
             case LinearModel():
                 linear = {"intercept": state.intercept, "weights": state.weights, "log_link": state.log_link}
                 return self._describe(state.preparation) | {"linear": linear}
-            case TreeModel():
-                state.ensemble.write().session(self.spark).save(f"{self.folder}/{name}")
-                trees = {"kind": type(state.ensemble).__name__, "name": name}
-                return self._describe(state.preparation) | {"trees": trees}
+            case MLlibModel():
+                state.fitted.write().session(self.spark).save(f"{self.folder}/{name}")
+                mllib = {"kind": type(state.fitted).__name__, "name": name}
+                return self._describe(state.preparation) | {"mllib": mllib}
             case Preparation():
                 numbers = {"medians": state.medians, "means": state.means, "scales": state.scales}
                 return self._describe(state.vocabulary) | {"layout": asdict(state.layout), **numbers}

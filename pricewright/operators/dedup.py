@@ -39,8 +39,12 @@ def keep_first(rows: DataFrame, order: str, ignore: Collection[str] = ()) -> Dat
 
 def not_among(rows: DataFrame, others: DataFrame, keys: Collection[str]) -> DataFrame:
     """The rows whose keys no row of `others` has. Both sides are deduplicated, so no key is hot."""
-    left, right = rows.withColumn("_key", F.struct(*cols(keys))), others.select(F.struct(*cols(keys)).alias("_key"))
-    return left.join(right, "_key", "left_anti").drop("_key")
+
+    def keyed(table: DataFrame) -> DataFrame:
+        # The hash goes first so that the join sorts by a number and rarely has to compare the text.
+        return table.withColumns({"_hash": F.xxhash64(*cols(keys)), "_key": F.struct(*cols(keys))})
+
+    return keyed(rows).join(keyed(others), ["_hash", "_key"], "left_anti").drop("_hash", "_key")
 
 
 def one_after_another(tables: Sequence[DataFrame], order: str) -> DataFrame:

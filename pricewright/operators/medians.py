@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols, constant
-from pricewright.operators.ordering import number_rows
-from pricewright.operators.skew import lookup, measured
+from pricewright.operators.ordering import running_sums
 
 # One pass returns about this many buckets at most, whatever the number of rows.
 BUCKETS_PER_PASS = 1 << 21
@@ -74,35 +73,26 @@ def middle_ranks(count: Column) -> list[Column]:
 
 
 def group_order_statistic(
-    rows: DataFrame,
+    counted: DataFrame,
     keys: Sequence[str],
     value: str,
-    unique: str,
     ranks: Callable[[Column], list[Column]] = middle_ranks,
     aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: `statistic`, the mean of its values at the given ranks, `value_count` and the `aggregates`.
 
-    `ranks` maps a group's number of non-null values to ranks from 1; the default gives the median. Ranks
-    that do not exist give null. The table is numbered in the order of keys, value and the `unique` column,
-    which turns every rank into a row number to look up, so groups may be as many or as large as they like.
+    `counted` has one row per group and distinct value, with its `count`. `ranks` maps a group's number of
+    non-null values to ranks from 1; the default gives the median, and a rank that does not exist gives null.
+    Ranks come from a sliced running sum, so groups may be as many or as large as they like.
     """
-    order = [*cols(keys), col(value).asc_nulls_last(), col(unique)]
-    numbered, _ = number_rows(rows, order, "_number")
-    groups, size = measured(
-        numbered.groupBy(*cols(keys)).agg(
-            F.min("_number").alias("_first"), F.count(col(value)).alias("value_count"), *aggregates
-        )
-    )
-    wanted_ranks = ranks(F.col("value_count"))
-    wanted = (
-        groups.select("_first", "value_count", F.explode(F.array_distinct(F.array(*wanted_ranks))).alias("rank"))
-        .where(F.col("rank").between(1, F.col("value_count")))
-        .select("_first", (F.col("_first") + F.col("rank") - 1).alias("_number"))
-    )
-    picked = lookup(numbered.select("_number", col(value)), wanted, ["_number"], "inner", size * len(wanted_ranks))
-    statistics = picked.groupBy("_first").agg(F.avg(col(value)).alias("statistic"))
-    return groups.join(statistics, "_first", "left").drop("_first")
+    weighed = counted.withColumn("_values", F.when(col(value).isNotNull(), F.col("count")).otherwise(0))
+    before, total = F.col("_values_before"), F.col("_values_total")
+    picks = [
+        F.max(F.when((rank > before) & (rank <= before + F.col("_values")), col(value).cast("double")))
+        for rank in ranks(total)
+    ]
+    groups = running_sums(weighed, keys, [value], ["_values"]).groupBy(*cols(keys))
+    return groups.agg((sum(picks) / len(picks)).alias("statistic"), F.max(total).alias("value_count"), *aggregates)
 
 
 def _logarithmic_bucket(series: int) -> Column:

@@ -30,14 +30,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `<column>_before`, the sum over the earlier rows of the group, and `<column>_total`."""
     sliced = _sorted_slices(rows, cols([*keys, *order]))
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy("_sliced_group")
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         _with_group(sliced, keys)
-        .groupBy("_group", "_slice")
+        .groupBy("_sliced_group", "_slice")
         .agg(*[F.sum(name).alias(name) for name in columns])
         .select(
-            "_group",
+            "_sliced_group",
             "_slice",
             F.count("*").over(group).alias("_slices"),
             *[F.sum(name).over(earlier_slices).alias(f"_earlier_{name}") for name in columns],
@@ -58,12 +58,12 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], col
 def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Replace each null in `column` with the latest earlier value of its group, if there is one."""
     sliced = _sorted_slices(rows, cols([*keys, *order]))
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("_sliced_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         _with_group(sliced, keys)
-        .groupBy("_group", "_slice")
+        .groupBy("_sliced_group", "_slice")
         .agg(F.max_by(col(column), F.when(col(column).isNotNull(), F.col("_place"))).alias("_last"))
-        .select("_group", "_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_carried"))
+        .select("_sliced_group", "_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     so_far = Window.partitionBy("_slice", *cols(keys)).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
@@ -84,9 +84,9 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys are wrapped in a struct so that null keys match each other in a join."""
-    return rows.withColumn("_group", F.struct(*cols(keys)))
+    return rows.withColumn("_sliced_group", F.struct(*cols(keys)))
 
 
 def _join_carried(sliced: DataFrame, keys: Sequence[str], carried: DataFrame) -> DataFrame:
     """Only a slice's first and last group can reach beyond it, so `carried` has at most two rows per slice."""
-    return _with_group(sliced, keys).join(F.broadcast(carried), ["_group", "_slice"], "left")
+    return _with_group(sliced, keys).join(F.broadcast(carried), ["_sliced_group", "_slice"], "left")

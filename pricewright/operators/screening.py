@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import RefusedRowError
 from pricewright.functions.columns import col, finite
+from pricewright.functions.measurements import decimal_number
 from pricewright.layout import Layout
 
 MALFORMED_LINE = "malformed_line"
@@ -31,8 +32,12 @@ class Check(NamedTuple):
 def parse_numbers(rows: DataFrame, layout: Layout) -> DataFrame:
     """Replace each numeric feature by a finite double or null. `raw` still gives the value as it came."""
     kept = {_raw_name(name): col(name) for name in layout.numeric}
-    measured = {rule.column: rule.number(col(rule.column)) for rule in layout.units}
-    return rows.withColumns(kept | measured).withColumns({name: finite(col(name)) for name in layout.numeric})
+    # Each step uses the one before twice, so each is a projection of its own and is evaluated once.
+    return (
+        rows.withColumns(kept | {rule.column: rule.without_unit(col(rule.column)) for rule in layout.units})
+        .withColumns({name: decimal_number(col(name)) for name in layout.measurements})
+        .withColumns({name: finite(col(name)) for name in layout.numeric})
+    )
 
 
 def raw(layout: Layout, name: str) -> Column:

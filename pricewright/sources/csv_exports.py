@@ -25,6 +25,8 @@ ROW_NUMBER = "_row_number"
 LINE = "_line"
 MALFORMED = "_malformed"
 
+_KINDS = ("missing", "long", "double", "boolean")
+
 
 def read_exports(spark: SparkSession, folder: str, schema: T.StructType, per_subfolder: bool = False) -> DataFrame:
     """One typed row per data line of the exports in a folder; see `parse_exports`."""
@@ -97,35 +99,41 @@ def infer_types(archive: DataFrame) -> DataFrame:
         .withColumn("header", csv_fields.split_fields(F.col("header")))
     )
     shapes = headers.select("file_name", "header_no", F.size("header").alias("width"))
-    fields, value = F.col("fields"), F.col("value")
-    padded = F.concat(fields, F.array_repeat(F.lit(""), F.col("width") - F.size(fields)))
+    kind = F.col("kind")
     counts = (
-        lookup(lines, shapes, ["file_name"], "inner", size)
-        .where((F.col("line_no") > F.col("header_no")) & ~csv_fields.has_unclosed_quote(F.col("line_text")))
-        .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-        .select("file_name", F.posexplode(F.when(F.size(fields) <= F.col("width"), padded)).alias("column_index", "field"))
-        .withColumn("value", csv_fields.unless_missing(F.col("field")))
+        _field_kinds(lookup(lines, shapes, ["file_name"], "inner", size).where(F.col("line_no") > F.col("header_no")))
         .groupBy("file_name", "column_index")
-        .agg(
-            F.count("*").alias("data_rows"),
-            F.count(value).alias("values"),
-            F.count_if(csv_fields.is_long(value)).alias("longs"),
-            F.count_if(csv_fields.is_decimal(value)).alias("decimals"),
-            F.count_if(csv_fields.is_boolean(value)).alias("booleans"),
-        )
+        .agg(F.count("*").alias("rows"), *[F.count_if(kind == name).alias(name) for name in _KINDS])
     )
     columns = headers.select("file_name", F.posexplode("header").alias("column_index", "column_name"))
-    rows = F.col("data_rows")
+    rows = F.col("rows")
     inferred = (
-        F.when((rows > 0) & (F.col("longs") == rows), "long")
-        .when(F.col("decimals") == F.col("values"), "double")
-        .when(F.col("booleans") == rows, "boolean")
+        F.when((rows > 0) & (F.col("long") == rows), "long")
+        .when(F.col("missing") + F.col("long") + F.col("double") == rows, "double")
+        .when(F.col("boolean") == rows, "boolean")
         .otherwise("string")
     )
+    judged = columns.join(counts, ["file_name", "column_index"], "left").fillna(0)
+    return judged.select(
+        *columns.columns, rows.alias("data_rows"), F.col("missing").alias("missing_rows"), inferred.alias("inferred_type")
+    )
+
+
+def _field_kinds(lines: DataFrame) -> DataFrame:
+    """The `kind` of each of the `width` fields of each unbroken line; null for plain text."""
+    line, fields, value = F.col("line_text"), F.col("fields"), F.col("value")
+    padded = F.concat(fields, F.array_repeat(F.lit(""), F.col("width") - F.size(fields)))
+    each_field = F.posexplode(F.when(F.size(fields) <= F.col("width"), padded))
+    kind = (
+        F.when(csv_fields.unless_missing(value).isNull(), "missing")
+        .when(csv_fields.is_decimal(value), F.when(csv_fields.is_long(value), "long").otherwise("double"))
+        .when(csv_fields.is_boolean(value), "boolean")
+    )
     return (
-        columns.join(counts, ["file_name", "column_index"], "left")
-        .fillna(0)
-        .select(*columns.columns, rows, (rows - F.col("values")).alias("missing_rows"), inferred.alias("inferred_type"))
+        lines.where(~csv_fields.has_unclosed_quote(line))
+        .withColumn("fields", csv_fields.split_fields(line))
+        .select("file_name", each_field.alias("column_index", "value"))
+        .withColumn("kind", kind)
     )
 
 
@@ -180,7 +188,7 @@ def _export_name(path: Column, root: str) -> Column:
 
 
 def _typed(numbered: DataFrame, schema: T.StructType) -> DataFrame:
-    picked = {name: F.get("_fields", F.col("_field_of")[index]) for index, name in enumerate(schema.names)}
+    picked = {name: F.get("_fields", F.get("_field_of", index)) for index, name in enumerate(schema.names)}
     rows = (
         numbered.withColumn("_fields", csv_fields.split_fields(F.col(LINE)))
         .withColumns(picked)
