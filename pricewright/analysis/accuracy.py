@@ -77,7 +77,10 @@ def errors_by_group(rows: DataFrame, model: Model, key: str) -> DataFrame:
         .groupBy(col(key), F.abs("error").alias("size"))
         .agg(F.count("*").alias("count"), F.sum("error").alias("error"))
     )
-    sums = [(F.sum("error") / F.sum("count")).alias("bias"), F.sum(F.col("size") ** 2 * F.col("count")).alias("squared")]
+    sums = [
+        (F.sum("error") / F.sum("count")).alias("bias"),
+        F.sum(F.col("size") ** 2 * F.col("count")).alias("squared"),
+    ]
     groups = materialize(group_order_statistic(by_size, [key], "size", aggregates=sums))
     total = groups.agg(F.sum("squared")).first()[0]
     return groups.select(

@@ -28,13 +28,32 @@ def explain(rows: DataFrame, model: LinearModel) -> DataFrame:
     preparation, effects = model.preparation, model.effects()
     predicted = model.predict(preparation.standardize(sound_rows(preparation.judge(rows))))
     explained = predicted.select(
-        col(preparation.layout.order), "prediction", *[effect.alias(f"{name}_effect") for name, effect in effects.items()]
+        col(preparation.layout.order),
+        "prediction",
+        *[effect.alias(f"{name}_effect") for name, effect in effects.items()],
     )
     sizes = F.array(*[F.abs(col(f"{name}_effect")) for name in effects])
     largest = F.array_position(sizes, F.array_max(sizes)).cast("int")
     return explained.withColumn("strongest", F.element_at(constant(list(effects), "array<string>"), largest))
 
 
+def price_changes(rows: DataFrame, live: Model, candidate: Model, key: str, large_change: float) -> DataFrame:
+    """Per `key`, what switching to the candidate would do to the rows' prices. It needs no actual prices.
+
+    A change is large if it exceeds the given share of the live price.
+    """
+    both = candidate.score(live.score(rows).withColumnRenamed("prediction", "_live"))
+    before, after = F.col("_live"), F.col("prediction")
+    return both.groupBy(col(key)).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(before.isNull() & after.isNotNull()).alias("newly_priced"),
+        F.count_if(before.isNotNull() & after.isNull()).alias("newly_refused"),
+        F.avg(after - before).alias("mean_change"),
+        F.max(F.abs(after - before)).alias("largest_change"),
+        F.count_if(F.abs(after - before) > large_change * F.abs(before)).alias("large_changes"),
+    )
+
+
 def price_ranges(rows: DataFrame, model: Model, key: str, coverage_percent: int) -> DataFrame:
     """For rows without a price, a range that holds the true one with the given probability.
 

@@ -15,7 +15,7 @@ from pricewright.models.training_set import TrainingSet
 from pricewright.operators.dedup import identity
 from pricewright.operators.medians import group_order_statistic
 from pricewright.operators.ordering import running_sums
-from pricewright.operators.screening import measurement_checks, parse_numbers, raw
+from pricewright.operators.screening import FAULTY_COLUMN, REASON, measurement_checks, parse_numbers, raw, screen
 from pricewright.operators.skew import lookup, row_bytes
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import small_table
@@ -96,6 +96,28 @@ def price_conflicts(rows: DataFrame, layout: Layout) -> DataFrame:
     return conflicts.withColumn("median_price", F.col("statistic")).drop("_listing", "statistic", "value_count", *keys)
 
 
+def trace_rows(rows: DataFrame, layout: Layout) -> DataFrame:
+    """What training does with each raw row, so that a row missing from a model can be accounted for.
+
+    `outcome` is 'trained', 'repeat', with the first occurrence in `repeat_of`, or the reason for rejecting the
+    row, with its `column_name`.
+    """
+    layout, order = layout.resolve(rows.schema), col(layout.order)
+    keys = identity(rows, {layout.order, layout.target})
+    keyed = rows.withColumns({"_hash": F.xxhash64(*keys), "_listing": F.struct(*keys)})
+    # Only listings with copies need an entry, which keeps the table to look up small.
+    first = F.when(F.count("*") > 1, F.min(order))
+    repeated = keyed.groupBy("_hash", "_listing").agg(first.alias("_first")).dropna(subset="_first")
+    judged = screen(keyed, layout).select(order, "_hash", "_listing", REASON, FAULTY_COLUMN)
+    is_repeat = F.coalesce(F.col("_first") < order, F.lit(False))
+    return lookup(judged, repeated, ["_hash", "_listing"]).select(
+        order,
+        F.when(is_repeat, "repeat").otherwise(F.coalesce(REASON, F.lit("trained"))).alias("outcome"),
+        F.when(is_repeat, F.col("_first")).alias("repeat_of"),
+        F.when(~is_repeat, F.col(FAULTY_COLUMN)).alias("column_name"),
+    )
+
+
 def correlations(data: TrainingSet) -> DataFrame:
     """Covariance, linear correlation and rank correlation of each two numeric columns of the filled rows."""
     names = sorted(data.layout.numbers)
@@ -119,10 +141,10 @@ def correlations(data: TrainingSet) -> DataFrame:
 
 def _with_centred_ranks(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add `<column>_rank`, the average rank less its mean. Only distinct values are sorted, not the rows."""
-    counted = rows.select(stack({name: F.col(name) for name in columns}, "value")).groupBy("column_name", "value").count()
+    values = rows.select(stack({name: F.col(name) for name in columns}, "value"))
+    steps = running_sums(values.groupBy("column_name", "value").count(), ["column_name"], ["value"], ["count"])
     rank = F.col("count_before") + (F.col("count") - F.col("count_total")) / 2
-    ranks = running_sums(counted, ["column_name"], ["value"], ["count"]).select("column_name", "value", rank.alias("rank"))
-    ranks = materialize(ranks)
+    ranks = materialize(steps.select("column_name", "value", rank.alias("rank")))
     sizes = dict(ranks.groupBy("column_name").agg(F.sum(row_bytes(ranks.schema))).collect())
     for name in columns:
         own = ranks.where(F.col("column_name") == name).select("value", "rank").toDF(name, f"{name}_rank")

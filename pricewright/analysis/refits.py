@@ -21,7 +21,8 @@ def weights_by_penalty(data: TrainingSet, alphas: Sequence[float]) -> DataFrame:
     spark, paths = data.rows.sparkSession, []
     for alpha in alphas:
         fit = data.design.ridge(alpha)
-        paths.append(fit.model.terms(spark).select(F.lit(alpha).alias("alpha"), "term", "weight", F.lit(fit.mse).alias("mse")))
+        terms = fit.model.terms(spark)
+        paths.append(terms.select(F.lit(alpha).alias("alpha"), "term", "weight", F.lit(fit.mse).alias("mse")))
     return union_all(paths)
 
 
@@ -43,7 +44,9 @@ def errors_without_each_column(data: TrainingSet, test_rows: DataFrame, alpha: f
     )
 
 
-def errors_by_training_size(data: TrainingSet, test_rows: DataFrame, percents: Sequence[int], alpha: float) -> DataFrame:
+def errors_by_training_size(
+    data: TrainingSet, test_rows: DataFrame, percents: Sequence[int], alpha: float
+) -> DataFrame:
     """Training and held-out error of models fitted, preparation included, on the first part of the rows."""
     order = col(data.layout.order)
     numbered, count = number_rows(data.rows.select(order), [order], "_size", start=1)
@@ -59,7 +62,8 @@ def errors_by_training_size(data: TrainingSet, test_rows: DataFrame, percents: S
             (percent, size, errors.row_count, fit and fit.mse, errors.mse, errors.r2_score)
             for percent, size, fit, errors in zip(percents, sizes, fits, tested)
         ],
-        "train_percent int, training_rows bigint, evaluated_rows bigint, train_mse double, test_mse double, test_r2 double",
+        "train_percent int, training_rows bigint, evaluated_rows bigint, "
+        "train_mse double, test_mse double, test_r2 double",
     )
 
 

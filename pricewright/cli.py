@@ -42,7 +42,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Fit a model, save it, record the run and make the model live."""
     regressor = regressor_from(options.config.get("regressor", {"model": "ridge"}))
-    settings = {"layout": _layout(options), "regressor": regressor, "run": _run(options), "on_refusal": options.on_refusal}
+    settings = {
+        "layout": _layout(options),
+        "regressor": regressor,
+        "run": _run(options),
+        "on_refusal": options.on_refusal,
+    }
     if options.format == "csv":
         train_from_exports(spark, options.input, options.state, schema=_csv_schema(options), **settings)
     else:

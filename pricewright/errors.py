@@ -9,8 +9,8 @@ class SchemaError(PricewrightError):
     """A required column is absent or has a type that cannot serve its role."""
 
 
-class EmptyColumnError(PricewrightError):
-    """A numeric training column has no value from which a median could be fitted."""
+class ColumnValuesError(PricewrightError):
+    """A numeric training column has no value, or none that the model can work with."""
 
 
 class RefusedRowError(PricewrightError):

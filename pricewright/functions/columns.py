@@ -61,8 +61,3 @@ def stack(values: dict[str, Column], value_name: str) -> Column:
         F.struct(F.lit(name).alias("column_name"), value.alias(value_name)) for name, value in values.items()
     ]
     return F.inline(F.array(*entries))
-
-
-def aliased(columns: dict[str, Column]) -> list[Column]:
-    """Each expression under the name that it is listed by."""
-    return [value.alias(name) for name, value in columns.items()]

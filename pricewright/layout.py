@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
-from pricewright.errors import SchemaError
+from pricewright.errors import SchemaError, SettingsError
 from pricewright.functions.columns import is_number
 from pricewright.functions.measurements import UnitRule
 
@@ -37,9 +37,12 @@ class Layout:
     @classmethod
     def from_settings(cls, settings: dict) -> Layout:
         """The layout described by plain values, as in a configuration file or a saved model."""
-        values = {name: value if isinstance(value, str) else tuple(value) for name, value in settings.items()}
-        rules = [UnitRule(**{**rule, "strip": tuple(rule["strip"])}) for rule in settings.get("units", ())]
-        return cls(**{**values, "units": tuple(rules)})
+        try:
+            values = {name: value if isinstance(value, str) else tuple(value) for name, value in settings.items()}
+            rules = [UnitRule(**rule | {"strip": tuple(rule["strip"])}) for rule in settings.get("units", ())]
+            return cls(**values | {"units": tuple(rules)})
+        except (KeyError, TypeError) as error:
+            raise SettingsError(f"the layout is invalid: {error}") from error
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -79,7 +82,8 @@ class Layout:
                     f"column '{field.name}' has type {field.dataType.simpleString()}, which cannot be a "
                     "feature; convert it or list it as dropped"
                 )
-        resolved = replace(self, numeric=tuple(numeric), categorical=tuple(categorical))
+        units = tuple(rule for rule in self.units if rule.column not in self.dropped)
+        resolved = replace(self, numeric=tuple(numeric), categorical=tuple(categorical), units=units)
         resolved.check_features(schema)
         return resolved
 

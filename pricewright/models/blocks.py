@@ -16,13 +16,25 @@ from pricewright.operators.vocabulary import position_of
 from pricewright.session import few_tasks
 
 
+def sum_over_batches(rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The flattened sum of `summarise` over all Arrow batches. Task totals are added up in a shuffle."""
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(summarise(batch).ravel() for batch in batches)
+        if np.ndim(total):
+            yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
+
+    totals = few_tasks(rows).mapInArrow(task_total, "slot bigint, value double")
+    return totals.groupBy("slot").sum("value").toArrow().sort_by("slot").column(1).to_numpy()
+
+
 @dataclass(frozen=True)
 class Block:
     """Some rows: their `features`, led by a column of ones, their `target` and their `tag`, if they have one."""
 
     features: np.ndarray
     target: np.ndarray
-    tag: pa.Array | None
+    tag: pa.Array | None = None
 
 
 @dataclass(frozen=True)
@@ -49,16 +61,9 @@ class BlockRows:
         return self.frame.mapInArrow(lambda batches: (pa.record_batch(transform(read(b))) for b in batches), schema)
 
     def sum(self, summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """The flattened sum of `summarise` over all blocks. Task totals are added up in a shuffle."""
+        """The flattened sum of `summarise` over all blocks."""
         read = self._reader()
-
-        def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(summarise(read(batch)).ravel() for batch in batches)
-            if np.ndim(total):
-                yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
-
-        totals = few_tasks(self.frame).mapInArrow(task_total, "slot bigint, value double")
-        return totals.groupBy("slot").sum("value").toArrow().sort_by("slot").column(1).to_numpy()
+        return sum_over_batches(self.frame, lambda batch: summarise(read(batch)))
 
     def _reader(self) -> Callable[[pa.RecordBatch], Block]:
         scores, target, indicators = self.scores, self.scores + self.categories, self.indicators
@@ -66,7 +71,7 @@ class BlockRows:
         def read(batch: pa.RecordBatch) -> Block:
             values = [column.to_numpy() for column in batch.columns[: target + 1]]
             positions = np.array(values[scores:target], dtype=int).reshape(-1, len(batch)).T
-            features = np.column_stack([np.ones(len(batch)), *values[:scores], indicator_matrix(positions, indicators)])
-            return Block(features, values[target], batch.column(target + 1) if batch.num_columns > target + 1 else None)
+            features = [np.ones(len(batch)), *values[:scores], indicator_matrix(positions, indicators)]
+            return Block(np.column_stack(features), values[target], *batch.columns[target + 1 :])
 
         return read

@@ -8,15 +8,19 @@ yields the means, the scales and the normal equations together, however unevenly
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import cols, truncate
 from pricewright.functions.metrics import product_sums
 from pricewright.layout import Layout
+from pricewright.models.blocks import sum_over_batches
 from pricewright.models.preparation import filled
 
 SUMS = "_sums"
+# One aggregate per product suits up to about 20 numeric columns. More are multiplied as matrices.
+AGGREGATED_SUMS = 256
 
 
 def sums_per_cell(layout: Layout) -> int:
@@ -44,6 +48,13 @@ def cell_sums(distances: DataFrame, layout: Layout, keys: Sequence[str]) -> Data
     return distances.groupBy(*cols(keys)).agg(product_sums(_distance_names(layout)).alias(SUMS))
 
 
+def total_sums(distances: DataFrame, layout: Layout) -> np.ndarray:
+    """`SUMS` over all rows."""
+    if sums_per_cell(layout) <= AGGREGATED_SUMS:
+        return np.array(cell_sums(distances, layout, []).first()[0])
+    return sum_over_batches(distances.select(F.lit(1.0), *_distance_names(layout)), _batch_products)
+
+
 def row_sums(distances: DataFrame, layout: Layout) -> DataFrame:
     """Each row as a cell of its own, with only the start of `SUMS`: 1 and its distances."""
     return distances.withColumn(SUMS, F.array(F.lit(1.0), *_distance_names(layout)))
@@ -55,5 +66,10 @@ def add_up(cells: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     return cells.groupBy(*cols(keys)).agg(F.expr(f"array({totals})").alias(SUMS))
 
 
+def _batch_products(batch: pa.RecordBatch) -> np.ndarray:
+    values = np.array([column.to_numpy() for column in batch.columns])
+    return (values @ values.T)[np.triu_indices(len(values))]
+
+
 def _distance_names(layout: Layout) -> list[str]:
     return [f"_distance{index}" for index in range(len(layout.numbers))]

@@ -71,7 +71,8 @@ class Search:
             self._to_beat = self.best.smooth
         best = self.best
         damping = best.damping if improved else self.trials[-1][1] * _DAMPING_FACTORS[-1] ** 2
-        self.trials = [(best.coefficients + best.step(damping * factor), damping * factor) for factor in _DAMPING_FACTORS]
+        dampings = [damping * factor for factor in _DAMPING_FACTORS]
+        self.trials = [(best.coefficients + best.step(each), each) for each in dampings]
 
         gain = -float(best.gradient @ best.step(_SLIGHT_DAMPING))
         allowed = self.tolerance * best.objective

@@ -34,6 +34,7 @@ from pricewright.sources.tables import small_table, union_all
 
 NO_GROUP_MODEL = "no_group_model"
 
+_PER_NUMERIC_FEATURE = ("medians", "means", "scales", "weights")
 _MODEL_COLUMNS = """
     group string, status string, training_rows bigint, features bigint, intercept double,
     medians map<string,double>, means map<string,double>, scales map<string,double>, weights map<string,double>,
@@ -80,7 +81,7 @@ class GroupModels:
         models = self.read().where(F.col("status") == "ok")
         keyed = rows.select(*cols([layout.order, *layout.features]), col(notes["group"]).cast("string").alias("_group"))
         # Arrays in feature order are smaller than the stored maps, and need no search.
-        arrays = [F.map_values(name).alias(name) for name in ("medians", "means", "scales", "weights", "level_weights")]
+        arrays = [F.map_values(name).alias(name) for name in (*_PER_NUMERIC_FEATURE, "level_weights")]
         state = F.struct("intercept", "wide_version", *arrays)
         joined = lookup(keyed, models.select(F.col("group").alias("_group"), state.alias("_model")), ["_group"])
         version = F.col("_model.wide_version")
@@ -96,12 +97,13 @@ class GroupModels:
         for group, count, *values in sizes.toLocalIterator():
             record = {"group": group, "training_rows": count, "status": _status(count, min_rows, all(values))}
             if record["status"] == "ok":
-                fit = TrainingSet(rows.where(F.col("_is_sound") & (F.col("_group") == group)), layout).design.ridge(alpha)
+                own_rows = rows.where(F.col("_is_sound") & (F.col("_group") == group))
+                fit = TrainingSet(own_rows, layout).design.ridge(alpha)
                 record |= vars(fit) | vars(fit.model) | vars(fit.model.preparation)
                 record |= {"features": fit.model.preparation.width, "wide_version": self._wide.save(fit.model)}
             records.append(record)
         names = T.StructType.fromDDL(_MODEL_COLUMNS).names
-        return small_table(rows.sparkSession, [[record.get(name) for name in names] for record in records], _MODEL_COLUMNS)
+        return small_table(rows.sparkSession, [list(map(record.get, names)) for record in records], _MODEL_COLUMNS)
 
 
 def _screened_firsts(rows: DataFrame, group: str, layout: Layout) -> DataFrame:
@@ -158,7 +160,8 @@ def _solve_batches(
         records = []
         for group, own_medians, start, end in zip(groups.to_pylist(), medians.to_pylist(), [0, *ends], ends):
             count = int(sums[start:end, 0].sum())
-            record = {"group": group, "training_rows": count, "status": _status(count, min_rows, None not in own_medians)}
+            status = _status(count, min_rows, None not in own_medians)
+            record = {"group": group, "training_rows": count, "status": status}
             if record["status"] == "ok":
                 record |= _solve_group(levels[start:end], sums[start:end], own_medians, layout, alpha)
             records.append(record)
@@ -208,7 +211,7 @@ def _score_by_row_model(rows: DataFrame, layout: Layout) -> DataFrame:
     ]
     total = sum(level_effects.values(), model["intercept"])
     for index, name in enumerate(layout.numeric):
-        median, mean, scale, weight = (F.get(model[field], index) for field in ("medians", "means", "scales", "weights"))
+        median, mean, scale, weight = (F.get(model[field], index) for field in _PER_NUMERIC_FEATURE)
         total += (filled(layout, name, median) - mean) / scale * weight
     reason = F.col(screening.REASON)
     judged = screening.with_verdict(screening.parse_numbers(rows, layout), checks)

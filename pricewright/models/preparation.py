@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import col, truncate
+from pricewright.functions.columns import col, cols, truncate
 from pricewright.layout import Layout
 from pricewright.operators.screening import parse_numbers, training_checks, with_verdict
 from pricewright.operators.vocabulary import Vocabulary, level_checks, position_of, term_name
@@ -16,6 +17,8 @@ from pricewright.sources.tables import small_table
 FILLED_VALUES = "_filled_values"
 # All features of a row as one MLlib vector.
 FEATURES = "_features"
+# Feature vectors up to this length are dense.
+DENSE_VECTOR_WIDTH = 100
 
 
 def filled(layout: Layout, name: str, median: Column) -> Column:
@@ -29,19 +32,25 @@ def typed_numbers(layout: Layout) -> list[Column]:
     return [col(name).try_cast("long") if name in layout.whole else col(name) for name in layout.numeric]
 
 
-def fill(parsed: DataFrame, layout: Layout, medians: dict[str, float]) -> DataFrame:
-    """Fill the numeric features with training medians, and count the gaps in `FILLED_VALUES`."""
-    gaps = sum((col(name).isNull().cast("int") for name in layout.numeric), F.lit(0))
-    values = {name: filled(layout, name, F.lit(medians[name])) for name in layout.numeric}
-    return parsed.withColumns(values | {FILLED_VALUES: gaps})
+@dataclass(frozen=True)
+class Imputation:
+    """The training medians of the numeric features and of the target."""
+
+    layout: Layout
+    medians: dict[str, float]
+
+    def fill(self, parsed: DataFrame) -> DataFrame:
+        """Fill the numeric features with their medians, and count the gaps in `FILLED_VALUES`."""
+        names = self.layout.numeric
+        gaps = sum((col(name).isNull().cast("int") for name in names), F.lit(0))
+        values = {name: filled(self.layout, name, F.lit(self.medians[name])) for name in names}
+        return parsed.withColumns(values | {FILLED_VALUES: gaps})
 
 
 @dataclass(frozen=True)
-class Preparation:
+class Preparation(Imputation):
     """Medians, moments and levels. Applying them is lazy and treats each row on its own."""
 
-    layout: Layout
-    medians: dict[str, float]
     means: dict[str, float]
     scales: dict[str, float]
     vocabulary: Vocabulary
@@ -57,10 +66,6 @@ class Preparation:
         located = self.vocabulary.locate(parse_numbers(rows, self.layout))
         return with_verdict(located, [*training_checks(self.layout), *level_checks(self.layout.categorical)])
 
-    def fill(self, parsed: DataFrame) -> DataFrame:
-        """Fill the numeric features with the training medians."""
-        return fill(parsed, self.layout, self.medians)
-
     def standardize(self, parsed: DataFrame) -> DataFrame:
         """Fill the numeric features and turn them into z-scores."""
         scores = {name: (col(name) - self.means[name]) / self.scales[name] for name in self.layout.numeric}
@@ -75,20 +80,16 @@ class Preparation:
         return self.standardize(self.judge(rows))
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Add `FEATURES`, which is sparse where that is shorter. It means nothing on a refused row."""
-        scores = {f"_z{index}": col(name) for index, name in enumerate(self.layout.numeric)}
-        rows, blocks = encoded.withColumns(scores), list(scores)
-        for index, (name, span) in enumerate(self.vocabulary.spans.items()):
-            is_last = name == self.layout.categorical[-1]
-            if is_last and span.count == 1:
-                continue
-            # With the number of levels in its metadata, the encoder is fitted without reading any row.
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": span.count + (not is_last)}}
-            level = F.zeroifnull(position_of(name) - span.first).alias("_level", metadata=nominal)
-            rows = rows.select("*", level)
-            blocks.append(f"_indicators{index}")
-            rows = OneHotEncoder(inputCol="_level", outputCol=blocks[-1]).fit(rows).transform(rows).drop("_level")
-        return VectorAssembler(inputCols=blocks, outputCol=FEATURES).transform(rows).drop(*blocks)
+        """Add `FEATURES`, which is sparse if there are many. It means nothing on a refused row."""
+        if self.width > DENSE_VECTOR_WIDTH:
+            return self._assemble_sparse(encoded)
+        indicators = [
+            position_of(name).eqNullSafe(position).cast("double")
+            for name, span in self.vocabulary.spans.items()
+            for position in span.positions
+        ]
+        features = [*cols(self.layout.numeric), *indicators[:-1]]
+        return encoded.withColumn(FEATURES, array_to_vector(F.array(*features)))
 
     def terms(self, spark: SparkSession, numeric_weights: dict[str, float] | None = None) -> DataFrame:
         """One row per feature: `term`, `feature_index`, `median`, `mean`, `scale` and `weight`."""
@@ -108,3 +109,16 @@ class Preparation:
             "weight",
         )
         return numeric.unionByName(indicators, allowMissingColumns=True)
+
+    def _assemble_sparse(self, encoded: DataFrame) -> DataFrame:
+        scores = {f"_z{index}": col(name) for index, name in enumerate(self.layout.numeric)}
+        rows, blocks = encoded.withColumns(scores), list(scores)
+        for index, (name, span) in enumerate(self.vocabulary.spans.items()):
+            # The encoder omits its last level, so all columns but the last declare one more than they have.
+            declared = span.count + (name != self.layout.categorical[-1])
+            if declared > 1:
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": declared}}
+                rows = rows.select("*", F.zeroifnull(position_of(name) - span.first).alias("_level", metadata=nominal))
+                blocks.append(f"_indicators{index}")
+                rows = OneHotEncoder(inputCol="_level", outputCol=blocks[-1]).fit(rows).transform(rows).drop("_level")
+        return VectorAssembler(inputCols=blocks, outputCol=FEATURES).transform(rows).drop(*blocks)

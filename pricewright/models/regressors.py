@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.ml import regression
 from pyspark.sql import functions as F
 
-from pricewright.errors import EmptyColumnError, SettingsError
+from pricewright.errors import ColumnValuesError, SettingsError
 from pricewright.functions.columns import col
 from pricewright.functions.metrics import error_metrics
 from pricewright.models.blocks import BlockRows
@@ -124,7 +124,8 @@ class Huber(Regressor):
     def fit(self, data: TrainingSet) -> Fit:
         design = data.dense_design(self.name)
         negligible = design.gram.rows * _noise(design) ** 2
-        search = Search(HuberLoss(self.threshold), self.alpha, design.gram.ridge(self.alpha), self.tolerance, negligible)
+        start = design.gram.ridge(self.alpha)
+        search = Search(HuberLoss(self.threshold), self.alpha, start, self.tolerance, negligible)
         minimise(BlockRows.of(data.encoded(), data.preparation), [search], self.max_iterations)
         return _searched_fit(design, search, search.best.objective)
 
@@ -147,7 +148,7 @@ class Gamma(Regressor):
         positive = data.encoded().where(target > 0)
         rows, mean, variance = positive.agg(F.count("*"), F.avg(target), F.var_pop(target - design.gram.offset)).first()
         if rows == 0:
-            raise EmptyColumnError(f"no training row has a positive '{data.layout.target}'")
+            raise ColumnValuesError(f"no training row has a positive '{data.layout.target}'")
         start = np.concatenate([[math.log(mean)], np.zeros(data.preparation.width)])
         search = Search(GammaLoss(), self.l2 * rows, start, self.tolerance, negligible=rows * 1e-14)
         minimise(BlockRows.of(positive, data.preparation), [search], self.max_iterations)

@@ -17,10 +17,12 @@ from pyspark.sql import SparkSession
 from pricewright.errors import StateError
 from pricewright.layout import Layout
 from pricewright.models.model import LinearModel, MLlibModel, Model
-from pricewright.models.preparation import Preparation
+from pricewright.models.preparation import Imputation, Preparation
 from pricewright.operators.vocabulary import InlineVocabulary, Span, TableVocabulary, Vocabulary
 from pricewright.sources.stored import CommitLog
 
+State = Model | Preparation | Imputation | Vocabulary
+
 
 class ModelStore:
     """Numbered versions in a folder, one of which is live. Earlier versions stay loadable."""
@@ -31,7 +33,7 @@ class ModelStore:
         self._versions = CommitLog(spark, f"{folder}/versions")
         self._live = CommitLog(spark, f"{folder}/live")
 
-    def save(self, state: Model | Preparation | Vocabulary, notes: dict | None = None) -> int:
+    def save(self, state: State, notes: dict | None = None) -> int:
         """Save a model, or only the earlier stages of one, as a new version. It is not live yet."""
         return self._versions.append(self._describe(state) | {"notes": notes or {}})
 
@@ -40,7 +42,7 @@ class ModelStore:
         self._versions.read(version)
         self._live.append({"version": version})
 
-    def publish(self, state: Model | Preparation | Vocabulary, notes: dict | None = None) -> int:
+    def publish(self, state: State, notes: dict | None = None) -> int:
         """Save a version and make it live."""
         version = self.save(state, notes)
         self.promote(version)
@@ -73,6 +75,11 @@ class ModelStore:
         with self._reading(version) as entry:
             return self._preparation(entry)
 
+    def load_imputation(self, version: int | None = None) -> Imputation:
+        """The medians of a version, by default the live one."""
+        with self._reading(version) as entry:
+            return Imputation(Layout.from_settings(entry["layout"]), entry["medians"])
+
     def load_vocabulary(self, version: int | None = None) -> Vocabulary:
         """The levels of a version, by default the live one."""
         with self._reading(version) as entry:
@@ -88,7 +95,7 @@ class ModelStore:
         except (KeyError, TypeError, AnalysisException) as error:
             raise StateError(f"version {version} in {self.folder} is incomplete: {error}") from error
 
-    def _describe(self, state: Model | Preparation | Vocabulary) -> dict:
+    def _describe(self, state: State) -> dict:
         """Write the large parts of the state to folders of their own, and describe it as plain values."""
         name = f"data-{uuid.uuid4().hex}"
         match state:
@@ -102,6 +109,8 @@ class ModelStore:
             case Preparation():
                 numbers = {"medians": state.medians, "means": state.means, "scales": state.scales}
                 return self._describe(state.vocabulary) | {"layout": asdict(state.layout), **numbers}
+            case Imputation():
+                return asdict(state)
             case TableVocabulary():
                 state.frame.write.parquet(f"{self.folder}/{name}")
                 spans = {column: asdict(span) for column, span in state.spans.items()}

@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.errors import EmptyColumnError, TooWideError
+from pricewright.errors import ColumnValuesError, TooWideError
 from pricewright.functions.columns import col, cols, constant, finite
 from pricewright.layout import Layout
 from pricewright.models import cells
 from pricewright.models.dense import DenseDesign, sums_of
-from pricewright.models.gram import Scaling
+from pricewright.models.gram import Scaling, unpack
 from pricewright.models.preparation import Preparation, filled
 from pricewright.models.wide import WideDesign, design_by_level
 from pricewright.operators.dedup import COPIES, keep_first
@@ -46,7 +46,7 @@ class TrainingSet:
         medians = {name: median.value for name, median in column_medians(self.rows, self.layout.numbers).items()}
         empty = [name for name, median in medians.items() if median is None]
         if empty:
-            raise EmptyColumnError("no training row has a value in " + ", ".join(f"'{name}'" for name in empty))
+            raise ColumnValuesError("no training row has a value in " + ", ".join(f"'{name}'" for name in empty))
         return medians
 
     @property
@@ -63,6 +63,9 @@ class TrainingSet:
     def preparation(self) -> Preparation:
         """Medians and levels, with the means and scales of the filled rows."""
         numeric = self.layout.numeric
+        for name, squares in zip(self.layout.numbers, np.diag(unpack(self._totals))[1:]):
+            if not np.isfinite(squares):
+                raise ColumnValuesError(f"'{name}' has values too large to be squared")
         scaling = Scaling.fit(self._totals, np.array(list(self.origins.values())))
         means, scales = dict(zip(numeric, scaling.means.tolist())), dict(zip(numeric, scaling.scales.tolist()))
         return Preparation(self.layout, self.medians, means, scales, self.vocabulary)
@@ -133,7 +136,7 @@ class TrainingSet:
     def _totals(self) -> np.ndarray:
         if has_few_cells(self.layout, self.vocabulary):
             return sums_of(self._cells).sum(axis=0)
-        return np.array(cells.cell_sums(self.distances(), self.layout, []).first()[0])
+        return cells.total_sums(self.distances(), self.layout)
 
 
 @dataclass(frozen=True)
@@ -185,9 +188,10 @@ def training_set(rows: DataFrame, layout: Layout) -> Iterator[ScreenedSet]:
 
 def has_few_cells(layout: Layout, vocabulary: Vocabulary, subsets: int = 1) -> bool:
     """Whether the cells would be small enough to collect even if every combination of levels occurred."""
-    if not isinstance(vocabulary, InlineVocabulary):
+    sums = cells.sums_per_cell(layout)
+    if not isinstance(vocabulary, InlineVocabulary) or sums > cells.AGGREGATED_SUMS:
         return False
-    return subsets * vocabulary.combinations * cells.sums_per_cell(layout) <= COLLECTED_SUMS
+    return subsets * vocabulary.combinations * sums <= COLLECTED_SUMS
 
 
 def design_of_cells(summed: DataFrame, preparation: Preparation) -> Design:

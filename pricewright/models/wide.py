@@ -97,8 +97,7 @@ class WideDesign:
         iteration needs only one aggregate.
         """
         numeric = self.preparation.layout.numeric
-        span = self.preparation.vocabulary.spans.get(without, Span(0, 0))
-        left_out = range(span.first, span.first + span.count)
+        left_out = self.preparation.vocabulary.spans.get(without, Span(0, 0)).positions
         is_excluded = [False, *(name == without for name in numeric), *(at in left_out for at in self.head_positions)]
         settings = (alpha, fit_intercept, np.flatnonzero(is_excluded))
 
@@ -163,7 +162,8 @@ def _sum_by_level(cells: DataFrame, preparation: Preparation) -> tuple[DataFrame
 
     each_level = located.select(F.explode(F.array(*names)).alias("position"), SUMS)
     levels = add_up(each_level.where(F.col("position") < width), ["position"], len(layout.numbers) + 1)
-    column_pairs = F.array(*[F.struct(*pair).cast("struct<position:bigint,other:bigint>") for pair in combinations(names, 2)])
+    # One entry per two categorical columns. Positions rise with the columns, so only `other` can be the last.
+    column_pairs = F.array(*[F.struct(*pair) for pair in combinations(names, 2)])
     links = materialize(
         located.select(F.inline(column_pairs.cast("array<struct<position:bigint,other:bigint>>")), SUMS)
         .where(F.col("other") < width)
@@ -175,19 +175,15 @@ def _sum_by_level(cells: DataFrame, preparation: Preparation) -> tuple[DataFrame
 
 def _tail_equations(levels: DataFrame, links: DataFrame, to_scores: np.ndarray) -> DataFrame:
     """Each tail level's equation. Its list of couplings cannot outgrow the head."""
-
-    def coupling(slot: Column, value: Column) -> Column:
-        return F.struct(slot.alias("slot"), value.alias("value"))
-
     sums, first_level = F.col(SUMS), len(to_scores) - 1
-    to_numbers = [coupling(F.lit(0), sums[0])] + [
-        coupling(F.lit(slot), sums[0] * float(to_scores[slot, 0]) + sums[slot] * float(to_scores[slot, slot]))
+    to_numbers = [_coupling(F.lit(0), sums[0])] + [
+        _coupling(F.lit(slot), sums[0] * float(to_scores[slot, 0]) + sums[slot] * float(to_scores[slot, slot]))
         for slot in range(1, first_level)
     ]
     to_levels = (
         links.where(F.col("other_slot").isNotNull())
         .groupBy("position")
-        .agg(F.collect_list(coupling(F.col("other_slot") + first_level, F.col("rows"))).alias("to_levels"))
+        .agg(F.collect_list(_coupling(F.col("other_slot") + first_level, F.col("rows"))).alias("to_levels"))
     )
     return levels.join(to_levels, "position", "left").select(
         "position",
@@ -197,6 +193,10 @@ def _tail_equations(levels: DataFrame, links: DataFrame, to_scores: np.ndarray)
     )
 
 
+def _coupling(slot: Column, value: Column) -> Column:
+    return F.struct(slot.alias("slot"), value.alias("value"))
+
+
 def _coupled(head_vector: np.ndarray) -> Column:
     """The product of a level's couplings with a vector over the head."""
     vector = constant(head_vector.tolist(), "array<double>")
@@ -207,7 +207,7 @@ def _totals(state: DataFrame, head_size: int) -> _Totals:
     """One aggregate with a row per head coefficient; the four inner products use the slots after those."""
     step, residual, weight = F.col("step"), F.col("residual"), F.col("weight")
     products = [residual * step, step * F.col("linked"), residual * residual, weight * weight]
-    extra = [F.struct(F.lit(slot).alias("slot"), value.alias("value")) for slot, value in enumerate(products, head_size)]
+    extra = [_coupling(F.lit(slot), value) for slot, value in enumerate(products, head_size)]
     pulls = F.transform("couplings", lambda entry: entry.withField("value", entry["value"] * step))
     summed = state.select(F.inline(F.concat(pulls, F.array(*extra)))).groupBy("slot").sum("value")
     totals = np.zeros(head_size + len(products))

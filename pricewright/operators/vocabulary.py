@@ -33,6 +33,11 @@ class Span:
     count: int
     size_bytes: int = 0
 
+    @property
+    def positions(self) -> range:
+        """The positions of the column's levels."""
+        return range(self.first, self.first + self.count)
+
 
 @dataclass(frozen=True)
 class InlineVocabulary:
@@ -69,7 +74,7 @@ class InlineVocabulary:
 
     def positions(self, name: str) -> dict[str, int]:
         """The position of each level of one column."""
-        return {level: place for place, level in enumerate(self.levels[name], self.spans[name].first)}
+        return dict(zip(self.levels[name], self.spans[name].positions))
 
     def level_weights(self, name: str) -> dict[str, float]:
         """The weight of each level of one column."""

@@ -55,6 +55,11 @@ def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(data.filled().select("row_id", *typed_numbers(CARS), *CARS.categorical, CARS.target))
 
 
+def trace_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every raw training listing: whether it is trained on, which row it repeats, or why it is rejected."""
+    return profile.trace_rows(read_table(spark, data_dir, "cars_train"), CARS)
+
+
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that training would reject in `cars_train` or scoring would refuse in `cars_test`."""
     train_rows, test_rows = (read_table(spark, data_dir, name) for name in ("cars_train", "cars_test"))

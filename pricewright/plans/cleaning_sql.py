@@ -28,7 +28,8 @@ GROUP BY column_name, column_type"""
 COLUMN_PROFILE = " UNION ALL ".join(_PROFILE.format(table=name) for name in ("cars_train", "cars_test", "dealer_stock"))
 
 DEDUP_EXACT = f"""
-SELECT min(row_id) AS row_id, name, selling_price, count(*) AS copies FROM cars_train GROUP BY selling_price, {ADVERT}"""
+SELECT min(row_id) AS row_id, name, selling_price, count(*) AS copies
+FROM cars_train GROUP BY selling_price, {ADVERT}"""
 
 DEDUP_KEEP_FIRST = f"""
 SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS new_row_id,
@@ -46,6 +47,15 @@ SELECT row_id, x[1] AS year, x[2] AS km_driven, x[3] AS mileage, x[4]::BIGINT AS
        x[6]::BIGINT AS seats, fuel, transmission, owner, x[7] AS selling_price
 FROM train JOIN (SELECT row_id, list(value ORDER BY place) AS x FROM numbers GROUP BY row_id) USING (row_id)"""
 
+TRACE_TRAINING_ROWS = f"""
+SELECT row_id, if(repeat_of IS NULL, coalesce(fault, 'trained'), 'repeat') AS outcome, repeat_of,
+       CASE WHEN repeat_of IS NOT NULL THEN NULL
+            {" ".join(f"WHEN bad_{name} THEN '{name}'" for name in MEASUREMENTS)}
+            {" ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in CATEGORICAL)} END AS column_name
+FROM {parsed("cars_train")}
+JOIN (SELECT row_id, nullif(min(row_id) OVER (PARTITION BY {ADVERT}), row_id) AS repeat_of FROM cars_train)
+USING (row_id)"""
+
 _BOTH_TABLES = """(SELECT 'cars_train' AS table_name, * FROM cars_train
                    UNION ALL BY NAME SELECT 'cars_test' AS table_name, * FROM cars_test)"""
 _READINGS = by_column(MEASUREMENTS, "reading", "{{text: raw_{0}, value: {0}, bad: bad_{0}}}")
@@ -72,6 +82,7 @@ SELECT min(row_id) AS kept_row_id, first(selling_price ORDER BY row_id) AS kept_
 FROM cars_train GROUP BY {ADVERT} HAVING distinct_prices > 1"""
 
 MERGE_TRAINING_BATCH = f"""
-SELECT row_number() OVER (ORDER BY table_name DESC, row_id) - 1 AS new_row_id, table_name AS source, row_id, selling_price
+SELECT row_number() OVER (ORDER BY table_name DESC, row_id) - 1 AS new_row_id, table_name AS source,
+       row_id, selling_price
 FROM (SELECT * FROM {_BOTH_TABLES} WHERE table_name = 'cars_train' OR selling_price IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY {ADVERT} ORDER BY table_name DESC, row_id) = 1)"""

@@ -34,4 +34,5 @@ def approx_frequent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the typical and the largest held-out errors for each fuel."""
     errors = prediction_errors(read_table(spark, data_dir, "cars_test"), saved_price_model(spark, data_dir))
-    return sketches.estimate_percentiles(errors.withColumn("abs_error", F.abs("error")), ["fuel"], "abs_error", [50, 90, 99])
+    sizes = errors.withColumn("abs_error", F.abs("error"))
+    return sketches.estimate_percentiles(sizes, ["fuel"], "abs_error", percentiles=[50, 90, 99])

@@ -26,7 +26,8 @@ def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training errors per car name, a column that the model never sees."""
-    return accuracy.errors_by_group(read_table(spark, data_dir, "cars_train"), saved_price_model(spark, data_dir), "name")
+    listings = read_table(spark, data_dir, "cars_train")
+    return accuracy.errors_by_group(listings, saved_price_model(spark, data_dir), key="name")
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each car name, the three test listings priced furthest below their prediction."""
-    return pricing.best_bargains(read_table(spark, data_dir, "cars_test"), saved_price_model(spark, data_dir), "name", 3)
+    listings = read_table(spark, data_dir, "cars_test")
+    return pricing.best_bargains(listings, saved_price_model(spark, data_dir), key="name", count=3)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% price range for each test listing without a price, from the held-out errors for its fuel."""
-    return pricing.price_ranges(read_table(spark, data_dir, "cars_test"), saved_price_model(spark, data_dir), "fuel", 90)
+    listings = read_table(spark, data_dir, "cars_test")
+    return pricing.price_ranges(listings, saved_price_model(spark, data_dir), key="fuel", coverage_percent=90)
 
 
 def daily_sale_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

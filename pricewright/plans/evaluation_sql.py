@@ -18,7 +18,8 @@ from pricewright.plans.shared_sql import (
 HOLDOUT_METRICS = f"""{SCORED_TEST_ROWS},
 membership AS (
     SELECT row_id, is_test, unnest(['all', if(bool_and(is_test) OVER (PARTITION BY {ADVERT}), 'new', 'seen')]) AS subset
-    FROM (SELECT true AS is_test, {LISTING_COLUMNS} FROM cars_test UNION ALL SELECT false, {LISTING_COLUMNS} FROM cars_train))
+    FROM (SELECT true AS is_test, {LISTING_COLUMNS} FROM cars_test
+          UNION ALL SELECT false, {LISTING_COLUMNS} FROM cars_train))
 SELECT subset, count(error) AS row_count, {MSE} AS mse, avg(abs(error)) AS mae, {R2} AS r2_score
 FROM (SELECT unnest(['all', 'seen', 'new']) AS subset)
 LEFT JOIN (SELECT * FROM evaluated JOIN membership USING (row_id) WHERE is_test) USING (subset) GROUP BY subset"""
@@ -35,7 +36,8 @@ FROM evaluated GROUP BY name"""
 CALIBRATION_DECILES = f"""{SCORED_TEST_ROWS}
 SELECT decile::INT AS decile, count(*) AS row_count, min(prediction) AS min_prediction,
        max(prediction) AS max_prediction, avg(prediction) AS mean_prediction, avg(selling_price) AS mean_price
-FROM (SELECT *, 10 * (row_number() OVER (ORDER BY prediction, row_id) - 1) // count(*) OVER () + 1 AS decile FROM evaluated)
+FROM (SELECT *, 10 * (row_number() OVER (ORDER BY prediction, row_id) - 1) // count(*) OVER () + 1 AS decile
+      FROM evaluated)
 GROUP BY decile"""
 
 UNDERPRICED_LISTINGS = f"""{SCORED_TEST_ROWS}
@@ -71,7 +73,8 @@ sides AS (
 
 NUMERIC_DRIFT = f"""{SCORED_TEST_ROWS}, {_SIDE_BY_SIDE.format(values=by_column(NUMERIC, "value"))},
 steps AS (
-    SELECT *, value NOT BETWEEN min(value) FILTER (is_train) OVER whole AND max(value) FILTER (is_train) OVER whole AS outside,
+    SELECT *, value NOT BETWEEN min(value) FILTER (is_train) OVER whole
+                            AND max(value) FILTER (is_train) OVER whole AS outside,
            sum(is_train::INT) OVER up_to / sum(is_train::INT) OVER whole
            - sum(1 - is_train::INT) OVER up_to / nullif(sum(1 - is_train::INT) OVER whole, 0) AS gap
     FROM sides WINDOW whole AS (PARTITION BY place), up_to AS (PARTITION BY place ORDER BY value))

@@ -9,6 +9,8 @@ _COLUMNS = (
 )
 _NUMBERS = ("year", "selling_price", "km_driven", "seats")
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
+_BY_HEADER = ", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in _COLUMNS)
+_TYPED = ", ".join(f"if(malformed, NULL, {name}){'::DOUBLE' * (name in _NUMBERS)} AS {name}" for name in _COLUMNS)
 
 _LINES = f"""
     split AS (
@@ -24,7 +26,7 @@ _LINES = f"""
         FROM split JOIN headers USING (file_name) WHERE row_no >= 0)"""
 
 _EXPORTS = f"""{_LINES},
-    picked AS (SELECT *, {", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in _COLUMNS)} FROM lines),
+    picked AS (SELECT *, {_BY_HEADER} FROM lines),
     judged AS (
         SELECT *, broken OR NOT list_bool_and([coalesce(regexp_full_match(text, ' *{DECIMAL} *'), true)
                                                FOR text IN [{", ".join(_NUMBERS)}]]) AS malformed
@@ -32,7 +34,7 @@ _EXPORTS = f"""{_LINES},
     exports AS MATERIALIZED (
         SELECT file_name, row_no, split_part(file_name, '/', 1) AS folder,
                row_number() OVER (PARTITION BY folder ORDER BY file_name, row_no) - 1 AS row_id, malformed,
-               {", ".join(f"if(malformed, NULL, {name}){'::DOUBLE' * (name in _NUMBERS)} AS {name}" for name in _COLUMNS)}
+               {_TYPED}
         FROM judged),
     well_formed AS (SELECT 0 AS g, * FROM exports WHERE folder = 'train' AND NOT malformed)"""
 
@@ -57,7 +59,8 @@ FROM cells GROUP BY file_name, place, column_name"""
 
 TRAIN_FROM_CSV = f"""{_EXPORT_MODEL}
 SELECT input_rows, duplicate_rows, input_rows - duplicate_rows - training_rows AS rejected_rows, training_rows,
-       (SELECT count(*) - 1 FROM weights) AS features, (SELECT weight FROM weights WHERE i = 0) AS intercept, mse, r2_score
+       (SELECT count(*) - 1 FROM weights) AS features, (SELECT weight FROM weights WHERE i = 0) AS intercept,
+       mse, r2_score
 FROM quality, (SELECT count(*) AS input_rows FROM exports WHERE folder = 'train'),
      (SELECT count(*) - (SELECT count(*) FROM {firsts("well_formed")}) AS duplicate_rows FROM well_formed)"""
 

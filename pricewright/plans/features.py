@@ -8,13 +8,13 @@ from pricewright.analysis.profile import correlations
 from pricewright.cars import CARS
 from pricewright.functions.columns import col, cols, finite, is_number, stack
 from pricewright.jobs.feature_table import FeatureTable
-from pricewright.models.preparation import FILLED_VALUES, typed_numbers
+from pricewright.models.preparation import FILLED_VALUES, Imputation, typed_numbers
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import training_set
 from pricewright.operators import screening, vocabulary
 from pricewright.operators.medians import column_medians
 from pricewright.operators.moments import column_moments
-from pricewright.plans.shared import STOCK_CATEGORIES, count_column, saved_levels, saved_price_model
+from pricewright.plans.shared import STOCK_CATEGORIES, count_column, saved_levels
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.stored import StoredTable
 from pricewright.sources.tables import read_table, small_table
@@ -49,14 +49,19 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of each readable test listing, with gaps filled by the saved training medians."""
-    filled = saved_price_model(spark, data_dir).preparation.fill(_readable_test_rows(spark, data_dir))
+    store = ModelStore(spark, scratch_path(spark, "medians"))
+    with training_set(read_table(spark, data_dir, "cars_train"), CARS) as data:
+        store.publish(Imputation(data.layout, data.medians))
+    filled = store.load_imputation().fill(_readable_test_rows(spark, data_dir))
     return filled.select("row_id", *typed_numbers(CARS), F.col(FILLED_VALUES).alias("filled_values"))
 
 
 def standardize_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of each readable test listing as z-scores under the saved training means and scales."""
-    preparation = saved_price_model(spark, data_dir).preparation
-    return preparation.standardize(_readable_test_rows(spark, data_dir)).select("row_id", *CARS.numeric)
+    store = ModelStore(spark, scratch_path(spark, "moments"))
+    with training_set(read_table(spark, data_dir, "cars_train"), CARS) as data:
+        store.publish(data.preparation)
+    return store.load_preparation().standardize(_readable_test_rows(spark, data_dir)).select("row_id", *CARS.numeric)
 
 
 def one_hot_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,8 @@ def one_hot_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
     levels, listings = saved_levels(spark, data_dir), read_table(spark, data_dir, "cars_test")
     checks = [*screening.category_checks(CARS), *vocabulary.level_checks(CARS.categorical)]
     judged = screening.with_verdict(levels.locate(listings), checks)
-    StoredTable(spark, scratch_path(spark, "quarantine")).replace(screening.refused_rows(judged, cols(listings.columns)))
+    quarantine = StoredTable(spark, scratch_path(spark, "quarantine"))
+    quarantine.replace(screening.refused_rows(judged, cols(listings.columns)))
     ones = {
         name: F.struct(
             vocabulary.indicator_index(vocabulary.position_of(name), levels).alias("indicator_index"),

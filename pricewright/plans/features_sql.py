@@ -10,7 +10,9 @@ from pricewright.plans.shared_sql import (
     finite,
 )
 
-_NUMBER_COLUMNS = ("year", "selling_price", "km_driven", "seats", "kerb_weight", "accident_free", "wheels", "stocked_epoch")
+_NUMBER_COLUMNS = (
+    "year", "selling_price", "km_driven", "seats", "kerb_weight", "accident_free", "wheels", "stocked_epoch",
+)
 _STOCK_NUMBERS = f"(SELECT {by_column(_NUMBER_COLUMNS, 'value', finite('{0}'))} FROM dealer_stock)"
 
 FIT_MEDIANS = f"""
@@ -30,10 +32,11 @@ SELECT column_name, level, count(*) AS row_count,
        nullif(row_number() OVER (ORDER BY place, level), count(*) OVER ()) - 1 AS indicator_index
 FROM {_STOCK_LEVELS} WHERE level IS NOT NULL GROUP BY place, column_name, level"""
 
+_INDEX = "max(indicator_index) FILTER (column_name = '{0}') AS {0}_index"
+
 ONE_HOT_WIDE = f"""
 WITH vocabulary AS ({FIT_VOCABULARY})
-SELECT row_id,
-       {", ".join(f"max(indicator_index) FILTER (column_name = '{name}') AS {name}_index" for name in STOCK_CATEGORICAL)},
+SELECT row_id, {", ".join(_INDEX.format(name) for name in STOCK_CATEGORICAL)},
        (SELECT count(indicator_index) FROM vocabulary) AS width
 FROM {_STOCK_LEVELS} JOIN vocabulary USING (column_name, level) GROUP BY row_id HAVING count(*) = 6"""
 

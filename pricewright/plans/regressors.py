@@ -49,10 +49,11 @@ def fit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     state, regressors = StateFolder(spark, scratch_path(spark, "state")), grid([QUANTILES])
     with training_set(read_table(spark, data_dir, "cars_train"), CARS) as data:
         versions = [save_fit(state, *pair) for pair in zip(regressors, Quantile.fit_together(regressors, data))]
-    return union_all(
-        _weights(state.models, version).select(F.lit(each.percentile).alias("percentile"), "term", "weight", "objective")
-        for each, version in zip(regressors, versions)
+    weights = union_all(
+        _weights(state.models, version).withColumn("percentile", F.lit(regressor.percentile))
+        for regressor, version in zip(regressors, versions)
     )
+    return weights.select("percentile", "term", "weight", "objective")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

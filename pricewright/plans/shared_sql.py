@@ -49,7 +49,8 @@ def parsed(source: str, numeric: Sequence[str] = NUMERIC, categorical: Sequence[
         flags.append(f", {name} AS raw_{name}, ({present}) AND {finite(values[name])} IS NULL AS bad_{name}")
     return f"""(
         SELECT *, CASE WHEN {" OR ".join(["false", *(f"bad_{name}" for name in measured)])} THEN 'malformed_measurement'
-                       WHEN {" OR ".join(f"{name} IS NULL" for name in categorical)} THEN 'missing_category' END AS fault
+                       WHEN {" OR ".join(f"{name} IS NULL" for name in categorical)} THEN 'missing_category'
+                  END AS fault
         FROM (SELECT * REPLACE ({", ".join(f"{finite(value)} AS {name}" for name, value in values.items())})
                      {"".join(flags)}
               FROM {source}))"""
@@ -170,7 +171,7 @@ def scoring(source: str, numeric: Sequence[str] = NUMERIC, categorical: Sequence
         FROM batch JOIN (SELECT g, f, row_id, sum(effect ORDER BY i) AS total,
                                 count(*) = {len(numeric) + len(categorical) + 1} AS is_known
                          FROM effects GROUP BY g, f, row_id) USING (g, row_id)),
-    evaluated AS (SELECT *, prediction - selling_price AS error FROM scored WHERE prediction - selling_price IS NOT NULL)"""
+    evaluated AS (SELECT *, prediction - selling_price AS error FROM scored WHERE error IS NOT NULL)"""
 
 
 MSE = "avg((prediction - selling_price) ** 2)"

@@ -1,6 +1,15 @@
 """The final results of the streaming queries, stated in DuckDB SQL over the whole tables."""
 
-from pricewright.plans.shared_sql import ADVERT, CATEGORICAL, MATCHED_SALES, SCORED_EVENTS, by_column, scoring, solved, PRICE_MODEL
+from pricewright.plans.shared_sql import (
+    ADVERT,
+    CATEGORICAL,
+    MATCHED_SALES,
+    PRICE_MODEL,
+    SCORED_EVENTS,
+    by_column,
+    scoring,
+    solved,
+)
 
 STREAM_SCORE_FEED = f"{SCORED_EVENTS} SELECT event_id, listing_id, prediction, reason FROM scored"
 

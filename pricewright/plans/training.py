@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.analysis.pricing import price_changes
 from pricewright.analysis.runs import best_runs
 from pricewright.cars import BOOT_SPACE, CAR_COLUMNS, CARS
 from pricewright.jobs.folders import StateFolder
@@ -14,7 +15,7 @@ from pricewright.models.per_group import GroupModels
 from pricewright.models.regressors import DEFAULT_ALPHA, LeastSquares, Ridge
 from pricewright.models.training_set import training_set
 from pricewright.operators.dedup import one_after_another
-from pricewright.plans.shared import EXPERIMENT, count_column
+from pricewright.plans.shared import EXPERIMENT, count_column, saved_price_model
 from pricewright.sources.run_log import Run, parameter
 from pricewright.sources.scratch import materialize, scratch_path
 from pricewright.sources.tables import read_table, small_table
@@ -43,7 +44,8 @@ def record_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     state_dir = scratch_path(spark, "state")
     log = StateFolder(spark, state_dir).runs
     log.adopt(read_table(spark, data_dir, "training_runs"))
-    train(read_table(spark, data_dir, "cars_train"), state_dir, run=Run("current", EXPERIMENT, "abc123"), on_refusal="skip")
+    run = Run(run_id="current", experiment=EXPERIMENT, commit_id="abc123")
+    train(read_table(spark, data_dir, "cars_train"), state_dir, run=run, on_refusal="skip")
     metrics = [F.nanvl(name, F.lit(None)).alias(name) for name in ("r2_score", "mse")]
     return log.read().select("run_id", "experiment", "commit_id", parameter("alpha").alias("alpha"), *metrics)
 
@@ -64,7 +66,8 @@ def train_configured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_custom_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a model of the dealers' stock, whose further columns take their roles from their types."""
-    return _stock_weights(spark, data_dir, CARS.extended([BOOT_SPACE], dropped=["dealer", "town"]), Ridge()).drop("objective")
+    layout = CARS.extended(units=[BOOT_SPACE], dropped=["dealer", "town"])
+    return _stock_weights(spark, data_dir, layout, Ridge()).drop("objective")
 
 
 def train_wide_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +115,14 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, contenders, schema).withColumn("is_live", F.col("version") == live)
 
 
+def preview_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fuel, how the test listings' prices would move if a model of the dealers' stock replaced the live one."""
+    stock = read_table(spark, data_dir, "dealer_stock").select(CARS.order, *CAR_COLUMNS)
+    candidate = train(stock, scratch_path(spark, "state"), on_refusal="skip").model
+    live, listings = saved_price_model(spark, data_dir), read_table(spark, data_dir, "cars_test")
+    return price_changes(listings, live, candidate, key="fuel", large_change=0.1)
+
+
 def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best logged run of each experiment, with its penalty and commit."""
     return best_runs(read_table(spark, data_dir, "training_runs"))
@@ -131,9 +142,11 @@ def _stock_weights(spark: SparkSession, data_dir: str, layout: Layout, regressor
     state_dir = scratch_path(spark, "state")
     fit = train(read_table(spark, data_dir, "dealer_stock"), state_dir, layout, regressor)
     terms = StateFolder(spark, state_dir).models.load().terms(spark)
-    return terms.select("term", "weight", count_column("training_rows", fit.rows), F.lit(fit.objective).alias("objective"))
+    rows, objective = count_column("training_rows", fit.rows), F.lit(fit.objective).alias("objective")
+    return terms.select("term", "weight", rows, objective)
 
 
 def _dealer_models(spark: SparkSession, data_dir: str) -> GroupModels:
     stock = read_table(spark, data_dir, "dealer_stock").select(CARS.order, "dealer", *CAR_COLUMNS)
-    return GroupModels(spark, scratch_path(spark, "dealers")).train(stock, "dealer", CARS, DEFAULT_ALPHA, MIN_DEALER_ROWS)
+    models = GroupModels(spark, scratch_path(spark, "dealers"))
+    return models.train(stock, "dealer", CARS, DEFAULT_ALPHA, MIN_DEALER_ROWS)

@@ -23,7 +23,8 @@ FROM weights LEFT JOIN moments USING (column_name)"""
 
 SCORE_LISTINGS = f"{SCORED_TEST_ROWS} SELECT row_id, prediction, reason FROM scored"
 
-_LOGGED_RUNS = "(SELECT DISTINCT *, [entry FOR entry IN params IF entry.name = 'alpha'][1].value AS alpha FROM training_runs)"
+_LOGGED_RUNS = """(
+    SELECT DISTINCT *, [entry FOR entry IN params IF entry.name = 'alpha'][1].value AS alpha FROM training_runs)"""
 
 RECORD_TRAINING_RUN = f"""{PRICE_MODEL}
 SELECT run_id, experiment, commit_id, alpha, if(isnan(r2_score), NULL, r2_score) AS r2_score,
@@ -47,7 +48,8 @@ TRAIN_CONFIGURED_RUNS = f"""{PREPARED_CARS}, {ridge(_VALID_CONFIGS)}
 SELECT config_id, if(f IS NULL, 'invalid', 'ok') AS status, fits.alpha AS penalty, mse, r2_score
 FROM model_configs LEFT JOIN (fits JOIN quality USING (f)) ON config_id = f"""
 
-_STOCK_KEYS = f"{ADVERT}, dealer, town, colour, boot_space, {finite('kerb_weight')}, accident_free, wheels, stocked_epoch"
+_STOCK_KEYS = f"""{ADVERT}, dealer, town, colour, boot_space, {finite("kerb_weight")},
+                  accident_free, wheels, stocked_epoch"""
 _STOCK_ROLES = (STOCK_NUMERIC, (*CATEGORICAL, "colour"))
 _STOCK_ROWS = f"SELECT 0 AS g, * FROM {training_rows(firsts('dealer_stock', _STOCK_KEYS), *_STOCK_ROLES)}"
 
@@ -60,7 +62,8 @@ _PART_ROLES = (("p_size",), ("p_brand", "p_type"))
 _PART_ROWS = training_rows(firsts(f"({_PARTS})", "p_name, p_brand, p_type, p_size"), *_PART_ROLES)
 
 TRAIN_AND_SCORE_ANY_TABLE = f"""
-WITH RECURSIVE {preparation(_PART_ROWS, *_PART_ROLES)}, {ridge(categorical=_PART_ROLES[1])}, {scoring(_PARTS, *_PART_ROLES)}
+WITH RECURSIVE {preparation(_PART_ROWS, *_PART_ROLES)}, {ridge(categorical=_PART_ROLES[1])},
+{scoring(_PARTS, *_PART_ROLES)}
 SELECT p_partkey, row_id IN (SELECT row_id FROM train) AS trained_on, prediction FROM scored"""
 
 _DEALERS = "SELECT dealer AS g, * FROM dealer_stock"
@@ -73,7 +76,8 @@ SELECT g AS dealer, (SELECT count(*) FROM sound WHERE sound.g = dealers.g) AS tr
        features, intercept, year_weight, mse, r2_score
 FROM (SELECT DISTINCT dealer AS g FROM dealer_stock WHERE dealer IS NOT NULL) dealers
 LEFT JOIN quality USING (g)
-LEFT JOIN (SELECT g, max(i) AS features, max(weight) FILTER (i = 0) AS intercept, max(weight) FILTER (i = 1) AS year_weight
+LEFT JOIN (SELECT g, max(i) AS features, max(weight) FILTER (i = 0) AS intercept,
+                  max(weight) FILTER (i = 1) AS year_weight
            FROM weights GROUP BY g) USING (g)"""
 
 SCORE_PER_DEALER = f"""{_DEALER_MODELS}, {scoring(_DEALERS)}
@@ -83,15 +87,27 @@ FROM batch LEFT JOIN scored USING (row_id)"""
 
 _VERSIONS = f"""(
     SELECT unnest([part, 3]) AS g, * REPLACE (row_number() OVER (ORDER BY part, row_id) AS row_id)
-    FROM (SELECT 1 AS part, {LISTING_COLUMNS} FROM cars_train UNION ALL SELECT 2, {LISTING_COLUMNS} FROM dealer_stock))"""
+    FROM (SELECT 1 AS part, {LISTING_COLUMNS} FROM cars_train
+          UNION ALL SELECT 2, {LISTING_COLUMNS} FROM dealer_stock))"""
 
-RETRAIN_AND_PROMOTE = f"""
+_SCORED_BY_VERSION = f"""
 WITH RECURSIVE {preparation(training_rows(firsts(_VERSIONS, f"g, {ADVERT}")))}, {ridge()},
-{scoring("SELECT unnest([1, 2, 3]) AS g, * FROM cars_test")},
+{scoring("SELECT unnest([1, 2, 3]) AS g, * FROM cars_test")}"""
+
+PREVIEW_PRICE_CHANGES = f"""{_SCORED_BY_VERSION}
+SELECT fuel, count(*) AS row_count, count(candidate) FILTER (live IS NULL) AS newly_priced,
+       count(live) FILTER (candidate IS NULL) AS newly_refused, avg(candidate - live) AS mean_change,
+       max(abs(candidate - live)) AS largest_change,
+       count(*) FILTER (abs(candidate - live) > 0.1 * abs(live)) AS large_changes
+FROM (SELECT fuel, max(prediction) FILTER (g = 1) AS live, max(prediction) FILTER (g = 2) AS candidate
+      FROM scored GROUP BY row_id, fuel)
+GROUP BY fuel"""
+
+RETRAIN_AND_PROMOTE = f"""{_SCORED_BY_VERSION},
 common AS (SELECT * FROM evaluated QUALIFY count(*) OVER (PARTITION BY row_id) = 3),
 tested AS (SELECT g, training_rows, count(prediction) AS evaluated_rows, {MSE} AS mse
            FROM quality LEFT JOIN common USING (g) GROUP BY ALL),
 decided AS (
-    SELECT *, g = 1 OR coalesce(mse < min(mse) OVER (ORDER BY g ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING), false) AS promoted
-    FROM tested)
+    SELECT *, g = 1 OR coalesce(mse < min(mse) OVER earlier, false) AS promoted
+    FROM tested WINDOW earlier AS (ORDER BY g ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT g AS version, * EXCLUDE (g), g = (SELECT max(g) FROM decided WHERE promoted) AS is_live FROM decided"""

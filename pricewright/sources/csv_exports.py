@@ -115,7 +115,10 @@ def infer_types(archive: DataFrame) -> DataFrame:
     )
     judged = columns.join(counts, ["file_name", "column_index"], "left").fillna(0)
     return judged.select(
-        *columns.columns, rows.alias("data_rows"), F.col("missing").alias("missing_rows"), inferred.alias("inferred_type")
+        *columns.columns,
+        rows.alias("data_rows"),
+        F.col("missing").alias("missing_rows"),
+        inferred.alias("inferred_type"),
     )
 
 

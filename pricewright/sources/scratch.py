@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import SettingsError
-from pricewright.sources import files
+from pricewright.sources.files import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -26,11 +30,20 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
-    shared = checkpoint_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = files.new_temporary_folder(spark, shared, "pricewright")
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex}"
+    folder = _block_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch space taken inside the block is freed at its end, so that a job that never ends does not pile it up."""
+    folder = TemporaryFolder(spark, checkpoint_folder(spark))
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,3 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = checkpoint_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, shared)
+    return _application_folders[key]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright.cars import ADVERT_COLUMNS
 from pricewright.functions.columns import comparable
-from pricewright.streaming.base import StreamJob
+from pricewright.streaming.base import StreamJob, distinct_events
 
 
 class FirstAdverts(StreamJob):
@@ -16,8 +16,8 @@ class FirstAdverts(StreamJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        advert = [comparable(stream.schema[name]) for name in ADVERT_COLUMNS]
-        return stream.select(*advert, "event_time", "event_id", "listing_id").dropDuplicates(["event_id"])
+        names = [*ADVERT_COLUMNS, "event_time", "event_id", "listing_id"]
+        return distinct_events(stream, [comparable(stream.schema[name]) for name in names])
 
     def contribution(self, batch: DataFrame) -> DataFrame:
         return self.merge(batch.withColumn("event_count", F.lit(1)))

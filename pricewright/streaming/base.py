@@ -1,16 +1,18 @@
 """The frame that the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.columns import cols
 from pricewright.models.model import Model
 from pricewright.session import session_defaults
+from pricewright.sources.scratch import short_lived_scratch
 from pricewright.sources.stored import StoredTable
 
 # State that grows with the stream belongs on disk, and only its changes in the checkpoint.
@@ -52,13 +54,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It polls at the interval `every`, or without one stops once it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process_and_tidy).trigger(**trigger)
         with session_defaults(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
+        if self.table.version() == 0:
+            # Nothing has arrived yet. An empty batch gives the table its columns.
+            self.commit(self.spark.createDataFrame([], self.prepare(stream).schema), batch_id=-1)
         return self.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,13 +78,13 @@ class StreamJob(ABC):
         """Store a new micro-batch. A job with further tables writes those first."""
         self.table.add(self.contribution(batch), batch_id)
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.process(batch, batch_id)
 
-class EventJob(StreamJob):
-    """A job that applies a model to each `event_id` once, however often the event is delivered.
 
-    Spark's state store remembers every id. With `forget_after`, it forgets ids that long after their
-    `received_at`, which bounds the state but drops deliveries that come even later.
-    """
+class EventJob(StreamJob):
+    """A job that applies a model to each event once; see `distinct_events` for `forget_after`."""
 
     columns: Sequence[str] = ()
 
@@ -90,8 +95,24 @@ class EventJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         needed = cols(["event_id", *self.columns, *self.model.preparation.layout.features])
-        if self.forget_after is None:
-            return stream.select(*needed).dropDuplicates(["event_id"])
-        timed = stream.select(*needed, F.col("received_at").cast("timestamp").alias("_received"))
-        watched = timed.withWatermark("_received", f"{int(self.forget_after.total_seconds())} seconds")
-        return watched.dropDuplicatesWithinWatermark(["event_id"]).drop("_received")
+        return distinct_events(stream, needed, self.forget_after)
+
+
+def distinct_events(stream: DataFrame, columns: Sequence[Column], forget_after: timedelta | None = None) -> DataFrame:
+    """The given columns of each `event_id` once, however often the event is delivered.
+
+    Spark's state store remembers every id. With `forget_after`, it forgets ids that long after their
+    `received_at`, which bounds the state but drops deliveries that come even later.
+    """
+    events = stream.select(*columns, F.col("received_at").cast("timestamp").alias("_received"))
+    # A stream's dropDuplicates has no partial step, so a storm of one event would all go to one task.
+    events = events.mapInArrow(_without_nearby_repeats, events.schema)
+    if forget_after is None:
+        return events.dropDuplicates(["event_id"]).drop("_received")
+    watched = events.withWatermark("_received", f"{int(forget_after.total_seconds())} seconds")
+    return watched.dropDuplicatesWithinWatermark(["event_id"]).drop("_received")
+
+
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(~batch["event_id"].to_pandas().duplicated().to_numpy())

@@ -89,8 +89,9 @@ class NewLevels(StreamJob):
         return stream.select("event_id", "listing_id", "event_time", *cols(self.vocabulary.spans))
 
     def contribution(self, batch: DataFrame) -> DataFrame:
-        unknown = {check.column: F.when(check.failed, col(check.column)) for check in level_checks(self.vocabulary.spans)}
-        sightings = self.vocabulary.locate(batch).select("event_id", "listing_id", "event_time", stack(unknown, "level"))
+        checks = level_checks(self.vocabulary.spans)
+        unknown = stack({check.column: F.when(check.failed, col(check.column)) for check in checks}, "level")
+        sightings = self.vocabulary.locate(batch).select("event_id", "listing_id", "event_time", unknown)
         return self.merge(sightings.where(F.col("level").isNotNull()))
 
     def merge(self, sightings: DataFrame) -> DataFrame:

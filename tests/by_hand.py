@@ -16,6 +16,11 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def comparable(row: dict) -> dict:
+    """The row with None in place of NaN and the infinities."""
+    return row | {name: None for name, value in row.items() if isinstance(value, float) and not math.isfinite(value)}
+
+
 def measurement(text: str | None, rule: UnitRule) -> float | None:
     """The number in a measurement. Raises ValueError if it is malformed."""
     if text is None:
@@ -56,7 +61,7 @@ def problem(raw_rows: list[dict], layout: Layout = CARS) -> Problem:
     """Deduplicate, parse, fill, scale and encode the rows of a resolved layout."""
     firsts = {}
     for row in sorted(raw_rows, key=lambda row: row[layout.order]):
-        row = {name: None if isinstance(value, float) and not math.isfinite(value) else value for name, value in row.items()}
+        row = comparable(row)
         firsts.setdefault(tuple(value for name, value in row.items() if name not in (layout.order, layout.target)), row)
     rows = []
     for row in firsts.values():
@@ -78,4 +83,5 @@ def problem(raw_rows: list[dict], layout: Layout = CARS) -> Problem:
         columns[name] = (values - values.mean()) / (values.std() or 1)
     levels = [(name, level) for name in layout.categorical for level in sorted({row[name] for row in rows})]
     columns |= {f"{name}_{level}": np.array([row[name] == level for row in rows]) for name, level in levels[:-1]}
-    return Problem([row[layout.order] for row in rows], list(columns), np.column_stack(list(columns.values())), filled(layout.target))
+    features = np.column_stack(list(columns.values()))
+    return Problem([row[layout.order] for row in rows], list(columns), features, filled(layout.target))

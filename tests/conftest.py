@@ -12,6 +12,9 @@ from pricewright.operators import medians, skew
 from pricewright.session import session_defaults
 from tests import made_up
 
+# On tiny tables, time goes into warming up rather than into running optimised code.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,6 +25,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -52,7 +56,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.maxPartitionBytes": "6000",
-        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.openCostInBytes": "1",
     }
     with pytest.MonkeyPatch.context() as patch, session_defaults(spark, settings):
         patch.setattr(skew, "BROADCAST_BYTES", 0)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.cars import CAR_COLUMNS, FEED_SCHEMA, LISTING_SCHEMA, SALE_SCHEMA
 
+_DEALERS = ["large"] * 7 + ["a", "a", "b", "no seats", "no fuel", "", None]
 _ODD_VALUES = {
     "name": [None, "", 'The "Best", really', "Zoë ", "x" * 3000],
     "year": [None, 0],
@@ -71,7 +72,8 @@ def listings(count: int, seed: int = 1) -> list[dict]:
             row = car()
         elif index % 10 == 1:
             row = dict(draw.choice(rows))
-        row |= {"row_id": 7 * index - 100, "selling_price": int(1500 * power * 1.09 ** (year - 2000) * draw.uniform(0.8, 1.2))}
+        price = int(1500 * power * 1.09 ** (year - 2000) * draw.uniform(0.8, 1.2))
+        row |= {"row_id": 7 * index - 100, "selling_price": price}
         rows.append(row | {name: draw.choice(values) for name, values in _ODD_VALUES.items() if draw.random() < 0.05})
     draw.shuffle(rows)
     return rows
@@ -82,7 +84,7 @@ def stock(count: int, seed: int = 3) -> list[dict]:
     draw, rows = random.Random(seed), listings(count, seed)
     for row in rows:
         row |= {
-            "dealer": draw.choice(["large"] * 7 + ["a", "a", "b", "no seats", "no fuel", "", None, f"d{draw.randrange(9)}"]),
+            "dealer": draw.choice([*_DEALERS, f"d{draw.randrange(9)}"]),
             "town": draw.choice(["Hub", "Hub", "St. `Odd`", "", None, *[f"town {draw.randrange(60)}"] * 12]),
             "colour": draw.choice(["white", "black", "écru"]),
             "boot_space": draw.choice([f"{draw.randint(200, 600)} L"] * 12 + ["315L", "315 litres", None]),
@@ -152,7 +154,8 @@ def write_table(path: Path, rows: list[dict], schema=None) -> None:
 def write_tables(folder: Path) -> None:
     """Write every table that the ready-made queries read."""
     draw = random.Random(6)
-    test_rows = [row | draw.choice([{}] * 12 + [{"selling_price": None}] * 3 + [{"owner": "New"}]) for row in listings(300, 2)]
+    changes = [{}] * 12 + [{"selling_price": None}] * 3 + [{"owner": "New"}]
+    test_rows = [row | draw.choice(changes) for row in listings(300, 2)]
     exports = {
         "train/b.csv": export_lines(listings(200, 7), list(CAR_COLUMNS)),
         "train/a 100%+é/x=1.csv": export_lines(listings(60, 8), [*sorted(CAR_COLUMNS), "checked"]),
@@ -179,11 +182,13 @@ def write_tables(folder: Path) -> None:
 
 
 def _moment(draw: random.Random) -> datetime:
-    return datetime(2024, 2, 1) + timedelta(days=draw.choice([0, 1, 2, 3, 9]) + 30 * draw.randrange(4), hours=draw.choice([0, 23]))
+    days = draw.choice([0, 1, 2, 3, 9]) + 30 * draw.randrange(4)
+    return datetime(2024, 2, 1) + timedelta(days=days, hours=draw.choice([0, 23]))
 
 
 def _runs(draw: random.Random) -> list[dict]:
-    alphas = [{"name": "Alpha", "value": "9"}, {"name": "alpha", "value": None}, {"name": "alpha", "value": "1.50"}, None]
+    named = [("Alpha", "9"), ("alpha", None), ("alpha", "1.50")]
+    alphas = [*({"name": name, "value": value} for name, value in named), None]
     runs = [
         {
             "run_id": run_id,
@@ -210,7 +215,8 @@ def _configs() -> list[dict]:
         ("Ridge", 1.0, True),
         (None, 1.0, True),
     ]
-    return [dict(zip(("config_id", "regressor", "alpha", "fit_intercept"), (at, *row))) for at, row in enumerate(settings, -2)]
+    names = ("config_id", "regressor", "alpha", "fit_intercept")
+    return [dict(zip(names, (config_id, *row))) for config_id, row in enumerate(settings, -2)]
 
 
 def _parts(draw: random.Random) -> list[dict]:

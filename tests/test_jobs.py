@@ -52,7 +52,8 @@ def test_rejected_rows_are_quarantined_and_counted(spark, tmp_path):
         (3, "missing_category", "owner", "1197 CC"),
     ]
     counts = ["input_rows", "input_columns", "duplicate_rows", "rejected_rows", "training_rows"]
-    assert state.runs.read().select("experiment", "commit_id", *counts).collect() == [("experiment", "commit", 4, 12, 1, 2, 1)]
+    logged = state.runs.read().select("experiment", "commit_id", *counts)
+    assert logged.collect() == [("experiment", "commit", 4, 12, 1, 2, 1)]
 
 
 def test_jobs_stop_at_refused_rows_on_request(spark, state_dir, exports_dir, tmp_path):
@@ -128,7 +129,8 @@ def test_a_restart_finishes_the_remaining_configurations(spark, listings, tmp_pa
         train_configurations(listings, configurations, str(tmp_path), Run("run"))
     assert list(train_configurations(listings, configurations, str(tmp_path), Run("run"))) == ["b"]
     state = StateFolder(spark, str(tmp_path))
-    assert sorted(state.runs.read().select("run_id", "model_version").collect()) == [("run-a", 1), ("run-c", 2), ("run-d", 3)]
+    logged = state.runs.read().select("run_id", "model_version")
+    assert sorted(logged.collect()) == [("run-a", 1), ("run-c", 2), ("run-d", 3)]
     assert len(state.models.versions()) == 3
 
 
@@ -139,7 +141,8 @@ def test_only_a_better_version_replaces_the_live_one(spark, tmp_path):
     models = StateFolder(spark, str(tmp_path)).models
     train(priced_at(300), str(tmp_path))
     contenders = retrain([priced_at(100), priced_at(450), priced_at(450)], priced_at(400), str(tmp_path))
-    assert [(each.version, each.mse, each.promoted) for each in contenders] == [(2, 300**2, False), (3, 50**2, True), (4, 50**2, False)]
+    outcomes = [(each.version, each.mse, each.promoted) for each in contenders]
+    assert outcomes == [(2, 300**2, False), (3, 50**2, True), (4, 50**2, False)]
     assert (models.load().intercept, models.load(1).intercept) == (450, 300)
 
 

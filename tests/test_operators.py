@@ -31,7 +31,8 @@ def skewed_rows(count: int = 400) -> list[tuple]:
 
 
 def skewed_table(spark, rows=None):
-    return small_table(spark, skewed_rows() if rows is None else rows, "key string, id bigint, value bigint").repartition(5)
+    rows = skewed_rows() if rows is None else rows
+    return small_table(spark, rows, "key string, id bigint, value bigint").repartition(5)
 
 
 def test_the_first_row_keeps_its_own_price(spark):
@@ -54,8 +55,8 @@ def test_the_first_row_keeps_its_own_price(spark):
 
 
 def test_stacked_tables_keep_their_order_at_extreme_ids(spark):
-    first, second = (small_table(spark, [(2**63 - 1, name + "2"), (-(2**63), name + "1")], "id long, name string") for name in "ab")
-    assert [row.name for row in one_after_another([first, second], "id").sort("id").collect()] == ["a1", "a2", "b1", "b2"]
+    tables = [small_table(spark, [(2**63 - 1, f"{at}2"), (-(2**63), f"{at}1")], "id long, name string") for at in "ab"]
+    assert [row.name for row in one_after_another(tables, "id").sort("id").collect()] == ["a1", "a2", "b1", "b2"]
 
 
 def test_rows_are_numbered_without_gaps(spark, either_size):
@@ -103,7 +104,8 @@ def test_medians_are_exact_for_any_distribution(spark, either_size):
 
 def test_group_medians_and_ranks(spark, either_size):
     rows = [*skewed_rows(), ("no values", -1, None), ("hot", -2, None)]
-    values = {key: sorted(value for other, _, value in rows if other == key and value is not None) for key, _, _ in rows}
+    present = sorted((value, key or "") for key, _, value in rows if value is not None)
+    values = {key: [value for value, other in present if other == (key or "")] for key, _, _ in rows}
     counted = skewed_table(spark, rows).groupBy("key", "value").count()
 
     medians = group_order_statistic(counted, ["key"], "value").select("key", "statistic")
@@ -113,7 +115,8 @@ def test_group_medians_and_ranks(spark, either_size):
 
 
 def test_moments_survive_a_large_offset(spark):
-    rows = [(value, 2**62 + value, 1e15 + value, 0.1, None) for value in (1, 2, 3, 10)] + [(None, None, math.nan, None, None)]
+    rows = [(value, 2**62 + value, 1e15 + value, 0.1, None) for value in (1, 2, 3, 10)]
+    rows.append((None, None, math.nan, None, None))
     table = small_table(spark, rows, "plain int, huge bigint, shifted double, constant double, empty double")
     moments = {name: tuple(rest) for name, *rest in column_moments(table, table.columns).collect()}
     assert moments["plain"] == (4, 4, pytest.approx(math.sqrt(12.5)), False)
@@ -124,7 +127,8 @@ def test_moments_survive_a_large_offset(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_equals_a_plain_join(spark, either_size, how):
-    rows, table = skewed_table(spark), small_table(spark, [("hot", 1), ("key 3", 2), ("unused", 3)], "key string, entry int")
+    rows = skewed_table(spark)
+    table = small_table(spark, [("hot", 1), ("key 3", 2), ("unused", 3)], "key string, entry int")
     assert Counter(lookup(rows, table, ["key"], how).collect()) == Counter(rows.join(table, "key", how).collect())
 
 

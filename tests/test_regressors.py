@@ -40,7 +40,8 @@ def test_elastic_net_meets_its_optimality_conditions(spark, data_dir, problem):
     assert 0 < np.count_nonzero(weights) < len(weights)
     np.testing.assert_allclose(pull[weights != 0], 2000 * np.sign(weights[weights != 0]), rtol=1e-5)
     assert np.all(np.abs(pull[weights == 0]) <= 2000)
-    assert terms[0].objective == pytest.approx(np.mean(residual**2) / 2 + 2000 * np.abs(weights).sum() + 0.005 * weights @ weights)
+    penalty = 2000 * np.abs(weights).sum() + 0.005 * weights @ weights
+    assert terms[0].objective == pytest.approx(np.mean(residual**2) / 2 + penalty)
 
 
 def test_huber_reaches_the_minimum(spark, data_dir, problem):
@@ -50,7 +51,8 @@ def test_huber_reaches_the_minimum(spark, data_dir, problem):
 
     best = problem.ridge(506)
     for _ in range(500):
-        best = weighted_fit(problem, 1e5 / np.maximum(np.abs(problem.features @ best - problem.target), 1e5), problem.target, 506)
+        size = np.abs(problem.features @ best - problem.target)
+        best = weighted_fit(problem, 1e5 / np.maximum(size, 1e5), problem.target, 506)
     terms = regressors.fit_huber(spark, data_dir).collect()
     assert terms[0].objective == pytest.approx(objective(problem.coefficients(terms)), rel=1e-10)
     assert terms[0].objective == pytest.approx(objective(best), rel=1e-6)
@@ -113,7 +115,8 @@ def test_the_bootstrap_depends_on_its_seed_and_not_on_partitioning(spark):
 
 @pytest.mark.parametrize("query", [regressors.fit_random_forest, regressors.fit_boosted_trees])
 def test_trees_beat_ridge_on_held_out_listings(spark, sample_dir, query):
-    ridge = {row["row_id"]: row["prediction"] for row in sql_result(training_sql.SCORE_LISTINGS, sample_dir).to_pylist()}
+    by_ridge = sql_result(training_sql.SCORE_LISTINGS, sample_dir).to_pylist()
+    ridge = {row["row_id"]: row["prediction"] for row in by_ridge}
     rows = query(spark, sample_dir).collect()
     assert sorted(row.row_id for row in rows) == sorted(row_id for row_id, price in ridge.items() if price is not None)
     priced = [row for row in rows if row.selling_price is not None]

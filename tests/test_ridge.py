@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 
 from pricewright import CARS, Layout, Ridge, training_set
 from pricewright.cars import BOOT_SPACE, CAR_COLUMNS
-from pricewright.errors import EmptyColumnError, SchemaError
+from pricewright.errors import ColumnValuesError, SchemaError
+from pricewright.models import preparation as preparation_module
 from pricewright.models import training_set as training_set_module
 from pricewright.models import wide
 from pricewright.models.per_group import GroupModels
@@ -35,7 +36,8 @@ def fit(rows, layout=CARS, regressor=Ridge()):
 def table_vocabularies(monkeypatch):
     """Treat even a few levels as too many to hold in memory."""
     monkeypatch.setattr(vocabulary, "INLINE_LEVELS", 10)
-    monkeypatch.setattr(wide, "HEAD_LEVELS", 9)
+    monkeypatch.setattr(wide, "HEAD_LEVELS", 6)
+    monkeypatch.setattr(preparation_module, "DENSE_VECTOR_WIDTH", 10)
 
 
 @pytest.mark.parametrize("collected_sums", [training_set_module.COLLECTED_SUMS, 0])
@@ -68,7 +70,9 @@ def test_the_wide_model_reaches_the_minimum(spark, sample_dir, table_vocabularie
     assert terms[0].objective == pytest.approx(objective(problem.ridge(506)), rel=1e-6)
 
 
-@pytest.mark.parametrize("settings", [{"alpha": 2, "fit_intercept": False}, {"alpha": 50, "without": "fuel"}, {"alpha": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"alpha": 2, "fit_intercept": False}, {"alpha": 50, "without": "fuel"}, {"alpha": 0}]
+)
 def test_the_wide_solver_agrees_with_the_direct_one(spark, request, settings):
     def solve():
         with training_set(rows, CARS) as data:
@@ -122,8 +126,27 @@ def test_a_table_of_categories_alone(spark):
     np.testing.assert_allclose(problem.coefficients(terms), problem.ridge(1), atol=1e-12)
 
 
+def test_a_table_with_many_numeric_columns(spark):
+    values = np.random.default_rng(0).normal(size=(90, 60)).tolist()
+    rows = [
+        {"id": at, "y": sum(row), "kind": "ab"[at % 2]} | {f"x{index}": value for index, value in enumerate(row)}
+        for at, row in enumerate(values)
+    ]
+    table = frame(spark, rows, None)
+    problem = by_hand.problem(rows, PLAIN.resolve(table.schema))
+    np.testing.assert_allclose(problem.coefficients(fit(table, PLAIN).model.terms(spark).collect()), problem.ridge(506))
+
+
+def test_a_column_that_would_overflow_is_named(spark):
+    with pytest.raises(ColumnValuesError, match="'mileage' has values too large"):
+        fit(frame(spark, [car(), car(row_id=1, mileage="1e200 kmpl")]))
+
+
 def test_odd_column_names_and_types(spark):
-    rows = [{"id": at, "y": at * at, "a.b": Decimal(at) / 2, "`c`": at % 2 == 0, "count": "xy"[at % 3 > 0]} for at in range(8)]
+    rows = [
+        {"id": at, "y": at * at, "a.b": Decimal(at) / 2, "`c`": at % 2 == 0, "count": "xy"[at % 3 > 0]}
+        for at in range(8)
+    ]
     table = frame(spark, rows, None)
     problem = by_hand.problem(rows, PLAIN.resolve(table.schema))
     prices = [row.prediction for row in fit(table, PLAIN).model.score(table).sort("id").collect()]
@@ -146,7 +169,7 @@ def test_the_median_is_saved_uncut_but_fills_cut(spark):
 
 @pytest.mark.parametrize("rows", [[car(seats=None), car(row_id=1, fuel=None)], []])
 def test_a_column_without_values_is_named(spark, rows):
-    with pytest.raises(EmptyColumnError, match="'seats'"):
+    with pytest.raises(ColumnValuesError, match="'seats'"):
         fit(frame(spark, rows))
 
 

@@ -29,7 +29,7 @@ def test_medians_of_raw_listings(spark, awkward_dir):
 
 
 def test_medians_of_many_distinct_values(spark):
-    rows = spark.range(0, 500_000, numPartitions=50).select(F.col("id").cast("double"), F.lit(None).cast("double").alias("none"))
+    rows = spark.range(0, 500_000, numPartitions=50).selectExpr("double(id) as id", "double(null) as none")
     assert sorted(sketches.estimate_medians(rows, rows.columns).collect()) == [
         ("id", 500_000, pytest.approx(250_000, abs=500)),
         ("none", 0, None),
@@ -37,7 +37,8 @@ def test_medians_of_many_distinct_values(spark):
 
 
 def test_error_quantiles_per_fuel(spark, sample_dir):
-    errors = sql_result(f"{shared_sql.SCORED_TEST_ROWS} SELECT fuel, abs(error) AS size FROM evaluated", sample_dir).to_pandas()
+    statement = f"{shared_sql.SCORED_TEST_ROWS} SELECT fuel, abs(error) AS size FROM evaluated"
+    errors = sql_result(statement, sample_dir).to_pandas()
     rows = estimates.approx_error_quantiles(spark, sample_dir).collect()
     assert len(rows) == 3 * errors["fuel"].nunique()
     for fuel, percentile, count, estimate in rows:
@@ -49,8 +50,7 @@ def test_error_quantiles_per_fuel(spark, sample_dir):
 def test_training_size(spark, awkward_dir):
     stock = by_hand.read_rows(awkward_dir, "dealer_stock")
     for row in stock:
-        values = (value for name, value in row.items() if name not in ("row_id", "selling_price"))
-        row["listings"] = tuple(None if isinstance(value, float) and not np.isfinite(value) else value for value in values)
+        row["listings"] = tuple(by_hand.comparable(row | {"row_id": None, "selling_price": None}).values())
     rows = estimates.approx_training_size(spark, awkward_dir).collect()
     assert len(rows) == 7
     for subject, count, distinct in rows:
@@ -72,7 +72,8 @@ def test_combinations_tell_nulls_in_different_columns_apart(spark):
 
 
 def test_frequent_levels(spark, awkward_dir):
-    stock, rows = by_hand.read_rows(awkward_dir, "dealer_stock"), estimates.approx_frequent_levels(spark, awkward_dir).collect()
+    stock = by_hand.read_rows(awkward_dir, "dealer_stock")
+    rows = estimates.approx_frequent_levels(spark, awkward_dir).collect()
     for name in ("name", "dealer", "town"):
         counts = Counter(row[name] for row in stock if row[name] is not None)
         reported = {row.level: row.approx_rows for row in rows if row.column_name == name}
@@ -81,6 +82,6 @@ def test_frequent_levels(spark, awkward_dir):
 
 
 def test_frequent_levels_among_very_many(spark):
-    level = F.when(F.col("id") % 100 == 0, "").when(F.col("id") % 201 == 1, "too rare").otherwise(F.col("id").cast("string"))
+    level = F.expr("case when id % 100 = 0 then '' when id % 201 = 1 then 'too rare' else string(id) end")
     rows = spark.range(0, 400_000, numPartitions=20).select(level.alias("town"))
     assert sketches.estimate_frequent(rows, ["town"], 0.01).collect() == [("town", "", pytest.approx(4000, abs=400))]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewright.errors import SettingsError, StateError
-from pricewright.sources import csv_exports
+from pricewright.sources import csv_exports, files
 from pricewright.sources.run_log import Run, RunLog, parameter
-from pricewright.sources.scratch import checkpoint_folder, scratch_path
+from pricewright.sources.scratch import checkpoint_folder, materialize, scratch_path, short_lived_scratch
 from pricewright.sources.stored import PARTS_PER_TIER, CommitLog, StoredTable
 from pricewright.sources.tables import small_table
 
@@ -61,10 +61,11 @@ def test_types_are_inferred_from_all_values(spark):
         "-2,NA,1,FALSE,,2024-01-02",
         "broken,line,with,far,too,many,fields,in it",
     ]
-    archive = small_table(spark, [("f", *line) for line in enumerate(lines)], "file_name string, line_no long, line_text string")
-    inferred = csv_exports.infer_types(archive).sort("column_index").collect()
-    assert [row.inferred_type for row in inferred] == ["long", "double", "double", "boolean", "string", "string", "double"]
-    assert [(row.data_rows, row.missing_rows) for row in inferred] == [(2, missing) for missing in (0, 1, 0, 0, 1, 0, 2)]
+    schema = "file_name string, line_no bigint, line_text string"
+    archive = small_table(spark, [("export.csv", *line) for line in enumerate(lines)], schema)
+    inferred = csv_exports.infer_types(archive).sort("column_index").toArrow().to_pydict()
+    assert inferred["inferred_type"] == ["long", "double", "double", "boolean", "string", "string", "double"]
+    assert (inferred["data_rows"], inferred["missing_rows"]) == ([2] * 7, [0, 1, 0, 0, 1, 0, 2])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -73,7 +74,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         table.read()
     table.replace(spark.range(3))
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) as id"))
     assert table.read().count() == 3
     assert table.replace(spark.range(5)).read().count() == 5
     assert table.read(version=1).count() == 3
@@ -85,7 +86,8 @@ def test_parts_are_merged_and_replayed_batches_ignored(spark, tmp_path):
         table.add(small_table(spark, [("all", 1), (f"batch {batch_id}", 1)], "key string, total bigint"), batch_id)
     totals = dict(table.read().collect())
     assert totals.pop("all") == len(totals) == sum(totals.values()) == PARTS_PER_TIER + 2
-    assert len(table.paths()) == 2
+    # The first eight parts have become one.
+    assert len(table.paths()) == 3
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
@@ -109,6 +111,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "test") != scratch_path(spark, "test")
 
 
+def test_short_lived_scratch_space_is_freed_and_nothing_else(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (passing, *_) = materialize(spark.range(3)).inputFiles()
+        assert files.is_file(spark, passing)
+    assert not files.is_file(spark, passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -114,13 +114,18 @@ def test_the_refitted_model_counts_each_batch_once(spark, deliveries, awkward_di
         job.initialise(read_table(spark, awkward_dir, "cars_train"), CARS)
         result = run(job, deliveries.stream("dealer_stock"))
     assert_equals_statement(result, streams_sql.STREAM_REFIT_MODEL, awkward_dir)
-    assert len({job.models.load(version).intercept for version in job.models.versions()}) == len(job.models.versions()) == 4
+    intercepts = {job.models.load(version).intercept for version in job.models.versions()}
+    assert len(intercepts) == len(job.models.versions()) == 4
 
 
 def test_each_export_is_priced_once(spark, model, awkward_dir, tmp_path, either_size):
     archive = sorted(by_hand.read_rows(awkward_dir, "car_csv_lines"), key=lambda line: line["line_no"])
     watched = tmp_path / "watched"
-    runs = {"test/Z.csv": crash_after_commit, "test/_z.csv": crash_between_commits, "test/empty.csv": StreamJob.catch_up}
+    runs = {
+        "test/Z.csv": crash_after_commit,
+        "test/_z.csv": crash_between_commits,
+        "test/empty.csv": StreamJob.catch_up,
+    }
     for age, (name, run) in enumerate(runs.items()):
         path = watched / f"file_name={name.replace('/', '%2F')}" / "whole.csv"
         path.parent.mkdir(parents=True)
@@ -132,6 +137,14 @@ def test_each_export_is_priced_once(spark, model, awkward_dir, tmp_path, either_
     assert job.quarantine.read().count() == result.where("prediction is null").count() > 0
 
 
+def test_a_job_can_start_before_anything_has_arrived(spark, model, deliveries, tmp_path):
+    job = InputHealth(spark, str(tmp_path / "job"), model)
+    assert job.catch_up(deliveries.stream("listing_feed")).select("event_day").collect() == []
+    deliveries.deliver("listing_feed", 0)
+    assert job.catch_up(deliveries.stream("listing_feed")).count() > 0
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+
+
 def test_bounded_state_still_drops_prompt_repeats(spark, model, tmp_path):
     job = EventPrices(spark, str(tmp_path / "job"), model, forget_after=timedelta(days=1))
     for part, ids in enumerate([(1, 1, 2), (2, 3)]):
