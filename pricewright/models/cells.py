@@ -52,7 +52,7 @@ def total_sums(distances: DataFrame, layout: Layout) -> np.ndarray:
     """`SUMS` over all rows."""
     if sums_per_cell(layout) <= AGGREGATED_SUMS:
         return np.array(cell_sums(distances, layout, []).first()[0])
-    return sum_over_batches(distances.select(F.lit(1.0), *_distance_names(layout)), _batch_products)
+    return sum_over_batches(distances.select(F.lit(1.0).alias("one"), *_distance_names(layout)), _batch_products)
 
 
 def row_sums(distances: DataFrame, layout: Layout) -> DataFrame:

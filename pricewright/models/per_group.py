@@ -6,12 +6,9 @@ task that solves the group's equations, and the models stay in a table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pricewright.functions.columns import col, cols, finite, stack
 from pricewright.layout import Layout
 from pricewright.models import cells
-from pricewright.models.gram import Gram, Scaling
+from pricewright.models.group_solver import GroupSolver
 from pricewright.models.preparation import filled
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import COLLECTED_SUMS, TrainingSet, has_few_cells
@@ -56,16 +53,17 @@ class GroupModels:
     def train(self, rows: DataFrame, group: str, layout: Layout, alpha: float, min_rows: int) -> GroupModels:
         """Fit each non-null group on its own rows, with its own repeats, medians, scales and levels."""
         layout = layout.extended(dropped=[group]).resolve(rows.schema)
+        solver = GroupSolver(layout, alpha, min_rows)
         with cached(_screened_firsts(rows, group, layout)) as firsts:
             narrow, models = firsts, []
             if not has_few_cells(layout, vocabulary.fit_vocabulary(firsts, layout.categorical)):
                 marked = lookup(firsts, _wide_groups(firsts, layout), ["_group"])
                 narrow = marked.where(F.col("_is_wide").isNull()).drop("_is_wide")
-                models.append(self._train_wide(marked.where("_is_wide"), layout, alpha, min_rows))
+                models.append(self._train_wide(marked.where("_is_wide"), solver))
             light, heavy = split_heavy(narrow, ["_group"])
-            models.append(_solve(_with_light_medians(light, layout), layout, alpha, min_rows))
+            models.append(_solve(_with_light_medians(light, layout), solver))
             if heavy is not None:
-                models.append(_solve(_with_heavy_medians(heavy, layout), layout, alpha, min_rows))
+                models.append(_solve(_with_heavy_medians(heavy, layout), solver))
             self._table.replace(union_all(models), notes={"group": group, "layout": asdict(layout)})
         return self
 
@@ -91,14 +89,14 @@ class GroupModels:
                 scored.append(self._wide.load(number).score(joined.where(version == number)))
         return union_all([part.select(col(layout.order), "prediction", "reason") for part in scored])
 
-    def _train_wide(self, rows: DataFrame, layout: Layout, alpha: float, min_rows: int) -> DataFrame:
-        records = []
+    def _train_wide(self, rows: DataFrame, solver: GroupSolver) -> DataFrame:
+        layout, records = solver.layout, []
         sizes = rows.where("_is_sound").groupBy("_group").agg(F.count("*"), *map(F.count, cols(layout.numbers)))
         for group, count, *values in sizes.toLocalIterator():
-            record = {"group": group, "training_rows": count, "status": _status(count, min_rows, all(values))}
+            record = {"group": group, "training_rows": count, "status": solver.status(count, all(values))}
             if record["status"] == "ok":
                 own_rows = rows.where(F.col("_is_sound") & (F.col("_group") == group))
-                fit = TrainingSet(own_rows, layout).design.ridge(alpha)
+                fit = TrainingSet(own_rows, layout).design.ridge(solver.alpha)
                 record |= vars(fit) | vars(fit.model) | vars(fit.model.preparation)
                 record |= {"features": fit.model.preparation.width, "wide_version": self._wide.save(fit.model)}
             records.append(record)
@@ -139,62 +137,15 @@ def _with_heavy_medians(rows: DataFrame, layout: Layout) -> DataFrame:
     return lookup(rows, medians.groupBy("_group").agg(F.array(*by_column).alias("_medians")), ["_group"])
 
 
-def _solve(rows: DataFrame, layout: Layout, alpha: float, min_rows: int) -> DataFrame:
+def _solve(rows: DataFrame, solver: GroupSolver) -> DataFrame:
+    """A group's list of cells is short whatever its size, since groups with many levels never get here."""
+    layout = solver.layout
     distances = cells.with_distances(rows, layout, lambda name: F.col("_medians")[layout.numbers.index(name)])
     summed = cells.cell_sums(distances, layout, ["_group", "_medians", "_is_sound", *layout.categorical])
     cell = F.struct(F.array(*cols(layout.categorical)).cast("array<string>").alias("levels"), cells.SUMS)
     groups = summed.groupBy("_group", "_medians").agg(F.collect_list(F.when(F.col("_is_sound"), cell)))
     schema = T.StructType.fromDDL(_MODEL_COLUMNS)
-    return groups.mapInArrow(partial(_solve_batches, to_arrow_schema(schema), layout, alpha, min_rows), schema)
-
-
-def _solve_batches(
-    schema: pa.Schema, layout: Layout, alpha: float, min_rows: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups, medians, cell_lists = batch.columns
-        levels, sums = cell_lists.flatten().flatten()
-        levels = levels.to_pylist()
-        sums = sums.flatten().to_numpy(zero_copy_only=False).reshape(-1, cells.sums_per_cell(layout))
-        ends = np.cumsum(cell_lists.value_lengths())
-        records = []
-        for group, own_medians, start, end in zip(groups.to_pylist(), medians.to_pylist(), [0, *ends], ends):
-            count = int(sums[start:end, 0].sum())
-            status = _status(count, min_rows, None not in own_medians)
-            record = {"group": group, "training_rows": count, "status": status}
-            if record["status"] == "ok":
-                record |= _solve_group(levels[start:end], sums[start:end], own_medians, layout, alpha)
-            records.append(record)
-        yield pa.RecordBatch.from_pylist(records, schema)
-
-
-def _status(rows: int, min_rows: int, has_medians: bool) -> str:
-    if rows < max(min_rows, 1):
-        return "too_few_rows"
-    return "ok" if has_medians else "empty_column"
-
-
-def _solve_group(levels: list[list[str]], sums: np.ndarray, medians: list[float], layout: Layout, alpha: float) -> dict:
-    own = vocabulary.InlineVocabulary.of(dict(zip(layout.categorical, zip(*levels))))
-    position = {entry: place for place, entry in enumerate(own.entries)}
-    positions = np.array([[position[entry] for entry in zip(layout.categorical, cell)] for cell in levels], dtype=int)
-    scaling = Scaling.fit(sums.sum(axis=0), cells.origins(layout, medians))
-    gram = Gram.of_cells(sums, positions, own.width, scaling)
-    coefficients = gram.ridge(alpha)
-    _, mse, r2_score = gram.quality(gram.squared_error(coefficients))
-    intercept, *weights = coefficients.tolist()
-    weighted = own.weighted(weights[len(layout.numeric) :])
-    return {
-        "features": len(weights),
-        "intercept": intercept,
-        "medians": dict(zip(layout.numbers, medians)),
-        "means": dict(zip(layout.numeric, scaling.means)),
-        "scales": dict(zip(layout.numeric, scaling.scales)),
-        "weights": dict(zip(layout.numeric, weights)),
-        "level_weights": {name: weighted.level_weights(name) for name in layout.categorical},
-        "mse": mse,
-        "r2_score": r2_score,
-    }
+    return groups.mapInArrow(partial(solver.solve_batches, to_arrow_schema(schema)), schema)
 
 
 def _score_by_row_model(rows: DataFrame, layout: Layout) -> DataFrame:

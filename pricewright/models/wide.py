@@ -163,9 +163,10 @@ def _sum_by_level(cells: DataFrame, preparation: Preparation) -> tuple[DataFrame
     each_level = located.select(F.explode(F.array(*names)).alias("position"), SUMS)
     levels = add_up(each_level.where(F.col("position") < width), ["position"], len(layout.numbers) + 1)
     # One entry per two categorical columns. Positions rise with the columns, so only `other` can be the last.
-    column_pairs = F.array(*[F.struct(*pair) for pair in combinations(names, 2)])
+    link = "struct<position:bigint,other:bigint>"
+    row_links = F.array(*[F.struct(*pair).cast(link) for pair in combinations(names, 2)]).cast(f"array<{link}>")
     links = materialize(
-        located.select(F.inline(column_pairs.cast("array<struct<position:bigint,other:bigint>>")), SUMS)
+        located.select(F.inline(row_links), SUMS)
         .where(F.col("other") < width)
         .groupBy("position", "other")
         .agg(F.sum(F.col(SUMS)[0]).alias("rows"))
