@@ -11,7 +11,7 @@ from pricewright.operators.ordering import running_sums
 
 def compare_numbers(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per parsed column: counts, means, test values outside the training range and the exact KS distance."""
-    steps = running_sums(_side_by_side(train, test, columns), ["column_name"], ["value"], ["train", "test"])
+    steps = running_sums(value_counts(train, test, columns), ["column_name"], ["value"], ["train", "test"])
     reached = {side: F.col(f"{side}_before") + F.col(side) for side in ("train", "test")}
     shares = {side: F.try_divide(reached[side], f"{side}_total") for side in reached}
     is_outside = (reached["train"] == 0) | (F.col("train_before") == F.col("train_total"))
@@ -25,7 +25,7 @@ def compare_numbers(train: DataFrame, test: DataFrame, columns: Sequence[str]) -
 
 def compare_levels(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each level's rows and share on both sides, and whether training lacks it."""
-    counts = _side_by_side(train, test, columns)
+    counts = value_counts(train, test, columns)
     # One row per column.
     totals = counts.groupBy("column_name").agg(F.sum("train").alias("train_total"), F.sum("test").alias("test_total"))
     return counts.join(F.broadcast(totals), "column_name").select(
@@ -39,7 +39,7 @@ def compare_levels(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
     )
 
 
-def _side_by_side(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null `value` of each column occurs in `train` and in `test`."""
     values = stack({name: col(name) for name in columns}, "value")
     both = train.select(values, F.lit(True).alias("is_train")).union(test.select(values, F.lit(False)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.cars import ADVERT_COLUMNS
 from pricewright.models.model import Model
 from pricewright.operators.asof import Timed, join_latest
+from pricewright.operators.medians import group_order_statistic
 
 # How long before a sale an event still counts as the listing that was sold.
 QUOTE_LIFETIME = timedelta(days=30)
@@ -26,6 +27,23 @@ def match_sales(reports: DataFrame, events: DataFrame) -> DataFrame:
     return join_latest(sales, Timed(events, "event_time", "event_id"), "listing_id", QUOTE_LIFETIME)
 
 
+def price_index(sales: DataFrame) -> DataFrame:
+    """Per `sale_month`, how sale prices compare with their positive quotes, for sales matched with `quotes`.
+
+    The quotes come from one fixed model, so they account for which cars were sold, and a trend in the ratios is a
+    trend in the market. `median_ratio` is exact and ignores wild quotes; `value_ratio` compares the totals.
+    """
+    quoted = sales.select(F.trunc("sold_at", "month").alias("sale_month"), "selling_price", "match.prediction")
+    by_ratio = (
+        quoted.where(F.col("selling_price").isNotNull() & (F.col("prediction") > 0))
+        .groupBy("sale_month", (F.col("selling_price") / F.col("prediction")).alias("ratio"))
+        .agg(F.count("*").alias("count"), F.sum("prediction").alias("quoted"))
+    )
+    value_ratio = (F.sum(F.col("ratio") * F.col("quoted")) / F.sum("quoted")).alias("value_ratio")
+    months = group_order_statistic(by_ratio, ["sale_month"], "ratio", aggregates=[value_ratio])
+    return months.selectExpr("sale_month", "value_count as sales", "statistic as median_ratio", "value_ratio")
+
+
 def sold_listings(reports: DataFrame, events: DataFrame) -> DataFrame:
     """Training rows made from sales: the advert as it stood, the price it fetched and `sold_at`."""
     adverts = events.select("listing_id", "event_time", "event_id", *ADVERT_COLUMNS)

@@ -53,11 +53,6 @@ def estimate_distinct(rows: DataFrame, subjects: dict[str, Column]) -> DataFrame
     return stacked.select(F.col("column_name").alias("subject"), "estimate.*")
 
 
-def combination(columns: Sequence[Column]) -> Column:
-    """One value for several columns together. Spark's hash skips nulls, so their places are hashed as well."""
-    return F.xxhash64(*columns, *[column.isNull() for column in columns])
-
-
 def estimate_frequent(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Every level with at least `share` of its column's values, and none with less than half of that.
 

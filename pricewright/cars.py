@@ -50,9 +50,6 @@ CAR_COLUMNS = tuple(_CAR_TYPES)
 # What an advert says about a car: everything but its price.
 ADVERT_COLUMNS = tuple(name for name in CAR_COLUMNS if name != CARS.target)
 
-# In a CSV export any number may be written with a fraction.
-EXPORT_SCHEMA = _schema(**{name: _DOUBLE if kind == _LONG else kind for name, kind in _CAR_TYPES.items()})
-
 LISTING_SCHEMA = _schema(row_id=_LONG, **_CAR_TYPES)
 
 FEED_SCHEMA = _schema(

@@ -1,28 +1,19 @@
-"""The command line: train, search, score, promote and query."""
+"""The command line. `pricewright.commands` holds what the commands do."""
 
-import argparse
 import json
 import logging
 import sys
-import tomllib
-import uuid
-from collections.abc import Sequence
-from pathlib import Path
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
-from pricewright.cars import CARS, EXPORT_SCHEMA
+from pricewright import commands
 from pricewright.errors import PricewrightError
-from pricewright.jobs.folders import StateFolder
-from pricewright.jobs.scoring import score, score_exports
-from pricewright.jobs.search import grid, search
-from pricewright.jobs.training import train, train_from_exports
-from pricewright.layout import Layout
-from pricewright.models.regressors import regressor_from
 from pricewright.plans.catalog import QUERIES
 from pricewright.session import build_session
-from pricewright.sources.run_log import Run
+
+_STATE_HELP = "folder of the saved models and the run log"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,100 +30,64 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Fit a model, save it, record the run and make the model live."""
-    regressor = regressor_from(options.config.get("regressor", {"model": "ridge"}))
-    settings = {
-        "layout": _layout(options),
-        "regressor": regressor,
-        "run": _run(options),
-        "on_refusal": options.on_refusal,
-    }
-    if options.format == "csv":
-        train_from_exports(spark, options.input, options.state, schema=_csv_schema(options), **settings)
-    else:
-        train(spark.read.load(options.input, options.format), options.state, **settings)
-    return _live_model(spark, options)
-
-
-def _search(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Cross-validate the regressors under [[search]] on a Parquet table and make the best one live."""
-    regressors = grid(options.config.get("search", []))
-    search(spark.read.parquet(options.input), regressors, options.state, options.folds, _layout(options), _run(options))
-    return _live_model(spark, options)
-
-
-def _score(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Price every input row with the live model."""
-    folders = (options.state, options.output)
-    if options.format == "csv":
-        report = score_exports(spark, options.input, *folders, _csv_schema(options), options.on_refusal)
-    else:
-        report = score(spark.read.load(options.input, options.format), *folders, options.on_refusal)
-    return vars(report) | {"output": report.output.predictions.paths()[0]}
-
-
-def _promote(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Make a saved version the live model, for example to roll back."""
-    StateFolder(spark, options.state).models.promote(options.version)
-    return _live_model(spark, options)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="pricewright", description="Train price models and apply them on Spark.")
+    subparsers = parser.add_subparsers(required=True)
+
+    def command(action: Callable, *add_options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        own = subparsers.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        own.set_defaults(command=action)
+        for add in add_options:
+            add(own)
+        return own
+
+    command(commands.train, _input_options, _state_option, _run_options, _refusal_option)
+    search = command(commands.search, _input_options, _state_option, _run_options)
+    search.add_argument("--folds", type=int, default=5, help="number of folds (default 5)")
+    score = command(commands.score, _input_options, _state_option, _refusal_option)
+    score.add_argument("--output", required=True, help="folder for the predictions and the quarantine")
+    command(commands.stream, _stream_options)
+    command(commands.models, _state_option)
+    promote = command(commands.promote, _state_option)
+    promote.add_argument("--version", type=int, required=True, help="number of a saved version")
+    command(commands.query, _query_options)
+    return parser
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Run a ready-made query over a folder of tables and write its result to a new folder as Parquet."""
-    QUERIES[options.name](spark, options.data).write.parquet(options.output)
-    return {"output": options.output}
+def _state_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--state", required=True, help=_STATE_HELP)
 
 
-def _live_model(spark: SparkSession, options: argparse.Namespace) -> dict:
-    models = StateFolder(spark, options.state).models
-    return {"version": models.live_version()} | models.notes()
+def _input_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--input", required=True, help="file or folder of raw rows")
+    parser.add_argument("--format", default="csv", help="csv (default), parquet or another Spark format")
 
 
-def _layout(options: argparse.Namespace) -> Layout:
-    return Layout.from_settings(options.config["layout"]) if "layout" in options.config else CARS
+def _refusal_option(parser: ArgumentParser) -> None:
+    choices = ["quarantine", "stop", "skip"]
+    parser.add_argument("--on-refusal", choices=choices, default=choices[0], help="what to do with unusable rows")
 
 
-def _csv_schema(options: argparse.Namespace) -> T.StructType:
-    return T.StructType.fromDDL(options.config["csv_schema"]) if "csv_schema" in options.config else EXPORT_SCHEMA
+def _run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--config", help="TOML file; see configs/")
+    parser.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="such as regressor.alpha=10")
+    parser.add_argument("--run-id", help="id of the run in the log; a retry under the same id is logged once")
+    parser.add_argument("--commit", help="version of the code, kept in the log")
 
 
-def _run(options: argparse.Namespace) -> Run:
-    """Without a given id, the same input, configuration and commit make the same run, so a retry is logged once."""
-    request = json.dumps([options.input, options.config, options.commit], sort_keys=True)
-    run_id = options.run_id or uuid.uuid5(uuid.NAMESPACE_OID, request).hex
-    return Run(run_id, options.config.get("experiment"), options.commit)
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=commands.STREAM_JOBS)
+    parser.add_argument("--input", required=True, help="watched folder: CSV for 'exports', otherwise Parquet")
+    parser.add_argument("--output", required=True, help="folder for the job's table and its checkpoint")
+    parser.add_argument("--state", help=f"{_STATE_HELP}; not needed for 'adverts' and 'refit'")
+    parser.add_argument("--sales", help="for 'sales': watched folder of sale reports")
+    parser.add_argument("--training", help="for 'refit': Parquet table of the initial training rows")
+    ending = parser.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep polling at this interval, such as '1 minute', instead of catching up")
+    ending.add_argument("--snapshot", help="new folder to which the result is written as Parquet after catching up")
 
 
-def _read_config(path: str) -> dict:
-    try:
-        return tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    except (OSError, tomllib.TOMLDecodeError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pricewright", description="Train price models and apply them on Spark.")
-    commands = parser.add_subparsers(required=True)
-    actions = {"train": _train, "search": _search, "score": _score, "promote": _promote, "query": _query}
-    for name, action in actions.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(command=action)
-        if name != "query":
-            command.add_argument("--state", required=True, help="folder of the saved models and the run log")
-        if name in ("train", "search", "score"):
-            command.add_argument("--input", required=True, help="file or folder of raw rows")
-            command.add_argument("--config", type=_read_config, default={}, help="TOML file; see configs/")
-        if name in ("train", "search"):
-            command.add_argument("--run-id", help="id of the run in the log")
-            command.add_argument("--commit", help="version of the code, kept in the log")
-        if name in ("train", "score"):
-            command.add_argument("--format", default="csv", help="csv (default), parquet or another Spark format")
-            command.add_argument("--on-refusal", default="quarantine", choices=["quarantine", "stop", "skip"])
-    commands.choices["search"].add_argument("--folds", type=int, default=5)
-    commands.choices["score"].add_argument("--output", required=True, help="folder for predictions and quarantine")
-    commands.choices["promote"].add_argument("--version", type=int, required=True)
-    commands.choices["query"].add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    commands.choices["query"].add_argument("--data", required=True, help="folder of Parquet tables")
-    commands.choices["query"].add_argument("--output", required=True)
-    return parser
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    parser.add_argument("--data", required=True, help="folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="new folder for the result")

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ def quoted(name: str) -> str:
 
 
 def col(name: str) -> Column:
-    """The column with exactly this name."""
-    return F.col(quoted(name))
+    """The column with exactly this name. `F.col` would spend many JVM calls on noting where it was called."""
+    return F.expr(quoted(name))
 
 
 def cols(names: Iterable[str]) -> list[Column]:
@@ -50,6 +50,11 @@ def truncate(value: Column) -> Column:
     return F.when(F.abs(value) < _ALWAYS_WHOLE, value.cast("long").cast("double")).otherwise(value)
 
 
+def row_hash(columns: Sequence[Column]) -> Column:
+    """One number for several columns together. Spark's hash skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def constant(value: list | tuple | dict, data_type: str) -> Column:
     """An array or map literal, sent to the JVM in one call instead of one call per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

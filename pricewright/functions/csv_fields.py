@@ -7,6 +7,7 @@ silently. Exports need more than that, so they are read as text and split with t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import constant
 from pricewright.functions.measurements import DECIMAL
 
 # The texts that stand for a missing value in an export, besides the empty field.
@@ -34,7 +35,7 @@ def has_unclosed_quote(line: Column) -> Column:
 
 def unless_missing(field: Column) -> Column:
     """The field, or null if it is empty or exactly one of the missing markers."""
-    return F.when(~field.isin("", *MISSING_MARKERS), field)
+    return F.when(~F.array_contains(constant(["", *MISSING_MARKERS], "array<string>"), field), field)
 
 
 def is_decimal(field: Column) -> Column:

@@ -22,7 +22,6 @@ class StateFolder:
         self.models = ModelStore(spark, f"{path}/models")
         self.runs = RunLog(spark, f"{path}/runs")
         self.rejected_rows = StoredTable(spark, f"{path}/rejected_rows")
-        self.malformed_lines = StoredTable(spark, f"{path}/malformed_lines")
 
 
 class OutputFolder:

@@ -4,16 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pricewright.cars import EXPORT_SCHEMA
 from pricewright.functions.columns import col, cols
 from pricewright.jobs.folders import OnRefusal, OutputFolder, StateFolder, set_aside
 from pricewright.layout import require_columns
-from pricewright.models.model import Model
-from pricewright.operators.screening import MALFORMED_LINE, refusal
+from pricewright.operators.screening import refusal
 from pricewright.session import cached
 from pricewright.sources import csv_exports
 
@@ -41,33 +38,20 @@ def score(rows: DataFrame, state_dir: str, output_dir: str, on_refusal: OnRefusa
 
 
 def score_exports(
-    spark: SparkSession,
-    input_dir: str,
-    state_dir: str,
-    output_dir: str,
-    schema: T.StructType = EXPORT_SCHEMA,
-    on_refusal: OnRefusal = "quarantine",
+    spark: SparkSession, input_dir: str, state_dir: str, output_dir: str, on_refusal: OnRefusal = "quarantine"
 ) -> ScoringReport:
-    """Write `row_id`, in file order, and `prediction` for each line of the CSV exports in a folder, as CSV."""
+    """Write `row_id`, in file order, and `prediction` for each line of the CSV exports in a folder, as CSV.
+
+    The files are read in the column types that the model was trained with.
+    """
     model = StateFolder(spark, state_dir).models.load()
-    scored = score_lines(csv_exports.read_exports(spark, input_dir, schema), model)
+    schema = model.preparation.layout.text_schema()
+    scored = model.score(csv_exports.Exports.in_folder(spark, input_dir).rows(schema))
     row_id = F.col(csv_exports.ROW_NUMBER).alias("row_id")
     results = with_refusals(scored, [row_id, "prediction"], [row_id, *csv_exports.whereabouts()])
     return _write(results, len(schema), OutputFolder(spark, output_dir, "csv"), on_refusal)
 
 
-def score_lines(exports: DataFrame, model: Model) -> DataFrame:
-    """Score parsed export lines. A malformed line is refused as a whole."""
-    malformed = F.col(csv_exports.MALFORMED)
-    return model.score(exports).withColumns(
-        {
-            "prediction": F.when(~malformed, F.col("prediction")),
-            "reason": F.when(malformed, MALFORMED_LINE).otherwise(F.col("reason")),
-            "faulty_column": F.when(~malformed, F.col("faulty_column")),
-        }
-    )
-
-
 def with_refusals(scored: DataFrame, results: Sequence[Column | str], evidence: Sequence[Column]) -> DataFrame:
     """The result columns and, only on refused rows, a `refusal` with the evidence. That is small enough to cache."""
     return scored.select(*results, refusal(evidence, F.col("reason"), F.col("faulty_column")).alias("refusal"))
@@ -79,9 +63,11 @@ def refusals(results: DataFrame) -> DataFrame:
 
 
 def _write(results: DataFrame, input_columns: int, output: OutputFolder, on_refusal: OnRefusal) -> ScoringReport:
+    counts = Observation()
     with cached(results):
         set_aside(refusals(results), output.quarantine, on_refusal)
-        output.predictions.replace(results.drop("refusal"))
-        input_rows, refused_rows = results.agg(F.count("*"), F.count("refusal")).first()
+        counted = results.observe(counts, F.count("*").alias("input_rows"), F.count("refusal").alias("refused_rows"))
+        output.predictions.replace(counted.drop("refusal"))
+    input_rows, refused_rows = counts.get["input_rows"], counts.get["refused_rows"]
     log.info("scored %d rows of %d columns and refused %d", input_rows, input_columns, refused_rows)
     return ScoringReport(input_rows, input_columns, refused_rows, output)

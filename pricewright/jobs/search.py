@@ -1,8 +1,8 @@
 """Choosing a regressor and its settings by cross-validation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,10 @@ from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.training import save_fit
 from pricewright.layout import Layout
 from pricewright.models.evaluation import Errors, evaluate
-from pricewright.models.regressors import Regressor, regressor_from
-from pricewright.models.training_set import training_set
+from pricewright.models.model import Model
+from pricewright.models.regressors import Regressor
+from pricewright.models.training_set import TrainingSet, training_set
+from pricewright.session import side_by_side
 from pricewright.sources.run_log import Run
 
 
@@ -34,15 +36,6 @@ class Trial:
         return fmean(values) if values else None
 
 
-def grid(families: Sequence[Mapping]) -> list[Regressor]:
-    """The regressors that some settings describe, where a list stands for each of its values in turn."""
-    regressors = []
-    for settings in families:
-        choices = [value if isinstance(value, list) else [value] for value in settings.values()]
-        regressors += [regressor_from(dict(zip(settings, choice))) for choice in product(*choices)]
-    return regressors
-
-
 def search(
     rows: DataFrame,
     regressors: Sequence[Regressor],
@@ -64,7 +57,8 @@ def search(
         fold = F.pmod(col(layout.order), F.lit(folds)).cast("int")
         # The last set has no fold of its own, so it holds all rows.
         *without_fold, everything = data.subsets(F.array_remove(F.sequence(F.lit(0), F.lit(folds)), fold), folds + 1)
-        models = [subset and regressor.fit(subset).model for regressor in regressors for subset in without_fold]
+        by_fold = side_by_side(state.spark, partial(_fit_each, regressors), without_fold)
+        models = [model for by_regressor in zip(*by_fold) for model in by_regressor]
         errors = evaluate(data.rows, models, F.sequence(fold, F.lit(len(models) - 1), F.lit(folds)))
 
         trials = [Trial(each, errors[index * folds : (index + 1) * folds]) for index, each in enumerate(regressors)]
@@ -85,3 +79,7 @@ def search(
         )
     state.models.promote(version)
     return trials
+
+
+def _fit_each(regressors: Sequence[Regressor], data: TrainingSet | None) -> list[Model | None]:
+    return [None if data is None else regressor.fit(data).model for regressor in regressors]

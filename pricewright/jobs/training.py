@@ -5,18 +5,17 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pricewright.cars import CARS, EXPORT_SCHEMA
+from pricewright.cars import CARS
 from pricewright.errors import SettingsError
-from pricewright.functions.columns import cols
+from pricewright.functions.columns import col, cols
 from pricewright.jobs.folders import OnRefusal, StateFolder, set_aside
 from pricewright.layout import Layout
 from pricewright.models.model import Fit, LinearModel
 from pricewright.models.regressors import Regressor, Ridge, regressor_from
 from pricewright.models.training_set import training_set
-from pricewright.sources import csv_exports
+from pricewright.operators.screening import BROKEN_LINE
+from pricewright.sources.csv_exports import ROW_NUMBER, Exports
 from pricewright.sources.run_log import Run
 
 log = logging.getLogger(__name__)
@@ -29,13 +28,11 @@ def train(
     regressor: Regressor = Ridge(),
     run: Run | None = None,
     on_refusal: OnRefusal = "quarantine",
-    rejected_earlier: int = 0,
 ) -> Fit:
     """Fit a model on raw rows, save it in `state_dir` and make it the one that scoring loads.
 
-    With `run`, the parameters, metrics and row counts go to the run log; `rejected_earlier` adds input that
-    the caller already had to leave out. The switch comes last, so a run that stops leaves the earlier model
-    live, and running it again leaves one record.
+    With `run`, the parameters, metrics and a summary of the input go to the run log. The switch comes last,
+    so a run that stops leaves the earlier model live, and running it again leaves one record.
     """
     state = StateFolder(rows.sparkSession, state_dir)
     with training_set(rows, layout) as data:
@@ -43,9 +40,9 @@ def train(
         fit = regressor.fit(data)
         version = save_fit(state, regressor, fit)
         if run is not None:
-            counts = asdict(data.counts(rejected_earlier)) | {"input_columns": len(rows.columns) - 1}
-            log.info("training input: %s", counts)
-            state.runs.record([run.record(**state.models.notes(version) | counts, model_version=version)])
+            summary = asdict(data.summary())
+            log.info("training input: %s", summary)
+            state.runs.record([run.record(**state.models.notes(version) | summary, model_version=version)])
     state.models.promote(version)
     return fit
 
@@ -57,20 +54,24 @@ def train_from_exports(
     run: Run,
     regressor: Regressor = Ridge(),
     layout: Layout = CARS,
-    schema: T.StructType = EXPORT_SCHEMA,
+    further_columns: bool = True,
     on_refusal: OnRefusal = "quarantine",
 ) -> Fit:
-    """Train on the CSV exports in a folder. File order decides which of two repeated rows is the first."""
-    state = StateFolder(spark, state_dir)
-    exports = csv_exports.read_exports(spark, input_dir, schema)
-    malformed = csv_exports.malformed_lines(exports)
-    set_aside(malformed, state.malformed_lines, on_refusal)
-    if on_refusal == "quarantine":
-        malformed = state.malformed_lines.read()
-    rows = csv_exports.well_formed(exports).select(
-        F.col(csv_exports.ROW_NUMBER).alias(layout.order), *cols(schema.names)
-    )
-    return train(rows, state_dir, layout, regressor, run, on_refusal, 0 if on_refusal == "stop" else malformed.count())
+    """Train on the CSV exports in a folder; see `read_training_exports`. Broken lines count as rejected rows."""
+    rows = read_training_exports(spark, input_dir, layout, further_columns)
+    return train(rows, state_dir, layout, regressor, run, on_refusal)
+
+
+def read_training_exports(spark: SparkSession, folder: str, layout: Layout, further_columns: bool = True) -> DataFrame:
+    """CSV exports as raw training rows. File order decides which of two repeated rows is the first.
+
+    With `further_columns`, columns that the layout does not name but every export has are read as well, in the
+    type that their values suggest, and so become features.
+    """
+    exports, schema = Exports.in_folder(spark, folder), layout.text_schema()
+    if further_columns:
+        schema = exports.with_further_columns(schema, ignore=[layout.order])
+    return exports.rows(schema).select(col(ROW_NUMBER).alias(layout.order), *cols(schema.names), BROKEN_LINE)
 
 
 def train_configurations(

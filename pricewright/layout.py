@@ -24,6 +24,7 @@ class Layout:
         dropped: columns that tell repeated rows apart but are not features.
         units: how to read the numeric features that arrive as text.
         whole: numeric features that are cut to whole numbers after filling.
+        flags: numeric features that arrive as true or false.
     """
 
     order: str
@@ -33,6 +34,7 @@ class Layout:
     dropped: tuple[str, ...] = ()
     units: tuple[UnitRule, ...] = ()
     whole: tuple[str, ...] = ()
+    flags: tuple[str, ...] = ()
 
     @classmethod
     def from_settings(cls, settings: dict) -> Layout:
@@ -49,6 +51,11 @@ class Layout:
         """The input columns of a model."""
         return (*self.numeric, *self.categorical)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All columns that the layout gives a role, but for `order`."""
+        return (*self.features, *self.dropped, self.target)
+
     @property
     def numbers(self) -> tuple[str, ...]:
         """The columns that training fills with their median: the numeric features, then the target."""
@@ -85,7 +92,14 @@ class Layout:
         units = tuple(rule for rule in self.units if rule.column not in self.dropped)
         resolved = replace(self, numeric=tuple(numeric), categorical=tuple(categorical), units=units)
         resolved.check_features(schema)
-        return resolved
+        return replace(resolved, flags=tuple(name for name in numeric if schema[name].dataType == T.BooleanType()))
+
+    def text_schema(self) -> T.StructType:
+        """The types in which the named columns are read from text. Any number may be written with a fraction."""
+        types = dict.fromkeys([self.target, *self.numeric, *self.whole], T.DoubleType())
+        types |= dict.fromkeys(self.flags, T.BooleanType())
+        types |= dict.fromkeys([*self.measurements, *self.categorical, *self.dropped], T.StringType())
+        return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
     def check_features(self, schema: T.StructType) -> None:
         """Stop unless every feature is present, by name, with a type that suits its role."""

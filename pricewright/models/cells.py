@@ -5,17 +5,22 @@ with each other, summed over its rows. They add up across tasks, batches and cel
 yields the means, the scales and the normal equations together, however unevenly the rows are spread.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import cols, truncate
+from pricewright.functions.columns import cols, quoted, truncate
 from pricewright.functions.metrics import product_sums
 from pricewright.layout import Layout
 from pricewright.models.blocks import sum_over_batches
+from pricewright.models.gram import unpack
 from pricewright.models.preparation import filled
 
 SUMS = "_sums"
@@ -23,6 +28,37 @@ SUMS = "_sums"
 AGGREGATED_SUMS = 256
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Collected cells: their grouping `keys` and their `sums`, with one row per cell in both."""
+
+    keys: pd.DataFrame
+    sums: np.ndarray
+
+    @classmethod
+    def collect(cls, summed: DataFrame, layout: Layout) -> Cells:
+        """From a result of `cell_sums` that is known to be small."""
+        table = summed.toArrow()
+        sums = table[SUMS].combine_chunks().flatten().to_numpy().reshape(-1, sums_per_cell(layout))
+        return cls(table.drop_columns(SUMS).to_pandas(), sums)
+
+    def where(self, chosen: np.ndarray) -> Cells:
+        """The cells at the true entries of a mask."""
+        return Cells(self.keys[chosen], self.sums[chosen])
+
+    def shifted(self, shifts: np.ndarray) -> Cells:
+        """The cells with each distance lowered by the cell's row of `shifts`, which has an entry per number."""
+        shifts = np.column_stack([np.zeros(len(shifts)), shifts])
+        left, right = np.triu_indices(shifts.shape[1])
+        plain = self.sums[:, : shifts.shape[1]]
+        moved = plain - shifts * plain[:, :1]
+        return Cells(self.keys, self.sums - shifts[:, left] * plain[:, right] - moved[:, left] * shifts[:, right])
+
+    def squares(self) -> np.ndarray:
+        """Each number's summed squared distance over all cells."""
+        return np.diag(unpack(self.sums.sum(axis=0)))[1:]
+
+
 def sums_per_cell(layout: Layout) -> int:
     """The length of `SUMS`. It starts with the row count and the plain sum of each number."""
     size = len(layout.numbers) + 1
@@ -43,6 +79,12 @@ def with_distances(parsed: DataFrame, layout: Layout, median_of: Callable[[str],
     return parsed.withColumns(distances)
 
 
+def value_bits(layout: Layout) -> Column:
+    """Which numbers a parsed row has, as one bit each, the first number's being the lowest."""
+    bits = [f"if({quoted(name)} is null, 0, {1 << place})" for place, name in enumerate(layout.numbers)]
+    return F.expr(" + ".join(bits))
+
+
 def cell_sums(distances: DataFrame, layout: Layout, keys: Sequence[str]) -> DataFrame:
     """`SUMS` for each combination of the keys."""
     return distances.groupBy(*cols(keys)).agg(product_sums(_distance_names(layout)).alias(SUMS))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 
-from pricewright.models.cells import SUMS, origins
+from pricewright.models.cells import Cells, origins
 from pricewright.models.gram import Gram, Scaling
 from pricewright.models.model import Fit, LinearModel
 from pricewright.models.preparation import Preparation
@@ -23,11 +22,6 @@ def scaling_of(preparation: Preparation) -> Scaling:
     )
 
 
-def sums_of(cells: pa.Table) -> np.ndarray:
-    """The sums of collected cells, one row per cell."""
-    return cells[SUMS].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
-
-
 @dataclass(frozen=True)
 class DenseDesign:
     """Training rows reduced to their Gram matrix. Further fits on them cost no Spark job."""
@@ -36,13 +30,13 @@ class DenseDesign:
     gram: Gram
 
     @classmethod
-    def of_cells(cls, cells: pa.Table, preparation: Preparation) -> DenseDesign:
+    def of_cells(cls, cells: Cells, preparation: Preparation) -> DenseDesign:
         """From collected cells whose levels the preparation knows."""
         vocabulary, categorical = preparation.vocabulary, preparation.layout.categorical
-        positions = np.empty((len(cells), len(categorical)), dtype=int)
+        positions = np.empty((len(cells.sums), len(categorical)), dtype=int)
         for index, name in enumerate(categorical):
-            positions[:, index] = cells[name].to_pandas().map(vocabulary.positions(name).get)
-        return cls(preparation, Gram.of_cells(sums_of(cells), positions, vocabulary.width, scaling_of(preparation)))
+            positions[:, index] = cells.keys[name].map(vocabulary.positions(name).get)
+        return cls(preparation, Gram.of_cells(cells.sums, positions, vocabulary.width, scaling_of(preparation)))
 
     def ridge(
         self, alpha: float, fit_intercept: bool = True, without: str | None = None, tolerance: float = 0.0

@@ -84,10 +84,11 @@ class Gram:
     @classmethod
     def of_cells(cls, sums: np.ndarray, positions: np.ndarray, width: int, scaling: Scaling) -> Gram:
         """From one row of summed products, and one of level positions, per combination of levels."""
-        indicators = indicator_matrix(positions, width)
-        first_order = sums[:, : len(scaling.origins) + 1]
-        shared_rows = indicators.T @ (indicators * sums[:, :1])
-        return cls.of_blocks(sums.sum(axis=0), indicators.T @ first_order, shared_rows, scaling)
+        first_order = sums[:, None, : len(scaling.origins) + 1]
+        level_sums, shared_rows = np.zeros((width + 1, first_order.shape[2])), np.zeros((width + 1, width + 1))
+        np.add.at(level_sums, positions, first_order)
+        np.add.at(shared_rows, (positions[:, :, None], positions[:, None, :]), first_order[:, :, :1])
+        return cls.of_blocks(sums.sum(axis=0), level_sums[:width], shared_rows[:width, :width], scaling)
 
     @property
     def rows(self) -> int:

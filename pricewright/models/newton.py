@@ -2,14 +2,16 @@
 
 A pass over the data costs far more than the arithmetic in it. So each pass sums value, gradient and Hessian
 at several trial points, for several problems at once, and about ten passes replace the hundreds that a
-gradient method would need.
+gradient method would need. On a large table most of those are spent on a sample, which yields only the
+starting point: convergence is always judged on all rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
@@ -22,6 +24,9 @@ from pricewright.session import cached
 _DAMPING_FACTORS = (1 / 8, 1.0, 8.0)
 # The damping under which the remaining gain is estimated, and with which a search starts.
 _SLIGHT_DAMPING = 1 / 64
+# The size of the sample that yields the starting point for a table at least ten times as large.
+REHEARSAL_ROWS = 100_000
+_REHEARSAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,15 @@ class Search:
         self.converged = False
         self._to_beat = math.inf
 
+    def rehearsal(self, share: float) -> Search:
+        """The same search for a sample that holds this share of the rows."""
+        return Search(self.loss, self.penalty * share, self.trials[0][0], self.tolerance, self.negligible * share)
+
+    def start_from(self, rehearsal: Search) -> None:
+        """Begin where a rehearsal ended, unless the first pass shows the original start to be better."""
+        self.loss = rehearsal.loss
+        self.trials = [(rehearsal.best.coefficients, _SLIGHT_DAMPING), *self.trials]
+
     def advance(self, sums: Sequence[np.ndarray]) -> None:
         """Take in the sums at the trial points and choose the next ones."""
         self.passes += 1
@@ -102,17 +116,27 @@ class Search:
         )
 
 
-def minimise(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> None:
-    """Advance all searches, sharing each pass over the rows, until they converge or run out of passes."""
-    with cached(rows.frame):
-        for _ in range(max_passes):
-            active = [search for search in searches if not search.converged]
-            if not active:
-                return
-            trials = [(search.loss, coefficients) for search in active for coefficients, _ in search.trials]
-            sums = iter(rows.sum(lambda block: _block_sums(block, trials)).reshape(len(trials), -1))
-            for search in active:
-                search.advance([next(sums) for _ in search.trials])
+def minimise(rows: BlockRows, count: int, searches: Sequence[Search], max_passes: int) -> None:
+    """Advance all searches over the `count` rows, sharing each pass, until they converge or run out of passes."""
+    share = REHEARSAL_ROWS / count
+    if share <= 0.1:
+        rehearsals = [search.rehearsal(share) for search in searches]
+        with cached(rows.frame.sample(share, seed=0).repartition(_REHEARSAL_TASKS)) as sample:
+            _advance_together(replace(rows, frame=sample), rehearsals, max_passes)
+        for search, rehearsal in zip(searches, rehearsals):
+            search.start_from(rehearsal)
+    _advance_together(rows, searches, max_passes)
+
+
+def _advance_together(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> None:
+    for _ in range(max_passes):
+        active = [search for search in searches if not search.converged]
+        if not active:
+            return
+        trials = [(search.loss, coefficients) for search in active for coefficients, _ in search.trials]
+        sums = iter(rows.sum(partial(_block_sums, trials=trials)).reshape(len(trials), -1))
+        for search in active:
+            search.advance([next(sums) for _ in search.trials])
 
 
 def _block_sums(block: Block, trials: Sequence[tuple[Loss, np.ndarray]]) -> np.ndarray:

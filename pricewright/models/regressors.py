@@ -7,6 +7,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields, replace
+from itertools import product
 from typing import ClassVar
 
 import numpy as np
@@ -126,7 +127,7 @@ class Huber(Regressor):
         negligible = design.gram.rows * _noise(design) ** 2
         start = design.gram.ridge(self.alpha)
         search = Search(HuberLoss(self.threshold), self.alpha, start, self.tolerance, negligible)
-        minimise(BlockRows.of(data.encoded(), data.preparation), [search], self.max_iterations)
+        minimise(BlockRows.of(data.encoded(), data.preparation), design.gram.rows, [search], self.max_iterations)
         return _searched_fit(design, search, search.best.objective)
 
 
@@ -151,7 +152,7 @@ class Gamma(Regressor):
             raise ColumnValuesError(f"no training row has a positive '{data.layout.target}'")
         start = np.concatenate([[math.log(mean)], np.zeros(data.preparation.width)])
         search = Search(GammaLoss(), self.l2 * rows, start, self.tolerance, negligible=rows * 1e-14)
-        minimise(BlockRows.of(positive, data.preparation), [search], self.max_iterations)
+        minimise(BlockRows.of(positive, data.preparation), rows, [search], self.max_iterations)
         best = search.best
         mse = best.squared_error / rows
         model = design.model(best.coefficients, log_link=True)
@@ -187,7 +188,7 @@ class Quantile(Regressor):
             for each in regressors
         ]
         max_passes = max(each.max_iterations for each in regressors)
-        minimise(BlockRows.of(data.encoded(), data.preparation), searches, max_passes)
+        minimise(BlockRows.of(data.encoded(), data.preparation), rows, searches, max_passes)
         return [_searched_fit(design, search, search.best.objective / rows) for search in searches]
 
 
@@ -273,6 +274,15 @@ def regressor_from(settings: Mapping) -> Regressor:
     return FAMILIES[name](**settings)
 
 
+def grid(families: Sequence[Mapping]) -> list[Regressor]:
+    """The regressors that some settings describe, where a list stands for each of its values in turn."""
+    regressors = []
+    for settings in families:
+        choices = [value if isinstance(value, list) else [value] for value in settings.values()]
+        regressors += [regressor_from(dict(zip(settings, choice))) for choice in product(*choices)]
+    return regressors
+
+
 def _noise(design: DenseDesign) -> float:
     return _NOISE * (abs(design.gram.target_mean) or 1.0)
 

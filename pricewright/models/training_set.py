@@ -8,27 +8,27 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import ColumnValuesError, TooWideError
-from pricewright.functions.columns import col, cols, constant, finite
+from pricewright.functions.columns import col, cols, finite, row_hash
 from pricewright.layout import Layout
 from pricewright.models import cells
-from pricewright.models.dense import DenseDesign, sums_of
+from pricewright.models.dense import DenseDesign
 from pricewright.models.gram import Scaling, unpack
 from pricewright.models.preparation import Preparation, filled
 from pricewright.models.wide import WideDesign, design_by_level
 from pricewright.operators.dedup import COPIES, keep_first
 from pricewright.operators.medians import column_medians, subset_medians
-from pricewright.operators.screening import REASON, raw, screen, verdict_refusal
+from pricewright.operators.screening import BROKEN_LINE, REASON, raw, screen, verdict_refusal
 from pricewright.operators.vocabulary import InlineVocabulary, Vocabulary, fit_vocabulary
-from pricewright.session import cached
+from pricewright.sources.scratch import materialized
 
 # Cells are collected only if they cannot hold more than this many numbers in all.
 COLLECTED_SUMS = 1 << 22
+# Sums are moved to another origin only if cancellation magnifies their rounding errors by less than this.
+MAX_CANCELLATION = 1000
 
 Design = DenseDesign | WideDesign
 
@@ -104,45 +104,63 @@ class TrainingSet:
     def subsets(self, membership: Column, count: int) -> list[TrainingSet | None]:
         """Training sets made of some of the rows, such as folds. `membership` lists each row's sets, from 0.
 
-        Each has its own medians, scales and levels, but all are fitted in the same passes. A set in which a
-        numeric column has no value is None.
+        Each has its own medians, scales and levels, but all are fitted in the same passes, in which a row is
+        summed once however many sets it is in. A set in which a numeric column has no value is None.
         """
         if count == 0:
             return []
-        members = self.rows.withColumn("_subset", F.explode(membership))
         subsets = {}
-        for index, medians in enumerate(subset_medians(members, self.layout.numbers, F.col("_subset"), count)):
+        for index, medians in enumerate(subset_medians(self.rows, self.layout.numbers, membership, count)):
             if all(median.count for median in medians.values()):
                 subsets[index] = TrainingSet(self.rows.where(F.array_contains(membership, index)), self.layout)
                 subsets[index].medians = {name: median.value for name, median in medians.items()}
+        if subsets and has_few_cells(self.layout, self.vocabulary):
+            self._share_cells(membership, subsets)
+        return [subsets.get(index) for index in range(count)]
 
-        def median_of(name: str) -> Column:
-            values = [subsets[index].medians[name] if index in subsets else 0.0 for index in range(count)]
-            return F.get(constant(values, "array<double>"), F.col("_subset"))
+    def _share_cells(self, membership: Column, subsets: dict[int, TrainingSet]) -> None:
+        """Sum the rows from one set's origins, then move the sums to the origins of each of the others.
 
-        if subsets and has_few_cells(self.layout, self.vocabulary, count):
-            distances = cells.with_distances(members, self.layout, median_of)
-            collected = cells.cell_sums(distances, self.layout, ["_subset", *self.layout.categorical]).toArrow()
-            for index, subset in subsets.items():
-                subset._cells = own = collected.filter(pc.field("_subset") == index)
-                subset.vocabulary = InlineVocabulary.of(own.select(self.layout.categorical).to_pydict())
-        return [subsets.get(index) for index in range(count)]
+        A gap is at distance 0 from any origin, so rows are summed apart by which values they have. A set that
+        gets no cells here sums its own rows when it needs them.
+        """
+        layout, common = self.layout, subsets[max(subsets)]
+        rows = self.rows.withColumns({"_subsets": membership, "_values": cells.value_bits(layout)})
+        distances = cells.with_distances(rows, layout, lambda name: F.lit(common.medians[name]))
+        summed = cells.cell_sums(distances, layout, ["_subsets", "_values", *layout.categorical])
+        most = COLLECTED_SUMS // cells.sums_per_cell(layout)
+        shared = cells.Cells.collect(summed.limit(most + 1), layout)
+        if len(shared.sums) > most:
+            return
+        for index, subset in subsets.items():
+            own = shared.where(np.array([index in sets for sets in shared.keys["_subsets"]]))
+            has_value = (own.keys["_values"].to_numpy()[:, None] >> np.arange(len(layout.numbers))) & 1
+            moved = own.shifted(has_value * [subset.origins[name] - common.origins[name] for name in layout.numbers])
+            if np.all(own.squares() <= MAX_CANCELLATION * moved.squares()):
+                subset._cells = moved
+                subset.vocabulary = InlineVocabulary.of({name: own.keys[name] for name in layout.categorical})
 
     @cached_property
-    def _cells(self) -> pa.Table:
-        return cells.cell_sums(self.distances(), self.layout, self.layout.categorical).toArrow()
+    def _cells(self) -> cells.Cells:
+        return cells.Cells.collect(cells.cell_sums(self.distances(), self.layout, self.layout.categorical), self.layout)
 
     @cached_property
     def _totals(self) -> np.ndarray:
         if has_few_cells(self.layout, self.vocabulary):
-            return sums_of(self._cells).sum(axis=0)
+            return self._cells.sums.sum(axis=0)
         return cells.total_sums(self.distances(), self.layout)
 
 
 @dataclass(frozen=True)
-class RowCounts:
-    """What became of the input rows. The last three add up to the first."""
+class InputSummary:
+    """The shape of a training input and what became of its rows: repeated, rejected or trained on.
+
+    `data_id` is a digest of the values trained on. It depends on neither the order nor the numbering of the rows,
+    so two runs with the same `data_id` and settings give the same model.
+    """
 
+    data_id: str
+    input_columns: int
     input_rows: int
     duplicate_rows: int
     rejected_rows: int
@@ -160,21 +178,24 @@ class ScreenedSet(TrainingSet):
         """The first occurrences that cannot be trained on, laid out for a quarantine."""
         return self._firsts.where(~F.col("_is_sound")).select("_refusal.*")
 
-    def counts(self, rejected_earlier: int = 0) -> RowCounts:
-        """How many input rows were repeats, rejected or kept, counting some that never became rows."""
-        totals = self._firsts.agg(F.zeroifnull(F.sum(COPIES)), F.count("*"), F.count_if("_is_sound"))
-        rows, firsts, sound = totals.first()
-        return RowCounts(rows + rejected_earlier, rows - firsts, firsts - sound + rejected_earlier, sound)
+    def summary(self) -> InputSummary:
+        """Count the input rows and digest those that were kept, in one pass."""
+        values = row_hash(cols([*self.layout.features, self.layout.target]))
+        checksum = F.sum(F.when(col("_is_sound"), values.cast("decimal(38,0)")))
+        totals = F.md5(checksum.cast("string")), F.zeroifnull(F.sum(COPIES)), F.count("*"), F.count_if("_is_sound")
+        digest, rows, firsts, sound = self._firsts.agg(*totals).first()
+        return InputSummary(digest, len(self.layout.columns), rows, rows - firsts, firsts - sound, sound)
 
 
 @contextmanager
 def training_set(rows: DataFrame, layout: Layout) -> Iterator[ScreenedSet]:
-    """Deduplicate, parse and screen raw rows. The result is cached inside the block.
+    """Deduplicate, parse and screen raw rows. The result can be used inside the block.
 
-    Repeats are judged on the raw text, dropped columns included. This is the only shuffle of the rows; the
-    passes that follow read the narrow cached columns and exchange sums.
+    Repeats are judged on the raw text, dropped columns included. This is the only shuffle of the rows. Its
+    result goes to shared storage as Parquet, which takes a fraction of the room of a cache and outlives any
+    executor; the passes that follow read only the columns they need and exchange sums.
     """
-    layout = layout.resolve(rows.schema)
+    layout = layout.resolve(rows.drop(BROKEN_LINE).schema)
     firsts = screen(keep_first(rows, layout.order, ignore=[layout.target]), layout).select(
         *cols([layout.order, *layout.features]),
         finite(col(layout.target)).alias(layout.target),
@@ -182,22 +203,22 @@ def training_set(rows: DataFrame, layout: Layout) -> Iterator[ScreenedSet]:
         F.col(REASON).isNull().alias("_is_sound"),
         verdict_refusal([raw(layout, name) for name in rows.columns]).alias("_refusal"),
     )
-    with cached(firsts):
-        yield ScreenedSet(firsts, layout)
+    with materialized(firsts) as stored:
+        yield ScreenedSet(stored, layout)
 
 
-def has_few_cells(layout: Layout, vocabulary: Vocabulary, subsets: int = 1) -> bool:
+def has_few_cells(layout: Layout, vocabulary: Vocabulary) -> bool:
     """Whether the cells would be small enough to collect even if every combination of levels occurred."""
     sums = cells.sums_per_cell(layout)
     if not isinstance(vocabulary, InlineVocabulary) or sums > cells.AGGREGATED_SUMS:
         return False
-    return subsets * vocabulary.combinations * sums <= COLLECTED_SUMS
+    return vocabulary.combinations * sums <= COLLECTED_SUMS
 
 
 def design_of_cells(summed: DataFrame, preparation: Preparation) -> Design:
     """The normal equations of cells that were summed under an existing preparation."""
     layout = preparation.layout
     if has_few_cells(layout, preparation.vocabulary):
-        return DenseDesign.of_cells(summed.toArrow(), preparation)
+        return DenseDesign.of_cells(cells.Cells.collect(summed, layout), preparation)
     totals = cells.add_up(summed, [], cells.sums_per_cell(layout)).first()[0]
     return design_by_level(summed, np.array(totals), preparation)

@@ -3,12 +3,11 @@
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols
 from pricewright.operators.ordering import fill_forward
-from pricewright.operators.skew import split_heavy
 
 
 class Timed(NamedTuple):
@@ -28,14 +27,7 @@ def join_latest(left: Timed, right: Timed, key: str, within: timedelta) -> DataF
     """
     timeline = _entries(right, key, "match", side=0).where(F.col("_key").isNotNull())
     timeline = timeline.unionByName(_entries(left, key, "_row", side=1), allowMissingColumns=True)
-    order = ["_time", "_side", "_id"]
-
-    light, heavy = split_heavy(timeline, ["_key"])
-    so_far = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = light.withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-    if heavy is not None:
-        filled = filled.unionByName(fill_forward(heavy.distinct(), ["_key"], order, "match"))
-
+    filled = fill_forward(timeline, ["_key"], ["_time", "_side", "_id"], "match")
     is_recent = F.col("match")[right.time] >= F.col("_time") - F.lit(within)
     return filled.where(F.col("_side") == 1).select("_row.*", F.when(is_recent, F.col("match")).alias("match"))
 

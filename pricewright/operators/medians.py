@@ -4,7 +4,7 @@ Spark's `median` holds all distinct values of a group in one buffer, and `percen
 nor averages the two middle values. These operators are exact at any size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import pandas as pd
@@ -37,34 +37,31 @@ class Median(NamedTuple):
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """The median of each column. The columns hold finite doubles or null."""
-    return subset_medians(rows, columns, F.lit(0), 1)[0]
+    return subset_medians(rows, columns, F.array(F.lit(0)), 1)[0]
 
 
 def subset_medians(
-    rows: DataFrame, columns: Sequence[str], subset: Column, subsets: int
+    rows: DataFrame, columns: Sequence[str], membership: Column, subsets: int
 ) -> list[dict[str, Median]]:
-    """The median of each column in each of a few subsets of the rows, numbered from 0 by `subset`.
+    """The median of each column in each of a few subsets of the rows. `membership` lists a row's subsets, from 0.
 
-    Nothing is sorted and no row is shuffled. The first pass counts the values in logarithmic buckets. Each
+    Nothing is sorted and no row is shuffled. The first pass counts each value once, in logarithmic buckets. Each
     further pass splits the bucket that holds the middle, until the middle values are known. Two passes are
     usual, and all columns and subsets share them.
     """
-    series = subsets * len(columns)
-    values = (
-        rows.select(subset.alias("subset"), F.posexplode(F.array(*cols(columns))).alias("column", "value"))
-        .select((F.col("subset") * len(columns) + F.col("column")).cast("int").alias("series"), "value")
-        .where(F.col("value").isNotNull())
-    )
+    width = len(columns)
+    series = subsets * width
+    values = rows.select(membership.alias("subsets"), F.posexplode(F.array(*cols(columns))).alias("column", "value"))
     counts, found = {}, {}
-    for index, buckets in _histograms(values, _logarithmic_bucket(series)):
+    for index, buckets in _collected(_coarse_buckets(values, width, subsets)):
         counts[index] = count = int(buckets["count"].sum())
         found[index] = _narrow(buckets, ((count + 1) // 2, count // 2 + 1))
     while brackets := {index: state for index, state in found.items() if isinstance(state, _Bracket)}:
-        for index, buckets in _split_brackets(values, brackets, series):
+        for index, buckets in _collected(_split_brackets(values, brackets, width, series)):
             found[index] = _narrow(buckets, brackets[index].ranks)
 
     medians = [Median(found.get(index), counts.get(index, 0)) for index in range(series)]
-    return [dict(zip(columns, medians[start:])) for start in range(0, series, len(columns))]
+    return [dict(zip(columns, medians[start:])) for start in range(0, series, width)]
 
 
 def middle_ranks(count: Column) -> list[Column]:
@@ -83,7 +80,7 @@ def group_order_statistic(
 
     `counted` has one row per group and distinct value, with its `count`. `ranks` maps a group's number of
     non-null values to ranks from 1; the default gives the median, and a rank that does not exist gives null.
-    Ranks come from a sliced running sum, so groups may be as many or as large as they like.
+    Ranks come from a running sum that slices heavy groups, so groups may be as many or as large as they like.
     """
     weighed = counted.withColumn("_values", F.when(col(value).isNotNull(), F.col("count")).otherwise(0))
     before, total = F.col("_values_before"), F.col("_values_total")
@@ -95,28 +92,41 @@ def group_order_statistic(
     return groups.agg((sum(picks) / len(picks)).alias("statistic"), F.max(total).alias("value_count"), *aggregates)
 
 
-def _logarithmic_bucket(series: int) -> Column:
-    """A bucket number that never falls as the value rises, for any sign and magnitude."""
-    value = F.col("value")
-    per_unit = max(1, BUCKETS_PER_PASS // (4 * _LOG_RANGE * series))
-    magnitude = F.floor((F.log(F.abs(value)) + _LOG_RANGE) * per_unit)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+def _coarse_buckets(values: DataFrame, width: int, subsets: int) -> DataFrame:
+    """Buckets whose number never falls as the value rises, for any sign and magnitude."""
+    per_unit = max(1, BUCKETS_PER_PASS // (4 * _LOG_RANGE * width * subsets))
+    bucket = F.expr(f"if(value = 0, 0, int(signum(value)) * floor((ln(abs(value)) + {_LOG_RANGE}) * {per_unit}))")
+    buckets = _by_series(_count_buckets(values.where("value is not null"), ["subsets", "column"], bucket), width)
+    if subsets == 1:
+        return buckets
+    totals = F.sum("count").alias("count"), F.min("low").alias("low"), F.max("high").alias("high")
+    return buckets.groupBy("series", "bucket").agg(*totals)
 
 
-def _split_brackets(values: DataFrame, brackets: dict[int, _Bracket], series: int):
+def _split_brackets(values: DataFrame, brackets: dict[int, _Bracket], width: int, series: int) -> DataFrame:
+    """Equally wide buckets inside each bracket."""
     ends = [brackets[index][:2] if index in brackets else (None, None) for index in range(series)]
-    low, high = (F.get(constant(side, "array<double>"), F.col("series")) for side in zip(*ends))
-    pieces = max(2, BUCKETS_PER_PASS // series)
-    value = F.col("value")
-    return _histograms(values.where(value.between(low, high)), F.floor((value - low) / (high - low) * pieces))
+    low, high = (F.get(constant(side, "array<double>"), "series") for side in zip(*ends))
+    value, pieces = col("value"), max(2, BUCKETS_PER_PASS // series)
+    inside = _by_series(values, width).where(value.between(low, high))
+    return _count_buckets(inside, ["series"], F.floor((value - low) / (high - low) * pieces))
 
 
-def _histograms(values: DataFrame, bucket: Column):
-    """Each series with its buckets in rising order."""
-    counted = values.groupBy("series", bucket.alias("bucket")).agg(
+def _by_series(rows: DataFrame, width: int) -> DataFrame:
+    """Repeat each row for its subsets. A `series` is one column of one subset."""
+    members = rows.withColumn("subset", F.explode("subsets"))
+    return members.withColumn("series", F.expr(f"subset * {width} + column")).drop("subsets", "subset", "column")
+
+
+def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    return values.groupBy(*keys, bucket.alias("bucket")).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    return counted.toArrow().to_pandas().sort_values("bucket").groupby("series")
+
+
+def _collected(buckets: DataFrame) -> Iterable[tuple[int, pd.DataFrame]]:
+    """Each series with its buckets in rising order."""
+    return buckets.toArrow().to_pandas().sort_values("bucket").groupby("series")
 
 
 def _narrow(buckets: pd.DataFrame, ranks: tuple[int, int]) -> float | _Bracket:

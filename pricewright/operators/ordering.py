@@ -1,15 +1,16 @@
 """Order-dependent steps over tables, or groups, that are too large for one task.
 
-Each sorts the rows into balanced slices by range partitioning, works inside the slices in parallel and
-passes only a summary from one slice to the next.
+Groups that fit a task get a plain window. All other rows are sorted into balanced slices by range partitioning.
+The slices are worked on in parallel, and only a summary passes from one to the next.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols, constant
+from pricewright.operators.skew import split_computed, split_heavy
 from pricewright.sources.scratch import materialize
 
 
@@ -29,46 +30,60 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `<column>_before`, the sum over the earlier rows of the group, and `<column>_total`."""
-    sliced = _sorted_slices(rows, cols([*keys, *order]))
-    group = Window.partitionBy("_sliced_group")
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        _with_group(sliced, keys)
-        .groupBy("_sliced_group", "_slice")
-        .agg(*[F.sum(name).alias(name) for name in columns])
-        .select(
-            "_sliced_group",
-            "_slice",
-            F.count("*").over(group).alias("_slices"),
-            *[F.sum(name).over(earlier_slices).alias(f"_earlier_{name}") for name in columns],
-            *[(F.sum(name).over(group) - F.col(name)).alias(f"_elsewhere_{name}") for name in columns],
-        )
-        .where(F.col("_slices") > 1)
-    )
-    piece = Window.partitionBy("_slice", *cols(keys))
-    earlier_rows = piece.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    sums = []
+    light, heavy = split_computed(rows, keys)
+    summed = _with_window_sums(light, keys, order, columns)
+    if heavy is None:
+        return summed
+
+    sliced = _sorted_slices(heavy, cols([*keys, *order]))
+    per_slice = _by_group_and_slice(sliced, keys).agg(*[F.sum(name).alias(name) for name in columns])
+    outside = {}
     for name in columns:
-        before = F.zeroifnull(F.sum(name).over(earlier_rows)) + F.zeroifnull(f"_earlier_{name}")
-        total = F.sum(name).over(piece) + F.zeroifnull(f"_elsewhere_{name}")
-        sums += [before.alias(f"{name}_before"), total.alias(f"{name}_total")]
-    return _join_carried(sliced, keys, carried).select(*cols(rows.columns), *sums)
+        outside[f"{name}_before"] = F.sum(name).over(_earlier_slices())
+        outside[f"{name}_total"] = F.sum(name).over(Window.partitionBy("_sliced_group")) - col(name)
+    within_slices = _with_window_sums(sliced, ["_slice", *keys], ["_place"], columns)
+    completed = _with_carry(within_slices, keys, per_slice, outside).withColumns(
+        {name: col(name) + F.zeroifnull(col("_carry")[name]) for name in outside}
+    )
+    return summed.unionByName(completed.select(*cols(summed.columns)))
 
 
 def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
-    """Replace each null in `column` with the latest earlier value of its group, if there is one."""
-    sliced = _sorted_slices(rows, cols([*keys, *order]))
-    earlier_slices = Window.partitionBy("_sliced_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        _with_group(sliced, keys)
-        .groupBy("_sliced_group", "_slice")
-        .agg(F.max_by(col(column), F.when(col(column).isNotNull(), F.col("_place"))).alias("_last"))
-        .select("_sliced_group", "_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+    """Replace each null in `column` with the latest earlier value of its group, if there is one.
+
+    Rows that tie in `order` must be copies of each other. A heavy group keeps one of them, since no slice
+    boundary could part them.
+    """
+    light, heavy = split_heavy(rows, keys)
+    filled = _with_latest(light, keys, order, column)
+    if heavy is None:
+        return filled
+
+    sliced = _sorted_slices(heavy.distinct(), cols([*keys, *order]))
+    last_value = F.max_by(col(column), F.when(col(column).isNotNull(), F.col("_place")))
+    per_slice = _by_group_and_slice(sliced, keys).agg(last_value.alias("_last"))
+    earlier = {"value": F.last("_last", ignorenulls=True).over(_earlier_slices())}
+    within_slices = _with_latest(sliced, ["_slice", *keys], ["_place"], column)
+    completed = _with_carry(within_slices, keys, per_slice, earlier).withColumn(
+        column, F.coalesce(col(column), "_carry.value")
     )
-    so_far = Window.partitionBy("_slice", *cols(keys)).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.coalesce(F.last(col(column), ignorenulls=True).over(so_far), F.col("_carried"))
-    return _join_carried(sliced, keys, carried).withColumn(column, filled).select(*cols(rows.columns))
+    return filled.unionByName(completed.select(*cols(rows.columns)))
+
+
+def _with_window_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*cols(keys)).orderBy(*cols(order))
+    earlier_rows = group.rowsBetween(Window.unboundedPreceding, -1)
+    all_rows = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = []
+    for name in columns:
+        sums.append(F.zeroifnull(F.sum(name).over(earlier_rows)).alias(f"{name}_before"))
+        sums.append(F.sum(name).over(all_rows).alias(f"{name}_total"))
+    return rows.select("*", *sums)
+
+
+def _with_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    so_far = Window.partitionBy(*cols(keys)).orderBy(*cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(column, F.last(col(column), ignorenulls=True).over(so_far))
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -87,6 +102,20 @@ def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_sliced_group", F.struct(*cols(keys)))
 
 
-def _join_carried(sliced: DataFrame, keys: Sequence[str], carried: DataFrame) -> DataFrame:
-    """Only a slice's first and last group can reach beyond it, so `carried` has at most two rows per slice."""
+def _by_group_and_slice(sliced: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return _with_group(sliced, keys).groupBy("_sliced_group", "_slice")
+
+
+def _earlier_slices() -> WindowSpec:
+    return Window.partitionBy("_sliced_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_carry(sliced: DataFrame, keys: Sequence[str], per_slice: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add the struct `_carry` of what a group's other slices pass on to a row; null if the group has no other.
+
+    Only a slice's first and last group can reach beyond it, so at most two rows per slice are broadcast.
+    """
+    slices = F.count("*").over(Window.partitionBy("_sliced_group"))
+    carry = F.when(slices > 1, F.struct(*[value.alias(name) for name, value in values.items()]))
+    carried = per_slice.select("_sliced_group", "_slice", carry.alias("_carry")).where(F.col("_carry").isNotNull())
     return _with_group(sliced, keys).join(F.broadcast(carried), ["_sliced_group", "_slice"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import RefusedRowError
-from pricewright.functions.columns import col, finite
+from pricewright.functions.columns import col, constant, finite
 from pricewright.functions.measurements import decimal_number
 from pricewright.layout import Layout
 
@@ -19,13 +19,15 @@ UNSEEN_LEVEL = "unseen_level"
 # Why a row is refused, and for which column. Both are null on sound rows.
 REASON = "_reason"
 FAULTY_COLUMN = "_faulty_column"
+# A reader of text adds this column. It is null unless the row's line could not be parsed, and then describes it.
+BROKEN_LINE = "_broken_line"
 
 
 class Check(NamedTuple):
-    """One way in which one column of a parsed row can be at fault."""
+    """One way in which a parsed row, or one column of it, can be at fault."""
 
     reason: str
-    column: str
+    column: str | None
     failed: Column
 
 
@@ -64,14 +66,15 @@ def training_checks(layout: Layout) -> list[Check]:
 
 
 def with_verdict(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add `REASON` and `FAULTY_COLUMN` from the first check that each row fails."""
-    sound = F.lit(None).cast("string")
-    return rows.withColumns(
-        {
-            REASON: F.coalesce(*[F.when(check.failed, check.reason) for check in checks], sound),
-            FAULTY_COLUMN: F.coalesce(*[F.when(check.failed, check.column) for check in checks], sound),
-        }
-    )
+    """Add `REASON` and `FAULTY_COLUMN` from the first check that each row fails. A broken line precedes them all."""
+    if BROKEN_LINE in rows.columns:
+        checks = [Check(MALFORMED_LINE, None, col(BROKEN_LINE).isNotNull()), *checks]
+    first_failed = F.coalesce(*[F.when(check.failed, index) for index, check in enumerate(checks)], F.lit(-1))
+    verdict = {
+        REASON: F.get(constant([check.reason for check in checks], "array<string>"), "_failed"),
+        FAULTY_COLUMN: F.get(constant([check.column for check in checks], "array<string>"), "_failed"),
+    }
+    return rows.withColumn("_failed", first_failed).withColumns(verdict).drop("_failed")
 
 
 def screen(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -111,8 +114,8 @@ def refused_rows(judged: DataFrame, evidence: Sequence[Column]) -> DataFrame:
 
 
 def stop_at_any(refused: DataFrame) -> None:
-    """Raise for one of the rows in a table laid out for a quarantine, if it has any."""
-    example = refused.first()
+    """Raise if a table laid out for a quarantine has any row. The same input always names the same row."""
+    example = refused.orderBy("reason", "row").first()
     if example is not None:
         where = f" in column '{example.column_name}'" if example.column_name else ""
         raise RefusedRowError(f"{example.reason}{where}: {example.row.asDict()}")

@@ -1,8 +1,9 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,14 @@ SALTED_KEYS = 10_000
 MAX_SALTS = 20_000
 
 
+class Measured(NamedTuple):
+    """A table that has been computed once, with its size."""
+
+    table: DataFrame
+    rows: int
+    size_bytes: int
+
+
 def row_bytes(schema: T.StructType) -> Column:
     """A generous estimate of the memory that a row takes in a broadcast hash table."""
     size = F.lit(32 + 16 * len(schema)).cast("long")
@@ -29,10 +38,11 @@ def row_bytes(schema: T.StructType) -> Column:
     return size
 
 
-def measured(table: DataFrame) -> tuple[DataFrame, int]:
-    """The table, computed once, and its size in bytes."""
-    table = materialize(table)
-    return table, table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0
+def measured(table: DataFrame) -> Measured:
+    """Compute the table once, measuring it on its way to scratch space."""
+    size = Observation()
+    observed = table.observe(size, F.count("*").alias("rows"), F.sum(row_bytes(table.schema)).alias("bytes"))
+    return Measured(materialize(observed), size.get["rows"], size.get["bytes"] or 0)
 
 
 def lookup(
@@ -44,7 +54,7 @@ def lookup(
     Otherwise both sides are shuffled, and the rows of heavy keys are spread over copies of their entry.
     """
     if table_bytes is None:
-        table, table_bytes = measured(table)
+        table, _, table_bytes = measured(table)
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how)
@@ -52,14 +62,21 @@ def lookup(
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of heavy groups, or None if there is no such group."""
-    heavy, size = measured(_heavy_keys(rows, keys).select("_fingerprint", F.lit(True).alias("_heavy")))
-    if size == 0:
+    heavy = measured(_heavy_keys(rows, keys).select("_fingerprint", F.lit(True).alias("_heavy")))
+    if heavy.rows == 0:
         return rows, None
-    marked = lookup(_fingerprinted(rows, keys), heavy, ["_fingerprint"], table_bytes=size)
+    marked = lookup(_fingerprinted(rows, keys), heavy.table, ["_fingerprint"], table_bytes=heavy.size_bytes)
     is_heavy = F.col("_heavy").isNotNull()
     return marked.where(~is_heavy).select(*cols(rows.columns)), marked.where(is_heavy).select(*cols(rows.columns))
 
 
+def split_computed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Like `split_heavy`, for rows that are too costly to compute again for each part."""
+    size = Observation()
+    rows = materialize(rows.observe(size, F.count("*").alias("rows")))
+    return split_heavy(rows, keys) if size.get["rows"] > HEAVY_ROWS else (rows, None)
+
+
 def _fingerprinted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fingerprints only choose how a row is routed, so a collision costs time but changes no result."""
     return rows.withColumn("_fingerprint", F.xxhash64(*cols(keys)))

@@ -23,6 +23,8 @@ from pricewright.sources.tables import small_table
 
 # Up to this many levels are held in memory and written into query plans. More stay in a table.
 INLINE_LEVELS = 1024
+# A map literal is searched entry by entry, so a column with more levels than this uses a hash join instead.
+SEARCHED_LEVELS = 64
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class Span:
 
 @dataclass(frozen=True)
 class InlineVocabulary:
-    """A few levels, applied as literals without any join."""
+    """At most `INLINE_LEVELS` levels, applied without a shuffle."""
 
     levels: dict[str, list[str]]
     weights: Sequence[float] | None = None
@@ -86,11 +88,15 @@ class InlineVocabulary:
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Make `position_of` and `weight_of` available on the rows."""
-        found = {}
+        searched = {}
         for name in self.levels:
-            position = F.try_element_at(constant(self.positions(name), "map<string,bigint>"), col(name))
-            found[_position_name(name)] = position
-        located = rows.withColumns(found)
+            positions = self.positions(name)
+            if len(positions) <= SEARCHED_LEVELS:
+                searched[_position_name(name)] = F.try_element_at(constant(positions, "map<string,bigint>"), col(name))
+            else:
+                table = small_table(rows.sparkSession, positions.items(), "level string, position bigint")
+                rows = rows.join(F.broadcast(table.toDF(name, _position_name(name))), [name], "left")
+        located = rows.withColumns(searched)
         if self.weights is None:
             return located
         weights = constant(self.weights, "array<double>")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.analysis import profile
+from pricewright.analysis import profile, repairs
 from pricewright.cars import CAR_COLUMNS, CARS
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.training_table import TrainingTable
@@ -84,6 +84,18 @@ def conflicting_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.price_conflicts(read_table(spark, data_dir, "cars_train"), CARS)
 
 
+def suggest_level_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories in the raw listings that look like misspellings, each with the training level probably meant."""
+    train_rows, test_rows = (read_table(spark, data_dir, name) for name in ("cars_train", "cars_test"))
+    return repairs.misspelt_levels(train_rows, test_rows, CARS.categorical)
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training listings priced at over five times, or under a fifth of, the median for their name and year."""
+    listings = read_table(spark, data_dir, "cars_train")
+    return repairs.implausible_targets(listings, CARS, peers=["name", "year"], factor=5, min_peers=5)
+
+
 def merge_training_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training table after the priced listings of `cars_test` have been merged into it."""
     table = TrainingTable(spark, scratch_path(spark, "training-table"))

@@ -81,6 +81,21 @@ SELECT min(row_id) AS kept_row_id, first(selling_price ORDER BY row_id) AS kept_
        max(selling_price) AS max_price, median(selling_price::DOUBLE) AS median_price
 FROM cars_train GROUP BY {ADVERT} HAVING distinct_prices > 1"""
 
+SUGGEST_LEVEL_FIXES = f"""
+SELECT *, first(level) OVER variants AS suggested_level, first(train_rows) OVER variants AS suggested_rows
+FROM (SELECT column_name, level, count(*) FILTER (table_name = 'cars_train') AS train_rows,
+             count(*) FILTER (table_name = 'cars_test') AS test_rows
+      FROM (SELECT table_name, {by_column(CATEGORICAL, "level")} FROM {_BOTH_TABLES}) GROUP BY ALL)
+WINDOW variants AS (PARTITION BY column_name, lower(trim(level, ' ')) ORDER BY train_rows DESC, level)
+QUALIFY level <> suggested_level AND suggested_rows > 0"""
+
+SUSPECT_PRICES = f"""
+SELECT row_id, name, year, selling_price::DOUBLE AS selling_price,
+       median(selling_price::DOUBLE) OVER peers AS peer_median, count(*) OVER peers AS peer_rows
+FROM {firsts("cars_train")} WHERE name IS NOT NULL AND year IS NOT NULL AND selling_price IS NOT NULL
+WINDOW peers AS (PARTITION BY name, year)
+QUALIFY peer_rows >= 5 AND peer_median > 0 AND (selling_price > 5 * peer_median OR 5 * selling_price < peer_median)"""
+
 MERGE_TRAINING_BATCH = f"""
 SELECT row_number() OVER (ORDER BY table_name DESC, row_id) - 1 AS new_row_id, table_name AS source,
        row_id, selling_price

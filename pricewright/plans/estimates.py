@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.analysis import sketches
 from pricewright.analysis.accuracy import prediction_errors
 from pricewright.cars import CARS
-from pricewright.functions.columns import finite
+from pricewright.functions.columns import finite, row_hash
 from pricewright.operators.dedup import identity
 from pricewright.operators.screening import parse_numbers
 from pricewright.plans.shared import STOCK_CATEGORIES, saved_price_model
@@ -22,7 +22,7 @@ def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_training_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the levels in each of the dealers' categories, and of the listings left after deduplication."""
     stock = read_table(spark, data_dir, "dealer_stock")
-    listing = sketches.combination(identity(stock, {CARS.order, CARS.target}))
+    listing = row_hash(identity(stock, {CARS.order, CARS.target}))
     return sketches.estimate_distinct(stock, {name: F.col(name) for name in STOCK_CATEGORIES} | {"listings": listing})
 
 

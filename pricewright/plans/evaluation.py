@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.analysis import accuracy, drift, pricing
-from pricewright.analysis.sales import match_sales, quotes
+from pricewright.analysis.sales import match_sales, price_index, quotes
 from pricewright.cars import CARS, FEED_SCHEMA, SALE_SCHEMA
 from pricewright.operators.dedup import keep_first
 from pricewright.operators.screening import parse_numbers, screen, sound_rows
@@ -55,12 +55,16 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sale_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the quoted prices were from what the cars then sold for."""
-    quoted = quotes(read_table(spark, data_dir, "listing_feed", FEED_SCHEMA), saved_price_model(spark, data_dir))
-    sales = match_sales(read_table(spark, data_dir, "sale_reports", SALE_SCHEMA), quoted)
+    sales = _quoted_sales(spark, data_dir)
     days = accuracy.errors_by_day(sales, F.to_date("sold_at"), F.col("match.prediction") - F.col("selling_price"))
     return days.withColumnsRenamed({"day": "sale_day", "row_count": "reports"})
 
 
+def sale_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how far the market has moved from the prices that the model learnt."""
+    return price_index(_quoted_sales(spark, data_dir))
+
+
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the numbers of the test listings differ from those of the training rows."""
     test_rows = parse_numbers(read_table(spark, data_dir, "cars_test"), CARS)
@@ -73,5 +77,10 @@ def level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.compare_levels(_unfilled_training_rows(spark, data_dir), test_rows, CARS.categorical)
 
 
+def _quoted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    quoted = quotes(read_table(spark, data_dir, "listing_feed", FEED_SCHEMA), saved_price_model(spark, data_dir))
+    return match_sales(read_table(spark, data_dir, "sale_reports", SALE_SCHEMA), quoted)
+
+
 def _unfilled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_rows(screen(keep_first(read_table(spark, data_dir, "cars_train"), CARS.order, [CARS.target]), CARS))

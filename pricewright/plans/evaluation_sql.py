@@ -66,6 +66,11 @@ FROM (SELECT sold_at::DATE AS sale_day, prediction - selling_price AS error
       FROM {MATCHED_SALES} LEFT JOIN scored USING (event_id))
 GROUP BY sale_day WINDOW week AS (ORDER BY sale_day RANGE INTERVAL 6 DAY PRECEDING)"""
 
+SALE_PRICE_INDEX = f"""{SCORED_EVENTS}
+SELECT date_trunc('month', sold_at)::DATE AS sale_month, count(*) AS sales,
+       median(selling_price / prediction) AS median_ratio, sum(selling_price) / sum(prediction) AS value_ratio
+FROM {MATCHED_SALES} JOIN scored USING (event_id) WHERE selling_price IS NOT NULL AND prediction > 0 GROUP BY ALL"""
+
 _SIDE_BY_SIDE = """
 sides AS (
     SELECT * FROM (SELECT true AS is_train, {values} FROM train UNION ALL SELECT false, {values} FROM batch)

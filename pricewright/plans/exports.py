@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.cars import CAR_COLUMNS, EXPORT_SCHEMA
+from pricewright.analysis.csv_types import infer_types
+from pricewright.cars import CAR_COLUMNS, CARS
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.scoring import score_exports
 from pricewright.jobs.training import train_from_exports
+from pricewright.operators.screening import BROKEN_LINE
 from pricewright.plans.shared import EXPERIMENT, saved_price_model
 from pricewright.sources import csv_exports
 from pricewright.sources.run_log import Run
@@ -18,19 +20,19 @@ from pricewright.streaming.pricing import ExportPrices
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line as a typed listing, numbered in file order within its folder. Malformed lines are flagged."""
-    exports = csv_exports.read_exports(spark, _restored(spark, data_dir), EXPORT_SCHEMA, per_subfolder=True)
-    StoredTable(spark, scratch_path(spark, "quarantine")).replace(csv_exports.malformed_lines(exports))
-    return exports.select(
+    rows = csv_exports.Exports.in_folder(spark, _restored(spark, data_dir), per_subfolder=True).rows(CARS.text_schema())
+    StoredTable(spark, scratch_path(spark, "quarantine")).replace(csv_exports.broken_lines(rows))
+    return rows.select(
         F.substring_index(csv_exports.FILE_NAME, "/", 1).alias("folder"),
         F.col(csv_exports.ROW_NUMBER).alias("row_id"),
-        F.col(csv_exports.MALFORMED).alias("malformed"),
+        F.col(BROKEN_LINE).isNotNull().alias("malformed"),
         *CAR_COLUMNS,
     )
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's columns with the type that their values suggest. One stray word makes a number column text."""
-    return csv_exports.infer_types(read_table(spark, data_dir, "car_csv_lines"))
+    return infer_types(read_table(spark, data_dir, "car_csv_lines"))
 
 
 def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +50,19 @@ def score_csv_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the exports under 'test/' as files that land in a watched folder."""
-    watched = _restored(spark, data_dir, "test/", whole_files=True)
+    watched = _restored(spark, data_dir, "test/")
     job = ExportPrices(spark, scratch_path(spark, "stream"), saved_price_model(spark, data_dir), watched)
     return job.catch_up(job.lines())
 
 
-def _restored(spark: SparkSession, data_dir: str, subfolder: str = "", whole_files: bool = False) -> str:
+def _restored(spark: SparkSession, data_dir: str, subfolder: str = "") -> str:
     archive = read_table(spark, data_dir, "car_csv_lines").where(F.col("file_name").startswith(subfolder))
     folder = scratch_path(spark, "exports")
-    csv_exports.restore_exports(archive, folder, whole_files)
+    csv_exports.restore_exports(archive, folder)
     return folder
 
 
 def _trained_state(spark: SparkSession, data_dir: str) -> str:
-    state_dir = scratch_path(spark, "state")
-    train_from_exports(spark, _restored(spark, data_dir, "train/"), state_dir, Run("exports", EXPERIMENT))
+    input_dir, state_dir = _restored(spark, data_dir, "train/"), scratch_path(spark, "state")
+    train_from_exports(spark, input_dir, state_dir, Run("exports", EXPERIMENT), further_columns=False)
     return state_dir

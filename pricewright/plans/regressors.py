@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pricewright.cars import CARS
 from pricewright.jobs.folders import StateFolder
-from pricewright.jobs.search import grid, search
+from pricewright.jobs.search import search
 from pricewright.jobs.training import save_fit, train
-from pricewright.models.regressors import Quantile, regressor_from
+from pricewright.models.regressors import Quantile, grid, regressor_from
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import training_set
 from pricewright.plans.shared import count_column

@@ -1,8 +1,10 @@
 """Spark sessions and session settings."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; they only make the jobs faster.
@@ -13,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+# How many independent fits may have Spark jobs running at once.
+PARALLEL_FITS = 4
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, the launcher's choice applies."""
@@ -44,6 +49,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side[T, R](spark: SparkSession, fit: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """`fit` of each item. One fit's Spark jobs fill the gaps between another's, and all keep the caller's job group."""
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
+    return [future.result() for future in futures]
+
+
 def few_tasks(rows: DataFrame) -> DataFrame:
     """Read the rows in a few waves of tasks, so that per-task summaries follow the cluster's size, not the data's."""
     spark = rows.sparkSession

@@ -5,6 +5,10 @@ folder `file_name=<name>` of consecutive pieces, as Spark writes them, with the
 record is one line.
 """
 
+from __future__ import annotations
+
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,170 +16,144 @@ from pyspark.sql import types as T
 from pricewright.functions import csv_fields
 from pricewright.functions.columns import col, constant
 from pricewright.operators.ordering import running_sums
-from pricewright.operators.screening import MALFORMED_LINE, filter_computed, refusal
+from pricewright.operators.screening import BROKEN_LINE, filter_computed
 from pricewright.operators.skew import lookup, measured
 from pricewright.sources import files
 from pricewright.sources.scratch import materialize
-from pricewright.sources.tables import BYTES_PER_BATCH
+from pricewright.sources.tables import ANY_FILE_AGE
 
-# Columns that the reader adds to those of the schema.
+# Columns that the reader adds to those of the schema, besides `BROKEN_LINE`.
 FILE_NAME = "_file_name"
 ROW_IN_FILE = "_row_in_file"
 ROW_NUMBER = "_row_number"
 LINE = "_line"
-MALFORMED = "_malformed"
 
-_KINDS = ("missing", "long", "double", "boolean")
 
+class Exports:
+    """The lines of some exports, with what it takes to number them and to find their fields.
 
-def read_exports(spark: SparkSession, folder: str, schema: T.StructType, per_subfolder: bool = False) -> DataFrame:
-    """One typed row per data line of the exports in a folder; see `parse_exports`."""
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    return parse_exports(_located_lines(text), folder, schema, per_subfolder)
+    The files are read once, split by split. Only one summary per split is shuffled, never a line.
+    """
 
+    def __init__(self, lines: DataFrame, folder: str, per_subfolder: bool = False):
+        # The ids are consecutive within a file split. They are written down because the splitting may change.
+        self._lines = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
+        root = files.qualified(lines.sparkSession, folder)
+        self._splits = measured(_describe_splits(self._lines, root, per_subfolder))
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, per_subfolder: bool = False) -> Exports:
+        """The exports below a folder, or a single file. `per_subfolder` numbers each subfolder's rows anew."""
+        return cls(_located_lines(spark.read.text(folder, recursiveFileLookup=True)), folder, per_subfolder)
+
+    def rows(self, schema: T.StructType) -> DataFrame:
+        """One row per data line, with the schema's text, number and boolean columns.
+
+        Columns are matched by each file's header; absent columns and missing markers give null. A line with
+        surplus fields, an unclosed quote or a value that does not fit its type has only nulls, and `BROKEN_LINE`
+        holds its `whereabouts`. `ROW_NUMBER` runs from 0 by file name and line.
+        """
+        names = constant(schema.names, "array<string>")
+        field_of = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+        splits = self._splits.table.withColumns({"_width": F.size("header"), "_field_of": field_of}).drop("header")
+        size = self._splits.size_bytes + self._splits.rows * 4 * len(schema)
+        numbered = (
+            lookup(self._lines, splits, ["_path", "_split"], "inner", size)
+            .withColumn(ROW_IN_FILE, F.expr("_place + _place_to_row"))
+            .where(f"{ROW_IN_FILE} >= 0")
+            .withColumn(ROW_NUMBER, F.expr(f"_rows_before_file + {ROW_IN_FILE}"))
+        )
+        return _typed(numbered, schema)
+
+    def with_further_columns(self, declared: T.StructType, ignore: Collection[str] = ()) -> T.StructType:
+        """The declared columns, then those that every export has, typed by their values on all unbroken lines.
+
+        A column of decimal numbers is a double, one of true and false a boolean, and any other is text.
+        """
+        further = [name for name in self._shared_columns() if name not in ("", *declared.names, *ignore)]
+        if not further:
+            return declared
+        as_text = self.rows(T.StructType([*declared, *[T.StructField(name, T.StringType()) for name in further]]))
+        findings = [
+            F.struct(F.every(csv_fields.is_decimal(col(name))), F.every(csv_fields.is_boolean(col(name))))
+            for name in further
+        ]
+        schema = T.StructType(list(declared))
+        for name, (all_numbers, all_booleans) in zip(further, as_text.agg(*findings).first()):
+            is_text = all_numbers is False and not all_booleans
+            schema.add(name, T.StringType() if is_text else T.BooleanType() if all_booleans else T.DoubleType())
+        return schema
+
+    def _shared_columns(self) -> list[str]:
+        """The names that stand in every header, in the order of the first. They are at most one header long."""
+        headers = self._splits.table.groupBy("header").agg(F.min(FILE_NAME).alias("first_file"))
+        shared = (
+            headers.select("first_file", F.posexplode(F.array_distinct("header")).alias("place", "name"))
+            .groupBy("name")
+            .agg(F.count("*").alias("headers"), F.min_by("place", "first_file").alias("place"))
+            .where(F.col("headers") == headers.count())
+        )
+        return [name for _, name in sorted(shared.select("place", "name").collect())]
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that land in a folder. Each micro-batch holds whole files for `parse_exports`."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    # A file that is moved in keeps its modification time, and must be read however old that is.
-    return _located_lines(reader.option("maxFileAge", "36500d").text(folder, recursiveFileLookup=True))
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the exports that are moved into a folder, for `Exports`.
 
-def parse_exports(lines: DataFrame, folder: str, schema: T.StructType, per_subfolder: bool = False) -> DataFrame:
-    """Number the data lines and split them into the schema's text, number and boolean columns.
-
-    Columns are matched by each file's header; absent columns and missing markers give null. A line with
-    surplus fields, an unclosed quote or a value that does not fit its type is `MALFORMED`, and all its values
-    are null. `ROW_NUMBER` runs from 0 by file name and line, anew in each subfolder if `per_subfolder` is set.
+    A micro-batch takes all that has arrived, so the pieces of an export stay together.
     """
-    # The ids are consecutive within a file split. They are written down because the splitting may change.
-    placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
-    splits = _describe_splits(placed, files.qualified(lines.sparkSession, folder), schema.names, per_subfolder)
-    numbered = (
-        lookup(placed, splits, ["_path", "_split"], "inner")
-        .withColumn(ROW_IN_FILE, F.col("_place") + F.col("_place_to_row"))
-        .where(F.col(ROW_IN_FILE) >= 0)
-        .withColumn(ROW_NUMBER, F.col("_rows_before_file") + F.col(ROW_IN_FILE))
-    )
-    return _typed(numbered, schema)
+    return _located_lines(spark.readStream.options(**ANY_FILE_AGE).text(folder, recursiveFileLookup=True))
 
 
 def whereabouts() -> list[Column]:
     """What someone needs to find and fix a parsed line: `file_name`, `row_no` in the file and `line_text`."""
-    return [F.col(FILE_NAME).alias("file_name"), F.col(ROW_IN_FILE).alias("row_no"), F.col(LINE).alias("line_text")]
+    return [col(FILE_NAME).alias("file_name"), col(ROW_IN_FILE).alias("row_no"), col(LINE).alias("line_text")]
 
 
-def malformed_lines(exports: DataFrame) -> DataFrame:
-    """The malformed lines among parsed exports, laid out for a quarantine."""
-    refused = refusal(whereabouts(), F.lit(MALFORMED_LINE), F.lit(None).cast("string"))
-    return filter_computed(exports, F.col(MALFORMED)).select(refused.alias("refusal")).select("refusal.*")
+def broken_lines(rows: DataFrame) -> DataFrame:
+    """The `whereabouts` of the broken lines among the rows of some exports."""
+    return filter_computed(rows, col(BROKEN_LINE).isNotNull()).select(f"{BROKEN_LINE}.*")
 
 
-def well_formed(exports: DataFrame) -> DataFrame:
-    """The other lines."""
-    return filter_computed(exports, ~F.col(MALFORMED))
-
-
-def restore_exports(archive: DataFrame, folder: str, whole_files: bool = False) -> None:
+def restore_exports(archive: DataFrame, folder: str) -> None:
     """Write an archive of `file_name`, `line_no` and `line_text` out as UTF-8 exports in a new folder.
 
-    Large exports are written in pieces by several tasks, unless each has to be one whole file.
+    A large export is written in pieces by several tasks.
     """
     order = ["file_name", "line_no"]
-    spread = archive.repartition("file_name") if whole_files else archive.repartitionByRange(*order)
-    spread.sortWithinPartitions(*order).select("file_name", "line_text").write.partitionBy("file_name").text(folder)
-
-
-def infer_types(archive: DataFrame) -> DataFrame:
-    """Judge each column of each file in an archive of `file_name`, `line_no` and `line_text` by all its values.
-
-    Gives `data_rows`, `missing_rows` and `inferred_type`: 'long' or 'boolean' if every line has such a value,
-    'double' if every value present is a decimal number, and 'string' otherwise. Broken lines are left out.
-    """
-    lines = archive.where(F.col("line_text") != "")
-    headers, size = measured(
-        lines.groupBy("file_name")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("header", csv_fields.split_fields(F.col("header")))
-    )
-    shapes = headers.select("file_name", "header_no", F.size("header").alias("width"))
-    kind = F.col("kind")
-    counts = (
-        _field_kinds(lookup(lines, shapes, ["file_name"], "inner", size).where(F.col("line_no") > F.col("header_no")))
-        .groupBy("file_name", "column_index")
-        .agg(F.count("*").alias("rows"), *[F.count_if(kind == name).alias(name) for name in _KINDS])
-    )
-    columns = headers.select("file_name", F.posexplode("header").alias("column_index", "column_name"))
-    rows = F.col("rows")
-    inferred = (
-        F.when((rows > 0) & (F.col("long") == rows), "long")
-        .when(F.col("missing") + F.col("long") + F.col("double") == rows, "double")
-        .when(F.col("boolean") == rows, "boolean")
-        .otherwise("string")
-    )
-    judged = columns.join(counts, ["file_name", "column_index"], "left").fillna(0)
-    return judged.select(
-        *columns.columns,
-        rows.alias("data_rows"),
-        F.col("missing").alias("missing_rows"),
-        inferred.alias("inferred_type"),
-    )
-
-
-def _field_kinds(lines: DataFrame) -> DataFrame:
-    """The `kind` of each of the `width` fields of each unbroken line; null for plain text."""
-    line, fields, value = F.col("line_text"), F.col("fields"), F.col("value")
-    padded = F.concat(fields, F.array_repeat(F.lit(""), F.col("width") - F.size(fields)))
-    each_field = F.posexplode(F.when(F.size(fields) <= F.col("width"), padded))
-    kind = (
-        F.when(csv_fields.unless_missing(value).isNull(), "missing")
-        .when(csv_fields.is_decimal(value), F.when(csv_fields.is_long(value), "long").otherwise("double"))
-        .when(csv_fields.is_boolean(value), "boolean")
-    )
-    return (
-        lines.where(~csv_fields.has_unclosed_quote(line))
-        .withColumn("fields", csv_fields.split_fields(line))
-        .select("file_name", each_field.alias("column_index", "value"))
-        .withColumn("kind", kind)
-    )
+    ordered = archive.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 
 def _located_lines(text: DataFrame) -> DataFrame:
-    return text.where(F.col("value") != "").select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.col("value").alias(LINE),
-    )
+    place = ["_metadata.file_path as _path", "_metadata.file_block_start as _split"]
+    return text.where("value != ''").selectExpr(*place, f"value as {LINE}")
 
 
-def _describe_splits(placed: DataFrame, root: str, names: list[str], per_subfolder: bool) -> DataFrame:
-    """Per file split: its export's name and header, and what turns its places into row numbers."""
+def _describe_splits(lines: DataFrame, root: str, per_subfolder: bool) -> DataFrame:
+    """Per file split: its export's name and `header`, and what turns its places into row numbers."""
     splits = (
-        placed.groupBy("_path", "_split")
+        lines.groupBy("_path", "_split")
         .agg(F.count("*").alias("lines"), F.min("_place").alias("first_place"), F.min_by(LINE, "_place").alias("top"))
-        .withColumns({FILE_NAME: _export_name(F.col("_path"), root), "path_length": F.length("_path")})
+        .withColumns({FILE_NAME: _export_name(col("_path"), root), "path_length": F.length("_path")})
     )
     # Shorter paths come first, so that piece 99999 precedes piece 100000.
     split_order = ["path_length", "_path", "_split"]
     in_file = Window.partitionBy(FILE_NAME).orderBy(*split_order)
+    # The header is row -1 of its file.
     splits = splits.withColumns(
         {
             "header": F.first("top").over(in_file),
-            "first_row": F.sum("lines").over(in_file) - F.col("lines") - 1,
+            "first_row": F.sum("lines").over(in_file) - col("lines") - 1,
             "scope": F.substring_index(FILE_NAME, "/", 1) if per_subfolder else F.lit(""),
         }
-    ).withColumn("rows", F.col("lines") + F.least("first_row", F.lit(0)))
-    header = csv_fields.split_fields(F.col("header"))
-    return running_sums(splits, ["scope"], [FILE_NAME, *split_order], ["rows"]).select(
+    ).withColumn("rows", F.expr("lines + least(first_row, 0)"))
+    return running_sums(splits.drop("top"), ["scope"], [FILE_NAME, *split_order], ["rows"]).select(
         "_path",
         "_split",
         FILE_NAME,
-        (F.col("first_row") - F.col("first_place")).alias("_place_to_row"),
-        (F.col("rows_before") - F.greatest("first_row", F.lit(0))).alias("_rows_before_file"),
-        F.size(header).alias("_width"),
-        F.transform(constant(names, "array<string>"), lambda name: F.array_position(header, name) - 1)
-        .cast("array<int>")
-        .alias("_field_of"),
+        F.expr("first_row - first_place as _place_to_row"),
+        F.expr("rows_before - greatest(first_row, 0) as _rows_before_file"),
+        csv_fields.split_fields(col("header")).alias("header"),
     )
 
 
@@ -191,18 +169,23 @@ def _export_name(path: Column, root: str) -> Column:
 
 
 def _typed(numbered: DataFrame, schema: T.StructType) -> DataFrame:
-    picked = {name: F.get("_fields", F.get("_field_of", index)) for index, name in enumerate(schema.names)}
+    picked = {name: F.expr(f"get(_fields, _field_of[{index}])") for index, name in enumerate(schema.names)}
     rows = (
-        numbered.withColumn("_fields", csv_fields.split_fields(F.col(LINE)))
+        numbered.withColumn("_fields", csv_fields.split_fields(col(LINE)))
         .withColumns(picked)
         .withColumns({name: csv_fields.unless_missing(col(name)) for name in schema.names})
     )
-    malformed = (F.size("_fields") > F.col("_width")) | csv_fields.has_unclosed_quote(F.col(LINE))
+    is_broken = F.expr("size(_fields) > _width") | csv_fields.has_unclosed_quote(col(LINE))
     for field in schema:
         if not isinstance(field.dataType, T.StringType):
-            malformed |= col(field.name).isNotNull() & ~_fits(col(field.name), field.dataType)
-    values = [F.when(~F.col(MALFORMED), col(field.name).cast(field.dataType)).alias(field.name) for field in schema]
-    return rows.withColumn(MALFORMED, malformed).select(FILE_NAME, ROW_IN_FILE, ROW_NUMBER, LINE, MALFORMED, *values)
+            is_broken |= F.equal_null(_fits(col(field.name), field.dataType), F.lit(False))
+    is_whole = ~col("_is_broken")
+    values = {field.name: F.when(is_whole, col(field.name).cast(field.dataType)) for field in schema}
+    return (
+        rows.withColumn("_is_broken", is_broken)
+        .withColumns(values | {BROKEN_LINE: F.when(col("_is_broken"), F.struct(*whereabouts()))})
+        .select(FILE_NAME, ROW_IN_FILE, ROW_NUMBER, LINE, BROKEN_LINE, *map(col, schema.names))
+    )
 
 
 def _fits(field: Column, data_type: T.DataType) -> Column:

@@ -18,6 +18,7 @@ _COLUMNS = {
     "params": "array<struct<name:string,value:string>>",
     "r2_score": "double",
     "mse": "double",
+    "data_id": "string",
     "input_rows": "bigint",
     "input_columns": "bigint",
     "duplicate_rows": "bigint",

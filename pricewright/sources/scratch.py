@@ -52,10 +52,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and pins values that depend on partitioning, so that a lost executor changes
     nothing. Later passes read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a large table whose space should be freed at the end of the block."""
+    folder = TemporaryFolder(rows.sparkSession, checkpoint_folder(rows.sparkSession))
+    try:
+        yield _written(rows, f"{folder.path}/table")
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

@@ -12,6 +12,8 @@ from pricewright.sources import files
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 << 30
+# A file that is moved into a watched folder keeps its modification time, and must be read however old that is.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -22,11 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """The same table as a stream of its files."""
-    path = f"{data_dir}/{name}.parquet"
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", schema)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, or of a single file."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_FILE_AGE).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

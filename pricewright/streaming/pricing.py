@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pricewright.cars import EXPORT_SCHEMA
 from pricewright.functions.columns import cols
-from pricewright.jobs.scoring import refusals, score_lines, with_refusals
+from pricewright.jobs.scoring import refusals, with_refusals
 from pricewright.models.model import Model
 from pricewright.session import cached
 from pricewright.sources import csv_exports
@@ -44,13 +42,10 @@ class CurrentPrices(StreamJob):
 class ExportPrices(StreamJob):
     """Prices each CSV export once as it lands, whole, in `input_dir`. Refused lines go to `quarantine` too."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: Model, input_dir: str, schema: T.StructType = EXPORT_SCHEMA
-    ):
+    def __init__(self, spark: SparkSession, folder: str, model: Model, input_dir: str):
         super().__init__(spark, folder)
         self.model = model
         self.input_dir = input_dir
-        self.schema = schema
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def lines(self) -> DataFrame:
@@ -58,9 +53,9 @@ class ExportPrices(StreamJob):
         return csv_exports.stream_lines(self.spark, self.input_dir)
 
     def contribution(self, batch: DataFrame) -> DataFrame:
-        scored = score_lines(csv_exports.parse_exports(batch, self.input_dir, self.schema), self.model)
+        rows = csv_exports.Exports(batch, self.input_dir).rows(self.model.preparation.layout.text_schema())
         file_name, row_no, line = csv_exports.whereabouts()
-        return with_refusals(scored, [file_name, row_no, "prediction"], [file_name, row_no, line])
+        return with_refusals(self.model.score(rows), [file_name, row_no, "prediction"], [file_name, row_no, line])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.contribution(batch)) as results:

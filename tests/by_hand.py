@@ -80,7 +80,7 @@ def problem(raw_rows: list[dict], layout: Layout = CARS) -> Problem:
     columns = {"intercept": np.ones(len(rows))}
     for name in layout.numeric:
         values = filled(name)
-        columns[name] = (values - values.mean()) / (values.std() or 1)
+        columns[name] = (values - values.mean()) / values.std() if np.ptp(values) else np.zeros(len(rows))
     levels = [(name, level) for name in layout.categorical for level in sorted({row[name] for row in rows})]
     columns |= {f"{name}_{level}": np.array([row[name] == level for row in rows]) for name, level in levels[:-1]}
     features = np.column_stack(list(columns.values()))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricewright import build_session
+from pricewright.cars import CAR_COLUMNS
 from pricewright.operators import medians, skew
 from pricewright.session import session_defaults
 from tests import made_up
@@ -22,7 +23,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # On tables this small, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -46,6 +48,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def exports_dir(tmp_path) -> str:
+    """A folder with one made-up CSV export of 104 data lines, three of them broken."""
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/a.csv").write_text("\n".join(made_up.export_lines(made_up.listings(100), list(CAR_COLUMNS))))
+    return str(tmp_path / "exports")
+
+
 @contextmanager
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Lower the size limits, so that small tables take the paths meant for very large ones."""

@@ -1,12 +1,12 @@
 """The batch jobs: what they store, what they refuse and how they recover from being stopped."""
 
-import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright import CARS, MLlib, Ridge, Run, StateFolder, cli, score, score_exports, train, train_from_exports
+from pricewright import CARS, MLlib, Ridge, Run, StateFolder, score, score_exports, train, train_from_exports
 from pricewright.cars import CAR_COLUMNS
 from pricewright.errors import RefusedRowError, SchemaError, StateError
 from pricewright.jobs.feature_table import FeatureTable
@@ -15,14 +15,13 @@ from pricewright.jobs.search import search
 from pricewright.jobs.training import train_configurations
 from pricewright.jobs.training_table import TrainingTable
 from pricewright.models.store import ModelStore
+from pricewright.operators.screening import BROKEN_LINE
 from pricewright.sources.run_log import RunLog
 from pricewright.sources.stored import CommitLog
 from tests import by_hand, made_up
 from tests.made_up import car, frame
 from tests.stopping import Stopped, stopping_at
 
-CONFIGS = Path(__file__).parents[1] / "configs"
-
 
 @pytest.fixture(scope="module")
 def listings(spark):
@@ -36,13 +35,6 @@ def state_dir(listings, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.fixture
-def exports_dir(tmp_path) -> str:
-    (tmp_path / "exports").mkdir()
-    (tmp_path / "exports/a.csv").write_text("\n".join(made_up.export_lines(made_up.listings(100), list(CAR_COLUMNS))))
-    return str(tmp_path / "exports")
-
-
 def test_rejected_rows_are_quarantined_and_counted(spark, tmp_path):
     rows = frame(spark, [car(), car(row_id=1), car(row_id=2, engine="big", fuel=None), car(row_id=3, owner=None)])
     train(rows, str(tmp_path), run=Run("run", "experiment", "commit"))
@@ -123,6 +115,42 @@ def test_exports_are_scored_into_csv_with_a_header(spark, state_dir, exports_dir
     assert sorted(malformed.collect()) == [("a.csv", 5), ("a.csv", 7), ("a.csv", 8)]
 
 
+def test_broken_lines_are_rejected_one_by_one_with_their_text(spark, exports_dir, tmp_path):
+    train_from_exports(spark, exports_dir, str(tmp_path), Run("run"))
+    broken = StateFolder(spark, str(tmp_path)).rejected_rows.read().where("reason = 'malformed_line'")
+    lines = broken.select("column_name", f"row.{BROKEN_LINE}.*").sort("row_no").collect()
+    assert [line[:3] for line in lines] == [(None, "a.csv", 5), (None, "a.csv", 7), (None, "a.csv", 8)]
+    assert lines[0].line_text == ",".join(CAR_COLUMNS)
+
+
+def test_further_csv_columns_are_trained_on_and_read_again_when_scoring(spark, tmp_path):
+    rows = [
+        car(row_id=at, year=2000 + at, selling_price=1000 * at * at, seller="AB"[at % 2], checked=at % 3 == 0)
+        for at in range(12)
+    ]
+    pd.DataFrame(rows).to_csv(tmp_path / "cars.csv", index=False)
+    fit = train_from_exports(spark, str(tmp_path / "cars.csv"), str(tmp_path / "state"), Run("run"))
+    layout = fit.model.preparation.layout
+    assert (layout.categorical[-1], layout.flags) == ("seller", ("checked",))
+
+    report = score_exports(spark, str(tmp_path / "cars.csv"), str(tmp_path / "state"), str(tmp_path / "output"))
+    prices = [row.prediction for row in report.output.predictions.read().sort("row_id").collect()]
+    problem = by_hand.problem(rows, layout)
+    assert prices == pytest.approx(problem.features @ problem.ridge(506))
+
+
+def test_runs_on_the_same_values_share_a_data_id(spark, listings, tmp_path):
+    inputs = {
+        "original": listings,
+        "renumbered copies": listings.withColumn("row_id", F.explode(F.expr("array(2 * row_id, 2 * row_id + 1)"))),
+        "one row less": listings.where("row_id != -100"),
+    }
+    for name, rows in inputs.items():
+        train(rows, str(tmp_path), run=Run(name), on_refusal="skip")
+    ids = dict(StateFolder(spark, str(tmp_path)).runs.read().select("run_id", "data_id").collect())
+    assert ids["original"] == ids["renumbered copies"] != ids["one row less"]
+
+
 def test_a_restart_finishes_the_remaining_configurations(spark, listings, tmp_path):
     configurations = [(name, {"model": "ridge", "alpha": alpha}) for name, alpha in zip("abcd", (1, -1, 10, 100))]
     with stopping_at(ModelStore, "save", call=3), pytest.raises(Stopped):
@@ -174,17 +202,3 @@ def test_the_feature_table_names_its_features_in_order(spark, listings, tmp_path
     names = [row.term for row in table.names().sort("feature_index").collect()]
     assert names == by_hand.problem(made_up.listings(200)).terms[1:]
     assert len(table.read().first().features) == table.preparation().width == len(names)
-
-
-def test_the_command_line_trains_scores_and_rolls_back(spark, exports_dir, sample_dir, tmp_path, capsys):
-    def run(*arguments) -> dict:
-        assert cli.main([*map(str, arguments), "--state", str(tmp_path / "state")]) == 0
-        return json.loads(capsys.readouterr().out)
-
-    assert run("train", "--input", exports_dir, "--config", CONFIGS / "cars.toml")["params"]["alpha"] == "506"
-    parts = ["--input", f"{sample_dir}/part.parquet", "--format", "parquet"]
-    assert run("train", *parts, "--config", CONFIGS / "parts.toml")["version"] == 2
-    assert run("score", *parts, "--output", tmp_path / "parts")["refused_rows"] == 0
-    assert run("promote", "--version", 1)["params"]["model"] == "ridge"
-    assert run("score", "--input", exports_dir, "--output", tmp_path / "cars")["input_rows"] == 104
-    assert cli.main(["promote", "--version", "3", "--state", str(tmp_path / "state")]) == 1

@@ -167,8 +167,10 @@ def test_sales_meet_the_latest_event_within_thirty_days(spark, either_size):
     )
 
 
+@pytest.mark.parametrize("searched_levels", [vocabulary.SEARCHED_LEVELS, 2])
 @pytest.mark.parametrize("fit", [vocabulary.fit_vocabulary, vocabulary.fit_table_vocabulary])
-def test_only_the_very_last_level_lacks_an_indicator(spark, fit):
+def test_only_the_very_last_level_lacks_an_indicator(spark, monkeypatch, fit, searched_levels):
+    monkeypatch.setattr(vocabulary, "SEARCHED_LEVELS", searched_levels)
     training = small_table(spark, [("b", "y"), ("\U00020b9f", "x"), ("", "y"), ("Ａ", None)], "p string, q string")
     levels = fit(training, ["p", "q"])
     rows = small_table(spark, [(0, "Ａ", "x"), (1, "", "y"), (2, "B", None)], "id int, p string, q string")

@@ -1,6 +1,7 @@
 """Each regressor reaches the minimum of its objective, or beats ridge on held-out rows."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from pricewright import CARS, ElasticNet, Gamma, Huber, MLlib, Quantile, Ridge, regressor_from, training_set
 from pricewright.analysis import influence
 from pricewright.errors import SettingsError, TooWideError
+from pricewright.models import newton
 from pricewright.operators import vocabulary
 from pricewright.plans import regressors, selection, training_sql
 from tests import by_hand, made_up
@@ -88,6 +90,18 @@ def test_quantiles_come_close_to_the_minimum(spark, data_dir, problem):
         assert terms[0].objective == pytest.approx(objective(best, quantile), rel=1e-3)
 
 
+@pytest.mark.parametrize("regressor", [Huber(), Gamma(), Quantile(percentile=90)])
+def test_a_start_found_on_a_sample_leads_to_the_same_minimum(spark, monkeypatch, regressor):
+    with training_set(frame(spark, made_up.listings(3000)), CARS) as data:
+        direct = regressor.fit(data)
+        monkeypatch.setattr(newton, "REHEARSAL_ROWS", 150)
+        with patch.object(newton.Search, "start_from", autospec=True, side_effect=newton.Search.start_from) as start:
+            rehearsed = regressor.fit(data)
+    _, rehearsal = start.call_args.args
+    assert rehearsal.converged and rehearsed.converged
+    assert rehearsed.objective == pytest.approx(direct.objective, rel=regressor.tolerance)
+
+
 def test_leave_one_out_equals_refitting(spark, data_dir, problem):
     rows = {row.row_id: row for row in selection.leave_one_out_prices(spark, data_dir).collect()}
     assert sorted(rows) == problem.ids

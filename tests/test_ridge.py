@@ -6,6 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from pricewright import CARS, Layout, Ridge, training_set
 from pricewright.cars import BOOT_SPACE, CAR_COLUMNS
@@ -50,6 +51,25 @@ def test_weights_from_cells_and_from_level_sums(spark, monkeypatch, collected_su
     assert result.mse == pytest.approx(np.mean((problem.features @ expected - problem.target) ** 2))
 
 
+@pytest.mark.parametrize("collected_sums", [training_set_module.COLLECTED_SUMS, 36 * 100])
+def test_subsets_that_share_their_passes_equal_separate_fits(spark, monkeypatch, collected_sums):
+    monkeypatch.setattr(training_set_module, "COLLECTED_SUMS", collected_sums)
+    # Among the first rows, mileage is constant and far from its median in the whole table.
+    rows = [row | {"torque": str(row["row_id"])} for row in made_up.listings(900)]
+    rows = [row | {"mileage": "987.6 kmpl"} if row["row_id"] < 100 else row for row in rows]
+    chosen = [lambda at: at < 100, lambda at: at % 2 == 0, lambda at: at % 3 == 0, lambda at: True]
+    membership = F.expr("array(if(row_id < 100, 0, null), if(row_id % 2 = 0, 1, null), if(row_id % 3 = 0, 2, null), 3)")
+    with training_set(frame(spark, rows), CARS) as data:
+        *subsets, empty = data.subsets(F.array_compact(membership), len(chosen) + 1)
+        models = [Ridge().fit(subset).model for subset in subsets]
+    assert empty is None
+    assert (models[0].preparation.scales["mileage"], models[0].weights["mileage"]) == (1, 0)
+    for model, is_chosen in zip(models, chosen):
+        problem = by_hand.problem([row for row in rows if is_chosen(row["row_id"])])
+        weights = problem.coefficients(model.terms(spark).collect())
+        np.testing.assert_allclose(weights, problem.ridge(506), rtol=1e-8, atol=1e-6)
+
+
 def test_assembled_vectors_hold_the_features_in_order(spark):
     rows = made_up.listings(200)
     with training_set(frame(spark, rows), CARS) as data:

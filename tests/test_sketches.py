@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.analysis import sketches
+from pricewright.functions.columns import row_hash
 from pricewright.plans import estimates, shared_sql
 from pricewright.sources.tables import small_table
 from tests import by_hand
@@ -68,7 +69,7 @@ def test_distinct_counts_ignore_order_and_repeats(spark):
 
 def test_combinations_tell_nulls_in_different_columns_apart(spark):
     rows = small_table(spark, [("a", None), (None, "a"), (None, None)], "left string, right string")
-    assert rows.select(sketches.combination([F.col("left"), F.col("right")])).distinct().count() == 3
+    assert rows.select(row_hash([F.col("left"), F.col("right")])).distinct().count() == 3
 
 
 def test_frequent_levels(spark, awkward_dir):

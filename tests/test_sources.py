@@ -8,16 +8,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewright.analysis.csv_types import infer_types
 from pricewright.errors import SettingsError, StateError
+from pricewright.operators.screening import BROKEN_LINE
 from pricewright.sources import csv_exports, files
 from pricewright.sources.run_log import Run, RunLog, parameter
-from pricewright.sources.scratch import checkpoint_folder, materialize, scratch_path, short_lived_scratch
+from pricewright.sources.scratch import checkpoint_folder, materialize, materialized, scratch_path, short_lived_scratch
 from pricewright.sources.stored import PARTS_PER_TIER, CommitLog, StoredTable
 from pricewright.sources.tables import small_table
 
 
 def read(spark, folder, schema="name string, year double") -> list[tuple]:
-    exports = csv_exports.read_exports(spark, str(folder), T.StructType.fromDDL(schema))
+    rows = csv_exports.Exports.in_folder(spark, str(folder)).rows(T.StructType.fromDDL(schema))
+    exports = rows.withColumn(BROKEN_LINE, F.col(BROKEN_LINE).isNotNull())
     return [tuple(row) for row in exports.drop(csv_exports.LINE).sort(csv_exports.ROW_NUMBER).collect()]
 
 
@@ -54,6 +57,20 @@ def test_a_single_file_with_whole_numbers_and_booleans(spark, tmp_path):
     ]
 
 
+def test_further_columns_are_those_of_every_export_in_the_type_of_their_values(spark, tmp_path):
+    # The second header in the first file is deliberate damage: it must not turn numbers into text.
+    header = "id,year,seller,photos,checked,blank,,only_here\n"
+    (tmp_path / "a.csv").write_text(f"{header}1,2001,7,3,True,,x,x\n{header}2,2002,8,NA,,,x,x\n")
+    (tmp_path / "b.csv").write_text("blank,checked,,photos,seller,id\n,false,x,2.5,Dealer,3\n")
+    declared = T.StructType.fromDDL("year double")
+    schema = csv_exports.Exports.in_folder(spark, str(tmp_path)).with_further_columns(declared, ignore=["id"])
+    assert schema == T.StructType.fromDDL("year double, seller string, photos double, checked boolean, blank double")
+
+
+def test_a_folder_without_lines_has_no_rows(spark, tmp_path):
+    assert read(spark, tmp_path) == []
+
+
 def test_types_are_inferred_from_all_values(spark):
     lines = [
         "whole,gap,too_long,flag,flag_gap,date,none",
@@ -63,7 +80,7 @@ def test_types_are_inferred_from_all_values(spark):
     ]
     schema = "file_name string, line_no bigint, line_text string"
     archive = small_table(spark, [("export.csv", *line) for line in enumerate(lines)], schema)
-    inferred = csv_exports.infer_types(archive).sort("column_index").toArrow().to_pydict()
+    inferred = infer_types(archive).sort("column_index").toArrow().to_pydict()
     assert inferred["inferred_type"] == ["long", "double", "double", "boolean", "string", "string", "double"]
     assert (inferred["data_rows"], inferred["missing_rows"]) == ([2] * 7, [0, 1, 0, 0, 1, 0, 2])
 
@@ -120,6 +137,14 @@ def test_short_lived_scratch_space_is_freed_and_nothing_else(spark):
     assert lasting.count() == 3
 
 
+def test_a_table_kept_for_a_block_is_freed_even_if_the_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), materialized(spark.range(3)) as rows:
+        (path, *_) = rows.inputFiles()
+        assert files.is_file(spark, path)
+        raise ZeroDivisionError
+    assert not files.is_file(spark, path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
