@@ -11,7 +11,8 @@ from pricewright.jobs.folders import OutputFolder, StateFolder
 from pricewright.jobs.scoring import score, score_exports
 from pricewright.jobs.training import train, train_from_exports
 from pricewright.layout import Layout
-from pricewright.models.regressors import (
+from pricewright.models.training_set import training_set
+from pricewright.regressors import (
     BoostedTrees,
     ElasticNet,
     Gamma,
@@ -23,7 +24,6 @@ from pricewright.models.regressors import (
     Ridge,
     regressor_from,
 )
-from pricewright.models.training_set import training_set
 from pricewright.session import build_session
 from pricewright.sources.run_log import Run
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,16 @@ from pyspark.sql import types as T
 
 from pricewright.functions.columns import col, constant
 from pricewright.models.blocks import Block, BlockRows
+from pricewright.models.cells import COLLECTED_SUMS
 from pricewright.models.gram import Gram, unpack
-from pricewright.models.training_set import COLLECTED_SUMS, TrainingSet
+from pricewright.models.training_set import TrainingSet
 
-# A uniform 64-bit number that exceeds k of these is a Poisson draw of k, with mean 1.
-_POISSON_STEPS = (np.cumsum([1 / math.e / math.factorial(k) for k in range(16)]) * 2.0**64).astype(np.uint64)
+# The Poisson count, with mean 1, that each uniform 16-bit number stands for.
+_POISSON_COUNTS = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(count) for count in range(16)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
+).astype(np.uint8)
+# Each 64-bit random number yields this many of them.
+_DRAWS_PER_NUMBER = 4
 
 
 def leave_one_out(data: TrainingSet, alpha: float) -> DataFrame:
@@ -65,15 +71,22 @@ def bootstrap(data: TrainingSet, alpha: float, resamples: int, seed: int) -> Dat
 
 
 def _resampled_products(block: Block, offset: float, resamples: range) -> np.ndarray:
+    """Each resample's summed products. Rows are taken together by which of their features are not 0."""
     values = np.column_stack([block.features, block.target - offset])
-    transposed, hashes = np.ascontiguousarray(values.T), block.tag.to_numpy().view(np.uint64)
-    upper = np.triu_indices(values.shape[1])
-    return np.array([((transposed * _poisson_counts(hashes, number)) @ values)[upper] for number in resamples])
-
-
-def _poisson_counts(hashes: np.ndarray, resample: int) -> np.ndarray:
-    """One draw per row, from the SplitMix64 generator seeded with the row's hash."""
-    state = hashes + np.uint64(0x9E3779B97F4A7C15 * (resample + 1) % 2**64)
+    counts = _poisson_counts(block.tag.to_numpy().view(np.uint64), resamples)
+    patterns = pd.DataFrame(np.packbits(values != 0, axis=1))
+    sums = np.zeros((values.shape[1], values.shape[1], len(resamples)))
+    for rows in patterns.groupby(list(patterns)).indices.values():
+        used = np.flatnonzero(values[rows[0]])
+        own = values[np.ix_(rows, used)]
+        sums[np.ix_(used, used)] += np.tensordot(own[:, :, None] * own[:, None, :], counts[rows], axes=(0, 0))
+    return sums[np.triu_indices(len(sums))].T
+
+
+def _poisson_counts(hashes: np.ndarray, resamples: range) -> np.ndarray:
+    """One draw per row and resample, from the SplitMix64 generator seeded with the row's hash."""
+    steps = np.array(resamples[::_DRAWS_PER_NUMBER], dtype=np.uint64) + np.uint64(1)
+    state = hashes[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_POISSON_STEPS, state ^ (state >> np.uint64(31))).astype(float)
+    return _POISSON_COUNTS[(state ^ (state >> np.uint64(31))).view(np.uint16)[:, : len(resamples)]]

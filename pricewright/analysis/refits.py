@@ -12,7 +12,7 @@ from pricewright.models.training_set import TrainingSet
 from pricewright.operators.dedup import keep_first
 from pricewright.operators.ordering import number_rows
 from pricewright.operators.screening import screen, sound_rows
-from pricewright.session import cached
+from pricewright.sources.scratch import materialized
 from pricewright.sources.tables import small_table, union_all
 
 
@@ -75,7 +75,7 @@ def backtest(rows: DataFrame, period: str, layout: Layout, alpha: float) -> Data
     indexed = rows.withColumn("_period", index).drop(period)
     refits = max(len(periods) - 1, 0)
 
-    with cached(_firsts_by_cutoff(indexed.where(F.col("_period") < refits), layout, refits)) as firsts:
+    with materialized(_firsts_by_cutoff(indexed.where(F.col("_period") < refits), layout, refits)) as firsts:
         sizes = dict(firsts.select(F.explode("_refits").alias("refit")).groupBy("refit").count().collect())
         subsets = TrainingSet(firsts, layout).subsets(F.col("_refits"), refits)
         models = [subset and subset.design.ridge(alpha).model for subset in subsets]

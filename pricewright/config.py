@@ -10,7 +10,7 @@ from pathlib import Path
 from pricewright.cars import CARS
 from pricewright.errors import SettingsError
 from pricewright.layout import Layout
-from pricewright.models.regressors import Regressor, Ridge, grid, regressor_from
+from pricewright.regressors import Regressor, Ridge, grid, regressor_from
 
 
 @dataclass(frozen=True)

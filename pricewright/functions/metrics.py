@@ -23,7 +23,7 @@ def r2_score(count: Column, mse: Column, variance: Column, is_constant: Column)
 
 
 def error_metrics(prediction: Column, actual: Column, *names: str) -> list[Column]:
-    """The named aggregates among `row_count`, `bias`, `mse`, `mae` and `r2_score`.
+    """The named aggregates among `row_count`, `bias`, `mse` and `r2_score`.
 
     They cover the rows that have both a prediction and an actual value.
     """
@@ -34,7 +34,6 @@ def error_metrics(prediction: Column, actual: Column, *names: str) -> list[Colum
         "row_count": count,
         "bias": F.avg(error),
         "mse": mse,
-        "mae": F.avg(F.abs(error)),
         "r2_score": r2_score(count, mse, F.var_pop(covered), F.min(covered) == F.max(covered)),
     }
     return [metrics[name].alias(name) for name in names]

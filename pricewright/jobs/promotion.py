@@ -11,9 +11,11 @@ from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.training import save_fit
 from pricewright.layout import Layout
 from pricewright.models.evaluation import evaluate, held_out
-from pricewright.models.regressors import Regressor, Ridge
+from pricewright.models.model import Fit
 from pricewright.models.training_set import training_set
 from pricewright.operators.vocabulary import with_known_levels
+from pricewright.regressors import Regressor, Ridge
+from pricewright.session import side_by_side
 
 
 class Contender(NamedTuple):
@@ -38,12 +40,13 @@ def retrain(
     A version is promoted if nothing is live yet, or if its held-out error is strictly lower. All are measured
     on the same test rows, those that every one of them can price, so that none wins by refusing hard rows.
     """
-    state = StateFolder(test_rows.sparkSession, state_dir)
-    training_rows = {}
-    for rows in inputs:
+
+    def fitted(rows: DataFrame) -> Fit:
         with training_set(rows, layout) as data:
-            fit = regressor.fit(data)
-            training_rows[save_fit(state, regressor, fit)] = fit.rows
+            return regressor.fit(data)
+
+    state = StateFolder(test_rows.sparkSession, state_dir)
+    training_rows = {save_fit(state, regressor, fit): fit.rows for fit in side_by_side(state.spark, fitted, inputs)}
 
     live = state.models.live_version()
     models = {version: state.models.load(version) for version in [*([live] if live else []), *training_rows]}

@@ -16,8 +16,8 @@ from pricewright.jobs.training import save_fit
 from pricewright.layout import Layout
 from pricewright.models.evaluation import Errors, evaluate
 from pricewright.models.model import Model
-from pricewright.models.regressors import Regressor
 from pricewright.models.training_set import TrainingSet, training_set
+from pricewright.regressors import Regressor
 from pricewright.session import side_by_side
 from pricewright.sources.run_log import Run
 

@@ -12,9 +12,9 @@ from pricewright.functions.columns import col, cols
 from pricewright.jobs.folders import OnRefusal, StateFolder, set_aside
 from pricewright.layout import Layout
 from pricewright.models.model import Fit, LinearModel
-from pricewright.models.regressors import Regressor, Ridge, regressor_from
 from pricewright.models.training_set import training_set
 from pricewright.operators.screening import BROKEN_LINE
+from pricewright.regressors import Regressor, Ridge, regressor_from
 from pricewright.sources.csv_exports import ROW_NUMBER, Exports
 from pricewright.sources.run_log import Run
 

@@ -1 +1 @@
-"""Fitted preparation, regressors and their storage."""
+"""Training sets, their normal equations, fitted models and their storage."""

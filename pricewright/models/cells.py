@@ -16,16 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import cols, quoted, truncate
+from pricewright.functions.columns import cols, truncate
 from pricewright.functions.metrics import product_sums
 from pricewright.layout import Layout
 from pricewright.models.blocks import sum_over_batches
-from pricewright.models.gram import unpack
 from pricewright.models.preparation import filled
+from pricewright.operators.vocabulary import InlineVocabulary, Vocabulary
 
 SUMS = "_sums"
-# One aggregate per product suits up to about 20 numeric columns. More are multiplied as matrices.
-AGGREGATED_SUMS = 256
+# One aggregate per product makes code that the JVM still compiles for 13 numeric features. More are multiplied as
+# matrices.
+AGGREGATED_SUMS = 120
+# Cells are collected only if they hold at most this many numbers in all.
+COLLECTED_SUMS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,6 @@ class Cells:
         """The cells at the true entries of a mask."""
         return Cells(self.keys[chosen], self.sums[chosen])
 
-    def shifted(self, shifts: np.ndarray) -> Cells:
-        """The cells with each distance lowered by the cell's row of `shifts`, which has an entry per number."""
-        shifts = np.column_stack([np.zeros(len(shifts)), shifts])
-        left, right = np.triu_indices(shifts.shape[1])
-        plain = self.sums[:, : shifts.shape[1]]
-        moved = plain - shifts * plain[:, :1]
-        return Cells(self.keys, self.sums - shifts[:, left] * plain[:, right] - moved[:, left] * shifts[:, right])
-
-    def squares(self) -> np.ndarray:
-        """Each number's summed squared distance over all cells."""
-        return np.diag(unpack(self.sums.sum(axis=0)))[1:]
-
 
 def sums_per_cell(layout: Layout) -> int:
     """The length of `SUMS`. It starts with the row count and the plain sum of each number."""
@@ -65,6 +56,14 @@ def sums_per_cell(layout: Layout) -> int:
     return size * (size + 1) // 2
 
 
+def are_few(layout: Layout, vocabulary: Vocabulary) -> bool:
+    """Whether the cells would be small enough to collect even if every combination of levels occurred."""
+    sums = sums_per_cell(layout)
+    if not isinstance(vocabulary, InlineVocabulary) or sums > AGGREGATED_SUMS:
+        return False
+    return vocabulary.combinations * sums <= COLLECTED_SUMS
+
+
 def origins(layout: Layout, medians: Sequence[float]) -> np.ndarray:
     """The point from which each number is measured: the value that fills its gaps."""
     return np.where([name in layout.whole for name in layout.numbers], np.trunc(medians), medians)
@@ -79,15 +78,9 @@ def with_distances(parsed: DataFrame, layout: Layout, median_of: Callable[[str],
     return parsed.withColumns(distances)
 
 
-def value_bits(layout: Layout) -> Column:
-    """Which numbers a parsed row has, as one bit each, the first number's being the lowest."""
-    bits = [f"if({quoted(name)} is null, 0, {1 << place})" for place, name in enumerate(layout.numbers)]
-    return F.expr(" + ".join(bits))
-
-
-def cell_sums(distances: DataFrame, layout: Layout, keys: Sequence[str]) -> DataFrame:
-    """`SUMS` for each combination of the keys."""
-    return distances.groupBy(*cols(keys)).agg(product_sums(_distance_names(layout)).alias(SUMS))
+def cell_sums(distances: DataFrame, layout: Layout, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`SUMS`, and any further aggregates, for each combination of the keys."""
+    return distances.groupBy(*cols(keys)).agg(product_sums(_distance_names(layout)).alias(SUMS), *aggregates)
 
 
 def total_sums(distances: DataFrame, layout: Layout) -> np.ndarray:

@@ -1,18 +1,22 @@
-"""Measuring several models on held-out rows in one pass."""
+"""Measuring several models on held-out rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import col, cols, constant, finite
+from pricewright.functions.columns import col, cols, finite
 from pricewright.functions.metrics import error_metrics
 from pricewright.layout import Layout
+from pricewright.models import cells
+from pricewright.models.dense import scaling_of
+from pricewright.models.gram import r2_of, unpack
 from pricewright.models.model import LinearModel, Model
-from pricewright.models.preparation import filled
+from pricewright.models.shared_cells import SharedCells
 from pricewright.operators.screening import screen, sound_rows
-from pricewright.operators.vocabulary import InlineVocabulary
+from pricewright.session import side_by_side
 
 
 class Errors(NamedTuple):
@@ -21,7 +25,6 @@ class Errors(NamedTuple):
     row_count: int = 0
     bias: float | None = None
     mse: float | None = None
-    mae: float | None = None
     r2_score: float | None = None
 
 
@@ -41,46 +44,52 @@ def held_out(rows: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataF
 def evaluate(parsed: DataFrame, models: Sequence[Model | None], chosen: Column | None = None) -> list[Errors]:
     """The errors of each model. `chosen` lists, for each row, the indexes of its models; the default is all.
 
-    The models share one layout. Linear ones with inline vocabularies are all applied in the same pass.
+    The models share one layout. The squared errors of a linear model follow from cell sums, so one pass measures
+    any number of those. Each other model prices its rows.
     """
-    chosen = F.sequence(F.lit(0), F.lit(len(models) - 1)) if chosen is None else chosen
-    fitted = {index: model for index, model in enumerate(models) if model is not None}
-    inline = {
-        index: model
-        for index, model in fitted.items()
-        if isinstance(model, LinearModel) and isinstance(model.preparation.vocabulary, InlineVocabulary)
-    }
-    predictions = [_predict_together(parsed, inline, chosen)] if inline else []
-    for index in fitted.keys() - inline.keys():
-        own_rows = parsed.where(F.array_contains(chosen, index)).withColumn("_model", F.lit(index))
-        predictions.append(fitted[index].predict(fitted[index].preparation.encode(own_rows)))
-
-    errors = {}
-    for predicted in predictions:
-        target = col(next(iter(fitted.values())).preparation.layout.target)
-        measured = predicted.groupBy("_model").agg(*error_metrics(F.col("prediction"), target, *Errors._fields))
-        errors |= {index: Errors(*metrics) for index, *metrics in measured.collect()}
-    return [errors.get(index, Errors()) for index in range(len(models))]
-
-
-def _predict_together(parsed: DataFrame, models: dict[int, LinearModel], chosen: Column) -> DataFrame:
-    """Each fitted number becomes an array literal over the models, so the plan does not grow with them."""
-
-    def per_model(value: Callable[[LinearModel], object], data_type: str = "double") -> Column:
-        values = [value(models[index]) if index in models else None for index in range(max(models) + 1)]
-        return F.get(constant(values, f"array<{data_type}>"), F.col("_model"))
-
-    def numeric_effect(name: str) -> Column:
-        value = filled(layout, name, per_model(lambda model: model.preparation.medians[name]))
-        slope = per_model(lambda model: model.weights[name] / model.preparation.scales[name])
-        return (value - per_model(lambda model: model.preparation.means[name])) * slope
-
-    def level_effect(name: str) -> Column:
-        weights = per_model(lambda model: model.preparation.vocabulary.level_weights(name), "map<string,double>")
-        return F.try_element_at(weights, col(name))
-
-    layout = next(iter(models.values())).preparation.layout
-    effects = [*map(numeric_effect, layout.numeric), *map(level_effect, layout.categorical)]
-    total = sum(effects, per_model(lambda model: model.intercept))
-    linked = F.when(per_model(lambda model: model.log_link, "boolean"), F.exp("_total")).otherwise(F.col("_total"))
-    return parsed.withColumn("_model", F.explode(chosen)).withColumn("_total", total).withColumn("prediction", linked)
+    chosen = F.lit(list(range(len(models)))) if chosen is None else chosen
+    first = next(filter(_follows_from_cells, models), None)
+    shared = first and SharedCells.collect(parsed, first.preparation.layout, first.preparation.medians, chosen)
+
+    def errors(index: int) -> Errors:
+        model = models[index]
+        if model is None:
+            return Errors()
+        if shared is not None and _follows_from_cells(model):
+            return _errors_from_cells(shared.of_set(index), model)
+        return _errors_from_rows(parsed.where(F.array_contains(chosen, index)), model)
+
+    return side_by_side(parsed.sparkSession, errors, range(len(models)))
+
+
+def _follows_from_cells(model: Model | None) -> bool:
+    is_linear = isinstance(model, LinearModel) and not model.log_link
+    return is_linear and cells.are_few(model.preparation.layout, model.preparation.vocabulary)
+
+
+def _errors_from_rows(parsed: DataFrame, model: Model) -> Errors:
+    metrics = error_metrics(col("prediction"), col(model.preparation.layout.target), *Errors._fields)
+    return Errors(*model.predict(model.preparation.encode(parsed)).agg(*metrics).first())
+
+
+def _errors_from_cells(shared: SharedCells, model: LinearModel) -> Errors:
+    """A row's error is its cell's `offset` plus its distances times `direction`."""
+    scaling, vocabulary = scaling_of(model.preparation), model.preparation.vocabulary
+    summed = shared.moved_to(scaling.origins)
+    slopes = np.array(list(model.weights.values())) / scaling.scales
+    at_origin = model.intercept + (scaling.origins[:-1] - scaling.means) @ slopes - scaling.origins[-1]
+    offset = np.full(len(summed.sums), at_origin)
+    for name in vocabulary.levels:
+        offset += summed.keys[name].map(vocabulary.level_weights(name)).to_numpy(float)
+
+    is_covered = ~np.isnan(offset) & summed.keys["_lowest"].notna().to_numpy()
+    if not is_covered.any():
+        return Errors()
+    summed, offset = summed.where(is_covered), offset[is_covered]
+    counts, products, direction = summed.sums[:, 0], unpack(summed.sums.sum(axis=0)), np.array([0, *slopes, -1])
+    rows, along = int(counts.sum()), summed.sums[:, : len(direction)] @ direction
+    bias = float(along.sum() + offset @ counts) / rows
+    mse = max(float(direction @ products @ direction + offset @ (2 * along + offset * counts)), 0.0) / rows
+    is_constant = summed.keys["_lowest"].min() == summed.keys["_highest"].max()
+    variance = 0.0 if is_constant else float(products[-1, -1] / rows - (products[0, -1] / rows) ** 2)
+    return Errors(rows, bias, mse, r2_of(rows, mse, variance))

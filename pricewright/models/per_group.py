@@ -20,12 +20,12 @@ from pricewright.models import cells
 from pricewright.models.group_solver import GroupSolver
 from pricewright.models.preparation import filled
 from pricewright.models.store import ModelStore
-from pricewright.models.training_set import COLLECTED_SUMS, TrainingSet, has_few_cells
+from pricewright.models.training_set import TrainingSet
 from pricewright.operators import screening, vocabulary
 from pricewright.operators.dedup import keep_first
 from pricewright.operators.medians import group_order_statistic
 from pricewright.operators.skew import lookup, split_heavy
-from pricewright.session import cached
+from pricewright.sources.scratch import materialized
 from pricewright.sources.stored import StoredTable
 from pricewright.sources.tables import small_table, union_all
 
@@ -54,9 +54,9 @@ class GroupModels:
         """Fit each non-null group on its own rows, with its own repeats, medians, scales and levels."""
         layout = layout.extended(dropped=[group]).resolve(rows.schema)
         solver = GroupSolver(layout, alpha, min_rows)
-        with cached(_screened_firsts(rows, group, layout)) as firsts:
+        with materialized(_screened_firsts(rows, group, layout)) as firsts:
             narrow, models = firsts, []
-            if not has_few_cells(layout, vocabulary.fit_vocabulary(firsts, layout.categorical)):
+            if not cells.are_few(layout, vocabulary.fit_vocabulary(firsts, layout.categorical)):
                 marked = lookup(firsts, _wide_groups(firsts, layout), ["_group"])
                 narrow = marked.where(F.col("_is_wide").isNull()).drop("_is_wide")
                 models.append(self._train_wide(marked.where("_is_wide"), solver))
@@ -120,7 +120,7 @@ def _screened_firsts(rows: DataFrame, group: str, layout: Layout) -> DataFrame:
 def _wide_groups(firsts: DataFrame, layout: Layout) -> DataFrame:
     combinations = firsts.select("_group", *cols(layout.categorical)).distinct().groupBy("_group")
     too_many_levels = sum(map(F.count_distinct, cols(layout.categorical))) > vocabulary.INLINE_LEVELS
-    too_many_cells = F.count("*") * cells.sums_per_cell(layout) > COLLECTED_SUMS
+    too_many_cells = F.count("*") * cells.sums_per_cell(layout) > cells.COLLECTED_SUMS
     return combinations.agg((too_many_levels | too_many_cells).alias("_is_wide")).where("_is_wide")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,17 +18,14 @@ from pricewright.models import cells
 from pricewright.models.dense import DenseDesign
 from pricewright.models.gram import Scaling, unpack
 from pricewright.models.preparation import Preparation, filled
+from pricewright.models.shared_cells import SharedCells
 from pricewright.models.wide import WideDesign, design_by_level
 from pricewright.operators.dedup import COPIES, keep_first
 from pricewright.operators.medians import column_medians, subset_medians
 from pricewright.operators.screening import BROKEN_LINE, REASON, raw, screen, verdict_refusal
 from pricewright.operators.vocabulary import InlineVocabulary, Vocabulary, fit_vocabulary
-from pricewright.sources.scratch import materialized
-
-# Cells are collected only if they cannot hold more than this many numbers in all.
-COLLECTED_SUMS = 1 << 22
-# Sums are moved to another origin only if cancellation magnifies their rounding errors by less than this.
-MAX_CANCELLATION = 1000
+from pricewright.session import side_by_side
+from pricewright.sources.scratch import materialize, materialized
 
 Design = DenseDesign | WideDesign
 
@@ -54,6 +51,11 @@ class TrainingSet:
         """The value that fills each numeric column's gaps: its median, cut if the column is whole."""
         return dict(zip(self.medians, cells.origins(self.layout, list(self.medians.values())).tolist()))
 
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return int(self._totals[0])
+
     @cached_property
     def vocabulary(self) -> Vocabulary:
         """The levels of the categorical features."""
@@ -73,7 +75,7 @@ class TrainingSet:
     @cached_property
     def design(self) -> Design:
         """The normal equations of the rows."""
-        if has_few_cells(self.layout, self.vocabulary):
+        if self._has_few_cells:
             return DenseDesign.of_cells(self._cells, self.preparation)
         return design_by_level(cells.row_sums(self.distances(), self.layout), self._totals, self.preparation)
 
@@ -114,31 +116,27 @@ class TrainingSet:
             if all(median.count for median in medians.values()):
                 subsets[index] = TrainingSet(self.rows.where(F.array_contains(membership, index)), self.layout)
                 subsets[index].medians = {name: median.value for name, median in medians.items()}
-        if subsets and has_few_cells(self.layout, self.vocabulary):
+        if subsets and cells.are_few(self.layout, self.vocabulary):
             self._share_cells(membership, subsets)
         return [subsets.get(index) for index in range(count)]
 
     def _share_cells(self, membership: Column, subsets: dict[int, TrainingSet]) -> None:
-        """Sum the rows from one set's origins, then move the sums to the origins of each of the others.
-
-        A gap is at distance 0 from any origin, so rows are summed apart by which values they have. A set that
-        gets no cells here sums its own rows when it needs them.
-        """
-        layout, common = self.layout, subsets[max(subsets)]
-        rows = self.rows.withColumns({"_subsets": membership, "_values": cells.value_bits(layout)})
-        distances = cells.with_distances(rows, layout, lambda name: F.lit(common.medians[name]))
-        summed = cells.cell_sums(distances, layout, ["_subsets", "_values", *layout.categorical])
-        most = COLLECTED_SUMS // cells.sums_per_cell(layout)
-        shared = cells.Cells.collect(summed.limit(most + 1), layout)
-        if len(shared.sums) > most:
+        """Give the sets their cells and levels. One that gets none here sums its own rows when it needs them."""
+        shared = SharedCells.collect(self.rows, self.layout, subsets[max(subsets)].medians, membership)
+        if shared is None:
             return
         for index, subset in subsets.items():
-            own = shared.where(np.array([index in sets for sets in shared.keys["_subsets"]]))
-            has_value = (own.keys["_values"].to_numpy()[:, None] >> np.arange(len(layout.numbers))) & 1
-            moved = own.shifted(has_value * [subset.origins[name] - common.origins[name] for name in layout.numbers])
-            if np.all(own.squares() <= MAX_CANCELLATION * moved.squares()):
+            own = shared.of_set(index)
+            moved = own.moved_to(np.array(list(subset.origins.values())))
+            if own.keeps_precision(moved):
                 subset._cells = moved
-                subset.vocabulary = InlineVocabulary.of({name: own.keys[name] for name in layout.categorical})
+                subset.vocabulary = InlineVocabulary.of({name: moved.keys[name] for name in self.layout.categorical})
+
+    @cached_property
+    def _has_few_cells(self) -> bool:
+        # Either way of summing needs the medians next, so their passes run beside that for the levels.
+        side_by_side(self.rows.sparkSession, partial(getattr, self), ["medians", "vocabulary"])
+        return cells.are_few(self.layout, self.vocabulary)
 
     @cached_property
     def _cells(self) -> cells.Cells:
@@ -146,7 +144,7 @@ class TrainingSet:
 
     @cached_property
     def _totals(self) -> np.ndarray:
-        if has_few_cells(self.layout, self.vocabulary):
+        if self._has_few_cells:
             return self._cells.sums.sum(axis=0)
         return cells.total_sums(self.distances(), self.layout)
 
@@ -195,30 +193,33 @@ def training_set(rows: DataFrame, layout: Layout) -> Iterator[ScreenedSet]:
     result goes to shared storage as Parquet, which takes a fraction of the room of a cache and outlives any
     executor; the passes that follow read only the columns they need and exchange sums.
     """
-    layout = layout.resolve(rows.drop(BROKEN_LINE).schema)
-    firsts = screen(keep_first(rows, layout.order, ignore=[layout.target]), layout).select(
-        *cols([layout.order, *layout.features]),
-        finite(col(layout.target)).alias(layout.target),
-        COPIES,
-        F.col(REASON).isNull().alias("_is_sound"),
-        verdict_refusal([raw(layout, name) for name in rows.columns]).alias("_refusal"),
-    )
+    firsts, layout = _screened_firsts(rows, layout)
     with materialized(firsts) as stored:
         yield ScreenedSet(stored, layout)
 
 
-def has_few_cells(layout: Layout, vocabulary: Vocabulary) -> bool:
-    """Whether the cells would be small enough to collect even if every combination of levels occurred."""
-    sums = cells.sums_per_cell(layout)
-    if not isinstance(vocabulary, InlineVocabulary) or sums > cells.AGGREGATED_SUMS:
-        return False
-    return vocabulary.combinations * sums <= COLLECTED_SUMS
+def lasting_training_set(rows: DataFrame, layout: Layout) -> ScreenedSet:
+    """Like `training_set`, but kept until the application ends, for results that read its rows lazily."""
+    firsts, layout = _screened_firsts(rows, layout)
+    return ScreenedSet(materialize(firsts), layout)
 
 
 def design_of_cells(summed: DataFrame, preparation: Preparation) -> Design:
     """The normal equations of cells that were summed under an existing preparation."""
     layout = preparation.layout
-    if has_few_cells(layout, preparation.vocabulary):
+    if cells.are_few(layout, preparation.vocabulary):
         return DenseDesign.of_cells(cells.Cells.collect(summed, layout), preparation)
     totals = cells.add_up(summed, [], cells.sums_per_cell(layout)).first()[0]
     return design_by_level(summed, np.array(totals), preparation)
+
+
+def _screened_firsts(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Layout]:
+    layout = layout.resolve(rows.drop(BROKEN_LINE).schema)
+    firsts = screen(keep_first(rows, layout.order, ignore=[layout.target]), layout).select(
+        *cols([layout.order, *layout.features]),
+        finite(col(layout.target)).alias(layout.target),
+        COPIES,
+        F.isnull(REASON).alias("_is_sound"),
+        verdict_refusal([raw(layout, name) for name in rows.columns]).alias("_refusal"),
+    )
+    return firsts, layout

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols, comparable
 from pricewright.layout import require_columns
+from pricewright.operators.skew import measured
+from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import union_all
 
 COPIES = "_copies"
@@ -38,13 +40,20 @@ def keep_first(rows: DataFrame, order: str, ignore: Collection[str] = ()) -> Dat
 
 
 def not_among(rows: DataFrame, others: DataFrame, keys: Collection[str]) -> DataFrame:
-    """The rows whose keys no row of `others` has. Both sides are deduplicated, so no key is hot."""
+    """The rows whose keys no row of `others` has. Both sides are deduplicated, so no key is hot.
+
+    If the rows are few, their hashes thin out `others` during its scan, and the rest of it is never shuffled.
+    """
 
     def keyed(table: DataFrame) -> DataFrame:
         # The hash goes first so that the join sorts by a number and rarely has to compare the text.
         return table.withColumns({"_hash": F.xxhash64(*cols(keys)), "_key": F.struct(*cols(keys))})
 
-    return keyed(rows).join(keyed(others), ["_hash", "_key"], "left_anti").drop("_hash", "_key")
+    rows, others = keyed(materialize(rows)), keyed(others)
+    hashes = measured(rows.select("_hash"))
+    if hashes.fits_broadcast:
+        others = others.join(F.broadcast(hashes.table), "_hash", "left_semi")
+    return rows.join(others, ["_hash", "_key"], "left_anti").drop("_hash", "_key")
 
 
 def one_after_another(tables: Sequence[DataFrame], order: str) -> DataFrame:

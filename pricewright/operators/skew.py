@@ -26,6 +26,11 @@ class Measured(NamedTuple):
     rows: int
     size_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.size_bytes <= BROADCAST_BYTES
+
 
 def row_bytes(schema: T.StructType) -> Column:
     """A generous estimate of the memory that a row takes in a broadcast hash table."""

@@ -8,13 +8,13 @@ from pricewright.cars import CAR_COLUMNS, CARS
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.training_table import TrainingTable
 from pricewright.models.preparation import typed_numbers
-from pricewright.models.training_set import training_set
+from pricewright.models.training_set import lasting_training_set
 from pricewright.operators.dedup import COPIES, keep_first
 from pricewright.operators.ordering import number_rows
 from pricewright.operators.screening import list_faults, measurement_checks, parse_numbers, training_checks
 from pricewright.operators.vocabulary import level_checks
 from pricewright.plans.shared import saved_levels
-from pricewright.sources.scratch import materialize, scratch_path
+from pricewright.sources.scratch import scratch_path
 from pricewright.sources.stored import StoredTable
 from pricewright.sources.tables import read_table, union_all
 
@@ -50,9 +50,9 @@ def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that training fits: deduplicated, parsed and filled. Rejected rows are quarantined."""
-    with training_set(read_table(spark, data_dir, "cars_train"), CARS) as data:
-        StateFolder(spark, scratch_path(spark, "state")).rejected_rows.replace(data.rejected())
-        return materialize(data.filled().select("row_id", *typed_numbers(CARS), *CARS.categorical, CARS.target))
+    data = lasting_training_set(read_table(spark, data_dir, "cars_train"), CARS)
+    StateFolder(spark, scratch_path(spark, "state")).rejected_rows.replace(data.rejected())
+    return data.filled().select("row_id", *typed_numbers(CARS), *CARS.categorical, CARS.target)
 
 
 def trace_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

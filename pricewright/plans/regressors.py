@@ -7,10 +7,10 @@ from pricewright.cars import CARS
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.search import search
 from pricewright.jobs.training import save_fit, train
-from pricewright.models.regressors import Quantile, grid, regressor_from
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import training_set
 from pricewright.plans.shared import count_column
+from pricewright.regressors import Quantile, grid, regressor_from
 from pricewright.sources.run_log import Run, parameter
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.tables import read_table, union_all

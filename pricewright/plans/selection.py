@@ -7,10 +7,9 @@ from pricewright.analysis import influence, refits
 from pricewright.analysis.sales import sold_listings
 from pricewright.cars import CARS, FEED_SCHEMA, SALE_SCHEMA
 from pricewright.jobs.search import search
-from pricewright.models.regressors import DEFAULT_ALPHA, Ridge
-from pricewright.models.training_set import training_set
-from pricewright.session import cached
-from pricewright.sources.scratch import materialize, scratch_path
+from pricewright.models.training_set import lasting_training_set, training_set
+from pricewright.regressors.linear import DEFAULT_ALPHA, Ridge
+from pricewright.sources.scratch import materialized, scratch_path
 from pricewright.sources.tables import read_table, small_table
 
 CANDIDATE_ALPHAS = (1, 10, 100, 506, 1000, 10_000, 100_000)
@@ -56,14 +55,13 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error that monthly retraining on all earlier sales would have had on each month's sales."""
     reports = read_table(spark, data_dir, "sale_reports", SALE_SCHEMA)
     sold = sold_listings(reports, read_table(spark, data_dir, "listing_feed", FEED_SCHEMA))
-    with cached(sold.withColumn("sale_month", F.trunc("sold_at", "month")).drop("sold_at")) as rows:
+    with materialized(sold.withColumn("sale_month", F.trunc("sold_at", "month")).drop("sold_at")) as rows:
         return refits.backtest(rows, "sale_month", CARS, DEFAULT_ALPHA)
 
 
 def leave_one_out_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training listing's fitted price, its leverage and its price under a model fitted without it."""
-    with training_set(read_table(spark, data_dir, "cars_train"), CARS) as data:
-        return materialize(influence.leave_one_out(data, DEFAULT_ALPHA))
+    return influence.leave_one_out(lasting_training_set(read_table(spark, data_dir, "cars_train"), CARS), DEFAULT_ALPHA)
 
 
 def bootstrap_weights(spark: SparkSession, data_dir: str) -> DataFrame:

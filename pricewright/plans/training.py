@@ -12,12 +12,12 @@ from pricewright.jobs.scoring import score
 from pricewright.jobs.training import save_fit, train, train_configurations
 from pricewright.layout import Layout
 from pricewright.models.per_group import GroupModels
-from pricewright.models.regressors import DEFAULT_ALPHA, LeastSquares, Ridge
-from pricewright.models.training_set import training_set
+from pricewright.models.training_set import lasting_training_set
 from pricewright.operators.dedup import one_after_another
 from pricewright.plans.shared import EXPERIMENT, count_column, saved_price_model
+from pricewright.regressors.linear import DEFAULT_ALPHA, LeastSquares, Ridge
 from pricewright.sources.run_log import Run, parameter
-from pricewright.sources.scratch import materialize, scratch_path
+from pricewright.sources.scratch import scratch_path
 from pricewright.sources.tables import read_table, small_table
 
 # A dealer with fewer training rows than this gets no model of its own.
@@ -79,9 +79,9 @@ def train_and_score_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the retail price of every `part`: the same training and scoring on a table without car columns."""
     parts = read_table(spark, data_dir, "part")
     state, regressor = StateFolder(spark, scratch_path(spark, "state")), Ridge()
-    with training_set(parts, Layout(order="p_partkey", target="p_retailprice", dropped=("p_name",))) as data:
-        state.models.promote(save_fit(state, regressor, regressor.fit(data)))
-        fitted = materialize(data.rows.select("p_partkey")).withColumn("trained_on", F.lit(True))
+    data = lasting_training_set(parts, Layout(order="p_partkey", target="p_retailprice", dropped=("p_name",)))
+    state.models.promote(save_fit(state, regressor, regressor.fit(data)))
+    fitted = data.rows.select("p_partkey", F.lit(True).alias("trained_on"))
     scored = state.models.load().score(parts).join(fitted, "p_partkey", "left")
     return scored.fillna(False, "trained_on").select("p_partkey", "trained_on", "prediction")
 

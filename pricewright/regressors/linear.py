@@ -1,32 +1,24 @@
-"""The regressors that a configuration can name. All of them leave the intercept unpenalised."""
+"""Linear regressors. All of them leave the intercept unpenalised."""
 
 from __future__ import annotations
 
-import inspect
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, fields, replace
-from itertools import product
-from typing import ClassVar
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import regression
 from pyspark.sql import functions as F
 
 from pricewright.errors import ColumnValuesError, SettingsError
 from pricewright.functions.columns import col
-from pricewright.functions.metrics import error_metrics
 from pricewright.models.blocks import BlockRows
 from pricewright.models.dense import DenseDesign
 from pricewright.models.gram import r2_of
-from pricewright.models.losses import GammaLoss, HuberLoss, PinballLoss
-from pricewright.models.model import Fit, MLlibModel
-from pricewright.models.newton import Search, minimise
-from pricewright.models.preparation import FEATURES
+from pricewright.models.model import Fit
 from pricewright.models.training_set import TrainingSet
-from pricewright.session import cached
-from pricewright.sources.scratch import checkpoint_folder
+from pricewright.regressors.base import Regressor
+from pricewright.regressors.losses import GammaLoss, HuberLoss, PinballLoss
+from pricewright.regressors.newton import Search, minimise
 
 # The ridge penalty of the standard price model. It is not scaled by the number of rows.
 DEFAULT_ALPHA = 506.0
@@ -34,33 +26,6 @@ DEFAULT_ALPHA = 506.0
 # An error of this share of the typical target is rounding noise.
 _NOISE = 1e-9
 
-_ACCEPTED_TYPES = {float: (float, int), int: (int,), bool: (bool,), str: (str,)}
-
-
-@dataclass(frozen=True)
-class Regressor(ABC):
-    """A family of models with its settings. Invalid settings are refused on construction."""
-
-    name: ClassVar[str]
-    # Numeric settings may be 0 unless they are listed here.
-    positive: ClassVar[tuple[str, ...]] = ()
-
-    def __post_init__(self) -> None:
-        for name, kind in ((setting.name, type(setting.default)) for setting in fields(self)):
-            value = getattr(self, name)
-            if kind in _ACCEPTED_TYPES and type(value) not in _ACCEPTED_TYPES[kind]:
-                raise SettingsError(f"{self.name}: {name} must be of type {kind.__name__}, not {value!r}")
-            if kind in (int, float) and not (0 <= value < math.inf and (value or name not in self.positive)):
-                raise SettingsError(f"{self.name}: {name} is out of range: {value}")
-
-    @abstractmethod
-    def fit(self, data: TrainingSet) -> Fit:
-        """Fit a model to the training set."""
-
-    def params(self) -> dict[str, str]:
-        """The family, as 'model', and every setting, as the run log keeps them."""
-        return {"model": self.name} | {name: str(value).removesuffix(".0") for name, value in asdict(self).items()}
-
 
 @dataclass(frozen=True)
 class Ridge(Regressor):
@@ -124,10 +89,10 @@ class Huber(Regressor):
 
     def fit(self, data: TrainingSet) -> Fit:
         design = data.dense_design(self.name)
-        negligible = design.gram.rows * _noise(design) ** 2
+        negligible = data.size * _noise(design) ** 2
         start = design.gram.ridge(self.alpha)
         search = Search(HuberLoss(self.threshold), self.alpha, start, self.tolerance, negligible)
-        minimise(BlockRows.of(data.encoded(), data.preparation), design.gram.rows, [search], self.max_iterations)
+        minimise(BlockRows.of(data.encoded(), data.preparation), data.size, [search], self.max_iterations)
         return _searched_fit(design, search, search.best.objective)
 
 
@@ -181,7 +146,7 @@ class Quantile(Regressor):
     def fit_together(cls, regressors: Sequence[Quantile], data: TrainingSet) -> list[Fit]:
         """Fit several percentiles in the same passes over the rows."""
         design = data.dense_design(cls.name)
-        rows, noise, start = design.gram.rows, _noise(design), design.gram.ridge(0.0)
+        rows, noise, start = data.size, _noise(design), design.gram.ridge(0.0)
         bandwidth = max(math.sqrt(design.gram.squared_error(start) / rows) / 8, noise)
         searches = [
             Search(PinballLoss(each.percentile / 100, bandwidth), 0.0, start, each.tolerance, rows * noise)
@@ -192,97 +157,6 @@ class Quantile(Regressor):
         return [_searched_fit(design, search, search.best.objective / rows) for search in searches]
 
 
-@dataclass(frozen=True)
-class MLlib(Regressor):
-    """Any regressor of `pyspark.ml.regression`, by its class name and with its own `settings`."""
-
-    name = "mllib"
-    estimator: str = "DecisionTreeRegressor"
-    settings: Mapping = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        kind = vars(regression).get(self.estimator)
-        if not (isinstance(kind, type) and issubclass(kind, regression.Regressor)):
-            raise SettingsError(f"pyspark.ml.regression has no regressor {self.estimator!r}")
-        unknown = self.settings.keys() - inspect.signature(kind).parameters.keys()
-        if unknown:
-            raise SettingsError(f"{self.estimator} has no setting {', '.join(sorted(unknown))}")
-
-    def fit(self, data: TrainingSet) -> Fit:
-        checkpoint_folder(data.rows.sparkSession)
-        estimator = vars(regression)[self.estimator](featuresCol=FEATURES, **self.settings)
-        assembled = data.preparation.assemble(data.encoded())
-        with cached(assembled.select(FEATURES, col(data.layout.target).alias("label"))) as rows:
-            fitted = estimator.fit(rows)
-            metrics = error_metrics(F.col("prediction"), F.col("label"), "row_count", "mse", "r2_score")
-            return Fit(MLlibModel(data.preparation, fitted), *fitted.transform(rows).agg(*metrics).first())
-
-
-@dataclass(frozen=True)
-class _Trees(Regressor):
-    positive = ("trees", "max_depth", "max_bins", "min_leaf_rows", "learning_rate")
-    trees: int = 30
-    max_depth: int = 7
-    max_bins: int = 32
-    min_leaf_rows: int = 8
-    seed: int = 42
-
-    def _grow(self, data: TrainingSet, estimator: str, **settings) -> Fit:
-        shape = {"maxDepth": self.max_depth, "maxBins": self.max_bins, "minInstancesPerNode": self.min_leaf_rows}
-        return replace(MLlib(estimator, shape | settings | {"seed": self.seed}).fit(data), iterations=self.trees)
-
-
-@dataclass(frozen=True)
-class RandomForest(_Trees):
-    """The mean of regression trees, each grown on a resample of the rows."""
-
-    name = "random_forest"
-
-    def fit(self, data: TrainingSet) -> Fit:
-        return self._grow(data, "RandomForestRegressor", numTrees=self.trees, featureSubsetStrategy="0.5")
-
-
-@dataclass(frozen=True)
-class BoostedTrees(_Trees):
-    """A sum of shallow regression trees, each grown on the errors of those before it."""
-
-    name = "boosted_trees"
-    trees: int = 20
-    max_depth: int = 3
-    learning_rate: float = 0.4
-
-    def fit(self, data: TrainingSet) -> Fit:
-        return self._grow(data, "GBTRegressor", maxIter=self.trees, stepSize=self.learning_rate)
-
-
-FAMILIES = {
-    family.name: family
-    for family in (Ridge, LeastSquares, ElasticNet, Huber, Gamma, Quantile, RandomForest, BoostedTrees, MLlib)
-}
-
-
-def regressor_from(settings: Mapping) -> Regressor:
-    """The regressor that a configuration names under 'model', with its other entries as settings."""
-    settings = dict(settings)
-    name = settings.pop("model", None)
-    if name not in FAMILIES:
-        raise SettingsError(f"unknown model {name!r}; choose one of {', '.join(FAMILIES)}")
-    unknown = settings.keys() - {setting.name for setting in fields(FAMILIES[name])}
-    if unknown:
-        raise SettingsError(f"{name} has no setting {', '.join(sorted(unknown))}")
-    return FAMILIES[name](**settings)
-
-
-def grid(families: Sequence[Mapping]) -> list[Regressor]:
-    """The regressors that some settings describe, where a list stands for each of its values in turn."""
-    regressors = []
-    for settings in families:
-        choices = [value if isinstance(value, list) else [value] for value in settings.values()]
-        regressors += [regressor_from(dict(zip(settings, choice))) for choice in product(*choices)]
-    return regressors
-
-
 def _noise(design: DenseDesign) -> float:
     return _NOISE * (abs(design.gram.target_mean) or 1.0)
 

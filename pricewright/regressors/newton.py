@@ -17,7 +17,7 @@ import numpy as np
 
 from pricewright.models.blocks import Block, BlockRows
 from pricewright.models.gram import solve_symmetric
-from pricewright.models.losses import Loss
+from pricewright.regressors.losses import Loss
 from pricewright.session import cached
 
 # Each pass tries these multiples of the damping that worked last.

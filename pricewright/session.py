@@ -3,20 +3,25 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The JVM never compiles a longer method than this, and parsing a wide row in one fused stage makes one. Spark then
+# does better to generate code for each operator on its own.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # No result depends on these; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
+RECOMMENDED_SETTINGS = COMPILABLE_STAGES | {
     # Recording the Python call site of each expression costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Fits repeat the same stages, whose compiled code the default cache of 100 entries would evict.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
-# How many independent fits may have Spark jobs running at once.
-PARALLEL_FITS = 4
+# How many independent Spark jobs, such as those of different folds, may run at once.
+PARALLEL_JOBS = 4
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -41,7 +46,8 @@ def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors inside the block. The lineage stays, so lost blocks are rebuilt."""
-    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    settings = COMPILABLE_STAGES | {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_defaults(rows.sparkSession, settings):
         rows.persist()
     try:
         yield rows
@@ -49,10 +55,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side[T, R](spark: SparkSession, fit: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """`fit` of each item. One fit's Spark jobs fill the gaps between another's, and all keep the caller's job group."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """`work` of each item. One item's Spark jobs fill the gaps between another's, under the caller's job group."""
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 
 

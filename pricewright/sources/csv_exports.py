@@ -32,7 +32,7 @@ LINE = "_line"
 class Exports:
     """The lines of some exports, with what it takes to number them and to find their fields.
 
-    The files are read once, split by split. Only one summary per split is shuffled, never a line.
+    The files are read once, split by split. Only one summary per split is sorted, never the lines.
     """
 
     def __init__(self, lines: DataFrame, folder: str, per_subfolder: bool = False):

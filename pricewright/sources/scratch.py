@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import SettingsError
 from pricewright.sources.files import TemporaryFolder
+from pricewright.sources.tables import write_folder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
@@ -66,7 +67,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    write_folder(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

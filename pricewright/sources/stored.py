@@ -16,9 +16,12 @@ from pyspark.sql import types as T
 
 from pricewright.errors import StateError
 from pricewright.sources import files
+from pricewright.sources.tables import write_folder
 
 # This many parts of one size class are merged into one of the next.
 PARTS_PER_TIER = 8
+# Where merging cannot reduce the rows, a part of this size gains nothing from being written again.
+FINAL_PART_BYTES = 8 << 30
 
 
 class CommitLog:
@@ -117,20 +120,26 @@ class StoredTable:
             return self
         version = self.version()
         parts = [*(self._log.read(version)["parts"] if version else []), self._write_part(rows, tier=0)]
-        entry = self._entry(rows, parts, {"batch_id": batch_id})
-        while len(parts) >= PARTS_PER_TIER and parts[-PARTS_PER_TIER]["tier"] == parts[-1]["tier"]:
-            merged = self._read_parts(entry, parts[-PARTS_PER_TIER:], merged=True)
-            parts[-PARTS_PER_TIER:] = [self._write_part(merged, tier=parts[-1]["tier"] + 1)]
-        self._log.append(entry, after=version)
+        self._log.append(self._compacted(self._entry(rows, parts, {"batch_id": batch_id})), after=version)
         return self
 
+    def _compacted(self, entry: dict) -> dict:
+        """Rewrite the newest part's size class as one part once it is full, so that reads open few folders."""
+        tier = entry["parts"][-1]["tier"]
+        peers = [part for part in entry["parts"] if part["tier"] == tier]
+        if tier is None or len(peers) < PARTS_PER_TIER:
+            return entry
+        merged = self._write_part(self._read_parts(entry, peers, merged=True), tier + 1)
+        return self._compacted(entry | {"parts": [*(part for part in entry["parts"] if part not in peers), merged]})
+
     def _entry(self, rows: DataFrame, parts: list[dict], notes: dict) -> dict:
         return {"format": self._format, "schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
 
     def _write_part(self, rows: DataFrame, tier: int) -> dict:
         name = f"data-{uuid.uuid4().hex}"
-        rows.write.save(f"{self.folder}/{name}", format=self._format, header=True)
-        return {"name": name, "tier": tier}
+        write_folder(rows, f"{self.folder}/{name}", self._format)
+        is_final = self._merge is None and files.size_bytes(self.spark, f"{self.folder}/{name}") >= FINAL_PART_BYTES
+        return {"name": name, "tier": None if is_final else tier}
 
     def _read_parts(self, entry: dict, parts: list[dict], merged: bool) -> DataFrame:
         paths = [f"{self.folder}/{part['name']}" for part in parts]

@@ -1,4 +1,4 @@
-"""Parquet tables in a data folder, and small tables of fitted values."""
+"""Reading, streaming and writing plain tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pricewright.session import COMPILABLE_STAGES, session_defaults
 from pricewright.sources import files
 
 # A backlog is worked off in micro-batches of about this much input.
@@ -36,6 +37,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_FILE_AGE).parquet(path)
 
 
+def write_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write the rows to a folder that does not exist yet. CSV files get a header."""
+    with session_defaults(rows.sparkSession, COMPILABLE_STAGES):
+        rows.write.save(path, format=file_format, header=True)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows as a table. They travel as Arrow data, so reading them starts no Python worker."""
     struct = T.StructType.fromDDL(schema)

@@ -7,10 +7,10 @@ from pricewright.layout import Layout
 from pricewright.models import cells
 from pricewright.models.evaluation import held_out
 from pricewright.models.preparation import Preparation
-from pricewright.models.regressors import DEFAULT_ALPHA
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import design_of_cells, training_set
 from pricewright.operators.vocabulary import with_known_levels
+from pricewright.regressors.linear import DEFAULT_ALPHA
 from pricewright.streaming.base import StreamJob
 
 

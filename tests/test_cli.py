@@ -9,6 +9,7 @@ from pricewright import CARS, Huber, Ridge, cli, commands
 from pricewright.config import Config
 from pricewright.errors import SettingsError
 from pricewright.plans import cleaning_sql, streams_sql
+from pricewright.plans.catalog import QUERIES
 from tests.comparing import assert_same_rows, sql_result
 
 CONFIGS = Path(__file__).parents[1] / "configs"
@@ -62,6 +63,11 @@ def test_a_search_on_csv_exports(run, exports_dir, tmp_path):
     assert (winner["version"], winner["params"]["model"]) == (1, "ridge")
 
 
+def test_every_query_is_documented():
+    listed = (CONFIGS.parent / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []
+
+
 def test_a_query_is_written_as_parquet(spark, run, sample_dir, tmp_path):
     output = run("query", "dedup_exact", "--data", sample_dir, "--output", tmp_path / "result")["output"]
     assert_same_rows(spark.read.parquet(output).toArrow(), sql_result(cleaning_sql.DEDUP_EXACT, sample_dir))

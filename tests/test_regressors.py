@@ -9,9 +9,9 @@ import pytest
 from pricewright import CARS, ElasticNet, Gamma, Huber, MLlib, Quantile, Ridge, regressor_from, training_set
 from pricewright.analysis import influence
 from pricewright.errors import SettingsError, TooWideError
-from pricewright.models import newton
 from pricewright.operators import vocabulary
 from pricewright.plans import regressors, selection, training_sql
+from pricewright.regressors import mllib, newton
 from tests import by_hand, made_up
 from tests.comparing import sql_result
 from tests.made_up import car, frame
@@ -127,8 +127,10 @@ def test_the_bootstrap_depends_on_its_seed_and_not_on_partitioning(spark):
     assert errors(1, seed=42) != pytest.approx(errors(1, seed=43), rel=1e-3)
 
 
+@pytest.mark.parametrize("pooled_from_rows", [mllib.POOLED_FROM_ROWS, 0])
 @pytest.mark.parametrize("query", [regressors.fit_random_forest, regressors.fit_boosted_trees])
-def test_trees_beat_ridge_on_held_out_listings(spark, sample_dir, query):
+def test_trees_beat_ridge_on_held_out_listings(spark, monkeypatch, sample_dir, query, pooled_from_rows):
+    monkeypatch.setattr(mllib, "POOLED_FROM_ROWS", pooled_from_rows)
     by_ridge = sql_result(training_sql.SCORE_LISTINGS, sample_dir).to_pylist()
     ridge = {row["row_id"]: row["prediction"] for row in by_ridge}
     rows = query(spark, sample_dir).collect()

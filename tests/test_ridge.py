@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pricewright import CARS, Layout, Ridge, training_set
 from pricewright.cars import BOOT_SPACE, CAR_COLUMNS
 from pricewright.errors import ColumnValuesError, SchemaError
+from pricewright.models import cells, wide
 from pricewright.models import preparation as preparation_module
-from pricewright.models import training_set as training_set_module
-from pricewright.models import wide
+from pricewright.models.evaluation import evaluate, held_out
 from pricewright.models.per_group import GroupModels
 from pricewright.models.preparation import FEATURES
 from pricewright.operators import vocabulary
@@ -41,9 +41,9 @@ def table_vocabularies(monkeypatch):
     monkeypatch.setattr(preparation_module, "DENSE_VECTOR_WIDTH", 10)
 
 
-@pytest.mark.parametrize("collected_sums", [training_set_module.COLLECTED_SUMS, 0])
+@pytest.mark.parametrize("collected_sums", [cells.COLLECTED_SUMS, 0])
 def test_weights_from_cells_and_from_level_sums(spark, monkeypatch, collected_sums):
-    monkeypatch.setattr(training_set_module, "COLLECTED_SUMS", collected_sums)
+    monkeypatch.setattr(cells, "COLLECTED_SUMS", collected_sums)
     rows = made_up.listings(400)
     problem, result = by_hand.problem(rows), fit(frame(spark, rows).repartition(7))
     expected = problem.ridge(506)
@@ -51,9 +51,9 @@ def test_weights_from_cells_and_from_level_sums(spark, monkeypatch, collected_su
     assert result.mse == pytest.approx(np.mean((problem.features @ expected - problem.target) ** 2))
 
 
-@pytest.mark.parametrize("collected_sums", [training_set_module.COLLECTED_SUMS, 36 * 100])
+@pytest.mark.parametrize("collected_sums", [cells.COLLECTED_SUMS, 36 * 100])
 def test_subsets_that_share_their_passes_equal_separate_fits(spark, monkeypatch, collected_sums):
-    monkeypatch.setattr(training_set_module, "COLLECTED_SUMS", collected_sums)
+    monkeypatch.setattr(cells, "COLLECTED_SUMS", collected_sums)
     # Among the first rows, mileage is constant and far from its median in the whole table.
     rows = [row | {"torque": str(row["row_id"])} for row in made_up.listings(900)]
     rows = [row | {"mileage": "987.6 kmpl"} if row["row_id"] < 100 else row for row in rows]
@@ -70,6 +70,16 @@ def test_subsets_that_share_their_passes_equal_separate_fits(spark, monkeypatch,
         np.testing.assert_allclose(weights, problem.ridge(506), rtol=1e-8, atol=1e-6)
 
 
+def test_errors_from_cells_equal_errors_from_priced_rows(spark, monkeypatch):
+    models = [fit(frame(spark, made_up.listings(count, seed=count))).model for count in (30, 300)]
+    test_rows = held_out(frame(spark, made_up.listings(300, seed=2)), CARS)
+    chosen = F.expr("if(row_id % 2 = 0, array(0, 1), array(1))")
+    from_cells = evaluate(test_rows, [*models, models[0]], chosen)
+    monkeypatch.setattr(cells, "COLLECTED_SUMS", 0)
+    assert from_cells == [pytest.approx(errors) for errors in evaluate(test_rows, [*models, models[0]], chosen)]
+    assert from_cells[1].row_count > from_cells[0].row_count > from_cells[2].row_count == 0
+
+
 def test_assembled_vectors_hold_the_features_in_order(spark):
     rows = made_up.listings(200)
     with training_set(frame(spark, rows), CARS) as data:

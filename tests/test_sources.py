@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pricewright.analysis.csv_types import infer_types
 from pricewright.errors import SettingsError, StateError
 from pricewright.operators.screening import BROKEN_LINE
-from pricewright.sources import csv_exports, files
+from pricewright.sources import csv_exports, files, stored
 from pricewright.sources.run_log import Run, RunLog, parameter
 from pricewright.sources.scratch import checkpoint_folder, materialize, materialized, scratch_path, short_lived_scratch
 from pricewright.sources.stored import PARTS_PER_TIER, CommitLog, StoredTable
@@ -35,7 +35,8 @@ def test_rows_are_numbered_in_file_order_across_splits(spark, either_size, tmp_p
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     # The damage in these lines is made up for the test.
-    (tmp_path / "a.csv").write_bytes('﻿name,extra,year\r\n"x, ""y""",1,"2e3"\r\n"NA"\r\nz,1,2,\r\n"z,1,2\r\n'.encode())
+    text = '\ufeffname,extra,year\r\n"x, ""y""",1,"2e3"\r\n"NA"\r\nz,1,2,\r\n"z,1,2\r\n'
+    (tmp_path / "a.csv").write_bytes(text.encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"year\n 7 \nyear\n12d"))
     assert [row[3:] for row in read(spark, tmp_path)] == [
         (False, 'x, "y"', 2000),
@@ -107,6 +108,16 @@ def test_parts_are_merged_and_replayed_batches_ignored(spark, tmp_path):
     assert len(table.paths()) == 3
 
 
+def test_large_parts_of_an_append_only_table_are_not_rewritten(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(stored, "PARTS_PER_TIER", 2)
+    monkeypatch.setattr(stored, "FINAL_PART_BYTES", 10_000)
+    table = StoredTable(spark, str(tmp_path))
+    (large,) = table.add(spark.range(10_000)).paths()
+    for _ in range(4):
+        table.add(spark.range(1))
+    assert (table.paths()[0], len(table.paths()), table.read().count()) == (large, 2, 10_004)
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     assert [log.append({"entry": number}) for number in range(5)] == [1, 2, 3, 4, 5]
