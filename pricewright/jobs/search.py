@@ -1,5 +1,6 @@
 """Choosing a regressor and its settings by cross-validation."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.cars import CARS
-from pricewright.errors import SettingsError
+from pricewright.errors import PricewrightError, SettingsError
 from pricewright.functions.columns import col
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.training import save_fit
@@ -21,6 +22,8 @@ from pricewright.regressors import Regressor
 from pricewright.session import side_by_side
 from pricewright.sources.run_log import Run
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -47,8 +50,8 @@ def search(
     """Cross-validate the regressors, then refit the one with the best mean R² on all rows and make it live.
 
     A row's fold is its order value modulo `folds`. Repeats are removed first and the preparation is fitted anew
-    without each fold, so nothing leaks. The earlier regressor wins a tie. With `run`, every trial is recorded
-    as '<run_id>-<number>' with its cross-validated metrics.
+    without each fold, so nothing leaks. The earlier regressor wins a tie, and one that does not suit the data
+    gets no metrics and stops nothing. With `run`, every trial is recorded as '<run_id>-<number>'.
     """
     if folds < 2 or not regressors:
         raise SettingsError("a search needs at least two folds and one regressor")
@@ -82,4 +85,12 @@ def search(
 
 
 def _fit_each(regressors: Sequence[Regressor], data: TrainingSet | None) -> list[Model | None]:
-    return [None if data is None else regressor.fit(data).model for regressor in regressors]
+    return [None if data is None else _try_fit(regressor, data) for regressor in regressors]
+
+
+def _try_fit(regressor: Regressor, data: TrainingSet) -> Model | None:
+    try:
+        return regressor.fit(data).model
+    except PricewrightError as error:
+        log.warning("%s cannot be fitted on a fold: %s", regressor, error)
+        return None

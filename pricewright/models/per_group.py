@@ -18,6 +18,7 @@ from pricewright.functions.columns import col, cols, finite, stack
 from pricewright.layout import Layout
 from pricewright.models import cells
 from pricewright.models.group_solver import GroupSolver
+from pricewright.models.model import Fit
 from pricewright.models.preparation import filled
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import TrainingSet
@@ -96,13 +97,25 @@ class GroupModels:
             record = {"group": group, "training_rows": count, "status": solver.status(count, all(values))}
             if record["status"] == "ok":
                 own_rows = rows.where(F.col("_is_sound") & (F.col("_group") == group))
-                fit = TrainingSet(own_rows, layout).design.ridge(solver.alpha)
-                record |= vars(fit) | vars(fit.model) | vars(fit.model.preparation)
-                record |= {"features": fit.model.preparation.width, "wide_version": self._wide.save(fit.model)}
+                record |= self._save_wide(TrainingSet(own_rows, layout).design.ridge(solver.alpha))
             records.append(record)
         names = T.StructType.fromDDL(_MODEL_COLUMNS).names
         return small_table(rows.sparkSession, [list(map(record.get, names)) for record in records], _MODEL_COLUMNS)
 
+    def _save_wide(self, fit: Fit) -> dict:
+        model, preparation = fit.model, fit.model.preparation
+        return {
+            "features": preparation.width,
+            "intercept": model.intercept,
+            "medians": preparation.medians,
+            "means": preparation.means,
+            "scales": preparation.scales,
+            "weights": model.weights,
+            "wide_version": self._wide.save(model),
+            "mse": fit.mse,
+            "r2_score": fit.r2_score,
+        }
+
 
 def _screened_firsts(rows: DataFrame, group: str, layout: Layout) -> DataFrame:
     """First occurrences. Rejected ones stay as rows of nulls, so that a group without a sound row is reported."""

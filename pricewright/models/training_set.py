@@ -84,7 +84,8 @@ class TrainingSet:
         if not isinstance(self.vocabulary, InlineVocabulary):
             widest = max(self.vocabulary.spans, key=lambda name: self.vocabulary.spans[name].count)
             raise TooWideError(
-                f"{method} cannot handle {self.vocabulary.width} indicators; drop column '{widest}' or use ridge"
+                f"{method} cannot handle {self.vocabulary.width} indicators; "
+                f"drop column '{widest}', or use ridge or a regressor of MLlib"
             )
         return self.design
 

@@ -25,6 +25,7 @@ from pricewright.models.model import Fit, LinearModel
 from pricewright.models.preparation import Preparation
 from pricewright.operators.skew import lookup
 from pricewright.operators.vocabulary import InlineVocabulary, Span, position_of
+from pricewright.session import side_by_side
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import small_table
 
@@ -58,7 +59,7 @@ def design_by_level(cells: DataFrame, totals: np.ndarray, preparation: Preparati
     from_tail = links.where(F.col("slot").isNull())
     tail = _tail_equations(levels.join(F.broadcast(slots), "position", "left_anti"), from_tail, scaling.to_scores())
     tail_links = from_tail.where(F.col("other_slot").isNull()).select("position", "other", "rows")
-    return WideDesign(preparation, gram, positions, materialize(tail), materialize(tail_links))
+    return WideDesign(preparation, gram, positions, *side_by_side(spark, materialize, [tail, tail_links]))
 
 
 class _Totals(NamedTuple):
@@ -165,13 +166,14 @@ def _sum_by_level(cells: DataFrame, preparation: Preparation) -> tuple[DataFrame
     # One entry per two categorical columns. Positions rise with the columns, so only `other` can be the last.
     link = "struct<position:bigint,other:bigint>"
     row_links = F.array(*[F.struct(*pair).cast(link) for pair in combinations(names, 2)]).cast(f"array<{link}>")
-    links = materialize(
+    links = (
         located.select(F.inline(row_links), SUMS)
         .where(F.col("other") < width)
         .groupBy("position", "other")
         .agg(F.sum(F.col(SUMS)[0]).alias("rows"))
     )
-    return materialize(levels), links.union(links.select("other", "position", "rows"))
+    levels, links = side_by_side(cells.sparkSession, materialize, [levels, links])
+    return levels, links.union(links.select("other", "position", "rows"))
 
 
 def _tail_equations(levels: DataFrame, links: DataFrame, to_scores: np.ndarray) -> DataFrame:

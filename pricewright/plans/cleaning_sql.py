@@ -16,13 +16,14 @@ SELECT '{table}' AS table_name, column_name,
        CASE WHEN column_name = 'selling_price' THEN 'target' WHEN column_name IN ('name', 'torque') THEN 'dropped'
             WHEN column_name IN ('mileage', 'engine', 'max_power') THEN 'measurement'
             WHEN column_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS role,
-       count(*) AS table_rows, (count(*) OVER ())::INT AS table_columns,
-       count_if(value IS NULL OR (column_type = 'DOUBLE' AND value IN ('nan', '-nan', 'inf', '-inf')))::BIGINT
+       count(row_id) AS table_rows, (count(*) OVER ())::INT AS table_columns,
+       count(row_id) FILTER (value IS NULL OR (column_type = 'DOUBLE' AND value IN ('nan', '-nan', 'inf', '-inf')))
            AS missing_rows,
        missing_rows > 0 AS has_missing
-FROM (SELECT COLUMNS(* EXCLUDE row_id)::VARCHAR FROM {table})
-     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-JOIN (DESCRIBE {table}) USING (column_name)
+FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
+     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE row_id)))
+RIGHT JOIN (DESCRIBE {table}) USING (column_name)
+WHERE column_name <> 'row_id'
 GROUP BY column_name, column_type"""
 
 COLUMN_PROFILE = " UNION ALL ".join(_PROFILE.format(table=name) for name in ("cars_train", "cars_test", "dealer_stock"))

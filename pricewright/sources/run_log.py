@@ -58,7 +58,7 @@ class RunLog:
     def record(self, records: Iterable[dict]) -> None:
         """Add records, replacing any with the same `run_id`."""
         by_id = {record["run_id"]: [record.get(name) for name in _COLUMNS] for record in records}
-        self._add(small_table(self.spark, by_id.values(), _SCHEMA))
+        self._add(small_table(self.spark, by_id.values(), _SCHEMA).coalesce(1))
 
     def adopt(self, runs: DataFrame) -> None:
         """Take over runs that were logged elsewhere. They may be repeated and may lack some columns."""

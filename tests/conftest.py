@@ -26,6 +26,8 @@ def spark() -> SparkSession:
             # On tables this small, the optimising compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

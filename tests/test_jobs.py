@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright import CARS, MLlib, Ridge, Run, StateFolder, score, score_exports, train, train_from_exports
+from pricewright import CARS, Gamma, MLlib, Ridge, Run, StateFolder, score, score_exports, train, train_from_exports
 from pricewright.cars import CAR_COLUMNS
 from pricewright.errors import RefusedRowError, SchemaError, StateError
 from pricewright.jobs.feature_table import FeatureTable
@@ -182,6 +182,13 @@ def test_the_winner_of_a_search_is_refitted_on_all_rows(spark, listings, tmp_pat
     assert problem.coefficients(terms) == pytest.approx(problem.ridge(best.alpha))
 
 
+def test_a_regressor_that_does_not_suit_the_data_does_not_stop_a_search(spark, listings, tmp_path):
+    losses = listings.withColumn("selling_price", -F.col("selling_price"))
+    search(losses, [Gamma(), Ridge()], str(tmp_path), folds=2, run=Run("run"))
+    logged = StateFolder(spark, str(tmp_path)).runs.read().select("run_id", F.isnull("mse"), "model_version")
+    assert sorted(logged.collect()) == [("run-1", True, None), ("run-2", False, 1)]
+
+
 def test_a_stopped_merge_can_be_repeated(spark, tmp_path):
     table = TrainingTable(spark, str(tmp_path))
     table.merge(frame(spark, [car(row_id=9, selling_price=None, seats=None)]), "first")
