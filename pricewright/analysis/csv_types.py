@@ -51,7 +51,7 @@ def _field_kinds(lines: DataFrame) -> DataFrame:
     padded = F.concat(fields, F.array_repeat(F.lit(""), F.col("width") - F.size(fields)))
     each_field = F.posexplode(F.when(F.size(fields) <= F.col("width"), padded))
     kind = (
-        F.when(csv_fields.unless_missing(value).isNull(), "missing")
+        F.when(csv_fields.unless_missing("value").isNull(), "missing")
         .when(csv_fields.is_decimal(value), F.when(csv_fields.is_long(value), "long").otherwise("double"))
         .when(csv_fields.is_boolean(value), "boolean")
     )

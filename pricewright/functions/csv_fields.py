@@ -7,7 +7,7 @@ silently. Exports need more than that, so they are read as text and split with t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import constant
+from pricewright.functions.columns import quoted
 from pricewright.functions.measurements import DECIMAL
 
 # The texts that stand for a missing value in an export, besides the empty field.
@@ -33,9 +33,9 @@ def has_unclosed_quote(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
-def unless_missing(field: Column) -> Column:
-    """The field, or null if it is empty or exactly one of the missing markers."""
-    return F.when(~F.array_contains(constant(["", *MISSING_MARKERS], "array<string>"), field), field)
+def unless_missing(name: str) -> Column:
+    """The text column with this name, with null where it is empty or exactly one of the missing markers."""
+    return F.expr(f"if({quoted(name)} in {('', *MISSING_MARKERS)}, null, {quoted(name)})")
 
 
 def is_decimal(field: Column) -> Column:
@@ -54,6 +54,6 @@ def is_boolean(field: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = rf'\A"({_INSIDE_QUOTES})"?+'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted, ""))).otherwise(field)
+    opening = rf'\A"({_INSIDE_QUOTES})"?+'
+    inside = F.replace(F.regexp_extract(field, opening, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, opening, ""))).otherwise(field)

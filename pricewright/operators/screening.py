@@ -115,7 +115,7 @@ def refused_rows(judged: DataFrame, evidence: Sequence[Column]) -> DataFrame:
 
 def stop_at_any(refused: DataFrame) -> None:
     """Raise if a table laid out for a quarantine has any row. The same input always names the same row."""
-    example = refused.orderBy("reason", "row").first()
+    example = refused.orderBy("reason", col("row").cast("string")).first()
     if example is not None:
         where = f" in column '{example.column_name}'" if example.column_name else ""
         raise RefusedRowError(f"{example.reason}{where}: {example.row.asDict()}")

@@ -173,7 +173,7 @@ def _typed(numbered: DataFrame, schema: T.StructType) -> DataFrame:
     rows = (
         numbered.withColumn("_fields", csv_fields.split_fields(col(LINE)))
         .withColumns(picked)
-        .withColumns({name: csv_fields.unless_missing(col(name)) for name in schema.names})
+        .withColumns({name: csv_fields.unless_missing(name) for name in schema.names})
     )
     is_broken = F.expr("size(_fields) > _width") | csv_fields.has_unclosed_quote(col(LINE))
     for field in schema:

@@ -86,7 +86,8 @@ def test_very_long_quoted_fields_are_read_whole(spark):
 
 def test_missing_markers_match_exactly(spark):
     kept = ["na", " NA", "NONE", " "]
-    assert applied(spark, csv_fields.unless_missing, ["", *csv_fields.MISSING_MARKERS, *kept]) == [None] * 19 + kept
+    fields = ["", *csv_fields.MISSING_MARKERS, *kept]
+    assert applied(spark, lambda _: csv_fields.unless_missing("value"), fields) == [None] * 19 + kept
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pricewright.analysis import accuracy, pricing
+from pricewright.operators.dedup import not_among
 from pricewright.plans import cleaning, training
 from pricewright.plans.shared import saved_price_model
 from pricewright.sources.tables import read_table
@@ -22,8 +23,8 @@ def listings(spark, sample_dir):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -40,6 +41,11 @@ def test_scoring_is_one_stage_that_reads_only_the_features(model, listings, plan
     assert "from_json" not in plan
 
 
+def test_scoring_cars_is_one_fused_stage_that_the_jvm_will_compile(model, listings, plan_of):
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(model.score(listings), "codegen"))
+    assert int(size) < 8000
+
+
 def test_filtering_on_the_verdict_parses_each_measurement_once(model, listings, plan_of):
     plan = plan_of(accuracy.prediction_errors(listings, model))
     assert plan.count("[eE]") == 3
@@ -51,6 +57,11 @@ def test_copies_collapse_before_the_only_shuffle(spark, sample_dir, plan_of):
     assert steps == ["Scan", "HashAggregate", "Exchange", "HashAggregate", "AdaptiveSparkPlan"]
 
 
+def test_a_small_batch_thins_out_the_stored_table_before_any_shuffle(spark, sample_dir, listings, plan_of):
+    plan = plan_of(not_among(listings, read_table(spark, sample_dir, "cars_train"), ["name", "year"]))
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_the_top_rows_are_chosen_before_the_shuffle(model, listings, plan_of):
     steps = operators(plan_of(pricing.best_bargains(listings, model, "name", 3)))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
