@@ -62,7 +62,7 @@ def lookup(
         table, _, table_bytes = measured(table)
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -91,7 +91,8 @@ def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _fingerprinted(rows, keys).groupBy("_fingerprint").count().where(F.col("count") > HEAVY_ROWS)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join with a table of unique keys, in which the rows of heavy keys go to several tasks."""
     salts = materialize(
         _heavy_keys(rows, keys)
         .orderBy(F.desc("count"))
