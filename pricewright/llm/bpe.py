@@ -11,6 +11,7 @@ the added columns replace those of the same name.
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from os.path import commonprefix
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +36,24 @@ SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 REMEMBERED = 400_000
 NO_TOKEN = -1
 
+_SIGN = "\N{REPLACEMENT CHARACTER}"
+
 
 class Vocabulary(NamedTuple):
-    """Tokens with their ranks, which are also their ids, and the pattern whose matches are encoded separately."""
+    """Tokens with their ranks, which are also their ids, and the pattern whose matches are encoded separately.
+
+    The pattern sees the characters in `unassigned` as neither letters nor digits.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
+    unassigned: str = ""
 
 
 def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-    """Read a file with a base64 token and its rank on each line. Executors do not need the file."""
+    """Read a file of tiktoken's, with a base64 token and its rank on each line. Executors do not need the file."""
     entries = (line.rpartition(" ") for line in Path(path).read_text().splitlines() if line)
-    return Vocabulary({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern)
+    return Vocabulary({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern, _newer_characters())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -75,7 +83,7 @@ def reencode(encoded: DataFrame, vocabulary: Vocabulary, new_text: Column) -> Da
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `ids` stand for. A null or unknown id gives the replacement character."""
-    unknown = "\N{REPLACEMENT CHARACTER}".encode()
+    unknown = _SIGN.encode()
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     spellings = pa.array([by_id.get(rank, unknown) for rank in range(max(by_id) + 2)], pa.large_binary())
     shared = encoded.sparkSession.sparkContext.broadcast(spellings)
@@ -96,13 +104,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class PrefixEncoder:
     """Fills tables of last tokens for the texts of one task."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, unassigned: str):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()} | {NO_TOKEN: b""}
         self._longest = max(map(len, ranks))
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
+        self._stand_ins = dict.fromkeys(map(ord, unassigned), _SIGN)
+        self._may_be_unassigned = re.compile(f"[{min(unassigned + _SIGN)}-\U0010ffff]")
         self._matcher = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._matcher.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -141,6 +151,11 @@ class PrefixEncoder:
             start += len(piece)
         return revised, ids
 
+    def _split(self, text: str) -> list[str]:
+        if self._pattern.groups or self._may_be_unassigned.search(text):
+            return [text[slice(*match.span())] for match in self._pattern.finditer(text.translate(self._stand_ins))]
+        return self._pattern.findall(text)
+
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         return array("i", self._read_back(data, self.last_tokens(data))).tobytes()
@@ -184,6 +199,16 @@ class _Memo(dict):
         return value
 
 
+def _newer_characters() -> str:
+    """The letters and digits that `regex` knows but tiktoken, with its older version of Unicode, does not."""
+    pattern = r"[\p{L}\p{N}]"
+    everything = np.arange(0x40000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    ours = regex.findall(pattern, everything)
+    single_bytes = {bytes([value]): value for value in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=pattern + "{1,8}", mergeable_ranks=single_bytes, special_tokens={})
+    return "".join(sorted(set(ours) - set(bytes(probe.encode_ordinary("".join(ours))).decode())))
+
+
 def _id_lists(packed: list[bytes]) -> pa.Array:
     bounds = arrays.bounds_of(np.fromiter(map(len, packed), np.int64)) // 4
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
