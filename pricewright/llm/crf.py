@@ -46,6 +46,8 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, bond: float) -> tupl
 def fit(features: np.ndarray, first: np.ndarray, tags: np.ndarray, l2: float, iterations: int) -> Field:
     """Maximise the penalised likelihood of the tags. Only features seen on a marked token get a weight."""
     known = np.unique(features[:, tags])
+    if not tags.any():
+        return Field(known, np.empty(0), -SCORE_LIMIT, 0.0)
     place = np.searchsorted(known, features)
     kind, token = np.nonzero(np.append(known, np.uint64(0))[place] == features)
     place = place[kind, token]
@@ -63,7 +65,7 @@ def fit(features: np.ndarray, first: np.ndarray, tags: np.ndarray, l2: float, it
         return loss + l2 / 2 * point @ point, gradient + l2 * point
 
     start = np.zeros(len(known) + 2)
-    start[-2] = np.log((tags.sum() + 0.5) / (len(tags) + 50))
+    start[-2] = np.log(tags.mean())
     support = np.append(np.bincount(place, tags[token], len(known)), [tags.sum(), marked_pairs])
     best = _minimise(objective, start, 1 / np.sqrt(support + 1), iterations)
     return Field(known, best[:-2], float(best[-2]), float(best[-1]))
