@@ -37,7 +37,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its identifiers by kind, a digest of their places, and all spans with the disclosing terms."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return _listed(spans, "kind", "start", "end")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -78,7 +78,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged conversations that no longer one continues, as ChatML text with the spans to train on."""
-    return format_chats(read_table(spark, data_dir, "conversations"))
+    chats = format_chats(read_table(spark, data_dir, "conversations"))
+    return chats.withColumn("trained_spans", _listed(F.col("trained_spans"), "start", "end"))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
     scored = fit_toxicity(docs.join(stored(labels).join_side, "doc_id")).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_spans")
+    spans = _listed(F.col("toxic_spans"), "start", "end").alias("toxic_spans")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, spans)
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +118,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """The spans as text: their fields joined by colons, and they by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")
