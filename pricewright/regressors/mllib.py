@@ -5,9 +5,6 @@ from dataclasses import dataclass, field, replace
 from inspect import signature
 
 from pyspark.ml import Estimator, regression
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricewright.errors import SettingsError
 from pricewright.functions.columns import col
@@ -15,15 +12,10 @@ from pricewright.functions.metrics import error_metrics
 from pricewright.models.model import Fit, MLlibModel
 from pricewright.models.preparation import FEATURES
 from pricewright.models.training_set import TrainingSet
-from pricewright.operators.vocabulary import position_of
 from pricewright.regressors.base import Regressor
 from pricewright.session import cached
 from pricewright.sources.scratch import checkpoint_folder
 
-# From this many training rows on, trees are grown on pooled rows.
-POOLED_FROM_ROWS = 1_000_000
-_WEIGHT = "_pooled_rows"
-
 
 @dataclass(frozen=True)
 class MLlib(Regressor):
@@ -43,7 +35,7 @@ class MLlib(Regressor):
             raise SettingsError(f"{self.estimator} has no setting {', '.join(sorted(unknown))}")
 
     def fit(self, data: TrainingSet) -> Fit:
-        return _fit(vars(regression)[self.estimator](**self.settings), data.encoded(), data)
+        return _fit(vars(regression)[self.estimator](**self.settings), data)
 
 
 @dataclass(frozen=True)
@@ -57,17 +49,12 @@ class _Trees(Regressor):
 
     def _grow(self, data: TrainingSet, kind: type[Estimator], **settings) -> Fit:
         settings |= {"maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed}
-        if data.size < POOLED_FROM_ROWS:
-            estimator, rows = kind(minInstancesPerNode=self.min_leaf_rows, **settings), data.encoded()
-        else:
-            estimator = kind(weightCol=_WEIGHT, minWeightFractionPerNode=self.min_leaf_rows / data.size, **settings)
-            rows = _pooled(data, self.max_bins)
-        return replace(_fit(estimator, rows, data), iterations=self.trees)
+        return replace(_fit(kind(minInstancesPerNode=self.min_leaf_rows, **settings), data), iterations=self.trees)
 
 
 @dataclass(frozen=True)
 class RandomForest(_Trees):
-    """The mean of regression trees, each grown on a resample of the rows or, in a large table, of their pools."""
+    """The mean of regression trees, each grown on a resample of the rows."""
 
     name = "random_forest"
 
@@ -88,29 +75,11 @@ class BoostedTrees(_Trees):
         return self._grow(data, regression.GBTRegressor, maxIter=self.trees, stepSize=self.learning_rate)
 
 
-def _fit(estimator: Estimator, encoded: DataFrame, data: TrainingSet) -> Fit:
-    """Fit on the encoded rows, which may be pooled, and measure on the training rows themselves."""
+def _fit(estimator: Estimator, data: TrainingSet) -> Fit:
     # Boosting cuts its lineage only if the context has a checkpoint folder.
-    checkpoint_folder(encoded.sparkSession)
-    target, weights = col(data.layout.target), [name for name in encoded.columns if name == _WEIGHT]
-    with cached(data.preparation.assemble(encoded).select(FEATURES, target.alias("label"), *weights)) as rows:
-        model = MLlibModel(data.preparation, estimator.setFeaturesCol(FEATURES).fit(rows))
-    metrics = error_metrics(col("prediction"), target, "row_count", "mse", "r2_score")
-    return Fit(model, *model.predict(data.encoded()).agg(*metrics).first())
-
-
-def _pooled(data: TrainingSet, bins: int) -> DataFrame:
-    """Encoded rows that share their levels and the quantile bin of every number, as one weighted row of means.
-
-    Trees tell numbers apart only by such bins, and a split's gain in squared error depends only on counts and
-    means. So every row still counts, while the many passes of an ensemble run on a table that stops growing.
-    """
-    layout, rows = data.layout, data.encoded()
-    scores = {f"_score{index}": col(name) for index, name in enumerate(layout.numeric)}
-    bin_names = [f"{name}_bin" for name in scores]
-    if scores:
-        rows = rows.withColumns(scores)
-        discretizer = QuantileDiscretizer(numBuckets=bins, inputCols=list(scores), outputCols=bin_names)
-        rows = discretizer.fit(rows).transform(rows)
-    means = [F.avg(col(name)).alias(name) for name in layout.numbers]
-    return rows.groupBy(*bin_names, *map(position_of, layout.categorical)).agg(*means, F.count("*").alias(_WEIGHT))
+    checkpoint_folder(data.rows.sparkSession)
+    assembled = data.preparation.assemble(data.encoded())
+    with cached(assembled.select(FEATURES, col(data.layout.target).alias("label"))) as rows:
+        fitted = estimator.setFeaturesCol(FEATURES).fit(rows)
+        metrics = error_metrics(col("prediction"), col("label"), "row_count", "mse", "r2_score")
+        return Fit(MLlibModel(data.preparation, fitted), *fitted.transform(rows).agg(*metrics).first())

@@ -11,7 +11,7 @@ from pricewright.analysis import influence
 from pricewright.errors import SettingsError, TooWideError
 from pricewright.operators import vocabulary
 from pricewright.plans import regressors, selection, training_sql
-from pricewright.regressors import mllib, newton
+from pricewright.regressors import newton
 from tests import by_hand, made_up
 from tests.comparing import sql_result
 from tests.made_up import car, frame
@@ -127,10 +127,8 @@ def test_the_bootstrap_depends_on_its_seed_and_not_on_partitioning(spark):
     assert errors(1, seed=42) != pytest.approx(errors(1, seed=43), rel=1e-3)
 
 
-@pytest.mark.parametrize("pooled_from_rows", [mllib.POOLED_FROM_ROWS, 0])
 @pytest.mark.parametrize("query", [regressors.fit_random_forest, regressors.fit_boosted_trees])
-def test_trees_beat_ridge_on_held_out_listings(spark, monkeypatch, sample_dir, query, pooled_from_rows):
-    monkeypatch.setattr(mllib, "POOLED_FROM_ROWS", pooled_from_rows)
+def test_trees_beat_ridge_on_held_out_listings(spark, sample_dir, query):
     by_ridge = sql_result(training_sql.SCORE_LISTINGS, sample_dir).to_pylist()
     ridge = {row["row_id"]: row["prediction"] for row in by_ridge}
     rows = query(spark, sample_dir).collect()
@@ -139,6 +137,13 @@ def test_trees_beat_ridge_on_held_out_listings(spark, monkeypatch, sample_dir, q
     tree_error = sum(abs(row.prediction - row.selling_price) for row in priced)
     assert tree_error <= 0.9 * sum(abs(ridge[row.row_id] - row.selling_price) for row in priced)
 
+    listings = {row["row_id"]: by_hand.comparable(row) for row in by_hand.read_rows(sample_dir, "cars_test")}
+    prices = {(*map(listings[row.row_id].get, CARS.features), row.prediction) for row in rows}
+    assert len(prices) == len({features[:-1] for features in prices}) < len(rows)
+    if query is regressors.fit_random_forest:
+        trained_on = by_hand.problem(by_hand.read_rows(sample_dir, "cars_train")).target
+        assert all(trained_on.min() <= row.prediction <= trained_on.max() for row in rows)
+
 
 def test_the_search_records_every_trial_and_one_winner(spark, sample_dir):
     trials = regressors.search_regressors(spark, sample_dir).collect()
