@@ -1,9 +1,12 @@
 """Spark sessions and session settings."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,9 @@ RECOMMENDED_SETTINGS = COMPILABLE_STAGES | {
 # How many independent Spark jobs, such as those of different folds, may run at once.
 PARALLEL_JOBS = 4
 
+_default_users: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+_defaults_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, the launcher's choice applies."""
@@ -32,15 +38,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of the settings that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Inside the block, apply those of the settings that the user has not chosen.
+
+    Threads share their session, so a setting is applied once and stays until the last block that needs it ends.
+    """
+    with _defaults_lock:
+        users = _default_users.setdefault(spark, Counter())
+        applied = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            if not users[name]:
+                spark.conf.set(name, settings[name])
+            users[name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in applied:
+                users[name] -= 1
+                if not users[name]:
+                    spark.conf.unset(name)
 
 
 @contextmanager

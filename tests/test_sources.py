@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pricewright.analysis.csv_types import infer_types
 from pricewright.errors import SettingsError, StateError
 from pricewright.operators.screening import BROKEN_LINE
+from pricewright.session import session_defaults
 from pricewright.sources import csv_exports, files, stored
 from pricewright.sources.run_log import Run, RunLog, parameter
 from pricewright.sources.scratch import checkpoint_folder, materialize, materialized, scratch_path, short_lived_scratch
@@ -160,3 +161,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_default_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_defaults(spark, {"pricewright.test": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("pricewright.test") == "on"
+    assert spark.conf.get("pricewright.test", None) is None
