@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Relative to the data, a penalty or an eigenvalue below this is indistinguishable from 0.
+# Relative to the largest one, an eigenvalue below this is indistinguishable from 0.
 _NEGLIGIBLE = 1e-12
 
 
@@ -52,15 +52,56 @@ def unpack(triangle: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def solve_symmetric(matrix: np.ndarray, right: np.ndarray, singular: bool = True) -> np.ndarray:
-    """Solve a positive semi-definite system. If it may be `singular`, a least-norm solution is chosen."""
-    diagonal = np.diag(matrix)
-    unit = 1 / np.sqrt(np.where(diagonal > 0, diagonal, 1.0))
-    balanced, target = matrix * np.outer(unit, unit), (right.T * unit).T
-    solved = np.linalg.lstsq(balanced, target, rcond=_NEGLIGIBLE)[0] if singular else np.linalg.solve(balanced, target)
+def solve_symmetric(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a positive semi-definite system. If it is singular, a least-norm solution is chosen."""
+    unit = _unit_scales(matrix)
+    solved = np.linalg.lstsq(matrix * np.outer(unit, unit), (right.T * unit).T, rcond=_NEGLIGIBLE)[0]
     return (solved.T * unit).T
 
 
+def solve_ridge(products: np.ndarray, right: np.ndarray, alpha: float, is_penalised: np.ndarray) -> np.ndarray:
+    """Solve normal equations with `alpha` added to the diagonal of the penalised features.
+
+    Some combinations of features are 0 on every row: a column's indicators add up to the intercept, for one. Only the
+    penalty decides along those, and beside the sums of very many rows it would be rounded away. So they are taken out
+    of the system, and then set to whatever makes the penalty smallest.
+    """
+    if alpha == 0:
+        return solve_symmetric(products, right)
+    unit = _unit_scales(products)
+    values, vectors = np.linalg.eigh(products * np.outer(unit, unit))
+    vanishing = vectors[:, values <= _NEGLIGIBLE * values.max(initial=0)]
+    dependencies = vanishing * unit[:, None]
+    basis, triangle = np.linalg.qr(dependencies * is_penalised[:, None])
+    penalty = alpha * (np.diag(is_penalised) - basis @ basis.T)
+    balanced = (products + penalty) * np.outer(unit, unit)
+    balanced += vanishing @ vanishing.T * (1 + alpha * unit.min(initial=1) ** 2)
+    solved = (np.linalg.solve(balanced, (right.T * unit).T).T * unit).T
+    return solved - dependencies @ np.linalg.solve(triangle, basis.T @ solved)
+
+
+def solve_lasso(
+    matrix: np.ndarray, right: np.ndarray, l1: np.ndarray, start: np.ndarray, settled_at: float, max_sweeps: int
+) -> tuple[np.ndarray, int, bool]:
+    """Minimise w'Mw / 2 - right'w + l1'|w| by coordinate descent (Friedman, Hastie and Tibshirani, 2010).
+
+    Returns w, the sweeps used and whether it settled, which it has once no coordinate's move gains `settled_at`.
+    """
+    weights, curvatures, sweeps, settled = start.copy(), np.diag(matrix), 0, False
+    while not settled and sweeps < max_sweeps:
+        previous, sweeps = weights.copy(), sweeps + 1
+        for index in np.flatnonzero(curvatures > 0):
+            pull = right[index] - matrix[index] @ weights + curvatures[index] * weights[index]
+            weights[index] = (pull - min(max(pull, -l1[index]), l1[index])) / curvatures[index]
+        settled = bool(np.all(curvatures * (weights - previous) ** 2 <= settled_at))
+    return weights, sweeps, settled
+
+
+def _unit_scales(matrix: np.ndarray) -> np.ndarray:
+    diagonal = np.diag(matrix)
+    return 1 / np.sqrt(np.where(diagonal > 0, diagonal, 1.0))
+
+
 @dataclass(frozen=True)
 class Gram:
     """The products of (1, z-scores, indicators, target - offset) with each other, summed over the rows.
@@ -117,27 +158,20 @@ class Gram:
         free = (squares > 0) & ~(is_all_ones & fit_intercept)
         free[0] = fit_intercept
         free[list(excluded)] = False
-        penalised = products + np.diag(np.where(np.arange(len(free)) > 0, alpha, 0.0))
         solution = np.zeros_like(right)
-        solution[free] = solve_symmetric(penalised[free][:, free], right[free], alpha <= _NEGLIGIBLE * self.rows)
+        solution[free] = solve_ridge(products[free][:, free], right[free], alpha, np.flatnonzero(free) > 0)
         return solution
 
     def elastic_net(self, l1: float, l2: float, tolerance: float, max_sweeps: int) -> tuple[np.ndarray, int, bool]:
         """Minimise half the mean squared error plus `l1` times the absolute and `l2` times the squared weights.
 
-        Coordinate descent on the covariances (Friedman, Hastie and Tibshirani, 2010). Returns the
-        coefficients, the sweeps used and whether they settled.
+        Returns the coefficients, the sweeps used and whether they settled.
         """
         means = self.matrix[0, 1:] / self.rows
         covariance = self.matrix[1:, 1:] / self.rows - np.outer(means, means)
-        variances = np.diag(covariance)
-        weights, sweeps, settled = np.zeros(len(means) - 1), 0, False
-        while not settled and sweeps < max_sweeps:
-            previous, sweeps = weights.copy(), sweeps + 1
-            for index in np.flatnonzero(variances[:-1] > 0):
-                pull = covariance[index, -1] - covariance[index, :-1] @ weights + variances[index] * weights[index]
-                weights[index] = (pull - np.clip(pull, -l1, l1)) / (variances[index] + 2 * l2)
-            settled = bool(np.all(variances[:-1] * (weights - previous) ** 2 <= tolerance**2 * variances[-1]))
+        zeros, settled_at = np.zeros(len(means) - 1), tolerance**2 * covariance[-1, -1]
+        penalised = covariance[:-1, :-1] + np.diag(zeros + 2 * l2)
+        weights, sweeps, settled = solve_lasso(penalised, covariance[:-1, -1], zeros + l1, zeros, settled_at, max_sweeps)
         return np.concatenate([[self.target_mean - means[:-1] @ weights], weights]), sweeps, settled
 
     def squared_error(self, coefficients: np.ndarray) -> float:

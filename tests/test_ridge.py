@@ -14,6 +14,7 @@ from pricewright.errors import ColumnValuesError, SchemaError
 from pricewright.models import cells, wide
 from pricewright.models import preparation as preparation_module
 from pricewright.models.evaluation import evaluate, held_out
+from pricewright.models.gram import Gram
 from pricewright.models.per_group import GroupModels
 from pricewright.models.preparation import FEATURES
 from pricewright.operators import vocabulary
@@ -139,6 +140,14 @@ def test_a_group_too_wide_for_one_task_gets_the_same_model(spark, request, tmp_p
     assert_same_rows(wide_prices, prices, 1e-6)
 
 
+def test_a_small_penalty_still_decides_collinear_weights_among_trillions_of_rows(spark):
+    with training_set(frame(spark, made_up.listings(400)), CARS) as data:
+        gram = data.design.gram
+    many, *more = (Gram(gram.matrix * (rows / gram.rows), gram.offset).ridge(1) for rows in (9e11, 2e12, 5e12, 1e16))
+    for weights in more:
+        np.testing.assert_allclose(weights, many, rtol=1e-7)
+
+
 def test_a_worked_example(spark):
     rows = small_table(spark, [(0, 0, 7, 1), (1, 2, 7, 5)], "id int, a int, constant double, y double")
     result = fit(rows, PLAIN, Ridge(alpha=2))
