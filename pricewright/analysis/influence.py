@@ -1,19 +1,31 @@
 """How much a ridge model depends on the particular rows that it was trained on."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewright.functions.columns import col, constant
+from pricewright.functions.columns import col
 from pricewright.models.blocks import Block, BlockRows
 from pricewright.models.cells import COLLECTED_SUMS
-from pricewright.models.gram import Gram, unpack
+from pricewright.models.elimination import Elimination
+from pricewright.models.gram import Gram, solve_ridge, unpack
 from pricewright.models.training_set import TrainingSet
+from pricewright.models.wide import WideDesign
+from pricewright.regressors.linear import noise_level
+from pricewright.regressors.losses import SquaredLoss
+from pricewright.regressors.newton import minimise
+from pricewright.regressors.steps import Penalty, UndampedSearch
+from pricewright.session import side_by_side
+from pricewright.sources.tables import small_table, union_all
+
+# With a vocabulary kept in a table, this many resamples share a pass. Each level carries sums for all of them.
+RESAMPLES_PER_PASS = 52
 
 # The Poisson count, with mean 1, that each uniform 16-bit number stands for.
 _POISSON_COUNTS = np.searchsorted(
@@ -27,24 +39,35 @@ def leave_one_out(data: TrainingSet, alpha: float) -> DataFrame:
     """Each training row's fitted price, its `leverage` and the price predicted by a fit without it.
 
     Removing one row changes the normal equations by a matrix of rank one, so all n refits follow from one small
-    inverse, in one pass without a shuffle.
+    inverse, in one pass. The levels of a wide vocabulary are first eliminated from the equations and from each row.
     """
-    layout, gram = data.layout, data.dense_design("leave-one-out").gram
-    coefficients = gram.ridge(alpha)
-    inverse = gram.solve(np.eye(len(coefficients)), alpha)
+    layout, design, count = data.layout, data.design, data.size
+    if isinstance(design, WideDesign):
+        elimination = Elimination(design, alpha)
+        gram, head, rows = elimination.gram, design.head_positions, elimination.applied_to(data.encoded())
+        extras = {name: F.col(name) for name in ("_explained", "_tail_leverage")}
+    else:
+        gram, head, rows, extras = design.gram, data.head.positions, data.encoded(), {}
+    size = len(gram.matrix) - 1
+    inverse = solve_ridge(gram.matrix[:-1, :-1], np.eye(size), alpha, np.arange(size) > 0)
+    coefficients = inverse @ gram.matrix[:-1, -1]
 
     def diagnose(block: Block) -> dict:
-        prediction = block.features @ coefficients
-        leverage = np.einsum("ij,ij->i", block.features @ inverse, block.features)
-        if gram.rows > 1:
-            without_row = block.target - (block.target - prediction) / (1 - leverage)
-        else:
-            without_row = pa.nulls(1, pa.float64())
-        return dict(zip(schema.names, [block.tag, block.target, prediction, without_row, leverage]))
-
-    results = (layout.target, "prediction", "loo_prediction", "leverage")
-    schema = T.StructType([data.rows.schema[layout.order], *[T.StructField(name, T.DoubleType()) for name in results]])
-    return BlockRows.of(data.encoded(), data.preparation, col(layout.order)).map(diagnose, schema)
+        values, leverage = np.column_stack([block.features, block.target - gram.offset]), 0.0
+        if (explained := block.extras.get("_explained")) is not None:
+            slots, amounts = explained.flatten().flatten()
+            np.subtract.at(values, (explained.value_parent_indices().to_numpy(), slots.to_numpy()), amounts.to_numpy())
+            leverage = block.extras["_tail_leverage"].to_numpy()
+        features, target = values[:, :-1], values[:, -1]
+        residual = target - features @ coefficients
+        leverage = leverage + np.einsum("ij,ij->i", features @ inverse, features)
+        without_row = block.target - residual / (1 - leverage) if count > 1 else pa.nulls(1, pa.float64())
+        results = [block.extras["id"], block.target, block.target - residual, without_row, leverage]
+        return dict(zip(schema.names, results))
+
+    names = (layout.target, "prediction", "loo_prediction", "leverage")
+    schema = T.StructType([data.rows.schema[layout.order], *[T.StructField(name, T.DoubleType()) for name in names]])
+    return BlockRows.of(rows, data.preparation, head, id=col(layout.order), **extras).map(diagnose, schema)
 
 
 def bootstrap(data: TrainingSet, alpha: float, resamples: int, seed: int) -> DataFrame:
@@ -54,26 +77,58 @@ def bootstrap(data: TrainingSet, alpha: float, resamples: int, seed: int) -> Dat
     ever built and one pass sums the normal equations of many. The counts are hashes of the seed and the row's
     order value, so neither partitioning nor retries change them.
     """
-    design = data.dense_design("the bootstrap")
-    size, offset = len(design.gram.matrix), design.gram.offset
-    rows = BlockRows.of(data.encoded(), data.preparation, F.xxhash64(col(data.layout.order), F.lit(seed)))
-
+    spark, draw = data.rows.sparkSession, F.xxhash64(col(data.layout.order), F.lit(seed))
+    refit = _refits_by_level if isinstance(data.design, WideDesign) else _refits
+    heads, tails = refit(data, alpha, resamples, draw)
+
+    first_indicator = len(data.layout.numeric)
+    indexes = [-1, *range(first_indicator), *(first_indicator + position for position in data.head.positions)]
+    spread = small_table(spark, zip(indexes, np.std(heads, axis=0, ddof=1).tolist()), "index bigint, std_error double")
+    if tails:
+        refitted = union_all(tails).select((F.col("position") + first_indicator).alias("index"), F.explode("weights"))
+        spread = spread.union(refitted.groupBy("index").agg(F.stddev_samp("col")))
+    terms = data.design.ridge(alpha).model.terms(spark).withColumn("index", F.coalesce("feature_index", F.lit(-1)))
+    return terms.join(spread, "index").select("term", "weight", "std_error")
+
+
+def _refits(data: TrainingSet, alpha: float, resamples: int, draw: Column) -> tuple[list[np.ndarray], list[DataFrame]]:
+    """Each resample's coefficients, from its Gram matrix."""
+    size, offset, rows = len(data.design.gram.matrix), data.design.gram.offset, data.blocks(draw=draw)
     refits, per_pass = [], max(1, COLLECTED_SUMS // size**2)
     for start in range(0, resamples, per_pass):
         numbers = range(start, min(start + per_pass, resamples))
         triangles = rows.sum(lambda block: _resampled_products(block, offset, numbers)).reshape(len(numbers), -1)
         refits += [Gram(unpack(triangle), offset).ridge(alpha) for triangle in triangles if triangle[0] > 0]
+    return refits, []
+
+
+@dataclass(frozen=True)
+class _ResampledLoss(SquaredLoss):
+    number: int
 
-    spread = constant(np.std(refits, axis=0, ddof=1).tolist(), "array<double>")
-    coefficient = F.coalesce(F.col("feature_index") + 1, F.lit(0)).cast("int")
-    terms = design.ridge(alpha).model.terms(data.rows.sparkSession)
-    return terms.select("term", "weight", F.get(spread, coefficient).alias("std_error"))
+    def counts(self, block: Block) -> np.ndarray:
+        return _poisson_counts(block, range(self.number, self.number + 1))[:, 0]
+
+
+def _refits_by_level(
+    data: TrainingSet, alpha: float, resamples: int, draw: Column
+) -> tuple[list[np.ndarray], list[DataFrame]]:
+    """Each resample's coefficients of the head, and tables of the other levels' weights.
+
+    A refit has converged once it is within a millionth of one row's squared error of its minimum.
+    """
+    rows, start = data.blocks(draw=draw), data.head.gram.ridge(alpha)
+    limits = 1e-6 / data.size, data.size * noise_level(data) ** 2
+    searches = [UndampedSearch(_ResampledLoss(number), Penalty(alpha), start, *limits) for number in range(resamples)]
+    groups = [searches[first : first + RESAMPLES_PER_PASS] for first in range(0, resamples, RESAMPLES_PER_PASS)]
+    tails = side_by_side(data.rows.sparkSession, lambda group: minimise(rows, group, max_passes=100), groups)
+    return [search.best.coefficients for search in searches], tails
 
 
 def _resampled_products(block: Block, offset: float, resamples: range) -> np.ndarray:
     """Each resample's summed products. Rows are taken together by which of their features are not 0."""
     values = np.column_stack([block.features, block.target - offset])
-    counts = _poisson_counts(block.tag.to_numpy().view(np.uint64), resamples)
+    counts = _poisson_counts(block, resamples)
     patterns = pd.DataFrame(np.packbits(values != 0, axis=1))
     sums = np.zeros((values.shape[1], values.shape[1], len(resamples)))
     for rows in patterns.groupby(list(patterns)).indices.values():
@@ -83,8 +138,9 @@ def _resampled_products(block: Block, offset: float, resamples: range) -> np.nda
     return sums[np.triu_indices(len(sums))].T
 
 
-def _poisson_counts(hashes: np.ndarray, resamples: range) -> np.ndarray:
+def _poisson_counts(block: Block, resamples: range) -> np.ndarray:
     """One draw per row and resample, from the SplitMix64 generator seeded with the row's hash."""
+    hashes = block.extras["draw"].to_numpy().view(np.uint64)
     steps = np.array(resamples[::_DRAWS_PER_NUMBER], dtype=np.uint64) + np.uint64(1)
     state = hashes[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -21,8 +21,12 @@ class SettingsError(PricewrightError):
     """A regressor, one of its settings or a session setting is missing or invalid."""
 
 
-class TooWideError(PricewrightError):
-    """A method that needs a dense feature matrix was given too many category levels."""
+class NotConvergedError(PricewrightError):
+    """A fit ran out of iterations, and the caller did not ask to accept it as it is."""
+
+
+class InputError(PricewrightError):
+    """An input folder holds files that cannot be read."""
 
 
 class StateError(PricewrightError):

@@ -1,8 +1,8 @@
-"""Passes that see the encoded rows as dense numpy blocks, one Arrow batch at a time, inside Spark's tasks."""
+"""Passes that see the encoded rows as numpy blocks, one Arrow batch at a time, inside Spark's tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,48 +30,71 @@ def sum_over_batches(rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.n
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows: their `features`, led by a column of ones, their `target` and their `tag`, if they have one."""
+    """Some rows.
+
+    Attributes:
+        features: a column of ones, the z-scores and the indicators of the head's levels.
+        tail: per category, the position of a level that has an indicator outside the head, or else -1.
+        extras: any further columns.
+    """
 
     features: np.ndarray
     target: np.ndarray
-    tag: pa.Array | None = None
+    tail: np.ndarray
+    extras: dict[str, pa.Array]
 
 
 @dataclass(frozen=True)
 class BlockRows:
-    """Encoded rows, cut down to numbers. Indicators travel as positions and are spelt out in the task."""
+    """Encoded rows, cut down to numbers. Levels travel as positions, and only those of the `head` are spelt out.
+
+    `categories` has the name of each column of positions, with the positions of its indicators.
+    """
 
     frame: DataFrame
     scores: int
-    categories: int
-    indicators: int
+    categories: dict[str, range]
+    head: np.ndarray
 
     @classmethod
-    def of(cls, encoded: DataFrame, preparation: Preparation, tag: Column | None = None) -> BlockRows:
-        """From encoded rows with a filled target."""
-        layout = preparation.layout
+    def of(cls, encoded: DataFrame, preparation: Preparation, head: Sequence[int], **extras: Column) -> BlockRows:
+        """From encoded rows with a filled target, and the head's positions in ascending order."""
+        layout, vocabulary = preparation.layout, preparation.vocabulary
         columns = [*map(col, layout.numeric), *map(position_of, layout.categorical), col(layout.target)]
-        columns += [] if tag is None else [tag]
-        frame = encoded.select(*[column.alias(f"c{index}") for index, column in enumerate(columns)])
-        return cls(frame, len(layout.numeric), len(layout.categorical), preparation.vocabulary.width)
+        frame = encoded.select(*columns, *extras.values()).toDF(*[f"c{at}" for at in range(len(columns))], *extras)
+        spans = enumerate((vocabulary.spans[name].positions for name in layout.categorical), len(layout.numeric))
+        categories = {f"c{at}": range(span.start, min(span.stop, vocabulary.width)) for at, span in spans}
+        return cls(frame, len(layout.numeric), categories, np.array(head, dtype=int))
+
+    @property
+    def wide_categories(self) -> dict[str, range]:
+        """The categories that have indicators outside the head."""
+        in_head = {name: np.searchsorted(self.head, [span.start, span.stop]) for name, span in self.categories.items()}
+        return {name: span for name, span in self.categories.items() if np.ptp(in_head[name]) < len(span)}
 
     def map(self, transform: Callable[[Block], dict], schema) -> DataFrame:
         """The columns that `transform` computes from each block."""
-        read = self._reader()
+        read = self.reader()
         return self.frame.mapInArrow(lambda batches: (pa.record_batch(transform(read(b))) for b in batches), schema)
 
     def sum(self, summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The flattened sum of `summarise` over all blocks."""
-        read = self._reader()
+        read = self.reader()
         return sum_over_batches(self.frame, lambda batch: summarise(read(batch)))
 
-    def _reader(self) -> Callable[[pa.RecordBatch], Block]:
-        scores, target, indicators = self.scores, self.scores + self.categories, self.indicators
+    def reader(self) -> Callable[[pa.RecordBatch], Block]:
+        """What turns a batch of these rows, perhaps with further columns, into a block."""
+        scores, target, head = self.scores, self.scores + len(self.categories), self.head
+        ends = np.array([span.stop for span in self.categories.values()], dtype=int)
 
         def read(batch: pa.RecordBatch) -> Block:
-            values = [column.to_numpy() for column in batch.columns[: target + 1]]
+            columns = dict(zip(batch.schema.names, batch.columns))
+            values = [columns.pop(f"c{at}").to_numpy() for at in range(target + 1)]
             positions = np.array(values[scores:target], dtype=int).reshape(-1, len(batch)).T
-            features = [np.ones(len(batch)), *values[:scores], indicator_matrix(positions, indicators)]
-            return Block(np.column_stack(features), values[target], *batch.columns[target + 1 :])
+            slots = np.searchsorted(head, positions)
+            in_head = np.append(head, -1)[slots] == positions
+            indicators = indicator_matrix(np.where(in_head, slots, len(head)), len(head))
+            features = np.column_stack([np.ones(len(batch)), *values[:scores], indicators])
+            return Block(features, values[target], np.where(in_head | (positions >= ends), -1, positions), columns)
 
         return read

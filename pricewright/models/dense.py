@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -39,7 +39,12 @@ class DenseDesign:
         return cls(preparation, Gram.of_cells(cells.sums, positions, vocabulary.width, scaling_of(preparation)))
 
     def ridge(
-        self, alpha: float, fit_intercept: bool = True, without: str | None = None, tolerance: float = 0.0
+        self,
+        alpha: float,
+        fit_intercept: bool = True,
+        without: str | None = None,
+        tolerance: float = 0.0,
+        max_iterations: int = 1,
     ) -> Fit:
         """Fit ridge, optionally `without` one input column. The solution is direct, so it meets any tolerance."""
         columns = [*self.preparation.layout.numeric, *(name for name, _ in self.preparation.vocabulary.entries)]
@@ -47,13 +52,4 @@ class DenseDesign:
         coefficients = self.gram.ridge(alpha, fit_intercept, excluded)
         error = self.gram.squared_error(coefficients)
         objective = error + alpha * float(coefficients[1:] @ coefficients[1:])
-        return Fit(self.model(coefficients), *self.gram.quality(error), objective)
-
-    def model(self, coefficients: np.ndarray, log_link: bool = False) -> LinearModel:
-        """The model with these coefficients."""
-        numeric = self.preparation.layout.numeric
-        intercept, *weights = coefficients.tolist()
-        vocabulary = self.preparation.vocabulary.weighted(weights[len(numeric) :])
-        return LinearModel(
-            replace(self.preparation, vocabulary=vocabulary), intercept, dict(zip(numeric, weights)), log_link
-        )
+        return Fit(LinearModel.of(self.preparation, coefficients), *self.gram.quality(error), objective)

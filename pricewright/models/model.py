@@ -1,8 +1,10 @@
 """Fitted models: a preparation together with what predicts from its features."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import col
 from pricewright.models.preparation import FEATURES, Preparation
 from pricewright.operators.screening import FAULTY_COLUMN, REASON, raw, sound_rows
-from pricewright.operators.vocabulary import position_of, weight_of
+from pricewright.operators.vocabulary import InlineVocabulary, position_of, weight_of
 from pricewright.sources.tables import small_table
 
 
@@ -20,6 +22,11 @@ class Model(ABC):
 
     preparation: Preparation
 
+    @property
+    def reads_tables(self) -> bool:
+        """Whether part of the model is a table, which lasts only as long as the folder that it is in."""
+        return not isinstance(self.preparation.vocabulary, InlineVocabulary)
+
     @abstractmethod
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add `prediction` to encoded rows; it is null where a level is unknown."""
@@ -54,6 +61,32 @@ class LinearModel(Model):
     weights: dict[str, float]
     log_link: bool = False
 
+    @classmethod
+    def of(
+        cls,
+        preparation: Preparation,
+        coefficients: np.ndarray,
+        head: Sequence[int] = (),
+        tail: DataFrame | None = None,
+        log_link: bool = False,
+    ) -> "LinearModel":
+        """From the coefficients of intercept, z-scores and indicators.
+
+        With a vocabulary kept in a table, those are the indicators at the positions in `head`, and `tail` has the
+        `position` and `weight` of other levels. Any level left over weighs 0.
+        """
+        numeric, vocabulary = preparation.layout.numeric, preparation.vocabulary
+        intercept, *weights = coefficients.tolist()
+        if isinstance(vocabulary, InlineVocabulary):
+            vocabulary = vocabulary.weighted(weights[len(numeric) :])
+        else:
+            spark, schema = vocabulary.frame.sparkSession, "position bigint, weight double"
+            known = small_table(spark, zip(head, weights[len(numeric) :]), schema)
+            known = known if tail is None else known.union(tail.select("position", "weight"))
+            frame = vocabulary.frame.drop("weight").join(known, "position", "left").fillna(0.0, "weight")
+            vocabulary = replace(vocabulary, frame=frame)
+        return cls(replace(preparation, vocabulary=vocabulary), intercept, dict(zip(numeric, weights)), log_link)
+
     def effects(self) -> dict[str, Column]:
         """What each input column of an encoded row adds to the intercept."""
         numeric = {name: col(name) * weight for name, weight in self.weights.items()}

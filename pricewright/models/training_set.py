@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricewright.errors import ColumnValuesError, TooWideError
+from pricewright.errors import ColumnValuesError
 from pricewright.functions.columns import col, cols, finite, row_hash
 from pricewright.layout import Layout
 from pricewright.models import cells
-from pricewright.models.dense import DenseDesign
-from pricewright.models.gram import Scaling, unpack
+from pricewright.models.blocks import BlockRows
+from pricewright.models.dense import DenseDesign, scaling_of
+from pricewright.models.gram import Gram, Scaling, unpack
 from pricewright.models.preparation import Preparation, filled
 from pricewright.models.shared_cells import SharedCells
 from pricewright.models.wide import WideDesign, design_by_level
@@ -29,6 +32,19 @@ from pricewright.sources.scratch import materialize, materialized
 
 Design = DenseDesign | WideDesign
 
+# Of a vocabulary kept in a table, iterative fits give this many levels a place in their dense Hessian.
+FREQUENT_LEVELS = 20
+
+
+class Head(NamedTuple):
+    """The levels that iterative fits treat as dense features, and the sums that give those fits their start.
+
+    For a vocabulary kept in a table, `gram` covers the numbers alone, so that all levels start at 0.
+    """
+
+    positions: Sequence[int]
+    gram: Gram
+
 
 class TrainingSet:
     """Deduplicated, parsed and sound rows, not yet filled. Statistics are fitted when first asked for."""
@@ -79,15 +95,28 @@ class TrainingSet:
             return DenseDesign.of_cells(self._cells, self.preparation)
         return design_by_level(cells.row_sums(self.distances(), self.layout), self._totals, self.preparation)
 
-    def dense_design(self, method: str) -> DenseDesign:
-        """The design, for a method that cannot work on a vocabulary kept in a table."""
-        if not isinstance(self.vocabulary, InlineVocabulary):
-            widest = max(self.vocabulary.spans, key=lambda name: self.vocabulary.spans[name].count)
-            raise TooWideError(
-                f"{method} cannot handle {self.vocabulary.width} indicators; "
-                f"drop column '{widest}', or use ridge or a regressor of MLlib"
-            )
-        return self.design
+    @cached_property
+    def head(self) -> Head:
+        """All levels if they are few, and otherwise the most frequent ones."""
+        if isinstance(self.preparation.vocabulary, InlineVocabulary):
+            return Head(range(self.vocabulary.width), self.design.gram)
+        with_indicator = self.vocabulary.frame.where(F.col("position") < self.vocabulary.width)
+        frequent = with_indicator.orderBy(F.desc("row_count"), "position").limit(FREQUENT_LEVELS).collect()
+        no_sums, no_pairs = np.zeros((len(frequent), len(self.layout.numbers) + 1)), np.zeros((len(frequent),) * 2)
+        gram = Gram.of_blocks(self._totals, no_sums, no_pairs, scaling_of(self.preparation))
+        return Head(sorted(level.position for level in frequent), gram)
+
+    @cached_property
+    def positive_targets(self) -> tuple[int, float | None, float | None]:
+        """Count, mean and population variance of the filled targets above 0."""
+        name = self.layout.target
+        target = col(name)
+        moments = F.count("*"), F.avg(target), F.var_pop(target - self.origins[name])
+        return tuple(self.filled().where(target > 0).agg(*moments).first())
+
+    def blocks(self, **extras: Column) -> BlockRows:
+        """The encoded rows for passes in numpy, with any further columns."""
+        return BlockRows.of(self.encoded(), self.preparation, self.head.positions, **extras)
 
     def filled(self) -> DataFrame:
         """The rows with their numeric features and their target filled."""
@@ -169,20 +198,19 @@ class InputSummary:
 class ScreenedSet(TrainingSet):
     """A training set that also knows which input rows did not make it."""
 
-    def __init__(self, firsts: DataFrame, layout: Layout):
-        super().__init__(firsts.where("_is_sound").drop("_is_sound", "_refusal", COPIES), layout)
+    def __init__(self, firsts: DataFrame, layout: Layout, totals: Observation):
+        super().__init__(firsts.where("_is_sound").drop("_is_sound", "_refusal"), layout)
         self._firsts = firsts
+        self._input_totals = totals
 
     def rejected(self) -> DataFrame:
         """The first occurrences that cannot be trained on, laid out for a quarantine."""
         return self._firsts.where(~F.col("_is_sound")).select("_refusal.*")
 
     def summary(self) -> InputSummary:
-        """Count the input rows and digest those that were kept, in one pass."""
-        values = row_hash(cols([*self.layout.features, self.layout.target]))
-        checksum = F.sum(F.when(col("_is_sound"), values.cast("decimal(38,0)")))
-        totals = F.md5(checksum.cast("string")), F.zeroifnull(F.sum(COPIES)), F.count("*"), F.count_if("_is_sound")
-        digest, rows, firsts, sound = self._firsts.agg(*totals).first()
+        """What was counted and digested while the rows were screened."""
+        checksum, rows, firsts, sound = map(self._input_totals.get.get, ("checksum", "rows", "firsts", "sound"))
+        digest = hashlib.md5(str(checksum).encode()).hexdigest()
         return InputSummary(digest, len(self.layout.columns), rows, rows - firsts, firsts - sound, sound)
 
 
@@ -194,15 +222,15 @@ def training_set(rows: DataFrame, layout: Layout) -> Iterator[ScreenedSet]:
     result goes to shared storage as Parquet, which takes a fraction of the room of a cache and outlives any
     executor; the passes that follow read only the columns they need and exchange sums.
     """
-    firsts, layout = _screened_firsts(rows, layout)
+    firsts, layout, totals = _screened_firsts(rows, layout)
     with materialized(firsts) as stored:
-        yield ScreenedSet(stored, layout)
+        yield ScreenedSet(stored, layout, totals)
 
 
 def lasting_training_set(rows: DataFrame, layout: Layout) -> ScreenedSet:
     """Like `training_set`, but kept until the application ends, for results that read its rows lazily."""
-    firsts, layout = _screened_firsts(rows, layout)
-    return ScreenedSet(materialize(firsts), layout)
+    firsts, layout, totals = _screened_firsts(rows, layout)
+    return ScreenedSet(materialize(firsts), layout, totals)
 
 
 def design_of_cells(summed: DataFrame, preparation: Preparation) -> Design:
@@ -214,7 +242,7 @@ def design_of_cells(summed: DataFrame, preparation: Preparation) -> Design:
     return design_by_level(summed, np.array(totals), preparation)
 
 
-def _screened_firsts(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Layout]:
+def _screened_firsts(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Layout, Observation]:
     layout = layout.resolve(rows.drop(BROKEN_LINE).schema)
     firsts = screen(keep_first(rows, layout.order, ignore=[layout.target]), layout).select(
         *cols([layout.order, *layout.features]),
@@ -223,4 +251,12 @@ def _screened_firsts(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Layout
         F.isnull(REASON).alias("_is_sound"),
         verdict_refusal([raw(layout, name) for name in rows.columns]).alias("_refusal"),
     )
-    return firsts, layout
+    values, totals = row_hash(cols([*layout.features, layout.target])), Observation()
+    observed = firsts.observe(
+        totals,
+        F.sum(F.when(col("_is_sound"), values.cast("decimal(38,0)"))).cast("string").alias("checksum"),
+        F.zeroifnull(F.sum(COPIES)).alias("rows"),
+        F.count("*").alias("firsts"),
+        F.count_if("_is_sound").alias("sound"),
+    )
+    return observed.drop(COPIES), layout, totals

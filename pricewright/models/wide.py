@@ -9,7 +9,7 @@ vocabulary is ever collected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
 
@@ -26,11 +26,10 @@ from pricewright.models.preparation import Preparation
 from pricewright.operators.skew import lookup
 from pricewright.operators.vocabulary import InlineVocabulary, Span, position_of
 from pricewright.session import side_by_side
-from pricewright.sources.scratch import materialize
+from pricewright.sources.scratch import Succession, materialize
 from pricewright.sources.tables import small_table
 
 HEAD_LEVELS = 512
-MAX_ITERATIONS = 200
 # What a position and one number take in a broadcast hash table.
 _BYTES_PER_LEVEL = 64
 
@@ -89,7 +88,12 @@ class WideDesign:
     links: DataFrame
 
     def ridge(
-        self, alpha: float, fit_intercept: bool = True, without: str | None = None, tolerance: float = 1e-16
+        self,
+        alpha: float,
+        fit_intercept: bool = True,
+        without: str | None = None,
+        tolerance: float = 1e-16,
+        max_iterations: int = 200,
     ) -> Fit:
         """Fit ridge, optionally `without` one input column.
 
@@ -104,54 +108,48 @@ class WideDesign:
 
         head = self.gram.ridge(*settings)
         objective = self.gram.squared_error(head) + alpha * float(head[1:] @ head[1:])
-        state = self.tail.where(~F.col("position").between(left_out.start, left_out.stop - 1)).withColumns(
-            {
-                "residual": F.col("target") - _coupled(np.concatenate([[head[0] - self.gram.offset], head[1:]])),
-                **dict.fromkeys(["weight", "direction", "image"], F.lit(0.0)),
-            }
-        )
+        residual = F.col("target") - _coupled(np.concatenate([[head[0] - self.gram.offset], head[1:]]))
+        zeros = [F.lit(0.0).alias(name) for name in ("weight", "direction", "image")]
+        included = self.tail.where(~F.col("position").between(left_out.start, left_out.stop - 1))
+        state = included.select("position", "rows", residual.alias("residual"), *zeros)
+        states = Succession(state.sparkSession)
         head_direction, previous_progress, previous_length = np.zeros_like(head), np.inf, 1.0
-        for iterations in range(MAX_ITERATIONS + 1):
-            state = self._with_step(state, alpha)
-            totals = _totals(state, len(head))
+        for iterations in range(max_iterations + 1):
+            state = states.replace(self._with_step(state, alpha))
+            # The couplings never change, so they stay where they are and the few numbers of the state go to them.
+            coupled = lookup(self.tail.select("position", "couplings"), state, ["position"], "inner", 3 * self._bytes)
+            totals = _totals(coupled, len(head))
             converged = totals.residual_squared <= tolerance * (alpha or 1.0) * max(objective, tolerance)
-            if converged or iterations == MAX_ITERATIONS:
+            if converged or iterations == max_iterations:
                 break
             head_step = self.gram.solve(totals.pull_on_head, *settings)
             progress, momentum = totals.residual_step, totals.residual_step / previous_progress
             curvature = progress + totals.step_linked - float(totals.pull_on_head @ head_step)
             length = progress / (curvature - momentum * progress / previous_length)
-            state = _advance(state, head_step, momentum, length)
+            state = _advance(coupled, head_step, momentum, length).drop("couplings")
             head_direction = head_step + momentum * head_direction
             head = head - length * head_direction
             objective -= length * progress
             previous_progress, previous_length = progress, length
 
         error = max(objective - alpha * (float(head[1:] @ head[1:]) + totals.weight_squared), 0.0)
-        return Fit(self._model(head, state), *self.gram.quality(error), objective, iterations, converged)
+        model = LinearModel.of(self.preparation, head, self.head_positions, state)
+        return Fit(model, *self.gram.quality(error), objective, iterations, converged)
+
+    @property
+    def _bytes(self) -> int:
+        return self.preparation.vocabulary.width * _BYTES_PER_LEVEL
 
     def _with_step(self, state: DataFrame, alpha: float) -> DataFrame:
         """Add each level's preconditioned residual, `step`, and the steps of its neighbours, `linked`."""
         stepped = state.drop("linked").withColumn("step", F.col("residual") / (F.col("rows") + alpha))
         steps = stepped.select(F.col("position").alias("other"), "step")
-        size = self.preparation.vocabulary.width * _BYTES_PER_LEVEL
         linked = (
-            lookup(self.links, steps, ["other"], "inner", size)
+            lookup(self.links, steps, ["other"], "inner", self._bytes)
             .groupBy("position")
             .agg(F.sum(F.col("rows") * F.col("step")).alias("linked"))
         )
-        return materialize(stepped.join(linked, "position", "left").fillna(0.0, "linked"))
-
-    def _model(self, head: np.ndarray, state: DataFrame) -> LinearModel:
-        numeric, vocabulary = self.preparation.layout.numeric, self.preparation.vocabulary
-        intercept, *weights = head.tolist()
-        head_weights = small_table(
-            state.sparkSession, zip(self.head_positions, weights[len(numeric) :]), "position bigint, weight double"
-        )
-        level_weights = state.select("position", "weight").unionByName(head_weights)
-        frame = vocabulary.frame.drop("weight").join(level_weights, "position", "left").fillna(0.0, "weight")
-        preparation = replace(self.preparation, vocabulary=replace(vocabulary, frame=frame))
-        return LinearModel(preparation, intercept, dict(zip(numeric, weights)))
+        return stepped.join(linked, "position", "left").fillna(0.0, "linked")
 
 
 def _sum_by_level(cells: DataFrame, preparation: Preparation) -> tuple[DataFrame, DataFrame]:

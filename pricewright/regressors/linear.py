@@ -1,24 +1,25 @@
-"""Linear regressors. All of them leave the intercept unpenalised."""
+"""Linear regressors. All of them take any number of levels and leave the intercept unpenalised."""
 
 from __future__ import annotations
 
 import math
+from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from pricewright.errors import ColumnValuesError, SettingsError
 from pricewright.functions.columns import col
-from pricewright.models.blocks import BlockRows
-from pricewright.models.dense import DenseDesign
 from pricewright.models.gram import r2_of
-from pricewright.models.model import Fit
+from pricewright.models.model import Fit, LinearModel
 from pricewright.models.training_set import TrainingSet
+from pricewright.operators.vocabulary import InlineVocabulary
 from pricewright.regressors.base import Regressor
-from pricewright.regressors.losses import GammaLoss, HuberLoss, PinballLoss
-from pricewright.regressors.newton import Search, minimise
+from pricewright.regressors.losses import GammaLoss, HuberLoss, PinballLoss, SquaredLoss
+from pricewright.regressors.newton import minimise
+from pricewright.regressors.steps import Penalty, Search
 
 # The ridge penalty of the standard price model. It is not scaled by the number of rows.
 DEFAULT_ALPHA = 506.0
@@ -29,20 +30,21 @@ _NOISE = 1e-9
 
 @dataclass(frozen=True)
 class Ridge(Regressor):
-    """Summed squared error plus `alpha` times the squared weights, for any number of levels.
+    """Summed squared error plus `alpha` times the squared weights.
 
-    `tolerance`, the allowed relative excess of the objective, matters only where the vocabulary is too wide
-    for a direct solution.
+    `tolerance`, the allowed relative excess of the objective, and `max_iterations` matter only where the vocabulary
+    is too wide for a direct solution.
     """
 
     name = "ridge"
-    positive = ("tolerance",)
+    positive = ("tolerance", "max_iterations")
     alpha: float = DEFAULT_ALPHA
     fit_intercept: bool = True
     tolerance: float = 1e-16
+    max_iterations: int = 200
 
     def fit(self, data: TrainingSet) -> Fit:
-        return data.design.ridge(self.alpha, self.fit_intercept, tolerance=self.tolerance)
+        return data.design.ridge(self.alpha, self.fit_intercept, None, self.tolerance, self.max_iterations)
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,45 @@ class LeastSquares(Regressor):
     """Squared error alone. Indicators are collinear, so one of many equally good solutions is returned."""
 
     name = "least_squares"
+    positive = ("max_iterations",)
     fit_intercept: bool = True
+    max_iterations: int = 200
 
     def fit(self, data: TrainingSet) -> Fit:
-        return data.design.ridge(0.0, self.fit_intercept)
+        return data.design.ridge(0.0, self.fit_intercept, max_iterations=self.max_iterations)
+
+
+class NewtonRegressor(Regressor):
+    """A regressor that is fitted in at most `max_iterations` passes over the rows."""
+
+    @abstractmethod
+    def search(self, data: TrainingSet) -> Search:
+        """What is to be minimised, and from where."""
+
+    def restated(self, fit: Fit, data: TrainingSet) -> Fit:
+        """The fit in this family's own terms, given it with the summed objective and the errors of all rows."""
+        return fit
+
+    def fit(self, data: TrainingSet) -> Fit:
+        return self.fit_together([self], data)[0]
+
+    @staticmethod
+    def fit_together(regressors: Sequence[NewtonRegressor], data: TrainingSet) -> list[Fit]:
+        """Fit several robust, gamma or quantile models in the same passes over the rows."""
+        searches = [regressor.search(data) for regressor in regressors]
+        tail = minimise(data.blocks(), searches, max(regressor.max_iterations for regressor in regressors))
+        fits = []
+        for index, (regressor, search) in enumerate(zip(regressors, searches)):
+            own_tail = None if tail is None else tail.withColumn("weight", F.get("weights", index))
+            model = LinearModel.of(data.preparation, search.best.coefficients, data.head.positions, own_tail)
+            quality = data.head.gram.quality(search.best.squared_error)
+            fit = Fit(model, *quality, search.best.objective, search.passes, search.converged)
+            fits.append(regressor.restated(fit, data))
+        return fits
 
 
 @dataclass(frozen=True)
-class ElasticNet(Regressor):
+class ElasticNet(NewtonRegressor):
     """Half the mean squared error plus `l1` times the absolute and `l2` times the squared weights."""
 
     name = "elastic_net"
@@ -68,16 +101,27 @@ class ElasticNet(Regressor):
     max_iterations: int = 20_000
 
     def fit(self, data: TrainingSet) -> Fit:
-        design = data.dense_design(self.name)
-        coefficients, sweeps, settled = design.gram.elastic_net(self.l1, self.l2, self.tolerance, self.max_iterations)
-        rows, mse, r2_score = design.gram.quality(design.gram.squared_error(coefficients))
+        if not isinstance(data.preparation.vocabulary, InlineVocabulary):
+            return super().fit(data)
+        # With few levels, the Gram matrix already holds all that further passes could sum.
+        gram = data.head.gram
+        coefficients, sweeps, settled = gram.elastic_net(self.l1, self.l2, self.tolerance, self.max_iterations)
+        rows, mse, r2_score = gram.quality(gram.squared_error(coefficients))
         weights = coefficients[1:]
         objective = float(mse / 2 + self.l1 * np.abs(weights).sum() + self.l2 * weights @ weights)
-        return Fit(design.model(coefficients), rows, mse, r2_score, objective, sweeps, settled)
+        return Fit(LinearModel.of(data.preparation, coefficients), rows, mse, r2_score, objective, sweeps, settled)
+
+    def search(self, data: TrainingSet) -> Search:
+        penalty = Penalty(l2=2 * data.size * self.l2, l1=2 * data.size * self.l1)
+        start = data.head.gram.ridge(penalty.l2)
+        return Search(SquaredLoss(), penalty, start, self.tolerance, data.size * noise_level(data) ** 2)
+
+    def restated(self, fit: Fit, data: TrainingSet) -> Fit:
+        return replace(fit, objective=fit.objective / (2 * data.size))
 
 
 @dataclass(frozen=True)
-class Huber(Regressor):
+class Huber(NewtonRegressor):
     """Like ridge, but an error beyond `threshold` counts linearly, so wrong prices cannot pull far."""
 
     name = "huber"
@@ -87,17 +131,13 @@ class Huber(Regressor):
     tolerance: float = 1e-7
     max_iterations: int = 100
 
-    def fit(self, data: TrainingSet) -> Fit:
-        design = data.dense_design(self.name)
-        negligible = data.size * _noise(design) ** 2
-        start = design.gram.ridge(self.alpha)
-        search = Search(HuberLoss(self.threshold), self.alpha, start, self.tolerance, negligible)
-        minimise(BlockRows.of(data.encoded(), data.preparation), data.size, [search], self.max_iterations)
-        return _searched_fit(design, search, search.best.objective)
+    def search(self, data: TrainingSet) -> Search:
+        start, negligible = data.head.gram.ridge(self.alpha), data.size * noise_level(data) ** 2
+        return Search(HuberLoss(self.threshold), Penalty(self.alpha), start, self.tolerance, negligible)
 
 
 @dataclass(frozen=True)
-class Gamma(Regressor):
+class Gamma(NewtonRegressor):
     """A multiplicative model: half the mean gamma deviance plus `l2` times the squared weights.
 
     It is fitted on the rows with a positive target, and its predictions are positive.
@@ -109,23 +149,21 @@ class Gamma(Regressor):
     tolerance: float = 1e-6
     max_iterations: int = 100
 
-    def fit(self, data: TrainingSet) -> Fit:
-        design, target = data.dense_design(self.name), col(data.layout.target)
-        positive = data.encoded().where(target > 0)
-        rows, mean, variance = positive.agg(F.count("*"), F.avg(target), F.var_pop(target - design.gram.offset)).first()
+    def search(self, data: TrainingSet) -> Search:
+        rows, mean, _ = data.positive_targets
         if rows == 0:
             raise ColumnValuesError(f"no training row has a positive '{data.layout.target}'")
-        start = np.concatenate([[math.log(mean)], np.zeros(data.preparation.width)])
-        search = Search(GammaLoss(), self.l2 * rows, start, self.tolerance, negligible=rows * 1e-14)
-        minimise(BlockRows.of(positive, data.preparation), rows, [search], self.max_iterations)
-        best = search.best
-        mse = best.squared_error / rows
-        model = design.model(best.coefficients, log_link=True)
-        return Fit(model, rows, mse, r2_of(rows, mse, variance), best.objective / rows, search.passes, search.converged)
+        start = np.append(math.log(mean), np.zeros(len(data.layout.numeric) + len(data.head.positions)))
+        return Search(GammaLoss(), Penalty(self.l2 * rows), start, self.tolerance, negligible=rows * 1e-14)
+
+    def restated(self, fit: Fit, data: TrainingSet) -> Fit:
+        rows, _, variance = data.positive_targets
+        mse, model = fit.mse * data.size / rows, replace(fit.model, log_link=True)
+        return Fit(model, rows, mse, r2_of(rows, mse, variance), fit.objective / rows, fit.iterations, fit.converged)
 
 
 @dataclass(frozen=True)
-class Quantile(Regressor):
+class Quantile(NewtonRegressor):
     """The linear model, without a penalty, that `percentile` percent of the targets lie below."""
 
     name = "quantile"
@@ -139,28 +177,16 @@ class Quantile(Regressor):
         if self.percentile >= 100:
             raise SettingsError(f"{self.name}: percentile is out of range: {self.percentile}")
 
-    def fit(self, data: TrainingSet) -> Fit:
-        return self.fit_together([self], data)[0]
-
-    @classmethod
-    def fit_together(cls, regressors: Sequence[Quantile], data: TrainingSet) -> list[Fit]:
-        """Fit several percentiles in the same passes over the rows."""
-        design = data.dense_design(cls.name)
-        rows, noise, start = data.size, _noise(design), design.gram.ridge(0.0)
-        bandwidth = max(math.sqrt(design.gram.squared_error(start) / rows) / 8, noise)
-        searches = [
-            Search(PinballLoss(each.percentile / 100, bandwidth), 0.0, start, each.tolerance, rows * noise)
-            for each in regressors
-        ]
-        max_passes = max(each.max_iterations for each in regressors)
-        minimise(BlockRows.of(data.encoded(), data.preparation), rows, searches, max_passes)
-        return [_searched_fit(design, search, search.best.objective / rows) for search in searches]
-
+    def search(self, data: TrainingSet) -> Search:
+        gram, noise = data.head.gram, noise_level(data)
+        start = gram.ridge(0.0)
+        bandwidth = max(math.sqrt(gram.squared_error(start) / data.size) / 8, noise)
+        return Search(PinballLoss(self.percentile / 100, bandwidth), Penalty(), start, self.tolerance, data.size * noise)
 
-def _noise(design: DenseDesign) -> float:
-    return _NOISE * (abs(design.gram.target_mean) or 1.0)
+    def restated(self, fit: Fit, data: TrainingSet) -> Fit:
+        return replace(fit, objective=fit.objective / data.size)
 
 
-def _searched_fit(design: DenseDesign, search: Search, objective: float) -> Fit:
-    quality = design.gram.quality(search.best.squared_error)
-    return Fit(design.model(search.best.coefficients), *quality, objective, search.passes, search.converged)
+def noise_level(data: TrainingSet) -> float:
+    """The error below which a prediction counts as exact."""
+    return _NOISE * (abs(data.head.gram.target_mean) or 1.0)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 import numpy as np
 
+from pricewright.models.blocks import Block
+
 
 @dataclass(frozen=True)
 class RowTerms:
@@ -13,7 +16,7 @@ class RowTerms:
 
     Attributes:
         smooth: the loss that is differentiated; the same as `loss` unless that has a kink.
-        cautious: a larger curvature, under which a step does not overshoot.
+        curvatures: the true one and, unless that is constant, a larger one under which a step does not overshoot.
         slack: how much of the distance to the true minimum the smoothing may hide.
     """
 
@@ -21,34 +24,55 @@ class RowTerms:
     loss: np.ndarray
     smooth: np.ndarray
     slope: np.ndarray
-    curvature: np.ndarray
-    cautious: np.ndarray
+    curvatures: tuple[np.ndarray, ...]
     slack: np.ndarray | float = 0.0
 
 
+class Loss(Protocol):
+    """A loss that is summed over rows."""
+
+    def terms(self, block: Block, predictor: np.ndarray) -> RowTerms:
+        """The loss on each row of the block at these values of the linear predictor."""
+
+
+@dataclass(frozen=True)
+class SquaredLoss:
+    """Squared error."""
+
+    def counts(self, block: Block) -> np.ndarray:
+        """How often each row counts."""
+        return np.ones(len(block.target))
+
+    def terms(self, block: Block, predictor: np.ndarray) -> RowTerms:
+        error, counts = predictor - block.target, self.counts(block)
+        loss = counts * error * error
+        return RowTerms(error, loss, loss, 2.0 * counts * error, (2.0 * counts,))
+
+
 @dataclass(frozen=True)
 class HuberLoss:
     """Squared error up to `threshold`, and linear beyond it."""
 
     threshold: float
 
-    def terms(self, target: np.ndarray, predictor: np.ndarray) -> RowTerms:
-        error = predictor - target
+    def terms(self, block: Block, predictor: np.ndarray) -> RowTerms:
+        error = predictor - block.target
         clipped = np.clip(error, -self.threshold, self.threshold)
         loss = clipped * (2 * error - clipped)
         cautious = 2 * self.threshold / np.maximum(np.abs(error), self.threshold)
-        return RowTerms(error, loss, loss, 2 * clipped, 2.0 * (clipped == error), cautious)
+        return RowTerms(error, loss, loss, 2 * clipped, (2.0 * (clipped == error), cautious))
 
 
 @dataclass(frozen=True)
 class GammaLoss:
-    """Half the gamma deviance of a positive target, with the predictor as the logarithm of its mean."""
+    """Half the gamma deviance, with the predictor as the logarithm of the mean. Only positive targets count."""
 
-    def terms(self, target: np.ndarray, predictor: np.ndarray) -> RowTerms:
-        log_ratio = np.log(target) - predictor
-        ratio = np.exp(log_ratio)
+    def terms(self, block: Block, predictor: np.ndarray) -> RowTerms:
+        counts = block.target > 0
+        log_ratio = np.where(counts, np.log(np.where(counts, block.target, 1.0)) - predictor, 0.0)
+        ratio, error = np.exp(log_ratio), np.where(counts, np.exp(predictor) - block.target, 0.0)
         loss = ratio - log_ratio - 1
-        return RowTerms(np.exp(predictor) - target, loss, loss, 1 - ratio, ratio, np.maximum(ratio, 1.0))
+        return RowTerms(error, loss, loss, 1 - ratio, (ratio * counts, np.maximum(ratio, 1.0) * counts))
 
 
 @dataclass(frozen=True)
@@ -58,8 +82,8 @@ class PinballLoss:
     quantile: float
     bandwidth: float
 
-    def terms(self, target: np.ndarray, predictor: np.ndarray) -> RowTerms:
-        error = predictor - target
+    def terms(self, block: Block, predictor: np.ndarray) -> RowTerms:
+        error = predictor - block.target
         size, softened = np.abs(error), np.sqrt(error * error + self.bandwidth**2)
         tilt, cautious = 0.5 - self.quantile, 0.5 / softened
         return RowTerms(
@@ -67,8 +91,7 @@ class PinballLoss:
             loss=tilt * error + size / 2,
             smooth=tilt * error + softened / 2,
             slope=tilt + error * cautious,
-            curvature=cautious * (self.bandwidth / softened) ** 2,
-            cautious=cautious,
+            curvatures=(cautious * (self.bandwidth / softened) ** 2, cautious),
             # The duality gap of the exact problem at the minimum of the smooth one.
             slack=size * (0.5 - size * cautious),
         )
@@ -76,6 +99,3 @@ class PinballLoss:
     def sharpened(self, factor: float) -> PinballLoss:
         """The same loss with less smoothing."""
         return replace(self, bandwidth=self.bandwidth * factor)
-
-
-Loss = HuberLoss | GammaLoss | PinballLoss

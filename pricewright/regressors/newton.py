@@ -1,151 +1,72 @@
-"""Damped Newton minimisation of a convex loss over distributed rows.
+"""Damped Newton minimisation of a convex loss over distributed rows, with any number of levels.
 
-A pass over the data costs far more than the arithmetic in it. So each pass sums value, gradient and Hessian
-at several trial points, for several problems at once, and about ten passes replace the hundreds that a
-gradient method would need. On a large table most of those are spent on a sample, which yields only the
-starting point: convergence is always judged on all rows.
+A pass over the data costs far more than the arithmetic in it. So each pass sums value, gradient and Hessian at several
+trial points, for several problems at once, and about ten passes replace the hundreds that a gradient method would
+need. Every pass reads all rows. Only the head has a dense Hessian; see `pricewright.regressors.tail` for the rest.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from pricewright.models.blocks import Block, BlockRows
-from pricewright.models.gram import solve_symmetric
 from pricewright.regressors.losses import Loss
-from pricewright.session import cached
-
-# Each pass tries these multiples of the damping that worked last.
-_DAMPING_FACTORS = (1 / 8, 1.0, 8.0)
-# The damping under which the remaining gain is estimated, and with which a search starts.
-_SLIGHT_DAMPING = 1 / 64
-# The size of the sample that yields the starting point for a table at least ten times as large.
-REHEARSAL_ROWS = 100_000
-_REHEARSAL_TASKS = 8
-
-
-@dataclass(frozen=True)
-class Point:
-    """The penalised sums at one choice of coefficients."""
+from pricewright.regressors.steps import Point, Search, head_sums
+from pricewright.regressors.tail import Tail
+from pricewright.sources.scratch import materialized
 
-    coefficients: np.ndarray
-    damping: float
-    objective: float
-    smooth: float
-    slack: float
-    squared_error: float
-    gradient: np.ndarray
-    hessian: np.ndarray
-    cautious_hessian: np.ndarray
 
-    def step(self, damping: float) -> np.ndarray:
-        """The Newton step from here, shortened where the loss is nearly flat."""
-        return -solve_symmetric(self.hessian + damping * self.cautious_hessian, self.gradient)
+def minimise(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> DataFrame | None:
+    """Advance all searches, sharing each pass, until they converge or run out of passes.
 
-
-class Search:
-    """The minimisation of a summed loss plus `penalty` times the squared weights.
-
-    It has converged once the estimated distance to the minimum is below `tolerance` times the objective, or
-    the objective itself is below `negligible`.
+    Their losses must have equally many curvatures. If there are levels outside the head, returns each one's `position`
+    and its `weights` at the searches' best points.
     """
-
-    def __init__(self, loss: Loss, penalty: float, start: np.ndarray, tolerance: float, negligible: float):
-        self.loss = loss
-        self.penalty = penalty
-        self.tolerance = tolerance
-        self.negligible = negligible
-        self.trials = [(start, _SLIGHT_DAMPING)]
-        self.best: Point | None = None
-        self.passes = 0
-        self.converged = False
-        self._to_beat = math.inf
-
-    def rehearsal(self, share: float) -> Search:
-        """The same search for a sample that holds this share of the rows."""
-        return Search(self.loss, self.penalty * share, self.trials[0][0], self.tolerance, self.negligible * share)
-
-    def start_from(self, rehearsal: Search) -> None:
-        """Begin where a rehearsal ended, unless the first pass shows the original start to be better."""
-        self.loss = rehearsal.loss
-        self.trials = [(rehearsal.best.coefficients, _SLIGHT_DAMPING), *self.trials]
-
-    def advance(self, sums: Sequence[np.ndarray]) -> None:
-        """Take in the sums at the trial points and choose the next ones."""
-        self.passes += 1
-        points = [self._point(*trial, total) for trial, total in zip(self.trials, sums) if np.isfinite(total).all()]
-        improved = [point for point in points if point.smooth < self._to_beat]
-        if improved:
-            self.best = min(improved, key=lambda point: point.smooth)
-            self._to_beat = self.best.smooth
-        best = self.best
-        damping = best.damping if improved else self.trials[-1][1] * _DAMPING_FACTORS[-1] ** 2
-        dampings = [damping * factor for factor in _DAMPING_FACTORS]
-        self.trials = [(best.coefficients + best.step(each), each) for each in dampings]
-
-        gain = -float(best.gradient @ best.step(_SLIGHT_DAMPING))
-        allowed = self.tolerance * best.objective
-        self.converged = gain + best.slack <= allowed or best.objective <= self.negligible
-        if not self.converged and gain < best.slack:
-            # Slack falls with the square of the bandwidth. Values under the new loss start afresh.
-            self.loss = self.loss.sharpened(float(np.clip(math.sqrt(allowed / best.slack) / 2, 0.2, 0.7)))
-            self.trials.insert(0, (best.coefficients, damping))
-            self._to_beat = math.inf
-
-    def _point(self, coefficients: np.ndarray, damping: float, sums: np.ndarray) -> Point:
-        size = len(coefficients)
-        loss, smooth, slack, squared_error = sums[:4].tolist()
-        gradient, hessian, cautious = np.split(sums[4:].reshape(-1, size), [1, 1 + size])
-        penalties = np.where(np.arange(size) > 0, self.penalty, 0.0)
-        cost = float(penalties @ coefficients**2)
-        return Point(
-            coefficients=coefficients,
-            damping=damping,
-            objective=loss + cost,
-            smooth=smooth + cost,
-            slack=slack,
-            squared_error=squared_error,
-            gradient=gradient[0] + 2 * penalties * coefficients,
-            hessian=hessian + np.diag(2 * penalties),
-            cautious_hessian=cautious,
-        )
-
-
-def minimise(rows: BlockRows, count: int, searches: Sequence[Search], max_passes: int) -> None:
-    """Advance all searches over the `count` rows, sharing each pass, until they converge or run out of passes."""
-    share = REHEARSAL_ROWS / count
-    if share <= 0.1:
-        rehearsals = [search.rehearsal(share) for search in searches]
-        with cached(rows.frame.sample(share, seed=0).repartition(_REHEARSAL_TASKS)) as sample:
-            _advance_together(replace(rows, frame=sample), rehearsals, max_passes)
-        for search, rehearsal in zip(searches, rehearsals):
-            search.start_from(rehearsal)
-    _advance_together(rows, searches, max_passes)
+    if not rows.wide_categories:
+        _advance_together(rows, None, searches, max_passes)
+        return None
+    with materialized(rows.frame) as located:
+        tail = Tail(replace(rows, frame=located))
+        _advance_together(rows, tail, searches, max_passes)
+    return tail.weights([search.best for search in searches])
 
 
-def _advance_together(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> None:
+def _advance_together(rows: BlockRows, tail: Tail | None, searches: Sequence[Search], max_passes: int) -> None:
     for _ in range(max_passes):
-        active = [search for search in searches if not search.converged]
-        if not active:
+        points = iter(_measure(rows, tail, searches))
+        dampings = {search: search.choose([next(points) for _ in search.trials]) for search in searches}
+        wanted = [(search.best, damping) for search in searches for damping in dampings[search]]
+        eliminated = iter(tail.eliminate(wanted) if tail and wanted else [None] * len(wanted))
+        for search in filter(dampings.get, searches):
+            search.follow([search.best.step(damping, next(eliminated)) for damping in dampings[search]])
+        if all(search.is_over for search in searches):
             return
-        trials = [(search.loss, coefficients) for search in active for coefficients, _ in search.trials]
-        sums = iter(rows.sum(partial(_block_sums, trials=trials)).reshape(len(trials), -1))
-        for search in active:
-            search.advance([next(sums) for _ in search.trials])
 
 
-def _block_sums(block: Block, trials: Sequence[tuple[Loss, np.ndarray]]) -> np.ndarray:
-    features, sums = block.features, []
+def _measure(rows: BlockRows, tail: Tail | None, searches: Sequence[Search]) -> list[Point]:
+    """The point of every trial. Without a tail, whose table each pass replaces, known points are not summed again."""
+    trials = [(search, trial) for search in searches for trial in search.trials]
+    points = [trial.origin for _, trial in trials]
+    new = {
+        number: (search, trial)
+        for number, (search, trial) in enumerate(trials)
+        if tail or trial.damping < math.inf or trial.origin is None or trial.origin.loss != search.loss
+    }
+    if tail:
+        sums = tail.measure([(search.loss, trial) for search, trial in trials])
+    else:
+        tried = [(search.loss, trial.coefficients) for search, trial in new.values()]
+        sums = rows.sum(partial(_block_sums, tried)).reshape(len(new), -1)
+    for number, own in zip(new, sums):
+        points[number] = Point.of(*new[number], number, own)
+    return points
+
+
+def _block_sums(trials: Sequence[tuple[Loss, np.ndarray]], block: Block) -> np.ndarray:
     # A wild trial may overflow; it is then passed over.
     with np.errstate(over="ignore", invalid="ignore"):
-        for loss, coefficients in trials:
-            terms = loss.terms(block.target, features @ coefficients)
-            sums.append([terms.loss.sum(), terms.smooth.sum(), np.sum(terms.slack), terms.error @ terms.error])
-            sums.append(terms.slope @ features)
-            sums += [((features.T * weight) @ features).ravel() for weight in (terms.curvature, terms.cautious)]
-    return np.concatenate(sums)
+        return np.array([head_sums(block.features, loss.terms(block, block.features @ at)) for loss, at in trials])

@@ -23,7 +23,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="pricewright-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -47,13 +47,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
     This cuts the lineage and pins values that depend on partitioning, so that a lost executor changes
-    nothing. Later passes read only the columns they need.
+    nothing. Later passes read only the columns they need. A `path` taken from `scratch_path` before a
+    `short_lived_scratch` block lets the table outlast that block.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "table"))
+    return _written(rows, path or scratch_path(rows.sparkSession, "table"))
 
 
 @contextmanager
@@ -66,6 +67,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Succession:
+    """Tables that replace each other, such as the states of an iteration. Only the newest takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = scratch_path(spark, "states")
+        self._newest: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize the rows, which may be derived from the table before them, and then free that one."""
+        superseded, self._newest = self._newest, TemporaryFolder(rows.sparkSession, self._parent)
+        table = _written(rows, f"{self._newest.path}/table")
+        if superseded:
+            superseded.discard()
+        return table
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     write_folder(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

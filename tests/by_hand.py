@@ -4,6 +4,7 @@ import math
 import re
 import statistics
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -44,6 +45,12 @@ class Problem:
     features: np.ndarray
     target: np.ndarray
 
+    @cached_property
+    def split(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which features are indicators of a single row, all the other features, and those single rows."""
+        is_single = np.count_nonzero(self.features, axis=0) == 1
+        return is_single, self.features[:, ~is_single], self.features[:, is_single].argmax(axis=0)
+
     def ridge(self, alpha: float, rows=slice(None)) -> np.ndarray:
         """Ridge coefficients from the chosen rows, by least squares on the penalty-augmented matrix."""
         penalty = math.sqrt(alpha) * np.eye(len(self.terms))[1:]

@@ -1,23 +1,37 @@
 """Each regressor reaches the minimum of its objective, or beats ridge on held-out rows."""
 
 import math
-from unittest.mock import patch
+import random
 
 import numpy as np
 import pytest
 
 from pricewright import CARS, ElasticNet, Gamma, Huber, MLlib, Quantile, Ridge, regressor_from, training_set
 from pricewright.analysis import influence
-from pricewright.errors import SettingsError, TooWideError
+from pricewright.cars import BOOT_SPACE, LISTING_SCHEMA
+from pricewright.errors import SettingsError
 from pricewright.operators import vocabulary
 from pricewright.plans import regressors, selection, training_sql
-from pricewright.regressors import newton
+from pricewright.sources.tables import read_table
 from tests import by_hand, made_up
 from tests.comparing import sql_result
 from tests.made_up import car, frame
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def misspelt_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample listings with more levels than are held in memory. The misspellings are made up for the test."""
+    draw, rows = random.Random(1), by_hand.read_rows(sample_dir, "cars_train")
+    for name, count in {"owner": 1200, "fuel": 90}.items():
+        for row in draw.sample(rows, count):
+            row[name] = f"{row[name]} {draw.randrange(10 * count)}"
+    assert len(by_hand.problem(rows).terms) > vocabulary.INLINE_LEVELS + 10
+    folder = tmp_path_factory.mktemp("misspelt")
+    made_up.write_table(folder / "cars_train.parquet", rows, LISTING_SCHEMA)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "misspelt_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -28,9 +42,17 @@ def problem(data_dir) -> by_hand.Problem:
 
 
 def weighted_fit(problem, weights, target, penalty: float) -> np.ndarray:
-    features = problem.features
-    matrix = (features.T * weights) @ features + penalty * np.diag([0] + [1] * (features.shape[1] - 1))
-    return np.linalg.lstsq(matrix, features.T @ (weights * target))[0]
+    """Weighted ridge. Indicators of a single row are solved for first, which keeps the matrix small."""
+    is_single, shared, row = problem.split
+    singles = np.bincount(row, minlength=len(target))
+    reach = weights * singles
+    left_over = np.divide(penalty, penalty + reach, out=np.ones(len(reach)), where=reach > 0)
+    matrix = (shared.T * weights * left_over) @ shared + penalty * np.diag([0] + [1] * (shared.shape[1] - 1))
+    coefficients = np.empty(len(is_single))
+    coefficients[~is_single] = np.linalg.lstsq(matrix, shared.T @ (weights * left_over * target))[0]
+    absorbed = (target - shared @ coefficients[~is_single]) * (1 - left_over)
+    coefficients[is_single] = absorbed[row] / singles[row]
+    return coefficients
 
 
 def test_elastic_net_meets_its_optimality_conditions(spark, data_dir, problem):
@@ -90,29 +112,52 @@ def test_quantiles_come_close_to_the_minimum(spark, data_dir, problem):
         assert terms[0].objective == pytest.approx(objective(best, quantile), rel=1e-3)
 
 
-@pytest.mark.parametrize("regressor", [Huber(), Gamma(), Quantile(percentile=90)])
-def test_a_start_found_on_a_sample_leads_to_the_same_minimum(spark, monkeypatch, regressor):
-    with training_set(frame(spark, made_up.listings(3000)), CARS) as data:
-        direct = regressor.fit(data)
-        monkeypatch.setattr(newton, "REHEARSAL_ROWS", 150)
-        with patch.object(newton.Search, "start_from", autospec=True, side_effect=newton.Search.start_from) as start:
-            rehearsed = regressor.fit(data)
-    _, rehearsal = start.call_args.args
-    assert rehearsal.converged and rehearsed.converged
-    assert rehearsed.objective == pytest.approx(direct.objective, rel=regressor.tolerance)
+def test_wide_regressors_reach_their_minima(spark, sample_dir, monkeypatch, either_size):
+    monkeypatch.setattr(vocabulary, "INLINE_LEVELS", 10)
+    layout = CARS.extended([BOOT_SPACE]).resolve(read_table(spark, sample_dir, "dealer_stock").schema)
+    wide = by_hand.problem(by_hand.read_rows(sample_dir, "dealer_stock"), layout)
+    features, target, is_weight = wide.features, wide.target, np.arange(len(wide.terms)) > 0
+    fitted = regressors.train_wide_regressors(spark, sample_dir).collect()
+
+    def check(name: str, losses, l2: float, l1: float = 0.0) -> None:
+        """The objective is as reported, and a Newton step on the free weights would gain next to nothing."""
+        terms = [row for row in fitted if row.regressor == name]
+        coefficients = wide.coefficients(terms)
+        weights, (loss, slope, curvature) = coefficients * is_weight, losses(features @ coefficients)
+        assert terms[0].objective == pytest.approx(loss.sum() + l2 * weights @ weights + l1 * np.abs(weights).sum())
+        gradient = slope @ features + 2 * l2 * weights + l1 * np.sign(weights)
+        free = (coefficients != 0) | (np.abs(gradient) > l1)
+        hessian = ((features.T * curvature) @ features + np.diag(2 * l2 * is_weight))[free][:, free]
+        assert gradient[free] @ np.linalg.solve(hessian, gradient[free]) < 1e-5 * terms[0].objective
+
+    def squared(predictor):
+        return (predictor - target) ** 2 / 2 / len(target), (predictor - target) / len(target), 1 / len(target)
+
+    def huber(predictor):
+        clipped = np.clip(predictor - target, -1e5, 1e5)
+        return clipped * (2 * (predictor - target) - clipped), 2 * clipped, 2.0 * (np.abs(clipped) < 1e5)
+
+    def gamma(predictor):
+        ratio, share = np.where(target > 0, target / np.exp(predictor), 1), (target > 0) / np.sum(target > 0)
+        return share * (ratio - np.log(ratio) - 1), share * (1 - ratio), share * ratio
+
+    check("elastic_net", squared, l2=0.005, l1=2000)
+    check("huber", huber, l2=506)
+    check("gamma", gamma, l2=0.0005)
 
 
 def test_leave_one_out_equals_refitting(spark, data_dir, problem):
     rows = {row.row_id: row for row in selection.leave_one_out_prices(spark, data_dir).collect()}
     assert sorted(rows) == problem.ids
     for index in range(0, len(problem.ids), 23):
-        refit = problem.ridge(506, np.arange(len(problem.ids)) != index)
+        refit = weighted_fit(problem, np.arange(len(problem.ids)) != index, problem.target, 506)
         assert rows[problem.ids[index]].loo_prediction == pytest.approx(problem.features[index] @ refit)
 
 
 def test_bootstrap_errors_match_real_resampling(spark, data_dir, problem):
     draw, count = np.random.default_rng(0), len(problem.ids)
-    spread = np.std([problem.ridge(506, draw.integers(count, size=count)) for _ in range(1500)], axis=0)
+    resamples = (np.bincount(draw.integers(count, size=count), minlength=count) for _ in range(1500))
+    spread = np.std([weighted_fit(problem, counts, problem.target, 506) for counts in resamples], axis=0)
     errors = {row.term: row.std_error for row in selection.bootstrap_weights(spark, data_dir).collect()}
     np.testing.assert_allclose([errors[term] for term in problem.terms], spread, rtol=0.25)
 
@@ -147,7 +192,8 @@ def test_trees_beat_ridge_on_held_out_listings(spark, sample_dir, query):
 
 def test_the_search_records_every_trial_and_one_winner(spark, sample_dir):
     trials = regressors.search_regressors(spark, sample_dir).collect()
-    assert len({trial.settings for trial in trials}) == len(trials) == 7
+    assert len({trial.settings for trial in trials}) == len(trials) == 8
+    assert None not in [trial.mean_r2 for trial in trials]
     assert [trial for trial in trials if trial.is_best] == [max(trials, key=lambda trial: trial.mean_r2)]
 
 
@@ -168,12 +214,6 @@ def test_a_search_that_runs_out_of_passes_says_so(spark):
     assert (fit.iterations, fit.converged) == (1, False)
 
 
-def test_dense_methods_name_the_column_that_is_too_wide(spark, monkeypatch):
-    monkeypatch.setattr(vocabulary, "INLINE_LEVELS", 5)
-    with training_set(frame(spark, made_up.listings(200)), CARS) as data, pytest.raises(TooWideError, match="'fuel'"):
-        Huber().fit(data)
-
-
 def test_settings_become_a_regressor():
     assert regressor_from({"model": "ridge", "alpha": 506}) == Ridge()
     assert Ridge().params().items() >= {"model": "ridge", "alpha": "506"}.items()
