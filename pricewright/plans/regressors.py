@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.cars import CARS
+from pricewright.cars import BOOT_SPACE, CARS
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.search import search
-from pricewright.jobs.training import save_fit, train
+from pricewright.jobs.training import save_fit, train, train_configurations
+from pricewright.models.comparables import Comparables
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import training_set
 from pricewright.plans.shared import count_column
@@ -26,6 +27,7 @@ SEARCH_SPACE = [
     {"model": "elastic_net", "l1": [200, 2000]},
     HUBER,
     GAMMA,
+    {"model": "random_forest", "trees": 10, "max_depth": 6},
 ]
 
 
@@ -56,6 +58,18 @@ def fit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("percentile", "term", "weight", "objective")
 
 
+def train_wide_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse, robust and multiplicative models of the dealers' stock with an indicator for every dealer and town."""
+    stock, state_dir = read_table(spark, data_dir, "dealer_stock"), scratch_path(spark, "state")
+    configurations = [(settings["model"], settings) for settings in (ELASTIC_NET, HUBER, GAMMA)]
+    train_configurations(stock, configurations, state_dir, Run("wide", "Wide regressors"), CARS.extended([BOOT_SPACE]))
+    models = StateFolder(spark, state_dir).models
+    return union_all(
+        _weights(models, version).select(F.lit(models.notes(version)["params"]["model"]).alias("regressor"), "*")
+        for version in models.versions()
+    )
+
+
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test listings as priced by a random forest."""
     return _test_prices(spark, data_dir, RANDOM_FOREST)
@@ -66,6 +80,14 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_prices(spark, data_dir, BOOSTED_TREES)
 
 
+def price_by_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test listing with its five most similar training listings, and their mean price as its own."""
+    folder = scratch_path(spark, "comparables")
+    with training_set(read_table(spark, data_dir, "cars_train"), CARS) as data:
+        Comparables(spark, folder).train(data)
+    return Comparables(spark, folder).nearest(read_table(spark, data_dir, "cars_test"), count=5)
+
+
 def search_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged trials of a three-fold search over several regressor families. The winner is saved as live."""
     state_dir = scratch_path(spark, "state")
