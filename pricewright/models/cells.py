@@ -56,7 +56,7 @@ def sums_per_cell(layout: Layout) -> int:
     return size * (size + 1) // 2
 
 
-def are_few(layout: Layout, vocabulary: Vocabulary) -> bool:
+def are_few(layout: Layout, vocabulary: Vocabulary | None) -> bool:
     """Whether the cells would be small enough to collect even if every combination of levels occurred."""
     sums = sums_per_cell(layout)
     if not isinstance(vocabulary, InlineVocabulary) or sums > AGGREGATED_SUMS:

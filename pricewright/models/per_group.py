@@ -18,17 +18,15 @@ from pricewright.functions.columns import col, cols, finite, stack
 from pricewright.layout import Layout
 from pricewright.models import cells
 from pricewright.models.group_solver import GroupSolver
-from pricewright.models.model import Fit
 from pricewright.models.preparation import filled
-from pricewright.models.store import ModelStore
-from pricewright.models.training_set import TrainingSet
+from pricewright.models.wide_groups import fit_wide_groups
 from pricewright.operators import screening, vocabulary
 from pricewright.operators.dedup import keep_first
 from pricewright.operators.medians import group_order_statistic
-from pricewright.operators.skew import lookup, split_heavy
+from pricewright.operators.skew import lookup, measured, split_heavy
 from pricewright.sources.scratch import materialized
 from pricewright.sources.stored import StoredTable
-from pricewright.sources.tables import small_table, union_all
+from pricewright.sources.tables import union_all
 
 NO_GROUP_MODEL = "no_group_model"
 
@@ -36,36 +34,40 @@ _PER_NUMERIC_FEATURE = ("medians", "means", "scales", "weights")
 _MODEL_COLUMNS = """
     group string, status string, training_rows bigint, features bigint, intercept double,
     medians map<string,double>, means map<string,double>, scales map<string,double>, weights map<string,double>,
-    level_weights map<string,map<string,double>>, wide_version bigint, mse double, r2_score double
+    level_weights map<string,map<string,double>>, is_wide boolean, mse double, r2_score double
 """
 
 
 class GroupModels:
     """The stored models of all groups, one row each.
 
-    `status` is 'ok', 'too_few_rows' or 'empty_column'. A group with too many levels for one task is fitted by
-    the whole cluster instead, and its row names the `wide_version` under which its levels are saved.
+    `status` is 'ok', 'too_few_rows' or 'empty_column'. Groups with too many levels for one task are fitted together
+    by the whole cluster instead. They are marked `is_wide`, and their levels' weights are kept in a second table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = StoredTable(spark, f"{folder}/groups")
-        self._wide = ModelStore(spark, f"{folder}/wide")
+        self._levels = StoredTable(spark, f"{folder}/levels")
 
     def train(self, rows: DataFrame, group: str, layout: Layout, alpha: float, min_rows: int) -> GroupModels:
         """Fit each non-null group on its own rows, with its own repeats, medians, scales and levels."""
         layout = layout.extended(dropped=[group]).resolve(rows.schema)
         solver = GroupSolver(layout, alpha, min_rows)
         with materialized(_screened_firsts(rows, group, layout)) as firsts:
-            narrow, models = firsts, []
-            if not cells.are_few(layout, vocabulary.fit_vocabulary(firsts, layout.categorical)):
-                marked = lookup(firsts, _wide_groups(firsts, layout), ["_group"])
-                narrow = marked.where(F.col("_is_wide").isNull()).drop("_is_wide")
-                models.append(self._train_wide(marked.where("_is_wide"), solver))
+            narrow, models, notes = firsts, [], {"group": group, "layout": asdict(layout)}
+            if not cells.are_few(layout, vocabulary.fit_inline_vocabulary(firsts, layout.categorical)):
+                wide = measured(_wide_groups(firsts, layout))
+                if wide.rows:
+                    marked = lookup(firsts, wide.table, ["_group"], table_bytes=wide.size_bytes)
+                    narrow = marked.where(F.col("_is_wide").isNull()).drop("_is_wide")
+                    fitted, levels = fit_wide_groups(_with_heavy_medians(marked.where("_is_wide"), layout), solver)
+                    models.append(fitted)
+                    notes["levels"] = self._levels.replace(levels).version()
             light, heavy = split_heavy(narrow, ["_group"])
             models.append(_solve(_with_light_medians(light, layout), solver))
             if heavy is not None:
                 models.append(_solve(_with_heavy_medians(heavy, layout), solver))
-            self._table.replace(union_all(models), notes={"group": group, "layout": asdict(layout)})
+            self._table.replace(union_all(models), notes)
         return self
 
     def read(self) -> DataFrame:
@@ -81,40 +83,16 @@ class GroupModels:
         keyed = rows.select(*cols([layout.order, *layout.features]), col(notes["group"]).cast("string").alias("_group"))
         # Arrays in feature order are smaller than the stored maps, and need no search.
         arrays = [F.map_values(name).alias(name) for name in (*_PER_NUMERIC_FEATURE, "level_weights")]
-        state = F.struct("intercept", "wide_version", *arrays)
+        state = F.struct("intercept", *arrays)
         joined = lookup(keyed, models.select(F.col("group").alias("_group"), state.alias("_model")), ["_group"])
-        version = F.col("_model.wide_version")
-        scored = [_score_by_row_model(joined.where(version.isNull()), layout)]
-        if self._wide.versions():
-            for (number,) in models.select("wide_version").dropna().toLocalIterator():
-                scored.append(self._wide.load(number).score(joined.where(version == number)))
-        return union_all([part.select(col(layout.order), "prediction", "reason") for part in scored])
-
-    def _train_wide(self, rows: DataFrame, solver: GroupSolver) -> DataFrame:
-        layout, records = solver.layout, []
-        sizes = rows.where("_is_sound").groupBy("_group").agg(F.count("*"), *map(F.count, cols(layout.numbers)))
-        for group, count, *values in sizes.toLocalIterator():
-            record = {"group": group, "training_rows": count, "status": solver.status(count, all(values))}
-            if record["status"] == "ok":
-                own_rows = rows.where(F.col("_is_sound") & (F.col("_group") == group))
-                record |= self._save_wide(TrainingSet(own_rows, layout).design.ridge(solver.alpha))
-            records.append(record)
-        names = T.StructType.fromDDL(_MODEL_COLUMNS).names
-        return small_table(rows.sparkSession, [list(map(record.get, names)) for record in records], _MODEL_COLUMNS)
-
-    def _save_wide(self, fit: Fit) -> dict:
-        model, preparation = fit.model, fit.model.preparation
-        return {
-            "features": preparation.width,
-            "intercept": model.intercept,
-            "medians": preparation.medians,
-            "means": preparation.means,
-            "scales": preparation.scales,
-            "weights": model.weights,
-            "wide_version": self._wide.save(model),
-            "mse": fit.mse,
-            "r2_score": fit.r2_score,
-        }
+        for index, name in enumerate(layout.categorical):
+            effect = F.try_element_at(F.get("_model.level_weights", index), col(name))
+            if "levels" in notes:
+                levels = self._levels.read(version=notes["levels"]).where(F.col("column_name") == name)
+                joined = lookup(joined, levels.drop("column_name").toDF("_group", name, "_weight"), ["_group", name])
+                effect = F.coalesce(effect, "_weight")
+            joined = joined.withColumn(f"_effect{index}", effect).drop("_weight")
+        return _score_by_row_model(joined, layout).select(col(layout.order), "prediction", "reason")
 
 
 def _screened_firsts(rows: DataFrame, group: str, layout: Layout) -> DataFrame:
@@ -162,12 +140,9 @@ def _solve(rows: DataFrame, solver: GroupSolver) -> DataFrame:
 
 
 def _score_by_row_model(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Price rows that carry their group's fitted state in the struct `_model`."""
+    """Price rows that carry their group's fitted state in the struct `_model`, and their levels' effects."""
     model = F.col("_model")
-    level_effects = {
-        name: F.try_element_at(F.get(model["level_weights"], index), col(name))
-        for index, name in enumerate(layout.categorical)
-    }
+    level_effects = {name: F.col(f"_effect{index}") for index, name in enumerate(layout.categorical)}
     checks = [
         *screening.training_checks(layout),
         screening.Check(NO_GROUP_MODEL, "_group", model.isNull()),

@@ -165,9 +165,14 @@ def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
     """The levels of the columns: inline if they are few, otherwise as a table."""
+    return fit_inline_vocabulary(rows, columns) or fit_table_vocabulary(rows, columns)
+
+
+def fit_inline_vocabulary(rows: DataFrame, columns: Sequence[str]) -> InlineVocabulary | None:
+    """The levels of the columns, if they are few."""
     found = level_counts(rows, columns).limit(INLINE_LEVELS + 1).collect() if columns else []
     if len(found) > INLINE_LEVELS:
-        return fit_table_vocabulary(rows, columns)
+        return None
     return InlineVocabulary.of({name: [row.level for row in found if row.column_name == name] for name in columns})
 
 

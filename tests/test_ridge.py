@@ -128,7 +128,7 @@ def test_a_group_too_wide_for_one_task_gets_the_same_model(spark, request, tmp_p
     def results(folder: str):
         models = GroupModels(spark, str(tmp_path / folder)).train(rows, "dealer", CARS, alpha=506, min_rows=10)
         summary = models.read().select("group", "status", "training_rows", "features", "intercept", "mse")
-        return summary.toArrow(), models.score(rows).toArrow(), models.read().dropna(subset="wide_version").count()
+        return summary.toArrow(), models.score(rows).toArrow(), models.read().where("is_wide").count()
 
     rows = frame(spark, made_up.stock(300), None).select("row_id", "dealer", *CAR_COLUMNS)
     summary, prices, _ = results("narrow")
