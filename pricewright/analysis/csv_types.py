@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import csv_fields
+from pricewright.functions.columns import col, first_text
 from pricewright.operators.skew import lookup, measured
 
 _KINDS = ("missing", "long", "double", "boolean")
@@ -18,7 +19,7 @@ def infer_types(archive: DataFrame) -> DataFrame:
     lines = archive.where(F.col("line_text") != "")
     headers, _, size = measured(
         lines.groupBy("file_name")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
+        .agg(F.min("line_no").alias("header_no"), first_text(col("line_text"), col("line_no")).alias("header"))
         .withColumn("header", csv_fields.split_fields(F.col("header")))
     )
     shapes = headers.select("file_name", "header_no", F.size("header").alias("width"))

@@ -41,11 +41,14 @@ def _parser() -> ArgumentParser:
             add(own)
         return own
 
-    command(commands.train, _input_options, _state_option, _run_options, _refusal_option)
+    train = command(commands.train, _input_options, _state_option, _run_options, _refusal_option)
+    train.add_argument("--accept-unconverged", action="store_true", help="make a fit live even if it did not converge")
     search = command(commands.search, _input_options, _state_option, _run_options)
     search.add_argument("--folds", type=int, default=5, help="number of folds (default 5)")
     score = command(commands.score, _input_options, _state_option, _refusal_option)
     score.add_argument("--output", required=True, help="folder for the predictions and the quarantine")
+    check = command(commands.check, _export_options, _state_option)
+    check.add_argument("--output", required=True, help="new folder for the report, as CSV")
     command(commands.stream, _stream_options)
     command(commands.models, _state_option)
     promote = command(commands.promote, _state_option)
@@ -58,8 +61,13 @@ def _state_option(parser: ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help=_STATE_HELP)
 
 
-def _input_options(parser: ArgumentParser) -> None:
+def _export_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="file or folder of raw rows")
+    parser.add_argument("--multi-line", action="store_true", help="let quoted CSV fields span lines")
+
+
+def _input_options(parser: ArgumentParser) -> None:
+    _export_options(parser)
     parser.add_argument("--format", default="csv", help="csv (default), parquet or another Spark format")
 
 

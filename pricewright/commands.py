@@ -2,6 +2,7 @@
 
 import uuid
 from argparse import Namespace
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from pricewright.cars import CARS, FEED_SCHEMA, LISTING_SCHEMA, SALE_SCHEMA
 from pricewright.config import Config
 from pricewright.errors import SettingsError
 from pricewright.jobs import scoring, training
+from pricewright.jobs.checking import check_exports
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.search import search as cross_validate
 from pricewright.plans.catalog import QUERIES
@@ -29,16 +31,17 @@ STREAM_JOBS = (*_FEED_JOBS, "new-levels", "adverts", "exports", "sales", "refit"
 def train(spark: SparkSession, options: Namespace) -> dict:
     """Fit a model, save it, record the run and make the model live."""
     config = Config.load(options.config, options.set)
-    rows, run = _training_rows(spark, options, config), _run(options, config)
-    training.train(rows, options.state, config.layout, config.regressor, run, options.on_refusal)
+    settings = config.regressor, _run(options, config), options.on_refusal, options.accept_unconverged
+    with _training_input(spark, options, config) as found:
+        training.train(found.rows, options.state, found.layout, *settings, found.source)
     return _live_model(spark, options)
 
 
 def search(spark: SparkSession, options: Namespace) -> dict:
     """Cross-validate the regressors under [[search]], record every trial and make the best one live."""
     config = Config.load(options.config, options.set)
-    rows, run = _training_rows(spark, options, config), _run(options, config)
-    cross_validate(rows, config.search, options.state, options.folds, config.layout, run)
+    with _training_input(spark, options, config) as found:
+        cross_validate(found.rows, config.search, options.state, options.folds, found.layout, _run(options, config))
     return _live_model(spark, options)
 
 
@@ -46,10 +49,16 @@ def score(spark: SparkSession, options: Namespace) -> dict:
     """Price every input row with the live model."""
     settings = (options.state, options.output, options.on_refusal)
     if options.format == "csv":
-        report = scoring.score_exports(spark, options.input, *settings)
+        report = scoring.score_exports(spark, options.input, *settings, options.multi_line)
     else:
         report = scoring.score(spark.read.load(options.input, options.format), *settings)
-    return vars(report) | {"output": report.output.predictions.paths()[0]}
+    return vars(report) | {"output": report.output.predictions.path}
+
+
+def check(spark: SparkSession, options: Namespace) -> dict:
+    """Report per CSV export and column what pricing with the live model would use, fill or refuse."""
+    check_exports(spark, options.input, options.state, options.multi_line).write.csv(options.output, header=True)
+    return {"output": options.output}
 
 
 def stream(spark: SparkSession, options: Namespace) -> dict:
@@ -82,10 +91,10 @@ def query(spark: SparkSession, options: Namespace) -> dict:
     return {"output": options.output}
 
 
-def _training_rows(spark: SparkSession, options: Namespace, config: Config) -> DataFrame:
+def _training_input(spark: SparkSession, options: Namespace, config: Config) -> AbstractContextManager:
     if options.format == "csv":
-        return training.read_training_exports(spark, options.input, config.layout, config.further_columns)
-    return spark.read.load(options.input, options.format)
+        return training.training_exports(spark, options.input, config.layout, config.further_columns, options.multi_line)
+    return nullcontext(training.TrainingInput(spark.read.load(options.input, options.format), config.layout, {}))
 
 
 def _run(options: Namespace, config: Config) -> Run:

@@ -55,6 +55,15 @@ def row_hash(columns: Sequence[Column]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
+def first_text(value: Column, order: Column) -> Column:
+    """`min_by` for text, over groups that are few in each task, without a sort.
+
+    Spark sorts all rows for an aggregate that holds text, unless another one beside it needs objects for its state.
+    The empty set is such an aggregate.
+    """
+    return F.get(F.array(F.min_by(value, order)), F.size(F.collect_set(F.lit(None).cast("int"))))
+
+
 def constant(value: list | tuple | dict, data_type: str) -> Column:
     """An array or map literal, sent to the JVM in one call instead of one call per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

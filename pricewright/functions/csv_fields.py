@@ -28,6 +28,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def is_blank(line: Column) -> Column:
+    """Whether nothing but the line break is left of a line that was cut at line feeds."""
+    return line.isin("", "\r")
+
+
+def without_carriage_return(record: Column) -> Column:
+    """The record without the one carriage return that may precede its final line feed. Any other is text."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
 def has_unclosed_quote(line: Column) -> Column:
     """Whether some field opens a quote that the line never closes."""
     return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")

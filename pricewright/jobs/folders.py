@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.errors import SettingsError
 from pricewright.models.store import ModelStore
 from pricewright.operators.screening import stop_at_any
+from pricewright.sources.published import PublishedTable
 from pricewright.sources.run_log import RunLog
 from pricewright.sources.stored import StoredTable
 
@@ -25,14 +26,14 @@ class StateFolder:
 
 
 class OutputFolder:
-    """What scoring leaves behind: the predictions and the rows that could not be priced."""
+    """What scoring leaves behind, each as a plain folder: the predictions and the rows that could not be priced."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.predictions = StoredTable(spark, f"{path}/predictions", file_format=file_format)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine")
+        self.predictions = PublishedTable(spark, path, "predictions", file_format)
+        self.quarantine = PublishedTable(spark, path, "quarantine")
 
 
-def set_aside(refused: DataFrame, quarantine: StoredTable, on_refusal: OnRefusal) -> None:
+def set_aside(refused: DataFrame, quarantine: StoredTable | PublishedTable, on_refusal: OnRefusal) -> None:
     """Deal with refused rows as the caller asked."""
     if on_refusal == "quarantine":
         quarantine.replace(refused)

@@ -37,30 +37,35 @@ def retrain(
 ) -> list[Contender]:
     """Save one version per input, then let each in turn challenge the live one.
 
-    A version is promoted if nothing is live yet, or if its held-out error is strictly lower. All are measured
-    on the same test rows, those that every one of them can price, so that none wins by refusing hard rows.
+    A converged version is promoted if nothing is live yet, or if its held-out error is strictly lower. All are
+    measured on the same test rows, those that every one of them can price, so that none wins by refusing hard rows.
+    Versions with the same training rows and settings are the same model, and get the same error whatever the rounding.
     """
 
-    def fitted(rows: DataFrame) -> Fit:
+    def fitted(rows: DataFrame) -> tuple[Fit, str]:
         with training_set(rows, layout) as data:
-            return regressor.fit(data)
+            return regressor.fit(data), data.summary().data_id
 
     state = StateFolder(test_rows.sparkSession, state_dir)
-    training_rows = {save_fit(state, regressor, fit): fit.rows for fit in side_by_side(state.spark, fitted, inputs)}
+    results = side_by_side(state.spark, fitted, inputs)
+    fits = {save_fit(state, regressor, fit, data_id=data_id): fit for fit, data_id in results}
 
     live = state.models.live_version()
-    models = {version: state.models.load(version) for version in [*([live] if live else []), *training_rows]}
+    models = {version: state.models.load(version) for version in [*([live] if live else []), *fits]}
     common = held_out(test_rows, next(iter(models.values())).preparation.layout)
     for model in models.values():
         common = with_known_levels(common, model.preparation.vocabulary).select(*cols(common.columns))
-    errors = dict(zip(models, evaluate(common, list(models.values()))))
+    errors, first_of_kind = {}, {}
+    for version, measured in zip(models, evaluate(common, list(models.values()))):
+        notes = state.models.notes(version)
+        errors[version] = first_of_kind.setdefault((notes.get("data_id", version), str(notes.get("params"))), measured)
 
     contenders = []
-    for version, rows in training_rows.items():
+    for version, fit in fits.items():
         own = errors[version]
-        wins = live is None or (own.row_count > 0 and own.mse < errors[live].mse)
+        wins = fit.converged and (live is None or (own.row_count > 0 and own.mse < errors[live].mse))
         if wins:
             state.models.promote(version)
             live = version
-        contenders.append(Contender(version, rows, own.row_count, own.mse, wins))
+        contenders.append(Contender(version, fit.rows, own.row_count, own.mse, wins))
     return contenders

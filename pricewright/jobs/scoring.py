@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ScoringReport:
-    """The shape of the input, how much of it could not be priced, and where the results are."""
+    """The shape of the input, how much of it could not be priced, and where the results are.
+
+    `absent_columns` has the features that some exports lack, each with the number of those exports.
+    """
 
     input_rows: int
     input_columns: int
     refused_rows: int
     output: OutputFolder
+    absent_columns: dict[str, int] = field(default_factory=dict)
 
 
 def score(rows: DataFrame, state_dir: str, output_dir: str, on_refusal: OnRefusal = "quarantine") -> ScoringReport:
@@ -38,18 +42,28 @@ def score(rows: DataFrame, state_dir: str, output_dir: str, on_refusal: OnRefusa
 
 
 def score_exports(
-    spark: SparkSession, input_dir: str, state_dir: str, output_dir: str, on_refusal: OnRefusal = "quarantine"
+    spark: SparkSession,
+    input_dir: str,
+    state_dir: str,
+    output_dir: str,
+    on_refusal: OnRefusal = "quarantine",
+    multi_line: bool = False,
 ) -> ScoringReport:
-    """Write `row_id`, in file order, and `prediction` for each line of the CSV exports in a folder, as CSV.
+    """Write `row_id`, in file order, and `prediction` for each record of the CSV exports in a folder.
 
-    The files are read in the column types that the model was trained with.
+    The result is plain CSV in `<output_dir>/predictions`, and a rerun replaces it. The files are read in the column
+    types that the model was trained with. A feature that a file lacks is missing in all its rows, and is reported.
     """
     model = StateFolder(spark, state_dir).models.load()
-    schema = model.preparation.layout.text_schema()
-    scored = model.score(csv_exports.Exports.in_folder(spark, input_dir).rows(schema))
-    row_id = F.col(csv_exports.ROW_NUMBER).alias("row_id")
-    results = with_refusals(scored, [row_id, "prediction"], [row_id, *csv_exports.whereabouts()])
-    return _write(results, len(schema), OutputFolder(spark, output_dir, "csv"), on_refusal)
+    layout, row_id = model.preparation.layout, F.col(csv_exports.ROW_NUMBER).alias("row_id")
+    with csv_exports.open_exports(spark, input_dir, multi_line=multi_line) as exports:
+        log.info("scoring input: %s", exports.shape)
+        if absent := exports.lacking(layout.features):
+            log.warning("features that exports lack, with the number of those exports: %s", absent)
+        scored = model.score(exports.rows(layout.text_schema(), lenient=layout.inferred))
+        results = with_refusals(scored, [row_id, "prediction"], [row_id, *csv_exports.whereabouts()])
+        report = _write(results, exports.shape.columns, OutputFolder(spark, output_dir, "csv"), on_refusal)
+    return replace(report, absent_columns=absent)
 
 
 def with_refusals(scored: DataFrame, results: Sequence[Column | str], evidence: Sequence[Column]) -> DataFrame:

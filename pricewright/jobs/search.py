@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
@@ -10,17 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.cars import CARS
-from pricewright.errors import PricewrightError, SettingsError
+from pricewright.errors import ColumnValuesError, PricewrightError, SettingsError
 from pricewright.functions.columns import col
 from pricewright.jobs.folders import StateFolder
-from pricewright.jobs.training import save_fit
+from pricewright.jobs.training import require_converged, save_fit
 from pricewright.layout import Layout
 from pricewright.models.evaluation import Errors, evaluate
-from pricewright.models.model import Model
+from pricewright.models.model import Fit, Model
 from pricewright.models.training_set import TrainingSet, training_set
-from pricewright.regressors import Regressor
+from pricewright.regressors import Gamma, Huber, Quantile, Regressor
+from pricewright.regressors.linear import NewtonRegressor
 from pricewright.session import side_by_side
 from pricewright.sources.run_log import Run
+from pricewright.sources.scratch import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +34,13 @@ class Trial:
 
     regressor: Regressor
     folds: list[Errors]
+    has_failed: bool = False
     is_best: bool = False
 
     def mean(self, metric: str) -> float | None:
-        """The plain mean of a metric over the folds that have it."""
+        """The plain mean of a metric over the folds that have it; None if a fit failed on any fold."""
         values = [getattr(errors, metric) for errors in self.folds if getattr(errors, metric) is not None]
-        return fmean(values) if values else None
+        return fmean(values) if values and not self.has_failed else None
 
 
 def search(
@@ -50,13 +54,14 @@ def search(
     """Cross-validate the regressors, then refit the one with the best mean R² on all rows and make it live.
 
     A row's fold is its order value modulo `folds`. Repeats are removed first and the preparation is fitted anew
-    without each fold, so nothing leaks. The earlier regressor wins a tie, and one that does not suit the data
-    gets no metrics and stops nothing. With `run`, every trial is recorded as '<run_id>-<number>'.
+    without each fold, so nothing leaks. The earlier regressor wins a tie. One that fails or does not converge on any
+    fold gets no metrics and cannot win, and the search stops if none has any. With `run`, every trial is recorded as
+    '<run_id>-<number>'.
     """
     if folds < 2 or not regressors:
         raise SettingsError("a search needs at least two folds and one regressor")
     state = StateFolder(rows.sparkSession, state_dir)
-    with training_set(rows, layout) as data:
+    with short_lived_scratch(state.spark), training_set(rows, layout) as data:
         fold = F.pmod(col(layout.order), F.lit(folds)).cast("int")
         # The last set has no fold of its own, so it holds all rows.
         *without_fold, everything = data.subsets(F.array_remove(F.sequence(F.lit(0), F.lit(folds)), fold), folds + 1)
@@ -64,10 +69,16 @@ def search(
         models = [model for by_regressor in zip(*by_fold) for model in by_regressor]
         errors = evaluate(data.rows, models, F.sequence(fold, F.lit(len(models) - 1), F.lit(folds)))
 
-        trials = [Trial(each, errors[index * folds : (index + 1) * folds]) for index, each in enumerate(regressors)]
+        trials = []
+        for index, regressor in enumerate(regressors):
+            has_failed = any(rest and not fitted[index] for rest, fitted in zip(without_fold, by_fold))
+            trials.append(Trial(regressor, errors[index * folds : (index + 1) * folds], has_failed))
         scored = [trial for trial in trials if trial.mean("r2_score") is not None]
-        best = max(scored, key=lambda trial: trial.mean("r2_score"), default=trials[0])
-        version = save_fit(state, best.regressor, best.regressor.fit(everything or data))
+        if not scored:
+            raise ColumnValuesError("no regressor could be fitted on every fold and measured on one")
+        best = max(scored, key=lambda trial: trial.mean("r2_score"))
+        fit = best.regressor.fit(everything or data)
+        version = save_fit(state, best.regressor, fit)
 
     trials = [replace(trial, is_best=trial is best) for trial in trials]
     if run is not None:
@@ -80,17 +91,27 @@ def search(
             )
             for number, trial in enumerate(trials, 1)
         )
+    require_converged(fit, version)
     state.models.promote(version)
     return trials
 
 
 def _fit_each(regressors: Sequence[Regressor], data: TrainingSet | None) -> list[Model | None]:
-    return [None if data is None else _try_fit(regressor, data) for regressor in regressors]
-
-
-def _try_fit(regressor: Regressor, data: TrainingSet) -> Model | None:
+    """The regressors that need many passes over a fold's rows share them, unless one of them refuses the rows."""
+    if data is None:
+        return [None] * len(regressors)
+    sharing = {index: each for index, each in enumerate(regressors) if isinstance(each, (Huber, Gamma, Quantile))}
+    together = {}
+    if len(sharing) > 1:
+        with suppress(PricewrightError):
+            together = dict(zip(sharing, NewtonRegressor.fit_together(list(sharing.values()), data)))
+    fits = [together.get(index) or _try_fit(regressor, data) for index, regressor in enumerate(regressors)]
+    return [fit.model if fit and fit.converged else None for fit in fits]
+
+
+def _try_fit(regressor: Regressor, data: TrainingSet) -> Fit | None:
     try:
-        return regressor.fit(data).model
+        return regressor.fit(data)
     except PricewrightError as error:
         log.warning("%s cannot be fitted on a fold: %s", regressor, error)
         return None

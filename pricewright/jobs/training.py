@@ -1,13 +1,16 @@
 """Training: from raw rows to a saved model and a run record."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pricewright.cars import CARS
-from pricewright.errors import SettingsError
+from pricewright.errors import NotConvergedError, SettingsError
 from pricewright.functions.columns import col, cols
 from pricewright.jobs.folders import OnRefusal, StateFolder, set_aside
 from pricewright.layout import Layout
@@ -15,8 +18,9 @@ from pricewright.models.model import Fit, LinearModel
 from pricewright.models.training_set import training_set
 from pricewright.operators.screening import BROKEN_LINE
 from pricewright.regressors import Regressor, Ridge, regressor_from
-from pricewright.sources.csv_exports import ROW_NUMBER, Exports
+from pricewright.sources.csv_exports import ROW_NUMBER, open_exports
 from pricewright.sources.run_log import Run
+from pricewright.sources.scratch import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -28,23 +32,37 @@ def train(
     regressor: Regressor = Ridge(),
     run: Run | None = None,
     on_refusal: OnRefusal = "quarantine",
+    accept_unconverged: bool = False,
+    source: Mapping | None = None,
 ) -> Fit:
     """Fit a model on raw rows, save it in `state_dir` and make it the one that scoring loads.
 
-    With `run`, the parameters, metrics and a summary of the input go to the run log. The switch comes last,
-    so a run that stops leaves the earlier model live, and running it again leaves one record.
+    With `run`, the parameters, metrics and a summary of the input go to the run log, together with what the reader of
+    the rows says about their `source`. The switch comes last, so a run that stops leaves the earlier model live, and
+    running it again leaves one record. A fit that did not converge is saved and recorded, but then stops the job.
     """
     state = StateFolder(rows.sparkSession, state_dir)
-    with training_set(rows, layout) as data:
+    with short_lived_scratch(state.spark), training_set(rows, layout) as data:
+        summary = asdict(data.summary()) | dict(source or {})
+        log.info("training rows: %s", summary)
         set_aside(data.rejected(), state.rejected_rows, on_refusal)
         fit = regressor.fit(data)
-        version = save_fit(state, regressor, fit)
-        if run is not None:
-            summary = asdict(data.summary())
-            log.info("training input: %s", summary)
-            state.runs.record([run.record(**state.models.notes(version) | summary, model_version=version)])
+        version = save_fit(state, regressor, fit, **summary)
+    if run is not None:
+        state.runs.record([run.record(**state.models.notes(version) | summary, model_version=version)])
+    if not accept_unconverged:
+        require_converged(fit, version)
     state.models.promote(version)
-    return fit
+    return replace(fit, model=state.models.load(version)) if fit.model.reads_tables else fit
+
+
+def require_converged(fit: Fit, version: int) -> None:
+    """Stop before a saved fit that did not converge goes live."""
+    if not fit.converged:
+        raise NotConvergedError(
+            f"the fit did not converge in {fit.iterations} iterations; it is saved as version {version} but is not "
+            "live. Raise max_iterations, or promote that version"
+        )
 
 
 def train_from_exports(
@@ -56,22 +74,45 @@ def train_from_exports(
     layout: Layout = CARS,
     further_columns: bool = True,
     on_refusal: OnRefusal = "quarantine",
+    multi_line: bool = False,
 ) -> Fit:
-    """Train on the CSV exports in a folder; see `read_training_exports`. Broken lines count as rejected rows."""
-    rows = read_training_exports(spark, input_dir, layout, further_columns)
-    return train(rows, state_dir, layout, regressor, run, on_refusal)
+    """Train on the CSV exports in a folder; see `training_exports`. Broken lines count as rejected rows."""
+    with training_exports(spark, input_dir, layout, further_columns, multi_line) as found:
+        return train(found.rows, state_dir, found.layout, regressor, run, on_refusal, source=found.source)
+
+
+class TrainingInput(NamedTuple):
+    """Raw rows, the layout that suits them, and what their reader has to say for the run record."""
+
+    rows: DataFrame
+    layout: Layout
+    source: dict
 
 
-def read_training_exports(spark: SparkSession, folder: str, layout: Layout, further_columns: bool = True) -> DataFrame:
-    """CSV exports as raw training rows. File order decides which of two repeated rows is the first.
+@contextmanager
+def training_exports(
+    spark: SparkSession, folder: str, layout: Layout, further_columns: bool = True, multi_line: bool = False
+) -> Iterator[TrainingInput]:
+    """CSV exports as raw training rows, for use inside the block. File order decides which of two repeats is first.
 
     With `further_columns`, columns that the layout does not name but every export has are read as well, in the
-    type that their values suggest, and so become features.
+    type that their values suggest, and so become features. All categories then take the order of the first header.
     """
-    exports, schema = Exports.in_folder(spark, folder), layout.text_schema()
-    if further_columns:
-        schema = exports.with_further_columns(schema, ignore=[layout.order])
-    return exports.rows(schema).select(col(ROW_NUMBER).alias(layout.order), *cols(schema.names), BROKEN_LINE)
+    with open_exports(spark, folder, multi_line=multi_line) as exports:
+        declared = schema = layout.text_schema()
+        if further_columns:
+            schema = exports.with_further_columns(declared, ignore=[layout.order])
+        left_out = [name for name in exports.files_with if name not in schema.names or name in layout.dropped]
+        log.info("training input: %s; left out of the model: %s", exports.shape, left_out)
+
+        if further := schema[len(declared) :]:
+            text = [field.name for field in further if field.dataType == T.StringType()]
+            place = {name: index for index, name in enumerate(exports.first_header)}
+            categorical = sorted([*layout.categorical, *text], key=lambda name: place.get(name, -1))
+            inferred = [name for name in further.names if name not in text]
+            layout = replace(layout, categorical=tuple(categorical), inferred=tuple(inferred))
+        rows = exports.rows(schema).select(col(ROW_NUMBER).alias(layout.order), *cols(schema.names), BROKEN_LINE)
+        yield TrainingInput(rows, layout, {"input_columns": exports.shape.columns, "left_out_columns": left_out})
 
 
 def train_configurations(
@@ -85,7 +126,7 @@ def train_configurations(
     state = StateFolder(rows.sparkSession, state_dir)
     saved = {state.models.notes(version).get("run_id"): version for version in state.models.versions()}
     invalid, records = {}, []
-    with training_set(rows, layout) as data:
+    with short_lived_scratch(state.spark), training_set(rows, layout) as data:
         for name, settings in configurations:
             try:
                 regressor = regressor_from(settings)
@@ -116,4 +157,4 @@ def save_fit(state: StateFolder, regressor: Regressor, fit: Fit, **notes) -> int
         "converged": fit.converged,
     }
     log.log(logging.INFO if fit.converged else logging.WARNING, "fitted %s", outcome)
-    return state.models.save(fit.model, outcome | notes)
+    return state.models.save(fit.model, notes | outcome)

@@ -25,6 +25,7 @@ class Layout:
         units: how to read the numeric features that arrive as text.
         whole: numeric features that are cut to whole numbers after filling.
         flags: numeric features that arrive as true or false.
+        inferred: numeric features that got their type from the text of the training exports.
     """
 
     order: str
@@ -35,6 +36,7 @@ class Layout:
     units: tuple[UnitRule, ...] = ()
     whole: tuple[str, ...] = ()
     flags: tuple[str, ...] = ()
+    inferred: tuple[str, ...] = ()
 
     @classmethod
     def from_settings(cls, settings: dict) -> Layout:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols, truncate
 from pricewright.layout import Layout
-from pricewright.operators.screening import parse_numbers, training_checks, with_verdict
+from pricewright.operators.screening import UNREADABLE, Check, parse_numbers, training_checks, type_checks, with_verdict
 from pricewright.operators.vocabulary import Vocabulary, level_checks, position_of, term_name
 from pricewright.sources.tables import small_table
 
@@ -64,7 +64,12 @@ class Preparation(Imputation):
         """Parse raw rows, locate their levels and say which of them cannot be priced, and why."""
         self.layout.check_features(rows.schema)
         located = self.vocabulary.locate(parse_numbers(rows, self.layout))
-        return with_verdict(located, [*training_checks(self.layout), *level_checks(self.layout.categorical)])
+        return with_verdict(located, self.checks(rows))
+
+    def checks(self, rows: DataFrame) -> list[Check]:
+        """Everything for which one of these rows, once judged, can be refused, in order of precedence."""
+        of_text = type_checks(self.layout) if UNREADABLE in rows.columns else []
+        return [*of_text, *training_checks(self.layout), *level_checks(self.layout.categorical)]
 
     def standardize(self, parsed: DataFrame) -> DataFrame:
         """Fill the numeric features and turn them into z-scores."""

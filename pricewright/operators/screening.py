@@ -13,6 +13,7 @@ from pricewright.layout import Layout
 
 MALFORMED_LINE = "malformed_line"
 MALFORMED_MEASUREMENT = "malformed_measurement"
+UNREADABLE_VALUE = "unreadable_value"
 MISSING_CATEGORY = "missing_category"
 UNSEEN_LEVEL = "unseen_level"
 
@@ -21,6 +22,8 @@ REASON = "_reason"
 FAULTY_COLUMN = "_faulty_column"
 # A reader of text adds this column. It is null unless the row's line could not be parsed, and then describes it.
 BROKEN_LINE = "_broken_line"
+# It may also add this one, which lists the row's columns whose text does not fit their saved type.
+UNREADABLE = "_unreadable"
 
 
 class Check(NamedTuple):
@@ -55,6 +58,11 @@ def measurement_checks(layout: Layout) -> list[Check]:
     ]
 
 
+def type_checks(layout: Layout) -> list[Check]:
+    """On rows read from text, a column with an inferred type fails if its text does not fit that type."""
+    return [Check(UNREADABLE_VALUE, name, F.array_contains(UNREADABLE, name)) for name in layout.inferred]
+
+
 def category_checks(layout: Layout) -> list[Check]:
     """A category fails if it is null. Missing numbers are filled, but there is no median of text."""
     return [Check(MISSING_CATEGORY, name, col(name).isNull()) for name in layout.categorical]

@@ -1,26 +1,38 @@
-"""Queries on CSV exports, which the table `car_csv_lines` archives line by line."""
+"""Queries on CSV exports, which the tables `car_csv_lines` and `auction_csv_lines` archive line by line."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewright.analysis.csv_types import infer_types
 from pricewright.cars import CAR_COLUMNS, CARS
+from pricewright.jobs.checking import check_exports
 from pricewright.jobs.folders import StateFolder
 from pricewright.jobs.scoring import score_exports
 from pricewright.jobs.training import train_from_exports
 from pricewright.operators.screening import BROKEN_LINE
-from pricewright.plans.shared import EXPERIMENT, saved_price_model
+from pricewright.plans.shared import COMMIT, EXPERIMENT, saved_price_model
+from pricewright.session import side_by_side
 from pricewright.sources import csv_exports
 from pricewright.sources.run_log import Run
-from pricewright.sources.scratch import scratch_path
+from pricewright.sources.scratch import materialize, scratch_path
 from pricewright.sources.stored import StoredTable
 from pricewright.sources.tables import read_table
 from pricewright.streaming.pricing import ExportPrices
 
+CAR_EXPORTS = "car_csv_lines"
+# In these exports, quoted fields may span lines.
+AUCTION_EXPORTS = "auction_csv_lines"
+ARCHIVE_SCHEMA = T.StructType().add("file_name", "string").add("line_no", "long").add("line_text", "string")
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line as a typed listing, numbered in file order within its folder. Malformed lines are flagged."""
-    rows = csv_exports.Exports.in_folder(spark, _restored(spark, data_dir), per_subfolder=True).rows(CARS.text_schema())
+    folder, parsed = _restored(spark, data_dir), scratch_path(spark, "listings")
+    with csv_exports.open_exports(spark, folder, per_subfolder=True) as exports:
+        rows = materialize(exports.rows(CARS.text_schema()).drop(csv_exports.LINE), parsed)
     StoredTable(spark, scratch_path(spark, "quarantine")).replace(csv_exports.broken_lines(rows))
     return rows.select(
         F.substring_index(csv_exports.FILE_NAME, "/", 1).alias("folder"),
@@ -44,10 +56,22 @@ def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_csv_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the exports under 'test/' with the model trained on those under 'train/', and return the written CSV."""
-    input_dir, state_dir = _restored(spark, data_dir, "test/"), _trained_state(spark, data_dir)
+    input_dir, state_dir = _test_exports_and_state(spark, data_dir, CAR_EXPORTS)
     return score_exports(spark, input_dir, state_dir, scratch_path(spark, "output")).output.predictions.read()
 
 
+def train_from_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on auction exports whose further columns are typed by their values, then price others in those types."""
+    input_dir, state_dir = _test_exports_and_state(spark, data_dir, AUCTION_EXPORTS)
+    report = score_exports(spark, input_dir, state_dir, scratch_path(spark, "output"), multi_line=True)
+    return report.output.predictions.read()
+
+
+def check_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction export's shape, its absent and unused columns, and the values that pricing would fill or refuse."""
+    return check_exports(spark, *_test_exports_and_state(spark, data_dir, AUCTION_EXPORTS), multi_line=True)
+
+
 def stream_score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the exports under 'test/' as files that land in a watched folder."""
     watched = _restored(spark, data_dir, "test/")
@@ -55,14 +79,20 @@ def stream_score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(job.lines())
 
 
-def _restored(spark: SparkSession, data_dir: str, subfolder: str = "") -> str:
-    archive = read_table(spark, data_dir, "car_csv_lines").where(F.col("file_name").startswith(subfolder))
+def _restored(spark: SparkSession, data_dir: str, subfolder: str = "", table: str = CAR_EXPORTS) -> str:
+    archive = read_table(spark, data_dir, table, ARCHIVE_SCHEMA).where(F.col("file_name").startswith(subfolder))
     folder = scratch_path(spark, "exports")
     csv_exports.restore_exports(archive, folder)
     return folder
 
 
-def _trained_state(spark: SparkSession, data_dir: str) -> str:
-    input_dir, state_dir = _restored(spark, data_dir, "train/"), scratch_path(spark, "state")
-    train_from_exports(spark, input_dir, state_dir, Run("exports", EXPERIMENT), further_columns=False)
+def _trained_state(spark: SparkSession, data_dir: str, table: str = CAR_EXPORTS) -> str:
+    input_dir, state_dir = _restored(spark, data_dir, "train/", table), scratch_path(spark, "state")
+    run = Run("exports", EXPERIMENT, COMMIT)
+    train_from_exports(spark, input_dir, state_dir, run, multi_line=table == AUCTION_EXPORTS)
     return state_dir
+
+
+def _test_exports_and_state(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    steps = [partial(_restored, subfolder="test/"), _trained_state]
+    return side_by_side(spark, lambda step: step(spark, data_dir, table=table), steps)

@@ -13,8 +13,9 @@ from pricewright.operators.vocabulary import Vocabulary, fit_vocabulary
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.tables import read_table
 
-# The experiment under which runs of the standard price model are logged.
+# The experiment and the commit tag under which runs of the standard price model are logged.
 EXPERIMENT = "Ridge best params"
+COMMIT = "abc123"
 
 # The categories of a dealer's listing, in feature order.
 STOCK_CATEGORIES = (*CARS.categorical, "dealer", "town", "colour")

@@ -14,7 +14,7 @@ from pricewright.layout import Layout
 from pricewright.models.per_group import GroupModels
 from pricewright.models.training_set import lasting_training_set
 from pricewright.operators.dedup import one_after_another
-from pricewright.plans.shared import EXPERIMENT, count_column, saved_price_model
+from pricewright.plans.shared import COMMIT, EXPERIMENT, count_column, saved_price_model
 from pricewright.regressors.linear import DEFAULT_ALPHA, LeastSquares, Ridge
 from pricewright.sources.run_log import Run, parameter
 from pricewright.sources.scratch import scratch_path
@@ -44,7 +44,7 @@ def record_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     state_dir = scratch_path(spark, "state")
     log = StateFolder(spark, state_dir).runs
     log.adopt(read_table(spark, data_dir, "training_runs"))
-    run = Run(run_id="current", experiment=EXPERIMENT, commit_id="abc123")
+    run = Run(run_id="current", experiment=EXPERIMENT, commit_id=COMMIT)
     train(read_table(spark, data_dir, "cars_train"), state_dir, run=run, on_refusal="skip")
     metrics = [F.nanvl(name, F.lit(None)).alias(name) for name in ("r2_score", "mse")]
     return log.read().select("run_id", "experiment", "commit_id", parameter("alpha").alias("alpha"), *metrics)

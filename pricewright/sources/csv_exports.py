@@ -1,25 +1,32 @@
 """CSV exports: many files, each with a header of its own, read in parallel and numbered in file order.
 
 An export is a file below the input folder, named by its relative path. A very large one may instead be a
-folder `file_name=<name>` of consecutive pieces, as Spark writes them, with the header in the first. Each
-record is one line.
+folder `file_name=<name>` of consecutive pieces, as Spark writes them, with the header in the first. Lines
+end at a line feed. Each record is one line, unless the caller says that quoted fields may span lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+import re
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewright.errors import InputError
 from pricewright.functions import csv_fields
-from pricewright.functions.columns import col, constant
-from pricewright.operators.ordering import running_sums
-from pricewright.operators.screening import BROKEN_LINE, filter_computed
+from pricewright.functions.columns import col, constant, first_text
+from pricewright.operators.screening import BROKEN_LINE, UNREADABLE, filter_computed
 from pricewright.operators.skew import lookup, measured
+from pricewright.session import session_defaults
 from pricewright.sources import files
-from pricewright.sources.scratch import materialize
+from pricewright.sources.csv_records import SPLIT, join_records
+from pricewright.sources.scratch import short_lived_scratch
 from pricewright.sources.tables import ANY_FILE_AGE
 
 # Columns that the reader adds to those of the schema, besides `BROKEN_LINE`.
@@ -28,49 +35,116 @@ ROW_IN_FILE = "_row_in_file"
 ROW_NUMBER = "_row_number"
 LINE = "_line"
 
+# The most column names that are fetched for a report. Those in every header come first, however many others there are.
+REPORTED_COLUMNS = 100_000
 
-class Exports:
-    """The lines of some exports, with what it takes to number them and to find their fields.
+# What writers of files leave beside their data.
+_MARKERS = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|_schema\.json|_(committed|started)_[^/]*)(/|$)")
+
+
+class Shape(NamedTuple):
+    """How many exports have a header, how many data records they hold, and how many fields the widest header has."""
+
+    files: int
+    rows: int
+    columns: int
 
-    The files are read once, split by split. Only one summary per split is sorted, never the lines.
+
+@contextmanager
+def open_exports(
+    spark: SparkSession, folder: str, per_subfolder: bool = False, multi_line: bool = False
+) -> Iterator[Exports]:
+    """The exports below a folder, or a single file, for use inside the block. Scratch space is freed at its end.
+
+    `per_subfolder` numbers each subfolder's rows anew. `multi_line` lets quoted fields span lines, at the cost of one
+    shuffle and a temporary copy of the lines.
     """
+    require_visible(spark, folder)
+    # Spark splits files by the cluster's size at the time of each pass, unless this is fixed.
+    same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, same_splits), short_lived_scratch(spark):
+        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        yield Exports(_located_lines(text), folder, per_subfolder, multi_line)
 
-    def __init__(self, lines: DataFrame, folder: str, per_subfolder: bool = False):
-        # The ids are consecutive within a file split. They are written down because the splitting may change.
-        self._lines = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
-        root = files.qualified(lines.sparkSession, folder)
-        self._splits = measured(_describe_splits(self._lines, root, per_subfolder))
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, per_subfolder: bool = False) -> Exports:
-        """The exports below a folder, or a single file. `per_subfolder` numbers each subfolder's rows anew."""
-        return cls(_located_lines(spark.read.text(folder, recursiveFileLookup=True)), folder, per_subfolder)
+class Exports:
+    """The lines of some exports, with what it takes to number them and to find their fields.
 
-    def rows(self, schema: T.StructType) -> DataFrame:
-        """One row per data line, with the schema's text, number and boolean columns.
+    One pass counts the lines of each file split. Later passes number the lines as they read them, so lines are neither
+    copied nor sorted.
+    """
 
-        Columns are matched by each file's header; absent columns and missing markers give null. A line with
+    def __init__(self, lines: DataFrame, folder: str, per_subfolder: bool = False, multi_line: bool = False):
+        name = _export_name(col("_path"), files.qualified(lines.sparkSession, folder))
+        # The ids are consecutive within a file split.
+        place = F.monotonically_increasing_id()
+        if multi_line:
+            records = join_records(lines.withColumn("_place", place), _in_file(name))
+        else:
+            records = lines.where(~csv_fields.is_blank(col(LINE))).withColumn("_place", place)
+        self._lines = records.withColumn(LINE, csv_fields.without_carriage_return(col(LINE)))
+
+        seen = Observation()
+        splits = _describe_splits(self._lines, name, per_subfolder).observe(
+            seen,
+            F.count("file_rows").alias("files"),
+            F.zeroifnull(F.sum("file_rows")).alias("rows"),
+            F.zeroifnull(F.max(F.size("header"))).alias("columns"),
+            F.to_json(F.coalesce(F.min_by("header", FILE_NAME), F.array())).alias("first_header"),
+        )
+        self._splits = measured(splits)
+        totals = dict(seen.get)
+        self.first_header: list[str] = json.loads(totals.pop("first_header"))
+        self.shape = Shape(**totals)
+
+    def files(self) -> DataFrame:
+        """One row per export: `FILE_NAME`, its `header` and its number of data records, `file_rows`."""
+        return self._splits.table.where("file_rows is not null").select(FILE_NAME, "header", "file_rows")
+
+    @cached_property
+    def files_with(self) -> dict[str, int]:
+        """In how many headers each name stands. The names in all of them come first, in the first header's order."""
+        names = self.files().select(FILE_NAME, F.posexplode(F.array_distinct("header")).alias("place", "name"))
+        counted = names.groupBy("name").agg(F.count("*").alias("files"), F.min_by("place", FILE_NAME).alias("place"))
+        return {name: count for name, count, _ in counted.sort(F.desc("files"), "place", "name").take(REPORTED_COLUMNS)}
+
+    def lacking(self, names: Collection[str]) -> dict[str, int]:
+        """Those of the columns that some export lacks, each with the number of such exports."""
+        missing = {name: self.shape.files - self.files_with.get(name, 0) for name in names}
+        return {name: count for name, count in missing.items() if count}
+
+    def rows(self, schema: T.StructType, lenient: Collection[str] = ()) -> DataFrame:
+        """One row per data record, with the schema's text, number and boolean columns.
+
+        Columns are matched by each file's header; absent columns and missing markers give null. A record with
         surplus fields, an unclosed quote or a value that does not fit its type has only nulls, and `BROKEN_LINE`
-        holds its `whereabouts`. `ROW_NUMBER` runs from 0 by file name and line.
+        holds its `whereabouts`. In a `lenient` column such a value is only null itself, and `UNREADABLE` lists the
+        column. `ROW_NUMBER` runs from 0 by file name and line.
         """
         names = constant(schema.names, "array<string>")
         field_of = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-        splits = self._splits.table.withColumns({"_width": F.size("header"), "_field_of": field_of}).drop("header")
+        splits = self._splits.table.withColumns({"_width": F.size("header"), "_field_of": field_of})
         size = self._splits.size_bytes + self._splits.rows * 4 * len(schema)
+        row = "if(_place between _first and _last, _place + _place_to_row, raise_error('the exports changed while read'))"
         numbered = (
-            lookup(self._lines, splits, ["_path", "_split"], "inner", size)
-            .withColumn(ROW_IN_FILE, F.expr("_place + _place_to_row"))
+            lookup(self._lines, splits.drop("header", "file_rows"), SPLIT, "left", size)
+            .withColumn(ROW_IN_FILE, F.expr(row))
             .where(f"{ROW_IN_FILE} >= 0")
             .withColumn(ROW_NUMBER, F.expr(f"_rows_before_file + {ROW_IN_FILE}"))
         )
-        return _typed(numbered, schema)
+        return _typed(numbered, schema, lenient)
 
     def with_further_columns(self, declared: T.StructType, ignore: Collection[str] = ()) -> T.StructType:
         """The declared columns, then those that every export has, typed by their values on all unbroken lines.
 
-        A column of decimal numbers is a double, one of true and false a boolean, and any other is text.
+        A column of decimal numbers is a double, one of true and false a boolean, and any other is text. Names that
+        begin with an underscore, or that Spark cannot tell from an earlier one, are left out.
         """
-        further = [name for name in self._shared_columns() if name not in ("", *declared.names, *ignore)]
+        by_spelling = dict.fromkeys(name.lower() for name in ("", *declared.names, *ignore))
+        for name, count in self.files_with.items():
+            if count == self.shape.files and not name.startswith("_"):
+                by_spelling.setdefault(name.lower(), name)
+        further = list(filter(None, by_spelling.values()))
         if not further:
             return declared
         as_text = self.rows(T.StructType([*declared, *[T.StructField(name, T.StringType()) for name in further]]))
@@ -84,16 +158,12 @@ class Exports:
             schema.add(name, T.StringType() if is_text else T.BooleanType() if all_booleans else T.DoubleType())
         return schema
 
-    def _shared_columns(self) -> list[str]:
-        """The names that stand in every header, in the order of the first. They are at most one header long."""
-        headers = self._splits.table.groupBy("header").agg(F.min(FILE_NAME).alias("first_file"))
-        shared = (
-            headers.select("first_file", F.posexplode(F.array_distinct("header")).alias("place", "name"))
-            .groupBy("name")
-            .agg(F.count("*").alias("headers"), F.min_by("place", "first_file").alias("place"))
-            .where(F.col("headers") == headers.count())
-        )
-        return [name for _, name in sorted(shared.select("place", "name").collect())]
+
+def require_visible(spark: SparkSession, folder: str) -> None:
+    """Stop, naming them, if the folder holds exports that Spark would skip because of how their names begin."""
+    skipped = [path for path in files.matching_entries(spark, folder, "{_*,.*.csv}") if not _MARKERS.search(path)]
+    if skipped:
+        raise InputError(f"Spark does not read names that begin with '_' or '.'; rename {', '.join(skipped[:20])}")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +171,8 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A micro-batch takes all that has arrived, so the pieces of an export stay together.
     """
-    return _located_lines(spark.readStream.options(**ANY_FILE_AGE).text(folder, recursiveFileLookup=True))
+    require_visible(spark, folder)
+    return _located_lines(spark.readStream.options(**ANY_FILE_AGE).text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def whereabouts() -> list[Column]:
@@ -126,34 +197,49 @@ def restore_exports(archive: DataFrame, folder: str) -> None:
 
 def _located_lines(text: DataFrame) -> DataFrame:
     place = ["_metadata.file_path as _path", "_metadata.file_block_start as _split"]
-    return text.where("value != ''").selectExpr(*place, f"value as {LINE}")
+    return text.selectExpr(*place, f"value as {LINE}")
+
+
+def _split_order() -> list[Column]:
+    """Shorter paths come first, so that piece 99999 precedes piece 100000."""
+    return [F.length("_path"), *map(col, SPLIT)]
 
 
-def _describe_splits(lines: DataFrame, root: str, per_subfolder: bool) -> DataFrame:
-    """Per file split: its export's name and `header`, and what turns its places into row numbers."""
+def _in_file(name: Column) -> WindowSpec:
+    return Window.partitionBy(name).orderBy(*_split_order())
+
+
+def _describe_splits(lines: DataFrame, name: Column, per_subfolder: bool) -> DataFrame:
+    """Per file split: its export's name and `header`, and what turns its places into row numbers.
+
+    The windows see one row per split, which stands for up to a hundred megabytes of lines. Only an export's first
+    split has its `file_rows`.
+    """
+    place, in_file = col("_place"), Window.partitionBy("scope", FILE_NAME).orderBy(*_split_order())
     splits = (
-        lines.groupBy("_path", "_split")
-        .agg(F.count("*").alias("lines"), F.min("_place").alias("first_place"), F.min_by(LINE, "_place").alias("top"))
-        .withColumns({FILE_NAME: _export_name(col("_path"), root), "path_length": F.length("_path")})
+        lines.groupBy(*SPLIT)
+        .agg(F.min(place).alias("_first"), F.max(place).alias("_last"), first_text(col(LINE), place).alias("top"))
+        .withColumns({FILE_NAME: name, "lines": F.expr("_last - _first + 1")})
+        .withColumn("scope", F.substring_index(FILE_NAME, "/", int(per_subfolder)))
     )
-    # Shorter paths come first, so that piece 99999 precedes piece 100000.
-    split_order = ["path_length", "_path", "_split"]
-    in_file = Window.partitionBy(FILE_NAME).orderBy(*split_order)
     # The header is row -1 of its file.
     splits = splits.withColumns(
         {
             "header": F.first("top").over(in_file),
             "first_row": F.sum("lines").over(in_file) - col("lines") - 1,
-            "scope": F.substring_index(FILE_NAME, "/", 1) if per_subfolder else F.lit(""),
+            "file_rows": F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     ).withColumn("rows", F.expr("lines + least(first_row, 0)"))
-    return running_sums(splits.drop("top"), ["scope"], [FILE_NAME, *split_order], ["rows"]).select(
-        "_path",
-        "_split",
+    rows_so_far = F.sum("rows").over(Window.partitionBy("scope").orderBy(FILE_NAME, *_split_order()))
+    return splits.select(
+        *SPLIT,
         FILE_NAME,
-        F.expr("first_row - first_place as _place_to_row"),
-        F.expr("rows_before - greatest(first_row, 0) as _rows_before_file"),
+        "_first",
+        "_last",
+        F.expr("first_row - _first as _place_to_row"),
+        (rows_so_far - F.expr("rows + greatest(first_row, 0)")).alias("_rows_before_file"),
         csv_fields.split_fields(col("header")).alias("header"),
+        F.expr("if(first_row < 0, file_rows - 1, null) as file_rows"),
     )
 
 
@@ -168,23 +254,30 @@ def _export_name(path: Column, root: str) -> Column:
     return F.when(of_pieces != "", unescape(of_pieces)).when(relative != "", relative).otherwise(only_file)
 
 
-def _typed(numbered: DataFrame, schema: T.StructType) -> DataFrame:
+def _typed(numbered: DataFrame, schema: T.StructType, lenient: Collection[str]) -> DataFrame:
     picked = {name: F.expr(f"get(_fields, _field_of[{index}])") for index, name in enumerate(schema.names)}
     rows = (
         numbered.withColumn("_fields", csv_fields.split_fields(col(LINE)))
         .withColumns(picked)
         .withColumns({name: csv_fields.unless_missing(name) for name in schema.names})
     )
-    is_broken = F.expr("size(_fields) > _width") | csv_fields.has_unclosed_quote(col(LINE))
+    is_broken, unreadable, values = F.expr("size(_fields) > _width") | csv_fields.has_unclosed_quote(col(LINE)), [], {}
     for field in schema:
+        is_lost = col("_is_broken")
         if not isinstance(field.dataType, T.StringType):
-            is_broken |= F.equal_null(_fits(col(field.name), field.dataType), F.lit(False))
-    is_whole = ~col("_is_broken")
-    values = {field.name: F.when(is_whole, col(field.name).cast(field.dataType)) for field in schema}
+            misfits = F.equal_null(_fits(col(field.name), field.dataType), F.lit(False))
+            if field.name in lenient:
+                unreadable.append(F.when(misfits, field.name))
+                is_lost |= misfits
+            else:
+                is_broken |= misfits
+        values[field.name] = F.when(~is_lost, col(field.name).cast(field.dataType))
+    notes = {BROKEN_LINE: F.when(col("_is_broken"), F.struct(*whereabouts()))}
+    notes |= {UNREADABLE: F.array_compact(F.array(*unreadable))} if unreadable else {}
     return (
         rows.withColumn("_is_broken", is_broken)
-        .withColumns(values | {BROKEN_LINE: F.when(col("_is_broken"), F.struct(*whereabouts()))})
-        .select(FILE_NAME, ROW_IN_FILE, ROW_NUMBER, LINE, BROKEN_LINE, *map(col, schema.names))
+        .withColumns(values | notes)
+        .select(FILE_NAME, ROW_IN_FILE, ROW_NUMBER, LINE, *notes, *map(col, schema.names))
     )
 
 

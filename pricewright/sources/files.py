@@ -19,6 +19,34 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def matching_entries(spark: SparkSession, folder: str, names: str) -> list[str]:
+    """The files and folders at any depth below a folder whose names match a glob pattern. No others leave the JVM."""
+
+    def glob(pattern: str):
+        file_system, location = _resolve(spark, pattern)
+        return file_system.globStatus(location) or []
+
+    level, found = folder.rstrip("/"), []
+    while glob(f"{level}/*"):
+        found += [entry.getPath().toString() for entry in glob(f"{level}/{names}")]
+        level += "/*"
+    return found
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, at which nothing exists yet."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise StateError(f"{target} was written by someone else first; run the job again")
+
+
 def size_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
     file_system, location = _resolve(spark, folder)

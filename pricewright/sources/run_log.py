@@ -21,6 +21,7 @@ _COLUMNS = {
     "data_id": "string",
     "input_rows": "bigint",
     "input_columns": "bigint",
+    "left_out_columns": "array<string>",
     "duplicate_rows": "bigint",
     "rejected_rows": "bigint",
     "training_rows": "bigint",

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pricewright.errors import StateError
 from pricewright.sources import files
-from pricewright.sources.tables import write_folder
+from pricewright.sources.tables import union_all, write_folder
 
 # This many parts of one size class are merged into one of the next.
 PARTS_PER_TIER = 8
@@ -69,7 +69,8 @@ class StoredTable:
 
     `merge` combines the rows of several parts, for example by summing counts or keeping the newest row of
     each key. It must keep the schema and give the same result however the parts are grouped. Adding a part
-    then is an upsert whose cost follows the size of the part, not the size of the table.
+    then is an upsert whose cost follows the size of the part, not the size of the table. Each part has a subfolder
+    for each value of the `partition_by` columns, so a filter on them opens no other files.
     """
 
     def __init__(
@@ -77,12 +78,12 @@ class StoredTable:
         spark: SparkSession,
         folder: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self._merge = merge
-        self._format = file_format
+        self._partition_by = partition_by
         self._log = CommitLog(spark, f"{folder}/_commits")
 
     def version(self) -> int:
@@ -133,16 +134,17 @@ class StoredTable:
         return self._compacted(entry | {"parts": [*(part for part in entry["parts"] if part not in peers), merged]})
 
     def _entry(self, rows: DataFrame, parts: list[dict], notes: dict) -> dict:
-        return {"format": self._format, "schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
+        return {"schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
 
     def _write_part(self, rows: DataFrame, tier: int) -> dict:
         name = f"data-{uuid.uuid4().hex}"
-        write_folder(rows, f"{self.folder}/{name}", self._format)
+        grouped = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        write_folder(grouped, f"{self.folder}/{name}", partition_by=self._partition_by)
         is_final = self._merge is None and files.size_bytes(self.spark, f"{self.folder}/{name}") >= FINAL_PART_BYTES
         return {"name": name, "tier": None if is_final else tier}
 
     def _read_parts(self, entry: dict, parts: list[dict], merged: bool) -> DataFrame:
         paths = [f"{self.folder}/{part['name']}" for part in parts]
-        schema = T.StructType.fromJson(entry["schema"])
-        rows = self.spark.read.load(paths, format=entry["format"], schema=schema, header=True)
+        reader = self.spark.read.schema(T.StructType.fromJson(entry["schema"]))
+        rows = union_all(map(reader.parquet, paths)) if self._partition_by else reader.parquet(*paths)
         return self._merge(rows) if merged and self._merge and len(parts) > 1 else rows

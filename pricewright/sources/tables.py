@@ -37,10 +37,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_FILE_AGE).parquet(path)
 
 
-def write_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write the rows to a folder that does not exist yet. CSV files get a header."""
     with session_defaults(rows.sparkSession, COMPILABLE_STAGES):
-        rows.write.save(path, format=file_format, header=True)
+        rows.write.save(path, format=file_format, partitionBy=list(partition_by) or None, header=True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

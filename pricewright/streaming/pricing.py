@@ -53,7 +53,9 @@ class ExportPrices(StreamJob):
         return csv_exports.stream_lines(self.spark, self.input_dir)
 
     def contribution(self, batch: DataFrame) -> DataFrame:
-        rows = csv_exports.Exports(batch, self.input_dir).rows(self.model.preparation.layout.text_schema())
+        csv_exports.require_visible(self.spark, self.input_dir)
+        layout = self.model.preparation.layout
+        rows = csv_exports.Exports(batch, self.input_dir).rows(layout.text_schema(), lenient=layout.inferred)
         file_name, row_no, line = csv_exports.whereabouts()
         return with_refusals(self.model.score(rows), [file_name, row_no, "prediction"], [file_name, row_no, line])
 

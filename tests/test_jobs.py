@@ -1,21 +1,20 @@
 """The batch jobs: what they store, what they refuse and how they recover from being stopped."""
 
-from pathlib import Path
-
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright import CARS, Gamma, MLlib, Ridge, Run, StateFolder, score, score_exports, train, train_from_exports
+from pricewright import CARS, Gamma, Huber, MLlib, Ridge, Run, StateFolder, score, score_exports, train
 from pricewright.cars import CAR_COLUMNS
-from pricewright.errors import RefusedRowError, SchemaError, StateError
+from pricewright.errors import ColumnValuesError, NotConvergedError, RefusedRowError, SchemaError, StateError
 from pricewright.jobs.feature_table import FeatureTable
 from pricewright.jobs.promotion import retrain
 from pricewright.jobs.search import search
-from pricewright.jobs.training import train_configurations
+from pricewright.jobs.training import train_configurations, train_from_exports
 from pricewright.jobs.training_table import TrainingTable
 from pricewright.models.store import ModelStore
 from pricewright.operators.screening import BROKEN_LINE
+from pricewright.sources import files
 from pricewright.sources.run_log import RunLog
 from pricewright.sources.stored import CommitLog
 from tests import by_hand, made_up
@@ -107,14 +106,55 @@ def test_scoring_needs_complete_state_and_all_features(spark, listings, state_di
 
 def test_exports_are_scored_into_csv_with_a_header(spark, state_dir, exports_dir, tmp_path):
     output = score_exports(spark, exports_dir, state_dir, str(tmp_path / "output")).output
-    (folder,) = output.predictions.paths()
-    files = [path.read_text().splitlines() for path in Path(folder).glob("*.csv")]
-    assert {lines[0] for lines in files} == {"row_id,prediction"}
-    assert sorted(int(line.split(",")[0]) for lines in files for line in lines[1:]) == list(range(104))
+    parts = [path.read_text().splitlines() for path in (tmp_path / "output/predictions").glob("*.csv")]
+    assert {lines[0] for lines in parts} == {"row_id,prediction"}
+    assert sorted(int(line.split(",")[0]) for lines in parts for line in lines[1:]) == list(range(104))
     malformed = output.quarantine.read().where("reason = 'malformed_line'").select("row.file_name", "row.row_no")
     assert sorted(malformed.collect()) == [("a.csv", 5), ("a.csv", 7), ("a.csv", 8)]
 
 
+def test_reruns_and_restarts_leave_each_row_once_at_the_same_path(spark, state_dir, exports_dir, tmp_path):
+    def rerun() -> list[int]:
+        score_exports(spark, exports_dir, state_dir, str(tmp_path / "output"))
+        return sorted(int(row.row_id) for row in spark.read.csv(f"{tmp_path}/output/predictions", header=True).collect())
+
+    assert rerun() == rerun() == list(range(104))
+    # The quarantine takes the first two renames. The fourth puts the new predictions in place of the old.
+    with stopping_at(files, "rename", call=4), pytest.raises(Stopped):
+        rerun()
+    assert rerun() == list(range(104))
+
+
+def test_a_folder_of_the_caller_is_not_replaced(spark, listings, state_dir, tmp_path):
+    (tmp_path / "predictions").mkdir()
+    with pytest.raises(StateError, match="not written by this job"):
+        score(listings, state_dir, str(tmp_path))
+
+
+def test_the_real_shape_of_exports_is_reported_with_absent_and_left_out_columns(spark, tmp_path):
+    rows = pd.DataFrame([car(year=2000 + at) for at in range(5)]).drop(columns=["row_id", "torque"])
+    (tmp_path / "train").mkdir()
+    rows.to_csv(tmp_path / "train/a.csv", index=False)
+    rows.drop(columns="name").assign(photos=3).to_csv(tmp_path / "train/b.csv", index=False)
+    train_from_exports(spark, str(tmp_path / "train"), str(tmp_path / "state"), Run("run", commit_id="tag"))
+    logged = StateFolder(spark, str(tmp_path / "state")).runs.read().first()
+    assert (logged.input_rows, logged.input_columns, logged.commit_id) == (10, 11, "tag")
+    assert sorted(logged.left_out_columns) == ["name", "photos"]
+
+    rows.drop(columns=["year", "max_power"]).to_csv(tmp_path / "new.csv", index=False)
+    report = score_exports(spark, str(tmp_path / "new.csv"), str(tmp_path / "state"), str(tmp_path / "output"), "stop")
+    assert (report.input_rows, report.input_columns, report.absent_columns) == (5, 9, {"year": 1, "max_power": 1})
+
+
+def test_an_unconverged_fit_goes_live_only_on_request(spark, listings, tmp_path):
+    models = StateFolder(spark, str(tmp_path)).models
+    with pytest.raises(NotConvergedError, match="version 1"):
+        train(listings, str(tmp_path), regressor=Huber(max_iterations=1))
+    assert (models.live_version(), models.notes(1)["converged"]) == (None, False)
+    train(listings, str(tmp_path), regressor=Huber(max_iterations=1), accept_unconverged=True)
+    assert models.live_version() == 2
+
+
 def test_broken_lines_are_rejected_one_by_one_with_their_text(spark, exports_dir, tmp_path):
     train_from_exports(spark, exports_dir, str(tmp_path), Run("run"))
     broken = StateFolder(spark, str(tmp_path)).rejected_rows.read().where("reason = 'malformed_line'")
@@ -174,6 +214,20 @@ def test_only_a_better_version_replaces_the_live_one(spark, tmp_path):
     assert (models.load().intercept, models.load(1).intercept) == (450, 300)
 
 
+def test_rounding_does_not_promote_a_version_with_the_same_training_rows(spark, listings, tmp_path):
+    contenders = retrain([listings.repartition(count) for count in (1, 3, 7)], listings, str(tmp_path))
+    assert [(each.mse, each.promoted) for each in contenders] == [(contenders[0].mse, won) for won in (True, False, False)]
+
+
+def test_a_trial_that_fails_on_one_fold_cannot_win(spark, tmp_path):
+    # Only the rows of the first fold have a positive price, so gamma cannot be fitted without them.
+    rows = frame(spark, [car(row_id=at, year=2000 + at, selling_price=(at + 1) * (-1) ** at) for at in range(12)])
+    trials = search(rows, [Gamma(), Huber()], str(tmp_path), folds=2)
+    assert [(trial.has_failed, trial.is_best) for trial in trials] == [(True, False), (False, True)]
+    with pytest.raises(ColumnValuesError, match="no regressor"):
+        search(rows, [Gamma()], str(tmp_path), folds=2)
+
+
 def test_the_winner_of_a_search_is_refitted_on_all_rows(spark, listings, tmp_path):
     trials = search(listings, [Ridge(alpha=1), Ridge(alpha=1e4)], str(tmp_path), folds=3)
     (best,) = (trial.regressor for trial in trials if trial.is_best)

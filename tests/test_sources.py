@@ -1,6 +1,8 @@
 """CSV exports, stored tables, the run log and scratch space."""
 
+import csv
 import gzip
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -9,20 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewright.analysis.csv_types import infer_types
-from pricewright.errors import SettingsError, StateError
+from pricewright.errors import InputError, SettingsError, StateError
 from pricewright.operators.screening import BROKEN_LINE
 from pricewright.session import session_defaults
-from pricewright.sources import csv_exports, files, stored
+from pricewright.sources import csv_exports, files, scratch, stored
 from pricewright.sources.run_log import Run, RunLog, parameter
 from pricewright.sources.scratch import checkpoint_folder, materialize, materialized, scratch_path, short_lived_scratch
 from pricewright.sources.stored import PARTS_PER_TIER, CommitLog, StoredTable
 from pricewright.sources.tables import small_table
 
 
-def read(spark, folder, schema="name string, year double") -> list[tuple]:
-    rows = csv_exports.Exports.in_folder(spark, str(folder)).rows(T.StructType.fromDDL(schema))
-    exports = rows.withColumn(BROKEN_LINE, F.col(BROKEN_LINE).isNotNull())
-    return [tuple(row) for row in exports.drop(csv_exports.LINE).sort(csv_exports.ROW_NUMBER).collect()]
+def read(spark, folder, schema="name string, year double", multi_line=False) -> list[tuple]:
+    with csv_exports.open_exports(spark, str(folder), multi_line=multi_line) as exports:
+        rows = exports.rows(T.StructType.fromDDL(schema)).withColumn(BROKEN_LINE, F.col(BROKEN_LINE).isNotNull())
+        return sorted(map(tuple, rows.drop(csv_exports.LINE).collect()), key=lambda row: row[2])
 
 
 def test_rows_are_numbered_in_file_order_across_splits(spark, either_size, tmp_path):
@@ -50,6 +52,51 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_carriage_return_inside_a_field_ends_no_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'name,year\r\n"x\ry",1\r\n\r\nz,2\r\n')
+    assert [row[2:] for row in read(spark, tmp_path)] == [(0, False, "x\ry", 1), (1, False, "z", 2)]
+
+
+def test_records_may_span_lines_and_splits(spark, either_size, tmp_path):
+    draw = random.Random(1)
+    parts = ["\n", "\n", '"', ",", "name,year", "x" * 40, "\r\n"]
+    names = ["a" + "".join(draw.choices(parts, k=draw.randint(0, 5))) for _ in range(900)]
+    names[400] = "a line that fills several splits\n" * 700
+    for file_name, own in {"a.csv": names[:600], "b.csv": names[600:]}.items():
+        with open(tmp_path / file_name, "w", newline="") as file:
+            csv.writer(file).writerows([("name", "year"), *[(name, 7) for name in own]])
+    # A quote inside an unquoted field is text, and one that is never closed breaks the rest of its own file only.
+    (tmp_path / "a0.csv").write_text('name,year\n15" rims,1\n"open,2\nlost,3\n')
+    expected = [(False, name, 7) for name in names]
+    expected[600:600] = [(False, '15" rims', 1), (True, None, None)]
+    assert [row[2:] for row in read(spark, tmp_path, multi_line=True)] == [(at, *row) for at, row in enumerate(expected)]
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "june/_b.csv", "_june/b.csv", ".b.csv"])
+def test_an_export_that_spark_would_skip_is_named(spark, tmp_path, name):
+    for path in (tmp_path / "a.csv", tmp_path / "_SUCCESS", tmp_path / name):
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("name\nx\n")
+    for reader in (read, csv_exports.stream_lines):
+        with pytest.raises(InputError, match=r"rename [^,]*(b\.csv|_june)$"):
+            reader(spark, str(tmp_path))
+
+
+def test_lines_are_neither_sorted_nor_copied(spark, exports_dir, monkeypatch, capsys):
+    written, write = [], scratch.write_folder
+
+    def recording(rows, path: str) -> None:
+        rows.explain()
+        write(rows, path)
+        written.append((path, spark.read.parquet(path).count()))
+
+    monkeypatch.setattr(scratch, "write_folder", recording)
+    assert len(read(spark, exports_dir)) == 104
+    assert [(files.exists(spark, path), count) for path, count in written] == [(False, 1)]
+    _, aggregate, below = capsys.readouterr().out.partition("HashAggregate")
+    assert aggregate and "Sort" not in below
+
+
 def test_a_single_file_with_whole_numbers_and_booleans(spark, tmp_path):
     (tmp_path / "one.csv").write_text("count,checked\n3,TRUE\n3.5,true\n4,yes\n")
     assert read(spark, tmp_path / "one.csv", "count bigint, checked boolean") == [
@@ -65,7 +112,8 @@ def test_further_columns_are_those_of_every_export_in_the_type_of_their_values(s
     (tmp_path / "a.csv").write_text(f"{header}1,2001,7,3,True,,x,x\n{header}2,2002,8,NA,,,x,x\n")
     (tmp_path / "b.csv").write_text("blank,checked,,photos,seller,id\n,false,x,2.5,Dealer,3\n")
     declared = T.StructType.fromDDL("year double")
-    schema = csv_exports.Exports.in_folder(spark, str(tmp_path)).with_further_columns(declared, ignore=["id"])
+    with csv_exports.open_exports(spark, str(tmp_path)) as exports:
+        schema = exports.with_further_columns(declared, ignore=["id"])
     assert schema == T.StructType.fromDDL("year double, seller string, photos double, checked boolean, blank double")
 
 
@@ -157,6 +205,14 @@ def test_a_table_kept_for_a_block_is_freed_even_if_the_block_fails(spark):
     assert not files.is_file(spark, path)
 
 
+def test_only_the_newest_of_successive_tables_takes_up_space(spark):
+    tables = scratch.Succession(spark)
+    first = tables.replace(spark.range(3))
+    second = tables.replace(first.selectExpr("id + 1 as id"))
+    assert not files.is_file(spark, first.inputFiles()[0])
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
