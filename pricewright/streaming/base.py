@@ -1,10 +1,9 @@
 """The frame that the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +14,9 @@ from pricewright.session import session_defaults
 from pricewright.sources.scratch import short_lived_scratch
 from pricewright.sources.stored import StoredTable
 
+# The deliveries of one event are shared among at most this many tasks.
+STORM_LANES = 1024
+
 # State that grows with the stream belongs on disk, and only its changes in the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -106,15 +108,12 @@ def distinct_events(stream: DataFrame, columns: Sequence[Column], forget_after:
     Spark's state store remembers every id. With `forget_after`, it forgets ids that long after their
     `received_at`, which bounds the state but drops deliveries that come even later.
     """
-    events = stream.select(*columns, F.col("received_at").cast("timestamp").alias("_received"))
-    # A stream's dropDuplicates has no partial step, so a storm of one event would all go to one task.
-    events = events.mapInArrow(_without_nearby_repeats, events.schema)
-    if forget_after is None:
-        return events.dropDuplicates(["event_id"]).drop("_received")
-    watched = events.withWatermark("_received", f"{int(forget_after.total_seconds())} seconds")
-    return watched.dropDuplicatesWithinWatermark(["event_id"]).drop("_received")
-
-
-def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(~batch["event_id"].to_pandas().duplicated().to_numpy())
+    # A stream's dropDuplicates has no partial step, so a storm of one event would all go to one task. A first round
+    # spreads it over several, by the partitions that it arrives in.
+    lane = F.spark_partition_id() % STORM_LANES
+    events = stream.select(*columns, F.col("received_at").cast("timestamp").alias("_received"), lane.alias("_lane"))
+    if forget_after is not None:
+        events = events.withWatermark("_received", f"{int(forget_after.total_seconds())} seconds")
+    for keys in (["event_id", "_lane"], ["event_id"]):
+        events = events.dropDuplicates(keys) if forget_after is None else events.dropDuplicatesWithinWatermark(keys)
+    return events.drop("_received", "_lane")

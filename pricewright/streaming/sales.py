@@ -11,6 +11,9 @@ from pricewright.session import cached
 from pricewright.sources.stored import StoredTable
 from pricewright.streaming.base import StreamJob
 
+# Stored quotes are filed by their listing's bucket, and by periods as long as a quote lasts.
+LISTING_BUCKETS = 8
+
 
 class SaleMatches(StreamJob):
     """Each sale report with the price last quoted for its listing, revised when a later quote arrives late.
@@ -23,7 +26,7 @@ class SaleMatches(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: Model):
         super().__init__(spark, folder)
         self.model = model
-        self.quotes = StoredTable(spark, f"{folder}/quotes")
+        self.quotes = StoredTable(spark, f"{folder}/quotes", partition_by=["shelf"])
 
     def combine(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         """The two streams as the one that this job is started on."""
@@ -38,15 +41,22 @@ class SaleMatches(StreamJob):
         sold_at, event_time, lifetime = F.col("sold_at"), F.col("event_time"), F.lit(QUOTE_LIFETIME)
         stored_sales = self.table.read(merged=False).select(*SALE_COLUMNS)
         reopened = _touched(stored_sales, sold_at, priced, event_time, event_time + lifetime)
-        earlier_quotes = _touched(self.quotes.read(), event_time, sales, sold_at - lifetime, sold_at)
+        earlier_quotes = _touched(self.quotes_near(sales), event_time, sales, sold_at - lifetime, sold_at)
         return match_sales(sales.unionByName(reopened), priced.unionByName(earlier_quotes))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        # `contribution` derives the same two tables, and so reads them from the cache.
+        with cached(self._sales(batch)), cached(self._quotes(batch)) as priced:
             matches = self.contribution(batch)
-            self.quotes.add(self._quotes(batch).sortWithinPartitions("event_time"), batch_id)
+            self.quotes.add(priced.withColumn("shelf", _shelf(F.col("event_time"))), batch_id)
             self.table.add(matches, batch_id)
 
+    def quotes_near(self, sales: DataFrame) -> DataFrame:
+        """The stored quotes on the two shelves that each of the sales can reach. The calendar bounds their number."""
+        reached = F.array(_shelf(F.col("sold_at")), _shelf(F.col("sold_at") - F.lit(QUOTE_LIFETIME)))
+        shelves = [shelf for (shelf,) in sales.select(F.explode(reached)).distinct().collect()]
+        return self.quotes.read().where(F.col("shelf").isin(shelves)).drop("shelf")
+
     def merge(self, matches: DataFrame) -> DataFrame:
         """A quote's fields run listing, time and id, so the largest candidate is the latest."""
         return matches.groupBy(*SALE_COLUMNS).agg(F.max("match").alias("match"))
@@ -55,10 +65,15 @@ class SaleMatches(StreamJob):
         return self.table.read().select("report_id", "match.event_id", "selling_price", "match.prediction")
 
     def _sales(self, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("report_id").isNotNull()).select(*SALE_COLUMNS)
+        return batch.where(F.col("report_id").isNotNull()).select(*SALE_COLUMNS).distinct()
 
     def _quotes(self, batch: DataFrame) -> DataFrame:
-        return quotes(batch.where(F.col("event_id").isNotNull()), self.model)
+        return quotes(batch.where(F.col("event_id").isNotNull()), self.model).distinct()
+
+
+def _shelf(time: Column) -> Column:
+    period = F.floor(F.unix_date(F.to_date(time)) / QUOTE_LIFETIME.days)
+    return period * LISTING_BUCKETS + F.pmod(F.xxhash64("listing_id"), F.lit(LISTING_BUCKETS))
 
 
 def _touched(stored: DataFrame, time: Column, arrivals: DataFrame, earliest: Column, latest: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pricewright import CARS
 from pricewright.cars import FEED_SCHEMA, LISTING_SCHEMA, SALE_SCHEMA
@@ -106,6 +107,10 @@ def test_sales_are_matched_whichever_side_comes_first(spark, model, deliveries,
         result = run(job, job.combine(deliveries.stream("listing_feed"), deliveries.stream("sale_reports")))
     assert_equals_statement(result, streams_sql.STREAM_MATCH_SALES, awkward_dir)
 
+    one_sale = read_table(spark, awkward_dir, "sale_reports").where("listing_id = 1").limit(1)
+    opened = job.quotes_near(one_sale).select(F.input_file_name()).distinct().count()
+    assert 0 < opened < len(job.quotes.read().inputFiles()) / 8
+
 
 def test_the_refitted_model_counts_each_batch_once(spark, deliveries, awkward_dir, tmp_path):
     for part, run in enumerate([crash_after_commit, crash_between_commits, StreamJob.catch_up]):
