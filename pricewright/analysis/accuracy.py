@@ -9,7 +9,7 @@ from pricewright.functions.columns import col, cols, stack
 from pricewright.functions.metrics import error_metrics, r2_score
 from pricewright.models.evaluation import labelled
 from pricewright.models.model import Model
-from pricewright.operators.dedup import identity
+from pricewright.operators.dedup import identity, thinned
 from pricewright.operators.medians import group_order_statistic
 from pricewright.operators.ordering import number_rows
 from pricewright.sources.scratch import materialize
@@ -31,7 +31,10 @@ def errors_seen_and_new(test_rows: DataFrame, training_rows: DataFrame, model: M
     keys = identity(training_rows, {layout.order, layout.target})
     price = col(layout.target) - model.preparation.medians[layout.target]
     tested = prediction_errors(test_rows, model).select(F.struct(*keys).alias("listing"), "error", price.alias("price"))
-    trained = training_rows.select(F.struct(*keys).alias("listing"), F.lit(True).alias("seen"))
+    # Text is compared exactly, so its hashes agree whatever number types the two tables have.
+    text = F.xxhash64(F.lit(0), *[col(name) for name, kind in training_rows.select(keys).dtypes if kind == "string"])
+    candidates = thinned(training_rows, test_rows, text)
+    trained = candidates.select(F.struct(*keys).alias("listing"), F.lit(True).alias("seen"))
     error, price = F.col("error"), F.col("price")
     listings = (
         tested.unionByName(trained, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, stack
 from pricewright.operators.ordering import running_sums
+from pricewright.sources.tables import small_table
 
 
 def compare_numbers(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -15,12 +16,15 @@ def compare_numbers(train: DataFrame, test: DataFrame, columns: Sequence[str]) -
     reached = {side: F.col(f"{side}_before") + F.col(side) for side in ("train", "test")}
     shares = {side: F.try_divide(reached[side], f"{side}_total") for side in reached}
     is_outside = (reached["train"] == 0) | (F.col("train_before") == F.col("train_total"))
-    return steps.groupBy("column_name").agg(
+    compared = steps.groupBy("column_name").agg(
         *[F.sum(side).alias(f"{side}_values") for side in reached],
         *[F.try_divide(F.sum(F.col(side) * F.col("value")), F.sum(side)).alias(f"{side}_mean") for side in reached],
         F.sum(F.when(is_outside, F.col("test")).otherwise(0)).alias("outside_range"),
         F.max(F.abs(shares["train"] - shares["test"])).alias("ks_distance"),
     )
+    # A column without a value on either side still gets its row.
+    names = small_table(train.sparkSession, zip(columns), "column_name string")
+    return names.join(compared, "column_name", "left").fillna(0, ["train_values", "test_values", "outside_range"])
 
 
 def compare_levels(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -36,9 +36,7 @@ def misspelt_levels(train: DataFrame, test: DataFrame, columns: Sequence[str]) -
     )
 
 
-def implausible_targets(
-    rows: DataFrame, layout: Layout, peers: Sequence[str], factor: float, min_peers: int
-) -> DataFrame:
+def implausible_targets(rows: DataFrame, layout: Layout, peers: Sequence[str], factor: float) -> DataFrame:
     """First occurrences whose target is over `factor` times, or under one `factor`th of, the median of their peers.
 
     Peers are the distinct rows with a target that agree in the `peers` columns, none of which may be null. Under
@@ -47,11 +45,8 @@ def implausible_targets(
     target = col(layout.target)
     firsts = keep_first(rows, layout.order, ignore=[layout.target]).withColumn(layout.target, finite(target))
     priced = materialize(firsts.select(*cols([layout.order, *peers, layout.target])).dropna())
-    medians = (
-        group_order_statistic(priced.groupBy(*cols(peers), target).count(), peers, layout.target)
-        .where((F.col("value_count") >= min_peers) & (F.col("statistic") > 0))
-        .withColumnsRenamed({"statistic": "peer_median", "value_count": "peer_rows"})
-    )
+    medians = group_order_statistic(priced.groupBy(*cols(peers), target).count(), peers, layout.target)
+    medians = medians.withColumnsRenamed({"statistic": "peer_median", "value_count": "peer_rows"})
     compared, median = lookup(priced, medians, peers, "inner"), F.col("peer_median")
     outliers = compared.where((target > median * factor) | (target * factor < median))
     return outliers.select(*cols(priced.columns), "peer_median", "peer_rows")

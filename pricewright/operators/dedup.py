@@ -50,12 +50,18 @@ def not_among(rows: DataFrame, others: DataFrame, keys: Collection[str]) -> Data
         return table.withColumns({"_hash": F.xxhash64(*cols(keys)), "_key": F.struct(*cols(keys))})
 
     rows, others = keyed(materialize(rows)), keyed(others)
-    hashes = measured(rows.select("_hash"))
-    if hashes.fits_broadcast:
-        others = others.join(F.broadcast(hashes.table), "_hash", "left_semi")
+    others = thinned(others, rows, F.col("_hash"))
     return rows.join(others, ["_hash", "_key"], "left_anti").drop("_hash", "_key")
 
 
+def thinned(others: DataFrame, rows: DataFrame, key_hash: Column) -> DataFrame:
+    """`others` without the rows whose hash no row of `rows` has, if those hashes are few enough to broadcast."""
+    hashes = measured(rows.select(key_hash.alias("_wanted")))
+    if not hashes.fits_broadcast:
+        return others
+    return others.join(F.broadcast(hashes.table), key_hash == F.col("_wanted"), "left_semi")
+
+
 def one_after_another(tables: Sequence[DataFrame], order: str) -> DataFrame:
     """The tables as one, with `order` widened so that each table's rows come after those of the one before."""
     shifted = [

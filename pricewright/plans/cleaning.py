@@ -93,7 +93,7 @@ def suggest_level_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training listings priced at over five times, or under a fifth of, the median for their name and year."""
     listings = read_table(spark, data_dir, "cars_train")
-    return repairs.implausible_targets(listings, CARS, peers=["name", "year"], factor=5, min_peers=5)
+    return repairs.implausible_targets(listings, CARS, peers=["name", "year"], factor=5)
 
 
 def merge_training_batch(spark: SparkSession, data_dir: str) -> DataFrame:

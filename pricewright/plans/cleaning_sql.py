@@ -95,7 +95,7 @@ SELECT row_id, name, year, selling_price::DOUBLE AS selling_price,
        median(selling_price::DOUBLE) OVER peers AS peer_median, count(*) OVER peers AS peer_rows
 FROM {firsts("cars_train")} WHERE name IS NOT NULL AND year IS NOT NULL AND selling_price IS NOT NULL
 WINDOW peers AS (PARTITION BY name, year)
-QUALIFY peer_rows >= 5 AND peer_median > 0 AND (selling_price > 5 * peer_median OR 5 * selling_price < peer_median)"""
+QUALIFY selling_price > 5 * peer_median OR 5 * selling_price < peer_median"""
 
 MERGE_TRAINING_BATCH = f"""
 SELECT row_number() OVER (ORDER BY table_name DESC, row_id) - 1 AS new_row_id, table_name AS source,

@@ -86,7 +86,7 @@ steps AS (
 SELECT column_name, count(*) FILTER (is_train) AS train_values, count(*) FILTER (NOT is_train) AS test_values,
        avg(value) FILTER (is_train) AS train_mean, avg(value) FILTER (NOT is_train) AS test_mean,
        count(*) FILTER (outside) AS outside_range, max(abs(gap)) AS ks_distance
-FROM steps GROUP BY column_name"""
+FROM (SELECT unnest({list(NUMERIC)}) AS column_name) LEFT JOIN steps USING (column_name) GROUP BY column_name"""
 
 LEVEL_DRIFT = f"""{SCORED_TEST_ROWS}, {_SIDE_BY_SIDE.format(values=by_column(CATEGORICAL, "value"))}
 SELECT *, train_rows / nullif(sum(train_rows) OVER (PARTITION BY column_name), 0) AS train_share,
