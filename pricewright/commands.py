@@ -93,7 +93,8 @@ def query(spark: SparkSession, options: Namespace) -> dict:
 
 def _training_input(spark: SparkSession, options: Namespace, config: Config) -> AbstractContextManager:
     if options.format == "csv":
-        return training.training_exports(spark, options.input, config.layout, config.further_columns, options.multi_line)
+        reading = config.layout, config.further_columns, options.multi_line
+        return training.training_exports(spark, options.input, *reading)
     return nullcontext(training.TrainingInput(spark.read.load(options.input, options.format), config.layout, {}))
 
 

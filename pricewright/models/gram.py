@@ -170,8 +170,8 @@ class Gram:
         means = self.matrix[0, 1:] / self.rows
         covariance = self.matrix[1:, 1:] / self.rows - np.outer(means, means)
         zeros, settled_at = np.zeros(len(means) - 1), tolerance**2 * covariance[-1, -1]
-        penalised = covariance[:-1, :-1] + np.diag(zeros + 2 * l2)
-        weights, sweeps, settled = solve_lasso(penalised, covariance[:-1, -1], zeros + l1, zeros, settled_at, max_sweeps)
+        matrix, right = covariance[:-1, :-1] + np.diag(zeros + 2 * l2), covariance[:-1, -1]
+        weights, sweeps, settled = solve_lasso(matrix, right, zeros + l1, zeros, settled_at, max_sweeps)
         return np.concatenate([[self.target_mean - means[:-1] @ weights], weights]), sweeps, settled
 
     def squared_error(self, coefficients: np.ndarray) -> float:

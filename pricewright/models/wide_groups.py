@@ -53,10 +53,12 @@ def _moments(sound: DataFrame, solver: GroupSolver) -> DataFrame:
     """Per group, the statistics of its filled numbers, with the target last."""
     numbers = [col(name) for name in solver.layout.numbers]
     varies = [F.min(number) < F.max(number) for number in numbers]
+    means = [F.when(does, F.avg(number)).otherwise(F.min(number)) for number, does in zip(numbers, varies)]
+    scales = [F.when(does, F.stddev_pop(number)).otherwise(1.0) for number, does in zip(numbers, varies)]
     moments = sound.groupBy("_group", "_medians").agg(
         F.count("*").alias("training_rows"),
-        F.array(*[F.when(v, F.avg(number)).otherwise(F.min(number)) for number, v in zip(numbers, varies)]).alias("_means"),
-        F.array(*[F.when(v, F.stddev_pop(number)).otherwise(1.0) for number, v in zip(numbers, varies)]).alias("_scales"),
+        F.array(*means).alias("_means"),
+        F.array(*scales).alias("_scales"),
         F.when(varies[-1], F.var_pop(numbers[-1])).otherwise(0.0).alias("_variance"),
         F.max(col(solver.layout.categorical[-1])).alias("_last_level"),
     )
@@ -72,7 +74,8 @@ def _products(rows: DataFrame, layout: Layout) -> DataFrame:
     """Per group, the summed product of each `term` with each `other` one that shares a row with it, or the target."""
 
     def entry(column: int, value: Column, level: Column = F.lit("")) -> Column:
-        return F.struct(F.struct(F.lit(column).alias("column"), level.alias("level")).alias("term"), value.alias("value"))
+        term = F.struct(F.lit(column).alias("column"), level.alias("level"))
+        return F.struct(term.alias("term"), value.alias("value"))
 
     means, scales, first = F.col("_means"), F.col("_scales"), len(layout.numeric)
     scores = [entry(at, (col(name) - means[at]) / scales[at]) for at, name in enumerate(layout.numeric)]
@@ -110,7 +113,8 @@ def _solve(sums: DataFrame, alpha: float, group_bytes: int) -> DataFrame:
         unsolved = Observation()
         # Summed over all groups, this is at least the share of its first residual that any one of them has left.
         left = F.expr("sum(if(step = 0, 0, nvl(try_divide(residual * step, first_progress), 1))) as left")
-        state = states.replace(applied.withColumn("applied", F.expr("applied + penalty * step")).observe(unsolved, left))
+        penalised = applied.withColumn("applied", F.expr("applied + penalty * step"))
+        state = states.replace(penalised.observe(unsolved, left))
         if (unsolved.get["left"] or 0) <= TOLERANCE:
             return state
         state = _advance(state, group_bytes)
@@ -130,7 +134,8 @@ def _advance(state: DataFrame, group_bytes: int) -> DataFrame:
     )
     return (
         lookup(state.drop("first_progress", "progress", "length"), per_group, ["_group"], "inner", group_bytes)
-        .withColumns({"direction": F.expr("step + momentum * direction"), "image": F.expr("applied + momentum * image")})
+        .withColumn("direction", F.expr("step + momentum * direction"))
+        .withColumn("image", F.expr("applied + momentum * image"))
         .withColumns({"weight": F.expr("weight + length * direction"), "residual": F.expr("residual - length * image")})
         .drop("step", "applied", "momentum")
     )

@@ -181,7 +181,8 @@ class Quantile(NewtonRegressor):
         gram, noise = data.head.gram, noise_level(data)
         start = gram.ridge(0.0)
         bandwidth = max(math.sqrt(gram.squared_error(start) / data.size) / 8, noise)
-        return Search(PinballLoss(self.percentile / 100, bandwidth), Penalty(), start, self.tolerance, data.size * noise)
+        loss = PinballLoss(self.percentile / 100, bandwidth)
+        return Search(loss, Penalty(), start, self.tolerance, data.size * noise)
 
     def restated(self, fit: Fit, data: TrainingSet) -> Fit:
         return replace(fit, objective=fit.objective / data.size)

@@ -49,12 +49,14 @@ class Tail:
                 rows = lookup(rows, weights, [name], table_bytes=len(span) * (64 + 8 * len(trials)))
         tried = [(loss, trial.coefficients) for loss, trial in trials]
         summarise = partial(_task_records, self._rows.reader(), list(self._rows.categories), tried)
-        by_level = few_tasks(rows).mapInArrow(summarise, _SCHEMA).repartition("position").sortWithinPartitions("position")
+        records = few_tasks(rows).mapInArrow(summarise, _SCHEMA)
+        by_level = records.repartition("position").sortWithinPartitions("position")
         table = self._tables.replace(by_level.mapInArrow(partial(_added_up, len(trials)), _SCHEMA))
         self._levels, self._trials = table.where("position >= 0"), len(trials)
 
-        head = table.where("position < 0").select("position", F.posexplode("record")).groupBy("position", "pos").sum("col")
-        ordered = head.toArrow().sort_by([("position", "descending"), ("pos", "ascending")])
+        head = table.where("position < 0").select("position", F.posexplode("record"))
+        summed = head.groupBy("position", "pos").sum("col").toArrow()
+        ordered = summed.sort_by([("position", "descending"), ("pos", "ascending")])
         return ordered.column(2).to_numpy().reshape(len(trials), -1)
 
     def eliminate(self, wanted: Sequence[tuple[Point, float]]) -> Sequence[np.ndarray | None]:
@@ -71,8 +73,8 @@ class Tail:
 
     def weights(self, points: Sequence[Point]) -> DataFrame:
         """Each level's `position` and its `weights` at these points of the latest pass."""
-        stride = (F.size("record") / self._trials).cast("int")
-        weights = F.transform(F.lit([point.number for point in points]), lambda number: F.get("record", number * stride))
+        numbers, stride = F.lit([point.number for point in points]), (F.size("record") / self._trials).cast("int")
+        weights = F.transform(numbers, lambda number: F.get("record", number * stride))
         return self._levels.select("position", weights.alias("weights"))
 
 
@@ -100,7 +102,9 @@ def _equations(records: np.ndarray, point: Point, damping: float) -> tuple[np.nd
     return np.column_stack([damped[:, 1:], gradient + l1 * sign]), inverse, sign
 
 
-def _stepped_weights(trials: Sequence[Trial], earlier: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stepped_weights(
+    trials: Sequence[Trial], earlier: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def stepped(records: np.ndarray, trial: Trial) -> np.ndarray:
         if trial.damping == math.inf:
             return records[:, 0]
@@ -110,7 +114,8 @@ def _stepped_weights(trials: Sequence[Trial], earlier: int, batches: Iterator[pa
 
     for batch in batches:
         records = _records(batch, earlier)
-        yield _batch(batch["position"], np.column_stack([stepped(records[:, each.origin.number], each) for each in trials]))
+        weights = [stepped(records[:, trial.origin.number], trial) for trial in trials]
+        yield _batch(batch["position"], np.column_stack(weights))
 
 
 def _task_records(

@@ -125,7 +125,7 @@ class Exports:
         field_of = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
         splits = self._splits.table.withColumns({"_width": F.size("header"), "_field_of": field_of})
         size = self._splits.size_bytes + self._splits.rows * 4 * len(schema)
-        row = "if(_place between _first and _last, _place + _place_to_row, raise_error('the exports changed while read'))"
+        row = "if(_place between _first and _last, _place + _place_to_row, raise_error('an export has changed'))"
         numbered = (
             lookup(self._lines, splits.drop("header", "file_rows"), SPLIT, "left", size)
             .withColumn(ROW_IN_FILE, F.expr(row))

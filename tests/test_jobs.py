@@ -116,7 +116,8 @@ def test_exports_are_scored_into_csv_with_a_header(spark, state_dir, exports_dir
 def test_reruns_and_restarts_leave_each_row_once_at_the_same_path(spark, state_dir, exports_dir, tmp_path):
     def rerun() -> list[int]:
         score_exports(spark, exports_dir, state_dir, str(tmp_path / "output"))
-        return sorted(int(row.row_id) for row in spark.read.csv(f"{tmp_path}/output/predictions", header=True).collect())
+        written = spark.read.csv(f"{tmp_path}/output/predictions", header=True)
+        return sorted(int(row.row_id) for row in written.collect())
 
     assert rerun() == rerun() == list(range(104))
     # The quarantine takes the first two renames. The fourth puts the new predictions in place of the old.
@@ -216,7 +217,8 @@ def test_only_a_better_version_replaces_the_live_one(spark, tmp_path):
 
 def test_rounding_does_not_promote_a_version_with_the_same_training_rows(spark, listings, tmp_path):
     contenders = retrain([listings.repartition(count) for count in (1, 3, 7)], listings, str(tmp_path))
-    assert [(each.mse, each.promoted) for each in contenders] == [(contenders[0].mse, won) for won in (True, False, False)]
+    assert [each.promoted for each in contenders] == [True, False, False]
+    assert len({each.mse for each in contenders}) == 1
 
 
 def test_a_trial_that_fails_on_one_fold_cannot_win(spark, tmp_path):

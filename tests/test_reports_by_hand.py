@@ -17,7 +17,12 @@ BASE = 125_400
 TRAINING = [car(year=2000, selling_price=100_000), car(year=2002, selling_price=150_800)]
 # Priced at BASE, BASE + 100 and BASE + 200, these have errors of -30, 10 and 50.
 TEST = [car(year=2001 + at, selling_price=BASE + price) for at, price in enumerate((30, 90, 150))]
-SCHEMAS = {"cars_train": LISTING_SCHEMA, "cars_test": LISTING_SCHEMA, "listing_feed": FEED_SCHEMA, "sale_reports": SALE_SCHEMA}
+SCHEMAS = {
+    "cars_train": LISTING_SCHEMA,
+    "cars_test": LISTING_SCHEMA,
+    "listing_feed": FEED_SCHEMA,
+    "sale_reports": SALE_SCHEMA,
+}
 
 
 @pytest.fixture
@@ -104,8 +109,8 @@ def test_sale_price_index(report):
 def test_best_run_per_experiment(report):
     runs = [("a", "x", 1, 0.5), ("c", "x", 2, 0.5), ("b", "x", 2, 0.5), ("b", "x", 2, 0.5), ("d", None, 3, math.nan)]
     rows = [
-        {"run_id": run_id, "experiment": experiment, "started_at": datetime(2024, 1, day), "r2_score": score, "mse": 1.0}
-        | {"commit_id": run_id.upper(), "params": [{"name": "alpha", "value": f"{day}.0"}]}
+        {"run_id": run_id, "experiment": experiment, "started_at": datetime(2024, 1, day), "r2_score": score}
+        | {"mse": 1.0, "commit_id": run_id.upper(), "params": [{"name": "alpha", "value": f"{day}.0"}]}
         for run_id, experiment, day, score in runs
     ]
     best = report("best_run_per_experiment", training_runs=rows)
@@ -122,5 +127,7 @@ def test_feature_correlations(report):
 
 def test_suspect_prices_are_found_in_groups_of_any_size(report):
     prices = {"pair": [100, 9], "three": [100, 100, 501], "at the limit": [20, 100, 500], "alone": [7]}
-    rows = [car(name=name, km_driven=at, selling_price=own[at]) for name, own in prices.items() for at in range(len(own))]
+    rows = [
+        car(name=name, km_driven=at, selling_price=price) for name in prices for at, price in enumerate(prices[name])
+    ]
     assert report("suspect_prices", cars_train=rows) == [(1, "pair", 2015, 9, 54.5, 2), (4, "three", 2015, 501, 100, 3)]

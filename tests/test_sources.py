@@ -69,7 +69,8 @@ def test_records_may_span_lines_and_splits(spark, either_size, tmp_path):
     (tmp_path / "a0.csv").write_text('name,year\n15" rims,1\n"open,2\nlost,3\n')
     expected = [(False, name, 7) for name in names]
     expected[600:600] = [(False, '15" rims', 1), (True, None, None)]
-    assert [row[2:] for row in read(spark, tmp_path, multi_line=True)] == [(at, *row) for at, row in enumerate(expected)]
+    found = read(spark, tmp_path, multi_line=True)
+    assert [row[2:] for row in found] == [(at, *row) for at, row in enumerate(expected)]
 
 
 @pytest.mark.parametrize("name", ["_b.csv", "june/_b.csv", "_june/b.csv", ".b.csv"])
