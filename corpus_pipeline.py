@@ -17,8 +17,8 @@ from pricewright.llm.sanitise import sanitise
 from pricewright.sources.scratch import materialize
 from pricewright.sources.tables import read_table
 
-# A document stays if one language has at least this much of its probability.
-MIN_LANGUAGE_SCORE = 0.4
+# A document stays if one language has this much of its probability, so long quotations in two others do no harm.
+MIN_LANGUAGE_SCORE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
