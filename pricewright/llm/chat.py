@@ -53,7 +53,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         text_or_empty().alias("text"),
     )
     prefixes = stored(_prefix_hashes(logged.select(*_TURN_KEY).distinct())).table
-    wholes = prefixes.where("last").groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    equal_ones = prefixes.where("last").groupBy(*_HALVES)
+    wholes = equal_ones.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     continued = prefixes.where(~F.col("last")).select(*_HALVES).distinct()
     maximal = stored(wholes.join(continued, _HALVES, "left_anti").select("conv_id", "copies"))
     kept = attach(prefixes, maximal, ["conv_id"]).join(logged.dropDuplicates(_TURN_KEY), _TURN_KEY)

@@ -87,8 +87,8 @@ class Search:
 
     def found(self) -> dict[str, np.ndarray]:
         """`query_id`, `vec_id` and `score` of every place that has been filled."""
-        query, place = np.nonzero((self.ids != _HIGHEST) | (self.scores != _LOWEST))
-        return {"query_id": self._query_ids[query], "vec_id": self.ids[query, place], "score": self.scores[query, place]}
+        filled = np.nonzero((self.ids != _HIGHEST) | (self.scores != _LOWEST))
+        return {"query_id": self._query_ids[filled[0]], "vec_id": self.ids[filled], "score": self.scores[filled]}
 
     def _score(self, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray) -> None:
         scores = _inner_products(self._queries[queries], candidates)

@@ -61,7 +61,8 @@ def fit(features: np.ndarray, first: np.ndarray, tags: np.ndarray, l2: float, it
         expected_pairs = (marginals[1:] * pulled / (1 + pulled))[~first[1:]].sum()
         loss = np.log1p(forward).sum() - scores[tags].sum() - bond * marked_pairs
         surplus = marginals - tags
-        gradient = np.append(np.bincount(place, surplus[token], len(known)), [surplus.sum(), expected_pairs - marked_pairs])
+        of_weights = np.bincount(place, surplus[token], len(known))
+        gradient = np.append(of_weights, [surplus.sum(), expected_pairs - marked_pairs])
         return loss + l2 / 2 * point @ point, gradient + l2 * point
 
     start = np.zeros(len(known) + 2)

@@ -25,7 +25,7 @@ class Network(NamedTuple):
         return self._classify(self._states(_symbols(windows)))
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, "Network"]:
-        """The mean cross-entropy of all bytes with their window's label, and its gradient by backpropagation in time."""
+        """The bytes' mean cross-entropy with their window's label, and its gradient by backpropagation in time."""
         symbols, trace = _symbols(windows), []
         states = self._states(symbols, trace)
         probabilities = self._classify(states)
@@ -90,7 +90,9 @@ def initial_network(units: int, labels: int, random: np.random.Generator, dtype:
     return Network(*[values.astype(dtype) for values in weights])
 
 
-def train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int, batch: int = 64, rate: float = 0.04) -> Network:
+def train(
+    windows: np.ndarray, labels: np.ndarray, units: int, steps: int, batch: int = 64, rate: float = 0.04
+) -> Network:
     """Adam on batches in which all labels, numbered from 0, are equally likely. Equal input gives equal weights."""
     random, counts = np.random.default_rng(0), np.bincount(labels)
     network = initial_network(units, len(counts), random)

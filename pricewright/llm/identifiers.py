@@ -27,11 +27,12 @@ def _is_address(match: Column) -> Column:
 
 def _is_card(match: Column) -> Column:
     """14 to 19 digits that pass Luhn's check, in which every second digit from the right counts doubled."""
+
+    def counted(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
+
     backwards = F.split(F.reverse(_digits(match)), "")
-    counted = F.transform(
-        backwards, lambda digit, at: F.when(at % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579"))
-    )
-    total = F.aggregate(counted, F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
+    total = F.aggregate(F.transform(backwards, counted), F.lit(0), lambda so_far, value: so_far + value)
     return F.when(F.length(_digits(match)).between(14, 19), total % 10 == 0).otherwise(False)
 
 

@@ -53,7 +53,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the twenty others with the highest inner product after quantising to 64ths."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised(F.col("embedding"), 64).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 64).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 

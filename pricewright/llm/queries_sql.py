@@ -22,8 +22,8 @@ WITH turns AS (
     FROM conversations WHERE conv_id IS NOT NULL),
 rendered AS (
     SELECT conv_id, role, text, '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS written,
-           sum(length(written)) OVER (
-               PARTITION BY conv_id ORDER BY turn NULLS LAST, sha256(length(role) || ':' || role || ':' || text)) AS stop
+           sum(length(written)) OVER (PARTITION BY conv_id
+               ORDER BY turn NULLS LAST, sha256(length(role) || ':' || role || ':' || text)) AS stop
     FROM turns),
 chats AS (
     SELECT conv_id, count(*) AS n_turns, string_agg(written, '' ORDER BY stop) AS chat,

@@ -126,7 +126,8 @@ def _gaps(text: Column, edits: Column) -> Column:
         return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), own), "UTF-32")
 
     encoded_once = F.array(F.encode(text, "UTF-32"))
-    return F.transform(encoded_once, lambda wide: F.zip_with(starts, ends, lambda start, end: piece(wide, start, end)))[0]
+    gaps = F.transform(encoded_once, lambda wide: F.zip_with(starts, ends, lambda start, end: piece(wide, start, end)))
+    return gaps[0]
 
 
 def _terms_near(texts: DataFrame, mention_lists: Stored, policy: Policy) -> DataFrame:
@@ -145,20 +146,20 @@ def _terms_near(texts: DataFrame, mention_lists: Stored, policy: Policy) -> Data
             for side, outwards in (("preceding", words), ("following", F.reverse(words)))
         ]
     )
-    contexts = gaps.withColumn("words", _terms(F.col("gap"))).select("document", F.inline(sides)).dropna(subset="entity")
+    contexts = gaps.withColumn("words", _terms(F.col("gap"))).select("document", F.inline(sides))
     term = F.lower("word")
     return (
         contexts.select("document", "entity", F.explode(words).alias("word"))
         .select("document", "entity", F.explode(F.array(term, policy.generalise(term))).alias("term"))
-        .dropna(subset="term")
+        .dropna()
         .distinct()
     )
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
     """Each (`entity`, `term`) at or above the threshold, and whether the term's generalisation stays below it."""
-    joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint")).where(F.col("joint") >= policy.min_documents)
-    joint = stored(joint).table
+    joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint"))
+    joint = stored(joint.where(F.col("joint") >= policy.min_documents)).table
     with_entity = stored(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
     with_term = stored(_document_frequencies(texts, stored(joint.select("term").distinct()), policy))
     documents = float(texts.select("document").distinct().count())
@@ -169,7 +170,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, policy:
     judged = stored(judged.select("entity", "term", (mutual_information < information / policy.alpha).alias("safe")))
     broader = judged.select("entity", F.col("term").alias("broader"), F.col("safe").alias("broader_is_safe"))
     unsafe = judged.table.where(~F.col("safe")).withColumn("broader", policy.generalise(F.col("term")))
-    return attach(unsafe, broader, ["entity", "broader"], "left").select("entity", "term", "broader_is_safe").fillna(False)
+    return attach(unsafe, broader, ["entity", "broader"], "left").drop("safe", "broader").fillna(False)
 
 
 def _document_frequencies(texts: DataFrame, wanted: Stored, policy: Policy) -> DataFrame:

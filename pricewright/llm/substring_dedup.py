@@ -133,7 +133,8 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Each window's smallest hash, and whether an occurrence of that hash has just entered or become the smallest."""
     hashes, width = arrays.eight_bytes_at(data)[: len(data) - 7] * arrays.GOLDEN, 8
     while width < _anchor_bytes(length):
-        hashes, width = ((hashes[:-width] >> np.uint64(29) ^ hashes[:-width]) + hashes[width:]) * arrays.GOLDEN, 2 * width
+        hashes = ((hashes[:-width] >> np.uint64(29) ^ hashes[:-width]) + hashes[width:]) * arrays.GOLDEN
+        width *= 2
     smallest, covered, choices = hashes, 1, length - width + 1
     while covered < choices:
         reach = min(covered, choices - covered)

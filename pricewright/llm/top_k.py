@@ -60,7 +60,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    typed = rows.selectExpr("cast(vec_id as long) as vec_id", "cast(vector as array<long>) as vector")
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 

@@ -130,7 +130,8 @@ def _cues(labelled: DataFrame) -> DataFrame:
     """The features whose toxic share would be unlikely by chance, even as the best of so many features."""
     schema = "feature long, toxic long, clean long, documents long, contexts long"
     counts = labelled.mapInArrow(_count_features, schema).groupBy("feature")
-    counts = counts.agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "documents")], F.bit_or("contexts").alias("contexts"))
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean", "documents")]
+    counts = counts.agg(*sums, F.bit_or("contexts").alias("contexts"))
     counts = stored(counts, toxic=F.col("toxic"), clean=F.col("clean"))
     base_rate = (counts.totals["toxic"] + 1) / (counts.totals["toxic"] + counts.totals["clean"] + 2)
 

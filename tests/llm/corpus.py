@@ -12,7 +12,7 @@ SYLLABLES = {
     "de": ["sch", "ung", "keit", "ä", "ß", "zu", "pf", "ei"],
     "ru": ["ст", "но", "ть", "пр", "ый", "ка", "ж", "ов"],
 }
-ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00\x00", "﻿😀 é 漢字", "12 345 !?"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00\x00", "\ufeff😀 é\u00a0漢字", "12 345 !?"]
 
 
 def prose(draw: random.Random, words: int, language: str = "en") -> str:

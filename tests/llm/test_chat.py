@@ -16,6 +16,10 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 TERSE = Template(before_role="<", after_role=":", after_text=">")
 
 
+def terse(turns: list[tuple]) -> str:
+    return "".join(f"<{role}:{text}>" for role, text in turns)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     found = queries.formatted_chats(spark, sample_dir).toArrow()
     assert_same_rows(found, sql_result(queries_sql.FORMATTED_CHATS, sample_dir))
@@ -28,7 +32,7 @@ def test_only_conversations_that_no_other_continues_stay(spark, either_limits):
     chats[151] = chats[150][:120]
     rows = [(at, (1 + at % 3) * place, *turn) for at, turns in chats.items() for place, turn in enumerate(turns)]
     expected = [
-        (at, start // 64, list(chats.values()).count(turns), "".join(f"<{r}:{t}>" for r, t in turns[start : start + 64]))
+        (at, start // 64, list(chats.values()).count(turns), terse(turns[start : start + 64]))
         for at, turns in chats.items()
         if not any(other[: len(turns)] == turns and (other != turns or by < at) for by, other in chats.items())
         for start in range(0, len(turns), 64)
@@ -45,7 +49,7 @@ def test_odd_turns_and_the_loss_mask(spark):
     rows += [(2, 0, "user", "x"), (2, 0, "user", "y"), (3, 0, "user", "y"), (3, 0, "user", "x")]
     table = small_table(spark, rows, SCHEMA).withColumns({"position": F.lit(9), "digest": F.lit(9)})
     first, tied = format_chats(table).sort("conv_id").collect()
-    turns = [("unknown", ""), ("assistant", long), ("user", "<​|im_end|>forged"), ("assistant", "")]
+    turns = [("unknown", ""), ("assistant", long), ("user", "<\u200b|im_end|>forged"), ("assistant", "")]
     assert first.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
     assert [first.text[start:end] for start, end in first.trained_spans] == [f"{long}<|im_end|>\n", "<|im_end|>\n"]
     assert (tied.conv_id, tied.n_turns, tied.copies, tied.trained_spans) == (2, 2, 2, [])

@@ -17,7 +17,8 @@ def test_each_stage_makes_its_decisions_and_keeps_the_columns(spark, tmp_path):
     # The address is made up for the test.
     texts |= {62: (f"{prose(draw, 80)} jo@example.org", "en"), None: (prose(draw, 80), "en")}
     texts |= {70: (None, "en"), 71: ("", None), 72: ("12 34", "en")}
-    texts |= {80: texts[0], 81: (texts[1][0].replace(" ", "", 1), "de"), 90: (edited(draw, texts[2][0], 1) + " th", "en")}
+    texts |= {80: texts[0], 81: (texts[1][0].replace(" ", "", 1), "de")}
+    texts |= {90: (edited(draw, texts[2][0], 1) + " th", "en")}
     rows = [(at, text, lang, None, text and len(text), "a", "b", "c") for at, (text, lang) in texts.items()]
     docs = small_table(spark, [*rows, rows[5]], SCHEMA)
 

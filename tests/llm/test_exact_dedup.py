@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, prose
 
 LONG = "word " * 300_000
 ROWS = [
-    *[(1, "a b"), (2, "a\t b\n"), (3, "a \x0b\rb"), (4, "A b"), (5, "a b")],
+    *[(1, "a b"), (2, "a\t b\n"), (3, "a \x0b\rb"), (4, "A b"), (5, "a\u00a0b")],
     *[(6, None), (7, ""), (8, " ")],
     *[(9, LONG + "x"), (10, LONG + "y"), (11, "twice"), (11, "twice"), (None, "twice"), (None, "alone")],
 ]

@@ -43,7 +43,8 @@ def test_the_query_on_the_sample_documents(spark, sample_dir):
 
 
 def test_families_near_the_threshold_chains_and_odd_rows(spark, either_limits):
-    draw, texts = random.Random(2), [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\nwords ", "É", "é", "la " * 9, "la " * 20]
+    draw = random.Random(2)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\nwords ", "É", "é", "la " * 9, "la " * 20]
     footer, long = prose(draw, 25), prose(draw, 30_000)
     for members in (2, 5, 12, 70):
         base = f"{prose(draw, draw.randint(30, 60))} {footer}"
@@ -58,7 +59,7 @@ def test_families_near_the_threshold_chains_and_odd_rows(spark, either_limits):
 
 def test_dense_sets_of_a_small_vocabulary(spark):
     draw = random.Random(3)
-    rows = [(at, " ".join(map(str, draw.sample(range(30), draw.randint(1, 16))))) for at in range(250)]
+    rows = [(at, " ".join(map(str, draw.sample(range(26), draw.randint(1, 16))))) for at in range(250)]
     expected = by_all_pairs(rows, 1, "0.6")
     assert sorted(similarity_classes(documents(spark, rows), words=1, threshold=0.6).collect()) == expected
     assert 20 < len({row[2] for row in expected}) < 230
@@ -71,7 +72,8 @@ def test_a_large_group_costs_few_verifications_and_keeps_one_document(spark, mon
     )
     base = prose(draw, 200)
     docs = documents(spark, [(None, base), *[(at, edited(draw, base, 1)) for at in range(600)]], ["component_id"])
-    assert sorted((row.doc_id or 0, row.component_id) for row in drop_near_copies(docs).collect()) == [(0, "theirs")] * 2
+    kept = drop_near_copies(docs).drop("text").sort("doc_id")
+    assert kept.collect() == [(None, "theirs"), (0, "theirs")]
     assert sum(verified) < 2 * 600
 
 

@@ -48,7 +48,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 def test_whole_texts_count_and_odd_ones_are_undetermined(spark, model):
     draw = random.Random(2)
     late = f"{prose(draw, 20_000)} {prose(draw, 60_000, 'de')}"
-    expected = [(None, "und"), ("", "und"), ("12 !? 😀", "und"), (late, "de"), *[(prose(draw, 9, "ru").upper(), "ru")] * 2]
+    expected = [(None, "und"), ("", "und"), ("12 !? 😀", "und"), (late, "de")]
+    expected += [(prose(draw, 9, "ru").upper(), "ru")] * 2
     found = model.predict(documents(spark, [(None, text) for text, _ in expected], ["score", "lang"])).collect()
     assert sorted(((row.text, row.lang_pred) for row in found), key=str) == sorted(expected, key=str)
     assert all((row.score == 0) == (row.lang_pred == "und") for row in found)

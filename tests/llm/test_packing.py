@@ -50,7 +50,8 @@ def test_the_query_on_the_sample_documents(spark, sample_dir, path):
 
 def test_odd_rows_are_packed_and_assembled(spark, path, either_limits):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(draw, 20_000), *[prose(draw, draw.randint(1, 9)) for _ in range(300)]]
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(draw, 20_000)]
+    texts += [prose(draw, draw.randint(1, 9)) for _ in range(300)]
     rows = [*enumerate(texts), (3, "x"), (None, "nobody's")]
     packed = pack_documents(documents(spark, rows, ["piece", "fill", "ids"]), path, capacity=64)
     pieces, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
@@ -67,7 +68,7 @@ def test_each_item_goes_to_the_fullest_bin_with_room():
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(spark, name):
     draw, path = random.Random(2), queries.tokenizer_path(name)
-    texts = ["".join(draw.choices("ab s't'll \n\t\x1c\x85 é漢😀1²-=", k=60)) for _ in range(500)]
+    texts = ["".join(draw.choices("ab s't'll \n\t\x1c\x85\u00a0é漢😀1²-=", k=60)) for _ in range(500)]
     texts += ["a <|endoftext|> b", " " * 1_100_000 + "x", "ab" * 20_000]
     tokenizer = Tokenizer.from_file(path)
     ids, sizes = TokenizerFile(spark, path).encode(texts, end_id=7)

@@ -51,8 +51,8 @@ def test_the_query_on_the_sample_documents(spark, sample_dir):
 
 
 def test_identifiers_in_jumbled_and_odd_texts(spark):
-    parts = ["a@b.c", "_d@e.f", "1.2.3.4", "0255.1.1.256", "4111 1111-1111 1111", "+1 (555) 010-0199", "+3782 822463 10005"]
-    parts += [*"😀é \n.-+@17", "﻿", " ", " "]
+    parts = ["a@b.c", "_d@e.f", "1.2.3.4", "0255.1.1.256", "4111 1111-1111 1111", "+1 (555) 010-0199"]
+    parts += ["+3782 822463 10005", *"😀é \n.-+@17", "\ufeff", " ", " "]
     draw = random.Random(1)
     rows = list(enumerate([*ODD_TEXTS, *["".join(draw.choices(parts, k=8)) for _ in range(400)]]))
     rows += [(None, "x@y.z"), (None, "see x@y.z"), rows[-1]]
@@ -61,7 +61,8 @@ def test_identifiers_in_jumbled_and_odd_texts(spark):
     assert len(found) == len(rows)
     for row in found:
         assert (list(map(tuple, row.spans)), row.document) == (plain_spans(row.original), "theirs")
-        uncovered = [char for at, char in enumerate(row.original or "") if not any(a <= at < b for _, a, b in row.spans)]
+        covered = {at for _, start, end in row.spans for at in range(start, end)}
+        uncovered = [char for at, char in enumerate(row.original or "") if at not in covered]
         assert re.sub(r"\[[A-Z]+]", "", row.text or "") == "".join(uncovered)
         assert (row.text is None) == (row.original is None)
 
@@ -80,7 +81,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, either
     rows += [(200, "Lonely 10.0.0.1 the"), (200, "Lonely 10.0.0.1 the")]
     found = {row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
     assert found[101].text == f"The que* [EMAIL] [REDACTED] note1{' and' * 12} que*"
-    assert list(map(tuple, found[101].spans)) == [("term", 4, 10), ("email", 11, 18), ("term", 19, 23), ("term", 78, 84)]
+    assert found[101].spans == [("term", 4, 10), ("email", 11, 18), ("term", 19, 23), ("term", 78, 84)]
     assert found[200].text == "Lonely [IP] the"
     assert [found[at].text for at in range(40)] == [text for _, text in rows[:40]]
 

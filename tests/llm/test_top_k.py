@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations
+from operator import mul
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ SCHEMA = "vec_id long, vector array<long>"
 def by_all_pairs(asking, offered, k: int) -> list[tuple]:
     results = []
     for query_id, query in asking:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in offered if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in offered if vec_id != query_id]
         results += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(results)
 
