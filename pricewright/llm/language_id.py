@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm import arrays, gru
-from pricewright.llm.tables import text_or_empty, with_fields
+from pricewright.llm.tables import text_or_empty, unused_name, with_fields
 from pricewright.session import session_defaults
 
 UNDETERMINED = "und"
