@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pricewright.errors import ColumnValuesError, SettingsError
-from pricewright.functions.columns import col
 from pricewright.models.gram import r2_of
 from pricewright.models.model import Fit, LinearModel
 from pricewright.models.training_set import TrainingSet
