@@ -161,10 +161,11 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, policy:
     joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint"))
     joint = stored(joint.where(F.col("joint") >= policy.min_documents)).table
     with_entity = stored(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
-    with_term = stored(_document_frequencies(texts, stored(joint.select("term").distinct()), policy))
-    documents = float(texts.select("document").distinct().count())
+    rows = stored(texts.groupBy("document").count(), repeated=(F.col("count") > 1).cast("long"))
+    repeated = rows.where(F.col("count") > 1, rows.totals["repeated"])
+    with_term = stored(_document_frequencies(texts, repeated, stored(joint.select("term").distinct()), policy))
 
-    information = F.log(documents / F.col("with_entity"))
+    information = F.log(float(rows.rows) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("joint") / F.col("with_term"))
     judged = attach(attach(joint, with_entity, ["entity"]), with_term, ["term"])
     judged = stored(judged.select("entity", "term", (mutual_information < information / policy.alpha).alias("safe")))
@@ -173,10 +174,17 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, policy:
     return attach(unsafe, broader, ["entity", "broader"], "left").drop("safe", "broader").fillna(False)
 
 
-def _document_frequencies(texts: DataFrame, wanted: Stored, policy: Policy) -> DataFrame:
-    """In how many of all the documents each wanted term, or a term with that generalisation, occurs."""
-    term = F.lower("word")
-    words = texts.select("document", F.explode(F.array_distinct(_terms(F.col("text")))).alias("word"))
-    forms = words.select("document", F.explode(F.array(term, policy.generalise(term))).alias("term"))
-    found = forms.join(wanted.join_side, "term", "left_semi")
-    return found.groupBy("term").agg(F.count_distinct("document").alias("with_term"))
+def _document_frequencies(texts: DataFrame, repeated: Stored, wanted: Stored, policy: Policy) -> DataFrame:
+    """In how many of all the documents each wanted term, or a term with that generalisation, occurs.
+
+    Terms are made distinct within their row, and the rows of a `repeated` document share its weight of 1. So only each
+    task's sums are shuffled.
+    """
+    weighted = attach(texts, repeated, ["document"], "left").select(
+        (1 / F.coalesce("count", F.lit(1))).alias("weight"), F.array_distinct(_terms(F.lower("text"))).alias("terms")
+    )
+    forms = F.concat("terms", F.array_distinct(F.transform("terms", lambda term: policy.generalise(term))))
+    found = weighted.select("weight", F.explode(forms).alias("term"))
+    if wanted.fits_broadcast:
+        found = found.join(wanted.join_side, "term", "left_semi")
+    return found.groupBy("term").agg(F.round(F.sum("weight")).alias("with_term"))

@@ -1,5 +1,6 @@
 """Intermediate tables in the shared checkpoint folder, and joins that are chosen by their measured size."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewright.operators.skew import salted_join
+from pricewright.operators import skew
 from pricewright.session import session_defaults
 from pricewright.sources.scratch import scratch_path, short_lived_scratch
 
@@ -43,6 +44,10 @@ class Stored(NamedTuple):
         """Some of the columns, perhaps renamed. The measured size remains an upper bound."""
         return self._replace(table=self.table.select(*columns))
 
+    def where(self, condition: Column, rows: int) -> "Stored":
+        """Those of a table of equally large rows that meet the condition, given how many they are."""
+        return Stored(self.table.where(condition), rows, self.size_bytes * rows // max(self.rows, 1), {})
+
 
 def stored(rows: DataFrame, path: str | None = None, **totals: Column) -> Stored:
     """Compute the rows once, so that a lost executor changes nothing. Each of `totals` is summed on the way."""
@@ -63,11 +68,16 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored
         return stored(build(), path)
 
 
-def attach(rows: DataFrame, entries: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join each row to its one entry: by broadcast if the entries are small, otherwise with heavy keys salted."""
-    if entries.fits_broadcast:
+def attach(
+    rows: DataFrame, entries: Stored, keys: Sequence[str], how: str = "inner", rows_per_key: float = math.inf
+) -> DataFrame:
+    """Join each row to its one entry, by broadcast if the entries are small.
+
+    Otherwise heavy keys are looked for and salted, unless a known bound on the `rows_per_key` rules them out.
+    """
+    if entries.fits_broadcast or rows_per_key <= skew.HEAVY_ROWS:
         return rows.join(entries.join_side, list(keys), how)
-    return salted_join(rows, entries.table, keys, how)
+    return skew.salted_join(rows, entries.table, keys, how)
 
 
 def bucket_count(spark: SparkSession, total: float, per_bucket: int) -> int:
