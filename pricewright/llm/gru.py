@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of a window.
 
 Arrays are laid out as (position, gate, direction, window, unit), without the axes that do not apply. The gates are
-reset, update and candidate. The first two use the hard sigmoid, with slope and offset folded into the weights.
+reset, update and candidate. The first two use the hard sigmoid, with slope and offset folded into the weights, and
+the candidate uses the softsign. Both cost a fraction of their exponential counterparts.
 """
 
 from typing import NamedTuple
@@ -42,7 +43,7 @@ class Network(NamedTuple):
             (reset, update, candidate), echo = trace[at]
             of_state = of_state + from_output[at]
             step = of_inputs[:, at]
-            step[2] = of_state * update * (1 - candidate * candidate)
+            step[2] = of_state * update * np.square(1 - np.abs(candidate))
             step[1] = of_state * (candidate - states[at]) * ((update > 0) & (update < 1))
             step[0] = step[2] * echo * ((reset > 0) & (reset < 1))
             of_echoes = step.copy()
@@ -65,7 +66,7 @@ class Network(NamedTuple):
             gates[:2] += echoes[:2]
             gates[:2].clip(0, 1, out=gates[:2])
             candidate += np.multiply(reset, echoes[2], out=state)
-            np.tanh(candidate, out=candidate)
+            candidate /= np.add(np.abs(candidate, out=state), 1, out=state)
             np.subtract(candidate, states[at], out=state)
             state *= update
             state += states[at]
