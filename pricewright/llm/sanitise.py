@@ -159,15 +159,15 @@ def _terms_near(texts: DataFrame, mention_lists: Stored, policy: Policy) -> Data
 def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
     """Each (`entity`, `term`) at or above the threshold, and whether the term's generalisation stays below it."""
     joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint"))
-    joint = stored(joint.where(F.col("joint") >= policy.min_documents)).table
+    joint = stored(joint.where(F.col("joint") >= policy.min_documents))
     with_entity = stored(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
     rows = stored(texts.groupBy("document").count(), repeated=(F.col("count") > 1).cast("long"))
     repeated = rows.where(F.col("count") > 1, rows.totals["repeated"])
-    with_term = stored(_document_frequencies(texts, repeated, stored(joint.select("term").distinct()), policy))
+    with_term = stored(_document_frequencies(texts, repeated, joint.select("term"), policy))
 
     information = F.log(float(rows.rows) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("joint") / F.col("with_term"))
-    judged = attach(attach(joint, with_entity, ["entity"]), with_term, ["term"])
+    judged = attach(attach(joint.table, with_entity, ["entity"]), with_term, ["term"])
     judged = stored(judged.select("entity", "term", (mutual_information < information / policy.alpha).alias("safe")))
     broader = judged.select("entity", F.col("term").alias("broader"), F.col("safe").alias("broader_is_safe"))
     unsafe = judged.table.where(~F.col("safe")).withColumn("broader", policy.generalise(F.col("term")))

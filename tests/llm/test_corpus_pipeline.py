@@ -19,7 +19,7 @@ def test_each_stage_makes_its_decisions_and_keeps_the_columns(spark, tmp_path):
     texts |= {70: (None, "en"), 71: ("", None), 72: ("12 34", "en")}
     texts |= {80: texts[0], 81: (texts[1][0].replace(" ", "", 1), "de")}
     texts |= {90: (edited(draw, texts[2][0], 1) + " th", "en")}
-    rows = [(at, text, lang, None, text and len(text), "a", "b", "c") for at, (text, lang) in texts.items()]
+    rows = [(at, text, lang, None, len(text or "") or None, "a", "b", "c") for at, (text, lang) in texts.items()]
     docs = small_table(spark, [*rows, rows[5]], SCHEMA)
 
     gone, present = [], set(texts)
