@@ -7,10 +7,12 @@ from pyspark import cloudpickle
 from pricewright.cars import CARS
 from pricewright.errors import PricewrightError
 from pricewright.functions.measurements import UnitRule
+from pricewright.jobs.checking import check_exports
 from pricewright.jobs.folders import OutputFolder, StateFolder
 from pricewright.jobs.scoring import score, score_exports
 from pricewright.jobs.training import train, train_from_exports
 from pricewright.layout import Layout
+from pricewright.models.comparables import Comparables
 from pricewright.models.training_set import training_set
 from pricewright.regressors import (
     BoostedTrees,
@@ -30,6 +32,7 @@ from pricewright.sources.run_log import Run
 __all__ = [
     "CARS",
     "BoostedTrees",
+    "Comparables",
     "ElasticNet",
     "Gamma",
     "Huber",
@@ -45,6 +48,7 @@ __all__ = [
     "StateFolder",
     "UnitRule",
     "build_session",
+    "check_exports",
     "regressor_from",
     "score",
     "score_exports",
