@@ -1,9 +1,7 @@
-"""Byte-level BPE by dynamic programming over prefixes.
+"""Byte-level BPE by dynamic programming over prefixes, with the ids that tiktoken gives.
 
-A token sequence is the BPE encoding of its bytes exactly if each two neighbours are the encoding of theirs. So every
-byte prefix has one valid last token: the one that ends there and may follow the last token of what precedes it. The
-table of these tokens is filled from left to right, and read backwards from any entry it gives that prefix's ids.
-Appending bytes only adds entries, and an edit leaves all entries before it alone.
+The encoder stores each byte prefix's one valid last token; see `pricewright.llm.prefix_encoder`. Appending bytes only
+adds entries to that table, and an edit changes only those from its place to the end of the pieces that it touches.
 
 Odd input: a null text or id list counts as empty. Work is linear in a text's length, also within one endless word.
 Rows are handled one by one, so repeats stay and an empty table stays empty. Other columns pass through, except that
@@ -11,49 +9,37 @@ the added columns replace those of the same name.
 """
 
 import base64
-import re
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from os.path import commonprefix
 from pathlib import Path
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm import arrays
+from pricewright.llm import arrays, pieces
+from pricewright.llm.prefix_encoder import PrefixEncoder
 from pricewright.llm.tables import text_or_empty, with_fields
 
-# The usual split of byte-level vocabularies: contractions, words, numbers, other signs and white space.
-SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-# A task remembers this many pieces, and as many token pairs, before it starts afresh.
-REMEMBERED = 400_000
-NO_TOKEN = -1
-
-_SIGN = "\N{REPLACEMENT CHARACTER}"
-
 
 class Vocabulary(NamedTuple):
-    """Tokens with their ranks, which are also their ids, and the pattern whose matches are encoded separately.
-
-    The pattern sees the characters in `unassigned` as neither letters nor digits.
-    """
+    """Tokens with their ranks, which are also their ids, and the character classes by which texts are split."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-    unassigned: str = ""
+    classes: np.ndarray
 
 
-def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+def read_vocabulary(path: str) -> Vocabulary:
     """Read a file of tiktoken's, with a base64 token and its rank on each line. Executors do not need the file."""
     entries = (line.rpartition(" ") for line in Path(path).read_text().splitlines() if line)
-    return Vocabulary({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern, _newer_characters())
+    ranks = {base64.b64decode(token): int(rank) for token, _, rank in entries}
+    if any(bytes([value]) not in ranks for value in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    return Vocabulary(ranks, pieces.character_classes())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -62,10 +48,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def bpe_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in arrays.text_portions(batches):
-            encoder = encoder or PrefixEncoder(*shared.value)
-            yield _id_lists([encoder.packed_ids(text) for text in texts.to_pylist()])
+        return map(TextEncoder(*shared.value).ids, arrays.text_portions(batches, pieces.BYTES_PER_BATCH))
 
     # The mark keeps Spark from copying the call into every expression that uses the ids.
     return docs.withColumn("ids", bpe_ids.asNondeterministic()(text_or_empty()))
@@ -83,7 +66,7 @@ def reencode(encoded: DataFrame, vocabulary: Vocabulary, new_text: Column) -> Da
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `ids` stand for. A null or unknown id gives the replacement character."""
-    unknown = _SIGN.encode()
+    unknown = "\N{REPLACEMENT CHARACTER}".encode()
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     spellings = pa.array([by_id.get(rank, unknown) for rank in range(max(by_id) + 2)], pa.large_binary())
     shared = encoded.sparkSession.sparkContext.broadcast(spellings)
@@ -101,117 +84,35 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", bpe_bytes(F.col("ids").cast("array<int>")))
 
 
-class PrefixEncoder:
-    """Fills tables of last tokens for the texts of one task."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str, unassigned: str):
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = ranks
-        self._bytes = {rank: token for token, rank in ranks.items()} | {NO_TOKEN: b""}
-        self._longest = max(map(len, ranks))
-        self._pattern = regex.compile(pattern)
-        self._stand_ins = dict.fromkeys(map(ord, unassigned), _SIGN)
-        self._may_be_unassigned = re.compile(f"[{min(unassigned + _SIGN)}-\U0010ffff]")
-        self._matcher = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._matcher.add_word(token.decode("latin-1"), (rank, len(token)))
-        self._matcher.make_automaton()
-        self._may_follow = _Memo(self._is_own_encoding)
-        self._piece_ids = _Memo(self._encode_piece)
-
-    def packed_ids(self, text: str) -> bytes:
-        """The text's ids as 32-bit integers."""
-        return b"".join(map(self._piece_ids.__getitem__, self._split(text)))
-
-    def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
-        """The last token of each non-empty prefix of a piece, continuing from the entries already `known`."""
-        table, filled, may_follow = [NO_TOKEN, *known], len(known), self._may_follow
-        for end, (token, size) in self._matcher.iter(piece.decode("latin-1"), max(filled - self._longest, 0)):
-            if end == filled and may_follow[table[-size], token]:
-                table.append(token)
-                filled += 1
-        return table[1:]
+class TextEncoder:
+    """Encodes the texts of one task."""
+
+    def __init__(self, ranks: dict[bytes, int], classes: np.ndarray):
+        self._ranks, self._classes = ranks, classes
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids."""
+        prefixes = self._prefixes
+        return pieces.encode_distinct(texts, self._classes, lambda own: prefixes.read_back(own, prefixes.tables(own)))
 
     def revise(self, text: str, table: Sequence[int], new_text: str) -> tuple[list[int], list[int]]:
         """The table and the ids of `new_text`, given the table of `text`."""
-        old, new = ([piece.encode() for piece in self._split(version)] for version in (text, new_text))
+        found, (_, cut, _) = pieces.split(pa.array([text, new_text]), self._classes)
+        old, new = found[:cut].to_pylist(), found[cut:].to_pylist()
         head = len(commonprefix([old, new]))
         tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
         revised = list(table[: sum(map(len, old[:head]))])
         unchanged_bytes = len(commonprefix([b"".join(old[head : head + 1]), b"".join(new[head : head + 1])]))
         known = table[len(revised) : len(revised) + unchanged_bytes]
-        for piece in new[head : len(new) - tail]:
-            revised += self.last_tokens(piece, known)
-            known = ()
+        if changed := new[head : len(new) - tail]:
+            revised += self._prefixes.continued(changed[0], known)
+            revised += self._prefixes.tables(pa.array(changed[1:], pa.binary())).tolist()
         revised += table[len(table) - sum(map(len, old[len(old) - tail :])) :]
-        ids, start = [], 0
-        for piece in new:
-            ids += self._read_back(piece, revised[start : start + len(piece)])
-            start += len(piece)
-        return revised, ids
-
-    def _split(self, text: str) -> list[str]:
-        if self._pattern.groups or self._may_be_unassigned.search(text):
-            return [text[slice(*match.span())] for match in self._pattern.finditer(text.translate(self._stand_ins))]
-        return self._pattern.findall(text)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        return array("i", self._read_back(data, self.last_tokens(data))).tobytes()
-
-    def _read_back(self, piece: bytes, table: Sequence[int]) -> list[int]:
-        """A piece that is a token stands for itself, even if no merges lead to it."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        ids, end = [], len(piece)
-        while end:
-            ids.append(token := table[end - 1])
-            end -= len(self._bytes[token])
-        return ids[::-1]
-
-    def _is_own_encoding(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the two tokens' bytes, lowest rank and leftmost first, gives these two tokens."""
-        tokens = [self._bytes[token] for token in pair if token != NO_TOKEN]
-        parts = [bytes([value]) for value in b"".join(tokens)]
-        while merges := [
-            (self._ranks[joined], at)
-            for at in range(len(parts) - 1)
-            if (joined := parts[at] + parts[at + 1]) in self._ranks
-        ]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == tokens
-
-
-class _Memo(dict):
-    """Results of a function by its argument. A hit costs no Python call."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(key) <= 64:
-            self[key] = value
-        return value
-
-
-def _newer_characters() -> str:
-    """The letters and digits that `regex` knows but tiktoken, with its older version of Unicode, does not."""
-    pattern = r"[\p{L}\p{N}]"
-    everything = np.arange(0x40000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    ours = regex.findall(pattern, everything)
-    single_bytes = {bytes([value]): value for value in range(256)}
-    probe = tiktoken.Encoding("probe", pat_str=pattern + "{1,8}", mergeable_ranks=single_bytes, special_tokens={})
-    return "".join(sorted(set(ours) - set(bytes(probe.encode_ordinary("".join(ours))).decode())))
-
-
-def _id_lists(packed: list[bytes]) -> pa.Array:
-    bounds = arrays.bounds_of(np.fromiter(map(len, packed), np.int64)) // 4
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
+        return revised, self._prefixes.read_back(found[cut:], np.array(revised, np.int32)).values.to_pylist()
+
+    @cached_property
+    def _prefixes(self) -> PrefixEncoder:
+        return PrefixEncoder(self._ranks)
 
 
 def _revise(rows: DataFrame, vocabulary: Vocabulary, text: Column, table: Column, new_text: Column) -> DataFrame:
@@ -220,7 +121,7 @@ def _revise(rows: DataFrame, vocabulary: Vocabulary, text: Column, table: Column
 
     @F.arrow_udf("text string, last_tokens array<int>, ids array<int>")
     def bpe_revision(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = PrefixEncoder(*shared.value)
+        encoder = TextEncoder(*shared.value)
         for columns in batches:
             sizes = sum(pc.binary_length(texts).to_numpy() for texts in columns[::2])
             for some in arrays.portions(sizes, arrays.PORTION_BYTES):

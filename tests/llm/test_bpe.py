@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricewright.llm import bpe, queries
+from pricewright.llm.pieces import SPLIT_PATTERN
 from pricewright.sources.tables import small_table
 from tests.by_hand import read_rows
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -18,7 +20,7 @@ TRICKY = st.text("aab  ethn's'll\n\x1cé漢😀1-", max_size=30)
 
 
 def library_encoder(vocabulary: bpe.Vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -33,8 +35,8 @@ def expected(vocabulary):
 
 
 @pytest.fixture(scope="module")
-def encoder(vocabulary) -> bpe.PrefixEncoder:
-    return bpe.PrefixEncoder(*vocabulary)
+def encoder(vocabulary) -> bpe.TextEncoder:
+    return bpe.TextEncoder(*vocabulary)
 
 
 def test_the_query_on_the_sample_documents(spark, sample_dir, expected):
@@ -57,7 +59,7 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, expected):
 
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
     ids = small_table(spark, [([vocabulary.ranks[b"a"], -1, None, 10**6],), (None,)], "ids array<int>")
-    assert [row.decoded.decode() for row in bpe.decode(ids, vocabulary).collect()] == ["a���", ""]
+    assert [row.decoded.decode() for row in bpe.decode(ids, vocabulary).collect()] == ["a\ufffd\ufffd\ufffd", ""]
 
 
 def test_tables_serve_appends_and_edits(spark, vocabulary, expected):
@@ -79,14 +81,20 @@ def test_any_character_is_split_as_the_library_splits_it(encoder, expected):
     # The last three became letters or digits only in recent versions of Unicode.
     points = [*range(0x3000), *random.Random(1).sample(range(0xE000, 0x40000), 3000), 0x323B0, 0x11DE0, 0x88F]
     text = "".join(f"a{chr(point)}'s 1{chr(point)}\n" for point in points)
-    assert memoryview(encoder.packed_ids(text)).cast("i").tolist() == expected(text)
+    assert encoder.ids(pa.array([text])).to_pylist() == [expected(text)]
+
+
+def test_no_piece_reaches_into_the_next_text(encoder, expected):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("'''  \n\u2003sllrevdm1é.", k=draw.randint(0, 9))) for _ in range(20_000)]
+    assert encoder.ids(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_ranks_in_any_order_with_tokens_that_no_merge_reaches(seed):
+def test_ranks_in_any_order_with_tokens_that_no_merge_reaches(vocabulary, seed):
     draw = random.Random(seed)
     longer = dict.fromkeys(bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(40))
     tokens = [*[bytes([value]) for value in range(256)], *longer]
-    vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    vocabulary = vocabulary._replace(ranks={token: rank for rank, token in enumerate(tokens)})
     text = "".join(draw.choices("aaabbbccc.", k=600))
-    assert bpe.PrefixEncoder(*vocabulary).revise("", [], text)[1] == library_encoder(vocabulary)(text)
+    assert bpe.TextEncoder(*vocabulary).revise("", [], text)[1] == library_encoder(vocabulary)(text)
