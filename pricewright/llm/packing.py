@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm import arrays
+from pricewright.llm.pieces import BYTES_PER_BATCH
 from pricewright.llm.tables import Stored, stored, text_or_empty
 from pricewright.llm.tokenizer_file import TokenizerFile
 
@@ -48,8 +49,8 @@ def pack_documents(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_bin = TaskContext.get().partitionId() << 32
         tokenised = (
-            (*tokenizer.encode(some["text"].to_pylist(), end_id), np.array(some["doc_id"].to_pylist(), object))
-            for some in arrays.text_portions(batches)
+            (*tokenizer.encode(some["text"], end_id), np.array(some["doc_id"].to_pylist(), object))
+            for some in arrays.text_portions(batches, BYTES_PER_BATCH)
         )
         for ids, sizes, doc_ids in arrays.gathered(tokenised, TOKENS_PER_ROUND):
             document, piece, start, length = _cut(sizes, capacity)
@@ -70,12 +71,14 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     pieces = stored(texts.mapInArrow(pack_partition, _PIECES)).table
-    underfull = pieces.where(F.col("fill") < enough)
-    moves = _merge_bins(stored(underfull.where(F.col("offset") == 0).select("sequence_id", "fill")), capacity, enough)
-    moved = underfull.join(moves.join_side, "sequence_id").withColumns(
-        {"sequence_id": F.col("target"), "offset": F.col("offset") + F.col("shift")}
-    )
-    return pieces.where(F.col("fill") >= enough).unionByName(moved.select(*pieces.columns)).drop("fill")
+    underfull = F.col("fill") < enough
+    open_bins = pieces.where(underfull & (F.col("offset") == 0)).select("sequence_id", "fill")
+    moves = _merge_bins(stored(open_bins), capacity, enough)
+    # If the moves are too many to broadcast, the pieces of full bins go past the shuffle.
+    joins = F.lit(True) if moves.fits_broadcast else underfull
+    moved = pieces.where(joins).join(moves.join_side, "sequence_id", "left")
+    places = {"sequence_id": F.coalesce("target", "sequence_id"), "offset": F.col("offset") + F.zeroifnull("shift")}
+    return pieces.where(~joins).union(moved.withColumns(places).select(*pieces.columns)).drop("fill")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

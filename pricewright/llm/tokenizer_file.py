@@ -1,48 +1,68 @@
 """Token ids by a JSON file of the `tokenizers` library."""
 
 import json
-from contextlib import suppress
+import re
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pricewright.llm.bpe import SPLIT_PATTERN
+from pricewright.llm import arrays, pieces
+
+# Stands between the pieces that are merged in one call.
+_SEPARATOR = "\x00"
 
 
 class TokenizerFile:
     """Read where the job starts and sent to the tasks, so executors do not need the file.
 
-    A plain byte-level BPE runs on tiktoken, which gives the same ids six times as fast. Other models, texts that
-    spell an added token and texts that exhaust tiktoken's pattern matcher go through `tokenizers` itself.
+    Under a plain byte-level BPE, each distinct piece of a batch is merged only once, by tiktoken, which gives the same
+    ids several times as fast. Other models, and texts that spell an added token, go through `tokenizers` itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         parsed = json.loads(definition)
-        self._added = [token["content"] for token in parsed["added_tokens"]]
+        self._special = "|".join(map(re.escape, [_SEPARATOR, *(token["content"] for token in parsed["added_tokens"])]))
         self._definition = spark.sparkContext.broadcast(definition)
         self._ranks = spark.sparkContext.broadcast(_plain_ranks(parsed))
+        self._classes = spark.sparkContext.broadcast(pieces.character_classes())
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by `end_id`, and how many each text has with that."""
-        end = np.array([end_id], "<u4")
-        each = [self._ids(text) for text in texts]
+        is_special = np.array(pc.match_substring_regex(texts, self._special)) | (self._ranks.value is None)
+        lists = [
+            (self._general_ids if is_special[first] else self._plain_ids)(texts[first : first + count])
+            for first, count in zip(*arrays.run_extents(arrays.run_starts(is_special)), strict=True)
+        ]
+        each, end = [ids for run in lists for ids in run], np.array([end_id], "<u4")
         return np.concatenate([part for ids in each for part in (ids, end)]), np.fromiter(map(len, each), np.int64) + 1
 
-    def _ids(self, text: str) -> np.ndarray:
-        if self._fast and not any(token in text for token in self._added):
-            with suppress(ValueError):
-                return self._fast.encode_to_numpy(text, disallowed_special=())
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, "<u4")
+    def _general_ids(self, texts: pa.Array) -> list[np.ndarray]:
+        return [np.array(self._general.encode(text, add_special_tokens=False).ids, "<u4") for text in texts.to_pylist()]
+
+    def _plain_ids(self, texts: pa.Array) -> list[np.ndarray]:
+        ids = pieces.encode_distinct(texts, self._classes.value, self._merged)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    def _merged(self, distinct: pa.Array) -> pa.Array:
+        (data, bounds), (encoding, sizes) = arrays.flat_bytes(distinct), self._merger
+        parted = np.insert(data, bounds, ord(_SEPARATOR)).tobytes().decode()
+        ids = encoding.encode_to_numpy(parted, disallowed_special=())
+        id_bounds = np.searchsorted(arrays.bounds_of(sizes[ids]), bounds)
+        return pa.ListArray.from_arrays(pa.array(id_bounds, pa.int32()), ids)
 
     @cached_property
-    def _fast(self) -> tiktoken.Encoding | None:
+    def _merger(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """What merges the pieces between separators, and the number of bytes that each id stands for."""
         ranks = self._ranks.value
-        return ranks and tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("pieces", pat_str=f"[^{_SEPARATOR}]+", mergeable_ranks=ranks, special_tokens={})
+        return encoding, np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int32)
 
     @cached_property
     def _general(self) -> Tokenizer:

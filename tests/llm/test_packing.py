@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -69,9 +70,9 @@ def test_each_item_goes_to_the_fullest_bin_with_room():
 def test_ids_are_those_of_the_tokenizers_library(spark, name):
     draw, path = random.Random(2), queries.tokenizer_path(name)
     texts = ["".join(draw.choices("ab s't'll \n\t\x1c\x85\u00a0é漢😀1²-=", k=60)) for _ in range(500)]
-    texts += ["a <|endoftext|> b", " " * 1_100_000 + "x", "ab" * 20_000]
+    texts += ["a <|endoftext|> b", "", "a\x00b", " " * 1_100_000 + "x", "ab" * 20_000]
     tokenizer = Tokenizer.from_file(path)
-    ids, sizes = TokenizerFile(spark, path).encode(texts, end_id=7)
+    ids, sizes = TokenizerFile(spark, path).encode(pa.array(texts), end_id=7)
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
     assert sizes.tolist() == list(map(len, expected))
     assert np.array_equal(ids, np.concatenate(expected))
