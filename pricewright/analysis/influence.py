@@ -107,7 +107,7 @@ class _ResampledLoss(SquaredLoss):
     number: int
 
     def counts(self, block: Block) -> np.ndarray:
-        return _poisson_counts(block, range(self.number, self.number + 1))[:, 0]
+        return _poisson_counts(block, range(self.number - self.number % _DRAWS_PER_NUMBER, self.number + 1))[:, -1]
 
 
 def _refits_by_level(

@@ -113,7 +113,10 @@ class ElasticNet(NewtonRegressor):
     def search(self, data: TrainingSet) -> Search:
         penalty = Penalty(l2=2 * data.size * self.l2, l1=2 * data.size * self.l1)
         start = data.head.gram.ridge(penalty.l2)
-        return Search(SquaredLoss(), penalty, start, self.tolerance, data.size * noise_level(data) ** 2)
+        search = Search(SquaredLoss(), penalty, start, self.tolerance, data.size * noise_level(data) ** 2)
+        # Under squared error, a full step is exact unless it takes a weight across 0.
+        search.damping = 1e-5
+        return search
 
     def restated(self, fit: Fit, data: TrainingSet) -> Fit:
         return replace(fit, objective=fit.objective / (2 * data.size))

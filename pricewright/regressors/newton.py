@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pricewright.models.blocks import Block, BlockRows
+from pricewright.regressors import lone_levels
 from pricewright.regressors.losses import Loss
-from pricewright.regressors.steps import Point, Search, head_sums
+from pricewright.regressors.steps import Penalty, Point, Search, head_sums
 from pricewright.regressors.tail import Tail
 from pricewright.sources.scratch import materialized
 
@@ -29,10 +30,14 @@ def minimise(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> Da
     if not rows.wide_categories:
         _advance_together(rows, None, searches, max_passes)
         return None
-    with materialized(rows.frame) as located:
+    frame, absorbed = rows.frame, None
+    if len(rows.wide_categories) > 1 and all(search.penalty == Penalty() for search in searches):
+        frame, absorbed = lone_levels.uncoupled(rows)
+    with materialized(frame) as located:
         tail = Tail(replace(rows, frame=located))
         _advance_together(rows, tail, searches, max_passes)
-    return tail.weights([search.best for search in searches])
+    weights = tail.weights([search.best for search in searches])
+    return weights if absorbed is None else lone_levels.restored(weights, absorbed, len(searches))
 
 
 def _advance_together(rows: BlockRows, tail: Tail | None, searches: Sequence[Search], max_passes: int) -> None:

@@ -13,7 +13,7 @@ from pricewright.models.gram import solve_lasso, solve_symmetric
 from pricewright.regressors.losses import Loss, RowTerms
 
 # Each pass tries these multiples of the damping that worked last.
-_DAMPING_FACTORS = (1 / 8, 1.0, 8.0)
+_DAMPING_FACTORS = (1 / 4, 1.0, 4.0)
 # The damping under which the remaining gain is estimated, and with which a search starts.
 _SLIGHT_DAMPING = 1 / 64
 # Under more damping than this, a step is lost in rounding.
@@ -83,7 +83,7 @@ class Point:
             matrix, gradient, gain = matrix - eliminated[:-1, :-1], gradient - eliminated[-1, :-1], eliminated[-1, -1]
         l1 = self.penalty.l1 * is_weight
         if l1.any():
-            there, _, _ = solve_lasso(matrix, matrix @ here - gradient, l1, here, 1e-15 * self.objective, _LASSO_SWEEPS)
+            there, _, _ = solve_lasso(matrix, matrix @ here - gradient, l1, here, 1e-22 * self.objective, _LASSO_SWEEPS)
         else:
             there = here - solve_symmetric(matrix, gradient)
         return Trial(there, damping, self, float(gain - gradient @ (there - here) - l1 @ (abs(there) - abs(here))))
@@ -105,25 +105,25 @@ class Search:
         self.best: Point | None = None
         self.passes = 0
         self.converged = False
-        self._damping = _SLIGHT_DAMPING
+        self.damping = _SLIGHT_DAMPING
 
     @property
     def is_over(self) -> bool:
         """Whether further passes would gain nothing."""
-        return self.converged or self._damping > _HOPELESS_DAMPING
+        return self.converged or self.damping > _HOPELESS_DAMPING
 
     def choose(self, points: Sequence[Point]) -> list[float]:
         """Keep the best of the trials' points, and return the dampings under which steps from it are wanted."""
         trial, self.best = min(zip(self.trials, points), key=lambda tried: tried[1].smooth)
         if trial.damping < math.inf:
-            self._damping = trial.damping
+            self.damping = trial.damping
         elif len(self.trials) > 1:
-            self._damping *= _DAMPING_FACTORS[-1] ** 3
+            self.damping *= _DAMPING_FACTORS[-1] ** 3
         self.trials = [Trial(self.best.coefficients, origin=self.best)]
         if self.is_over:
             return []
         self.passes += 1
-        return [_SLIGHT_DAMPING, *(self._damping * factor for factor in _DAMPING_FACTORS)]
+        return [_SLIGHT_DAMPING, *(self.damping * factor for factor in _DAMPING_FACTORS)]
 
     def follow(self, steps: Sequence[Trial]) -> None:
         """Judge convergence by the first of the wanted steps, and try the others next."""
