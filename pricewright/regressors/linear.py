@@ -115,7 +115,7 @@ class ElasticNet(NewtonRegressor):
         start = data.head.gram.ridge(penalty.l2)
         search = Search(SquaredLoss(), penalty, start, self.tolerance, data.size * noise_level(data) ** 2)
         # Under squared error, a full step is exact unless it takes a weight across 0.
-        search.damping = 1e-5
+        search.damping = 1e-9
         return search
 
     def restated(self, fit: Fit, data: TrainingSet) -> Fit:
@@ -148,7 +148,7 @@ class Gamma(NewtonRegressor):
     name = "gamma"
     positive = ("tolerance", "max_iterations")
     l2: float = 0.0005
-    tolerance: float = 1e-6
+    tolerance: float = 1e-7
     max_iterations: int = 100
 
     def search(self, data: TrainingSet) -> Search:

@@ -44,6 +44,12 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def larger_dir(sample_dir) -> str:
+    """The next size of the sample tables."""
+    return f"{os.path.dirname(sample_dir)}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Small made-up tables full of odd rows and dominant keys."""

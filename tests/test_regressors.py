@@ -112,12 +112,12 @@ def test_quantiles_come_close_to_the_minimum(spark, data_dir, problem):
         assert terms[0].objective == pytest.approx(objective(best, quantile), rel=1e-3)
 
 
-def test_wide_regressors_reach_their_minima(spark, sample_dir, monkeypatch, either_size):
-    monkeypatch.setattr(vocabulary, "INLINE_LEVELS", 10)
-    layout = CARS.extended([BOOT_SPACE]).resolve(read_table(spark, sample_dir, "dealer_stock").schema)
-    wide = by_hand.problem(by_hand.read_rows(sample_dir, "dealer_stock"), layout)
+def test_wide_regressors_reach_their_minima(spark, larger_dir):
+    layout = CARS.extended([BOOT_SPACE]).resolve(read_table(spark, larger_dir, "dealer_stock").schema)
+    wide = by_hand.problem(by_hand.read_rows(larger_dir, "dealer_stock"), layout)
+    assert len(wide.terms) > vocabulary.INLINE_LEVELS + 20
     features, target, is_weight = wide.features, wide.target, np.arange(len(wide.terms)) > 0
-    fitted = regressors.train_wide_regressors(spark, sample_dir).collect()
+    fitted = regressors.train_wide_regressors(spark, larger_dir).collect()
 
     def check(name: str, losses, l2: float, l1: float = 0.0) -> None:
         """The objective is as reported, and a Newton step on the free weights would gain next to nothing."""
