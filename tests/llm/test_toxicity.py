@@ -42,11 +42,10 @@ def test_the_field_learns_that_marks_come_in_runs():
     assert field.bond > 4
 
 
-def test_held_out_documents_are_classified(spark, sample_dir):
-    larger = sample_dir.replace("sf0.001", "sf0.01")
-    labels = {row["doc_id"]: row["toxic"] for row in read_rows(larger, "labels")}
-    rows = queries.toxicity_scores(spark, larger).collect()
-    assert len(rows) == len(read_rows(larger, "documents"))
+def test_held_out_documents_are_classified(spark, larger_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(larger_dir, "labels")}
+    rows = queries.toxicity_scores(spark, larger_dir).collect()
+    assert len(rows) == len(read_rows(larger_dir, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     held_out = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([predicted for label, predicted in held_out if label]) >= 0.7
