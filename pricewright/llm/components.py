@@ -5,7 +5,7 @@ in that round's hashed order, and the links between adopted centres form the nex
 grows with the logarithm of the graph, also for long chains, and no task gathers a component or a node's links.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +19,33 @@ LINKS_PER_TASK = 1 << 19
 
 
 def connected_components(links: DataFrame, count: int) -> Stored:
-    """For each id in the `count` links (`left`, `right`): `doc_id`, and the smallest id it reaches as `component_id`."""
+    """Each `doc_id` of the `count` links (`left`, `right`), with the smallest id it reaches as `component_id`."""
+    if count < LINKS_PER_TASK:
+        # These links fit one task, whose stars are then whole components.
+        return stored(_stars(links, count, lambda nodes: nodes).selectExpr("node as doc_id", "label as component_id"))
     labels = _contract(links, count, 1)
     smallest = stored(labels.table.groupBy("label").agg(F.min("node").alias("component_id")))
     return stored(attach(labels.table, smallest, ["label"]).select(F.col("node").alias("doc_id"), "component_id"))
 
 
-def _contract(links: DataFrame, count: int, depth: int) -> Stored:
-    """A `label` for each `node`, equal exactly within a component."""
+def _stars(links: DataFrame, count: int, turn_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each `node` of each task's links, with the `label` and `turn` of the earliest node that they connect it with."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = ((batch["left"].to_numpy(), batch["right"].to_numpy()) for batch in batches)
         for left, right in arrays.gathered(ends, LINKS_PER_TASK):
             nodes = np.append(left, right)
-            turns, firsts, numbers = np.unique(
-                arrays.mix(arrays.mix(nodes) + np.uint64(depth)).view(np.int64), return_index=True, return_inverse=True
-            )
+            turns, firsts, numbers = np.unique(turn_of(nodes), return_index=True, return_inverse=True)
             centre = _first_reachable(len(turns), *np.split(numbers, 2))
             yield pa.record_batch({"node": nodes[firsts], "label": nodes[firsts][centre], "turn": turns[centre]})
 
-    tasks = count // LINKS_PER_TASK + 1
-    local = stored(links.coalesce(tasks).mapInArrow(stars, "node long, label long, turn long"))
-    if tasks == 1:
+    return links.coalesce(count // LINKS_PER_TASK + 1).mapInArrow(stars, "node long, label long, turn long")
+
+
+def _contract(links: DataFrame, count: int, depth: int) -> Stored:
+    """A `label` for each `node`, equal exactly within a component."""
+    local = stored(_stars(links, count, lambda nodes: arrays.mix(arrays.mix(nodes) + np.uint64(depth)).view(np.int64)))
+    if count < LINKS_PER_TASK:
         return local.select("node", "label")
 
     adopted = stored(local.table.groupBy("node").agg(F.min_by("label", "turn").alias("label")))

@@ -10,6 +10,8 @@ count whole. A similarity exactly at the threshold links. Rows that share a `doc
 document. Rows without a `doc_id` are linked with nothing and have no result row. An empty table gives an empty result.
 """
 
+import itertools
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +26,16 @@ from pricewright.llm.tables import Stored, attach, identified_texts, stored, sto
 MAX_MATCHES = 8
 # What verification costs per shingle of a set, relative to one row of the prefix join.
 VERIFY_COST = 0.1
-# A list with more documents outside its largest component is crowded: they are first compared with a leader.
+# A list with more documents than this outside its largest component is crowded.
 CROWD = 32
+# While crowded lists hold more pairs than this, their documents are first compared with a leader each.
+CROWDED_PAIRS = 200_000
 # One task pairs at most about this many entries of a list with its documents outside the largest component.
 ENTRIES_PER_BLOCK = 256
 
+# A shingle's place in the global order is one number: its frequency in quarter octaves, then 56 bits of its hash.
+_HASH_BITS = 56
+
 
 def similarity_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that its links reach.
@@ -53,6 +60,11 @@ def _ceiling(share: Fraction, amount: Column) -> Column:
     return F.call_function("div", amount * share.numerator + share.denominator - 1, F.lit(share.denominator))
 
 
+def _frequency(shingle: Column) -> Column:
+    """About how many sets hold the shingle with this place in the global order."""
+    return F.pow(2, F.shiftright(shingle, _HASH_BITS) / 4)
+
+
 def _classes(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     prints = stored(texts.select("doc_id", digest, F.octet_length("text").alias("length")), text=F.col("length"))
@@ -61,19 +73,20 @@ def _classes(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     copies = attach(prints.table, groups, ["digest"]).where(F.col("doc_id") != F.col("original"))
     copies = stored(copies.select("doc_id", "original").distinct())
 
-    sizes = stored(shingles.sharing(without_ids(texts, copies), words, prints.totals["text"]))
     # In all other sets, even the shortest prefix holds only shingles that no other document has.
-    linkable = sizes.table.where((F.col("size") > 0) & (F.col("shared") >= _ceiling(threshold, F.col("size"))))
-    sets = shingles.shingle_sets(with_ids(texts, stored(linkable.select("doc_id"))), words)
-    components = _PrefixJoin(_rarest_first(sets, threshold), threshold).components()
+    can_link = (F.col("size") > 0) & (F.col("shared") >= _ceiling(threshold, F.col("size")))
+    sizes = shingles.sharing(without_ids(texts, copies), words, prints.totals["text"])
+    sizes = stored(sizes, linkable=can_link.cast("long"))
+    linkable = with_ids(texts, sizes.where(can_link, sizes.totals["linkable"]))
+    components = _PrefixJoin(_rarest_first(shingles.shingle_sets(linkable, words), threshold), threshold).components()
 
-    originals = sizes.table.join(components.join_side, "doc_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
-    originals = stored(originals)
-    inherited = originals.select(F.col("doc_id").alias("original"), "n_shingles", "component_id")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return originals.table.union(attach(copies.table, inherited, ["original"]).select("doc_id", "n_shingles", component))
+    originals = sizes.select(F.col("doc_id").alias("original"), F.col("size").alias("n_shingles"))
+    everyone = originals.table.withColumn("doc_id", F.col("original"))
+    everyone = everyone.unionByName(attach(copies.table, originals, ["original"], rows_per_key=copies.rows))
+    linked = components.select(F.col("doc_id").alias("original"), "component_id")
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "original")).otherwise(F.col("doc_id"))
+    labelled = attach(everyone, linked, ["original"], "left", rows_per_key=copies.rows + 1)
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def _rarest_first(sets: DataFrame, threshold: Fraction) -> Stored:
@@ -81,26 +94,33 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> Stored:
 
     The shingles that only this set has come first in that order. They can match nothing, so they are left out.
     """
-    sets = stored(sets.dropDuplicates(["doc_id"])).table
-    entries = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    sets, size = stored(sets.dropDuplicates(["doc_id"])), F.size("shingles").cast("long")
+    entries = sets.table.select("doc_id", size.alias("size"), F.explode("shingles").alias("shingle"))
     frequencies = stored(entries.groupBy("shingle").count().where(F.col("count") > 1))
+    frequency = F.least(F.round(4 * F.log2("count")), F.lit(127)).cast("long")
+    place = F.shiftleft(frequency, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     ordered = (
-        attach(entries, frequencies, ["shingle"])
+        attach(entries, frequencies, ["shingle"], rows_per_key=sets.rows)
         .groupBy("doc_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(place)).alias("shared"))
     )
     least_overlap = _ceiling(threshold, F.col("size"))
-    spare = (F.size("entries") - least_overlap).cast("int")
+    spare = (F.size("shared") - least_overlap).cast("int")
+
+    def partners(places: Column) -> Column:
+        """About how many other documents the lists of these shingles hold."""
+        return F.aggregate(places, F.lit(0.0), lambda total, each: total + _frequency(each) - 1)
 
     def cost(matches: Column) -> Column:
         """The partners in the prefix's lists are all joined, and at most one in `matches` becomes a candidate."""
-        lists = F.slice("entries.count", 1, spare + matches)
-        partners = F.aggregate(lists, F.lit(0.0), lambda total, count: total + count - 1)
-        return F.struct((partners * (1 + VERIFY_COST * F.col("size") / matches)).alias("cost"), matches.alias("matches"))
+        joined = F.col("always") + partners(F.slice("shared", spare + 1, matches))
+        return F.struct((joined * (1 + VERIFY_COST * F.col("size") / matches)).alias("cost"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least(least_overlap, F.lit(MAX_MATCHES)).cast("int"))
     cheapest = F.array_min(F.transform(choices, cost))["matches"].alias("matches")
-    return stored(ordered.where(spare >= 0).select("doc_id", "size", F.col("entries.shingle").alias("shared"), cheapest))
+    # As a generator, the part that all choices share is summed once and not for each of them.
+    linkable = ordered.where(spare >= 0).withColumn("always", F.explode(F.array(partners(F.slice("shared", 1, spare)))))
+    return stored(linkable.select("doc_id", "size", "shared", cheapest))
 
 
 class _PrefixJoin:
@@ -116,64 +136,75 @@ class _PrefixJoin:
         self._pair_share = threshold / (1 + threshold)
         size, place = F.col("size"), F.col("place")
         prefix = F.slice("shared", 1, (F.size("shared") - _ceiling(threshold, size) + MAX_MATCHES).cast("int"))
-        self._entries = (
+        entries = (
             sets.table.select("doc_id", "size", "matches", (size - F.size("shared")).alias("own"), F.posexplode(prefix))
             .select("doc_id", "size", "matches", F.col("col").alias("shingle"), F.expr("own + pos").alias("place"))
             .withColumn("probes", place < size - _ceiling(threshold, size) + F.col("matches"))
             .withColumn("indexed", place < size - _ceiling(self._pair_share, 2 * size) + MAX_MATCHES)
             .where(F.col("probes") | F.col("indexed"))
         )
+        frequency = _frequency(F.col("shingle"))
+        entries = stored(entries, crowded_pairs=F.when(frequency > CROWD, frequency))
+        self._entries, self._frequent = entries.table, entries.table.where(frequency > CROWD)
+        self._is_crowded = entries.totals["crowded_pairs"] > CROWDED_PAIRS
         self._known: Stored | None = None
 
     def components(self) -> Stored:
-        """Thin out crowded lists while that pays, then pair exactly what is still apart."""
-        lists, attempt, fruitless = self._open_lists(), 0, 0
-        while (work := lists.totals["crowded_pairs"]) and fruitless < 2:
-            self._link(self._leader_pairs(lists, attempt))
-            lists, attempt = self._open_lists(), attempt + 1
-            fruitless = fruitless + 1 if lists.totals["crowded_pairs"] > 0.9 * work else 0
-        self._link(self._prefix_pairs(lists))
+        """Thin out crowded lists, then pair exactly what is still apart."""
+        if self._is_crowded:
+            self._follow_leaders()
+        self._link(self._prefix_pairs(stored(self._open_lists(self._entries).drop("leader"))))
         return self._known
 
-    def _labelled(self) -> DataFrame:
-        """The prefix entries with the component that each is known to be in."""
+    def _follow_leaders(self) -> None:
+        """Compare each document with the leader of its most crowded list, until two rounds in a row gain little."""
+        frequent = self._frequent
+        crowded_pairs = F.col("strays").cast("double") * F.col("entries")
+        history = [math.inf, math.inf]
+        for attempt in itertools.count():
+            crowded = stored(self._open_lists(frequent, attempt).where(F.col("strays") > CROWD), pairs=crowded_pairs)
+            history.append(crowded.totals["pairs"])
+            if history[-1] <= CROWDED_PAIRS or history[-1] > 0.9 * history[-3]:
+                break
+            apart = self._in_lists(frequent, crowded).where(F.col("component_id") != F.col("leader.component_id"))
+            self._link(apart.groupBy("doc_id").agg(F.max_by("leader.doc_id", "strays")).toDF("left", "right"))
+
+    def _labelled(self, entries: DataFrame) -> DataFrame:
+        """Prefix entries with the component that each is known to be in."""
         if self._known is None:
-            return self._entries.withColumn("component_id", F.col("doc_id"))
-        known = self._entries.join(self._known.join_side, "doc_id", "left")
+            return entries.withColumn("component_id", F.col("doc_id"))
+        known = entries.join(self._known.join_side, "doc_id", "left")
         return known.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
-    def _open_lists(self) -> Stored:
-        """The shingles whose lists can still give a new link, with their `main` component and the `strays` outside."""
-        parts = self._labelled().groupBy("shingle", "component_id").agg(
-            F.count("*").alias("count"), F.bool_or("indexed").alias("indexed")
+    def _in_lists(self, entries: DataFrame, lists: Stored) -> DataFrame:
+        return attach(self._labelled(entries), lists, ["shingle"], rows_per_key=self._sets.rows)
+
+    def _open_lists(self, entries: DataFrame, attempt: int = 0) -> DataFrame:
+        """The shingles whose lists can still give a new link, with their `main` component and the `strays` outside.
+
+        A list's `leader` is from one of its smallest components. At the first attempt it is the most typical document,
+        which has the fewest rarer shingles; later it is drawn.
+        """
+        rank = F.shiftleft("place", 32) * int(attempt == 0) + F.hash("doc_id", F.lit(attempt))
+        parts = self._labelled(entries).groupBy("shingle", "component_id").agg(
+            F.count("*").alias("count"),
+            F.bool_or("indexed").alias("indexed"),
+            F.min(rank).alias("rank"),
+            F.min_by("doc_id", rank).alias("doc_id"),
         )
+        precedence = F.shiftleft(F.least("count", F.lit(255)), 55) + F.col("rank")
         lists = parts.groupBy("shingle").agg(
             F.sum("count").alias("entries"),
             (F.sum("count") - F.max("count")).alias("strays"),
             F.max_by("component_id", "count").alias("main"),
+            F.struct(*[F.min_by(name, precedence).alias(name) for name in ("doc_id", "component_id")]).alias("leader"),
             F.bool_or("indexed").alias("indexed"),
         )
-        crowded_pairs = F.when(F.col("strays") > CROWD, F.col("strays").cast("double") * F.col("entries"))
-        return stored(lists.where(F.col("indexed") & (F.col("strays") > 0)).drop("indexed"), crowded_pairs=crowded_pairs)
-
-    def _leader_pairs(self, lists: Stored, attempt: int) -> DataFrame:
-        """Each document in crowded lists with the leader of its longest.
-
-        The first leaders are the most typical members, which have the fewest rarer shingles. Later ones are drawn.
-        """
-        crowded = attach(self._labelled(), lists, ["shingle"]).where(F.col("strays") > CROWD)
-        rank = F.struct(F.col("place") if attempt == 0 else F.lit(0), F.xxhash64("doc_id", F.lit(attempt)))
-        leaders = (
-            crowded.where(F.col("component_id") != F.col("main"))
-            .groupBy("shingle")
-            .agg(F.min_by("doc_id", rank).alias("leader"), F.min_by("component_id", rank).alias("led"))
-        )
-        apart = attach(crowded, stored(leaders), ["shingle"]).where(F.col("component_id") != F.col("led"))
-        return apart.groupBy(F.col("doc_id").alias("left")).agg(F.max_by("leader", "entries").alias("right"))
+        return lists.where(F.col("indexed") & (F.col("strays") > 0)).drop("indexed")
 
     def _prefix_pairs(self, lists: Stored) -> DataFrame:
         """The pairs from different components that share as many prefix shingles as the probing document requires."""
-        entries = stored(attach(self._labelled(), lists, ["shingle"])).table
+        entries = stored(self._in_lists(self._entries, lists)).table
         stray = F.col("component_id") != F.col("main")
         blocks = F.ceil(F.col("entries") / ENTRIES_PER_BLOCK)
         one_block, all_blocks = F.pmod(F.xxhash64("doc_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -203,7 +234,7 @@ class _PrefixJoin:
         pairs = stored(pairs).table
         for end in ("right", "left"):
             whole_set = self._sets.select(F.col("doc_id").alias(end), F.struct("size", "shared").alias(f"{end}_set"))
-            pairs = attach(pairs, whole_set, [end])
+            pairs = attach(pairs, whole_set, [end], rows_per_key=self._sets.rows)
         overlap = F.size(F.array_intersect("left_set.shared", "right_set.shared"))
         needed = _ceiling(self._pair_share, F.col("left_set.size") + F.col("right_set.size"))
         found = stored(pairs.where(overlap >= needed).select("left", "right"))

@@ -18,6 +18,8 @@ def tiny_limits(spark, monkeypatch) -> Iterator[None]:
         (bloom, "KEYS_PER_FLUSH", 7),
         (components, "LINKS_PER_TASK", 60),
         (shingles, "SHINGLES_PER_FLUSH", 500),
+        (jaccard_join, "CROWDED_PAIRS", 0),
+        (jaccard_join, "CROWD", 8),
         (jaccard_join, "ENTRIES_PER_BLOCK", 4),
         (top_k, "BLOCK_VALUES", 400),
         (packing, "TOKENS_PER_ROUND", 50),
