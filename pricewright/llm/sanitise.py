@@ -81,7 +81,11 @@ def _all_edits(texts: DataFrame, policy: Policy) -> DataFrame:
     mentions = stored(find_identifiers(texts)).table
     masks = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
     near = stored(_terms_near(texts, stored(_edit_lists(masks)), policy)).table
-    disclosing = stored(_disclosures(texts, mentions, near, policy))
+    joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint"))
+    joint = stored(joint.where(F.col("joint") >= policy.min_documents))
+    if joint.rows == 0:
+        return _edit_lists(masks)
+    disclosing = stored(_disclosures(texts, mentions, joint, policy))
     risky = attach(near, disclosing, ["entity", "term"]).groupBy("document", "term").agg(F.bool_and("broader_is_safe"))
     risky = stored(risky.toDF("document", "term", "broader_is_safe"))
 
@@ -156,10 +160,8 @@ def _terms_near(texts: DataFrame, mention_lists: Stored, policy: Policy) -> Data
     )
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(texts: DataFrame, mentions: DataFrame, joint: Stored, policy: Policy) -> DataFrame:
     """Each (`entity`, `term`) at or above the threshold, and whether the term's generalisation stays below it."""
-    joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint"))
-    joint = stored(joint.where(F.col("joint") >= policy.min_documents))
     with_entity = stored(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
     rows = stored(texts.groupBy("document").count(), repeated=(F.col("count") > 1).cast("long"))
     repeated = rows.where(F.col("count") > 1, rows.totals["repeated"])

@@ -58,7 +58,9 @@ def stored(rows: DataFrame, path: str | None = None, **totals: Column) -> Stored
     with session_defaults(spark, _WHILE_STORING):
         rows.observe(observation, *[F.sum(value).alias(name) for name, value in sums.items()]).write.parquet(path)
     measured = {name: value or 0 for name, value in observation.get.items()}
-    return Stored(spark.read.schema(rows.schema).parquet(path), measured.pop("rows"), measured.pop("bytes"), measured)
+    # Once Spark knows that a table is empty, it plans no joins with it.
+    table = spark.read.schema(rows.schema).parquet(path).where(F.lit(measured["rows"] > 0))
+    return Stored(table, measured.pop("rows"), measured.pop("bytes"), measured)
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored:
