@@ -66,24 +66,28 @@ def reencode(encoded: DataFrame, vocabulary: Vocabulary, new_text: Column) -> Da
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `ids` stand for. A null or unknown id gives the replacement character."""
-    unknown = "\N{REPLACEMENT CHARACTER}".encode()
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    spellings = pa.array([by_id.get(rank, unknown) for rank in range(max(by_id) + 2)], pa.large_binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(spellings)
+    shared = encoded.sparkSession.sparkContext.broadcast(_spellings(vocabulary))
 
     @F.arrow_udf("binary")
     def bpe_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        beyond = len(shared.value) - 1
-        for lists in batches:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for rows in arrays.portions(sizes, arrays.PORTION_BYTES):
-                ids = lists[rows].flatten().fill_null(beyond).to_numpy().view(np.uint32)
-                data, bounds = arrays.flat_bytes(shared.value.take(np.minimum(ids, beyond)))
-                yield arrays.binary_array(data, bounds[arrays.bounds_of(sizes[rows])])
+        return (_decoded(lists, shared.value) for lists in batches)
 
     return encoded.withColumn("decoded", bpe_bytes(F.col("ids").cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `ids` and `decoded` like `encode` followed by `decode`, with one Python process per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast((*vocabulary, _spellings(vocabulary)))
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks, classes, spellings = shared.value
+        for ids in map(TextEncoder(ranks, classes).ids, arrays.text_portions(batches, pieces.BYTES_PER_BATCH)):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, spellings)], ["ids", "decoded"])
+
+    return with_fields(docs, bpe_round_trip.asNondeterministic()(text_or_empty()))
+
+
 class TextEncoder:
     """Encodes the texts of one task."""
 
@@ -115,6 +119,18 @@ class TextEncoder:
         return PrefixEncoder(self._ranks)
 
 
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and last those for an unknown one."""
+    by_id, unknown = {rank: token for token, rank in vocabulary.ranks.items()}, "\N{REPLACEMENT CHARACTER}".encode()
+    return pa.array([by_id.get(rank, unknown) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _decoded(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    unknown, bounds = len(spellings) - 1, arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, spellings.take(ids)), b"")
+
+
 def _revise(rows: DataFrame, vocabulary: Vocabulary, text: Column, table: Column, new_text: Column) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     result = pa.struct({"text": pa.string(), "last_tokens": pa.list_(pa.int32()), "ids": pa.list_(pa.int32())})

@@ -12,7 +12,7 @@ from pricewright.llm import arrays
 SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # A piece that occurs several times in this much text is encoded once.
-BYTES_PER_BATCH = 10 << 20
+BYTES_PER_BATCH = 5 << 20
 
 _SIGN, _LETTER, _NUMBER, _BLANK = range(4)
 
