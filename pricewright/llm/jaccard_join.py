@@ -105,7 +105,9 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> Stored:
         .agg(F.sort_array(F.collect_list(place)).alias("shared"))
     )
     least_overlap = _ceiling(threshold, F.col("size"))
-    spare = (F.size("shared") - least_overlap).cast("int")
+    # Costs are estimated for partners of equal size, against which the prefix has `spare + matches` shared shingles.
+    spare = (F.size("shared") - _ceiling(threshold / (1 + threshold), 2 * F.col("size"))).cast("int")
+    in_every_prefix = F.greatest(spare, F.lit(0))
 
     def partners(places: Column) -> Column:
         """About how many other documents the lists of these shingles hold."""
@@ -113,13 +115,15 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> Stored:
 
     def cost(matches: Column) -> Column:
         """The partners in the prefix's lists are all joined, and at most one in `matches` becomes a candidate."""
-        joined = F.col("always") + partners(F.slice("shared", spare + 1, matches))
-        return F.struct((joined * (1 + VERIFY_COST * F.col("size") / matches)).alias("cost"), matches.alias("matches"))
+        further = F.slice("shared", in_every_prefix + 1, F.greatest(spare + matches - in_every_prefix, F.lit(0)))
+        estimate = (F.col("always") + partners(further)) * (1 + VERIFY_COST * F.col("size") / matches)
+        return F.struct((-estimate).alias("saving"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least(least_overlap, F.lit(MAX_MATCHES)).cast("int"))
-    cheapest = F.array_min(F.transform(choices, cost))["matches"].alias("matches")
+    cheapest = F.array_max(F.transform(choices, cost))["matches"].alias("matches")
     # As a generator, the part that all choices share is summed once and not for each of them.
-    linkable = ordered.where(spare >= 0).withColumn("always", F.explode(F.array(partners(F.slice("shared", 1, spare)))))
+    always = F.explode(F.array(partners(F.slice("shared", 1, in_every_prefix))))
+    linkable = ordered.where(F.size("shared") >= least_overlap).withColumn("always", always)
     return stored(linkable.select("doc_id", "size", "shared", cheapest))
 
 
@@ -134,13 +138,15 @@ class _PrefixJoin:
         self._sets = sets
         # A linked pair overlaps in at least this share of the sum of its sizes.
         self._pair_share = threshold / (1 + threshold)
-        size, place = F.col("size"), F.col("place")
+        size, place, most_overlap = F.col("size"), F.col("place"), F.col("most_overlap")
+        with_equal = _ceiling(self._pair_share, 2 * size)
         prefix = F.slice("shared", 1, (F.size("shared") - _ceiling(threshold, size) + MAX_MATCHES).cast("int"))
         entries = (
-            sets.table.select("doc_id", "size", "matches", (size - F.size("shared")).alias("own"), F.posexplode(prefix))
-            .select("doc_id", "size", "matches", F.col("col").alias("shingle"), F.expr("own + pos").alias("place"))
+            sets.table.select("doc_id", "size", "matches", F.size("shared").alias("most_overlap"), F.posexplode(prefix))
+            .withColumnsRenamed({"col": "shingle", "pos": "place"})
+            .withColumn("place", place + size - most_overlap)
             .withColumn("probes", place < size - _ceiling(threshold, size) + F.col("matches"))
-            .withColumn("indexed", place < size - _ceiling(self._pair_share, 2 * size) + MAX_MATCHES)
+            .withColumn("indexed", (most_overlap >= with_equal) & (place < size - with_equal + MAX_MATCHES))
             .where(F.col("probes") | F.col("indexed"))
         )
         frequency = _frequency(F.col("shingle"))
@@ -188,7 +194,7 @@ class _PrefixJoin:
         rank = F.shiftleft("place", 32) * int(attempt == 0) + F.hash("doc_id", F.lit(attempt))
         parts = self._labelled(entries).groupBy("shingle", "component_id").agg(
             F.count("*").alias("count"),
-            F.bool_or("indexed").alias("indexed"),
+            F.min(F.when(F.col("indexed"), F.col("size"))).alias("smallest_indexed"),
             F.min(rank).alias("rank"),
             F.min_by("doc_id", rank).alias("doc_id"),
         )
@@ -198,19 +204,22 @@ class _PrefixJoin:
             (F.sum("count") - F.max("count")).alias("strays"),
             F.max_by("component_id", "count").alias("main"),
             F.struct(*[F.min_by(name, precedence).alias(name) for name in ("doc_id", "component_id")]).alias("leader"),
-            F.bool_or("indexed").alias("indexed"),
+            F.min("smallest_indexed").alias("smallest_indexed"),
         )
-        return lists.where(F.col("indexed") & (F.col("strays") > 0)).drop("indexed")
+        return lists.where(F.col("smallest_indexed").isNotNull() & (F.col("strays") > 0))
 
     def _prefix_pairs(self, lists: Stored) -> DataFrame:
         """The pairs from different components that share as many prefix shingles as the probing document requires."""
-        entries = stored(self._in_lists(self._entries, lists)).table
+        # An entry does not probe a list if it could not serve even the list's smallest set.
+        easiest = _ceiling(self._pair_share, F.col("size") + F.col("smallest_indexed"))
+        serves = (F.col("most_overlap") >= easiest) & (F.col("place") < F.col("size") - easiest + F.col("matches"))
+        entries = stored(self._in_lists(self._entries, lists).withColumn("probes", F.col("probes") & serves)).table
         stray = F.col("component_id") != F.col("main")
         blocks = F.ceil(F.col("entries") / ENTRIES_PER_BLOCK)
         one_block, all_blocks = F.pmod(F.xxhash64("doc_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
 
         def side(role: str, chosen: Column, block: Column) -> DataFrame:
-            entry = F.struct("size", "doc_id", "place", "matches", "component_id")
+            entry = F.struct("size", "doc_id", "place", "matches", "most_overlap", "component_id")
             return entries.where(F.col(role) & chosen).select("shingle", block.alias("block"), entry.alias(role))
 
         # One of each pair is a stray, so the members of a list's main component never meet each other.
@@ -219,10 +228,12 @@ class _PrefixJoin:
         met = met.unionByName(side("probes", stray, all_blocks).join(side("indexed", ~stray, one_block), keys))
 
         probe, other = F.col("probes"), F.col("indexed")
-        beyond_prefix = _ceiling(self._pair_share, probe["size"] + other["size"]) - probe["matches"]
+        needed = _ceiling(self._pair_share, probe["size"] + other["size"])
+        beyond_prefix = needed - probe["matches"]
         in_prefixes = met.where(
             (probe["component_id"] != other["component_id"])
             & (probe > other)
+            & (F.least(probe["most_overlap"], other["most_overlap"]) >= needed)
             & (probe["place"] < probe["size"] - beyond_prefix)
             & (other["place"] < other["size"] - beyond_prefix)
         )
