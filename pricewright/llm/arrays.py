@@ -1,6 +1,7 @@
 """numpy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,22 @@ FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 PORTION_BYTES = 1 << 20
 
 
+def releasing_memory[Batch](work: Callable[[Iterator[Batch]], Iterator[Batch]]) -> Callable:
+    """Make a task hand its freed memory back to the system when it ends.
+
+    Python workers are reused, and their allocators would otherwise keep the peak of every earlier stage.
+    """
+
+    @wraps(work)
+    def task(batches: Iterator[Batch]) -> Iterator[Batch]:
+        yield from work(batches)
+        # The system pool is the heap that numpy's arrays come from.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return task
+
+
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts end to end, and the offsets that bound them. Null counts as empty."""
     flat = texts.cast(pa.large_binary()).fill_null(b"")

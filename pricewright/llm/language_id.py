@@ -15,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm import arrays, gru
-from pricewright.llm.tables import text_or_empty, unused_name, with_fields
+from pricewright.llm.tables import bound_arrow_batches, text_or_empty, unused_name, with_fields
 from pricewright.session import session_defaults
 
 UNDETERMINED = "und"
@@ -37,7 +37,7 @@ class LanguageModel(NamedTuple):
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and its probability `score`, which depend on `text` alone."""
-        return with_fields(docs, self._prediction())
+        return with_fields(docs, self._prediction(docs.sparkSession))
 
     def keep_recognised(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows whose language has at least this probability, with a null `lang` filled by the prediction.
@@ -48,11 +48,14 @@ class LanguageModel(NamedTuple):
             return docs.where(text_or_empty().rlike(LETTER))
         helper = unused_name(docs)
         score, language = F.col(helper)["score"], F.col(helper)["lang_pred"]
-        kept = docs.withColumn(helper, self._prediction()).where((score > 0) & (score >= min_score))
+        kept = docs.withColumn(helper, self._prediction(docs.sparkSession)).where((score > 0) & (score >= min_score))
         return kept.withColumn("lang", F.coalesce("lang", language)).drop(helper)
 
-    def _prediction(self) -> Column:
+    def _prediction(self, spark: SparkSession) -> Column:
+        bound_arrow_batches(spark)
+
         @F.arrow_udf("lang_pred string, score double")
+        @arrays.releasing_memory
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(self._identify, arrays.text_portions(batches))
 

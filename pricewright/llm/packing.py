@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm import arrays
 from pricewright.llm.pieces import BYTES_PER_BATCH
-from pricewright.llm.tables import Stored, stored, text_or_empty
+from pricewright.llm.tables import Stored, bound_arrow_batches, stored, text_or_empty
 from pricewright.llm.tokenizer_file import TokenizerFile
 
 # A task holds about this many tokens at a time.
@@ -45,7 +45,9 @@ def pack_documents(
         raise ValueError("a sequence must hold at least one token")
     tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
     enough = capacity * nearly_full
+    bound_arrow_batches(docs.sparkSession)
 
+    @arrays.releasing_memory
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_bin = TaskContext.get().partitionId() << 32
         tokenised = (

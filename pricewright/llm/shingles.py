@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pricewright.llm import arrays
-from pricewright.llm.tables import bucket_count
+from pricewright.llm.tables import bound_arrow_batches, bucket_count
 
 SHINGLES_PER_FLUSH = 1 << 20
 # At about six bytes a word, a bucket gets a million shingles.
@@ -24,7 +24,9 @@ _POSTINGS = arrays.Parcels(shingle=np.uint64, doc_id=np.int64, tally=_TALLY)
 
 def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     """`doc_id` and the distinct `shingles` of each text."""
+    bound_arrow_batches(texts.sparkSession)
 
+    @arrays.releasing_memory
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in arrays.text_portions(batches):
             shingles, sizes = _distinct_shingles(some["text"], words)
@@ -41,7 +43,9 @@ def sharing(texts: DataFrame, words: int, text_bytes: int) -> DataFrame:
     every document does not crowd its bucket.
     """
     buckets = bucket_count(texts.sparkSession, text_bytes, TEXT_BYTES_PER_BUCKET)
+    bound_arrow_batches(texts.sparkSession)
 
+    @arrays.releasing_memory
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
             (*_distinct_shingles(some["text"], words), some["doc_id"].to_numpy())

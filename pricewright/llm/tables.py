@@ -15,6 +15,9 @@ from pricewright.sources.scratch import scratch_path, short_lived_scratch
 # The largest table that is copied to every executor. Tasks here need most of their memory for texts.
 BROADCAST_BYTES = 16 << 20
 
+# Spark's own limit suits narrow rows. A batch of texts is held several times over, outside the executor's heap.
+ARROW_BATCH_BYTES = 4 << 20
+
 _WHILE_STORING = {
     # Once the table is written, nothing reads the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -87,6 +90,16 @@ def bucket_count(spark: SparkSession, total: float, per_bucket: int) -> int:
     return max(int(total // per_bucket) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python in small batches, unless the user has chosen a size. No row is cut or left out.
+
+    The setting stays in the session, because Spark reads it only when the caller runs the plan.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(ARROW_BATCH_BYTES))
+
+
 def text_or_empty() -> Column:
     """The column `text`, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
