@@ -15,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import arrays, gru
+from pricewright.llm.sampling import balanced_passages
 from pricewright.llm.tables import bound_arrow_batches, text_or_empty, unused_name, with_fields
-from pricewright.session import session_defaults
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -85,26 +85,13 @@ def fit_languages(
     their hashes, so the model depends on neither row order nor partitioning. `units` is the size of each direction's
     state; many or similar languages need more of them, and more training `steps`.
     """
-    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna(subset="lang")
-    per_language = max(max_passages // max(labelled.select("lang").distinct().count(), 1), 1)
-    text_draw = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     length = F.length("text").cast("long")
     count = F.least(F.greatest(F.floor(length / WINDOW_BYTES), F.lit(1)), F.lit(passages_per_text))
     starts = F.transform(F.sequence(F.lit(0), count - 1), lambda at: F.floor(at * length / count).cast("int") + 1)
     passages = F.transform(starts, lambda start: F.substring("text", start, F.lit(WINDOW_BYTES)))
-    drawn = (
-        labelled.select("lang", F.explode(passages).alias("text"))
-        .where(F.col("text").rlike(LETTER))
-        .distinct()
-        .withColumn("draw", F.xxhash64("text"))
-        .withColumn("rank", text_draw)
-        .where(F.col("rank") <= per_language)
-        .orderBy("rank", "lang")
-        .limit(max_passages)
-    )
-    # Below this limit each task passes on only its own best rows, so no task gathers a whole language.
-    with session_defaults(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}):
-        sample = drawn.toArrow()
+    with_letters = F.filter(passages, lambda passage: passage.rlike(LETTER))
+    sample = balanced_passages(labelled, "lang", with_letters, F.xxhash64("text"), max_passages)
     if not sample.num_rows:
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
