@@ -1,9 +1,9 @@
 """Tags toxic words with a linear-chain conditional random field, and scores documents by its marginals.
 
 Labels are given per document, so token labels are derived first. Over all labelled documents, a word or word stem is a
-cue if it occurs in toxic ones far more often than chance allows. Occurrences count by their different neighbours, so
-copies and boilerplate add no evidence. The cues' tokens in toxic documents are labelled toxic and all others clean,
-and the field is fitted to those labels.
+cue if it occurs in toxic ones far more often than chance allows. Under each label, equal texts count once and so do
+occurrences in the same context (the word before and the word after), so copies and boilerplate add no evidence. The
+cues' tokens in toxic documents are labelled toxic and all others clean, and the field is fitted to those labels.
 
 Odd input: a null text is empty, and a text without words scores 0. Every word of a text of any length is tagged. Rows
 whose `toxic` is null are not learned from; without both toxic and clean examples nothing is ever tagged. A probability
@@ -22,16 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm import arrays, crf
-from pricewright.llm.tables import stored, text_or_empty, with_fields
+from pricewright.llm.tables import bucket_count, stored, text_or_empty, with_fields
 from pricewright.sources.scratch import short_lived_scratch
 
 # The lengths in bytes of the stems that stand for a word's other forms.
 STEMS = (4, 5, 6, 8)
-# A cue has at least this share of its occurrences in toxic documents, and stands in at least this many of them.
+# A cue has at least this share of its contexts in toxic texts, and stands in at least this many different ones.
 CUE_PRECISION = 0.8
 CUE_DOCUMENTS = 2
 PASSAGE_CHARACTERS = 1000
 TOKENS_PER_FLUSH = 1 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
+# A stem's contexts go to this share of the buckets: enough to split a common word, and few enough to compress well.
+STEM_SPREAD = 1 / 16
+
+# A parcel holds either words in their contexts, or features with the number of toxic texts that they stand in.
+_USES = arrays.Parcels(
+    word=np.uint64, leading=np.uint64, toxic=np.bool_, context=np.uint64, feature=np.uint64, documents=np.int64
+)
 
 
 class ToxicityModel(NamedTuple):
@@ -83,8 +91,8 @@ class _Tokens:
         self.starts, self.lengths, self.token_bounds = arrays.word_spans(in_word, self.bounds)
         self.row = np.repeat(np.arange(len(texts)), np.diff(self.token_bounds))
         self.first = arrays.run_starts(self.row)
-        leading = arrays.eight_bytes_at(self.data)[self.starts] & arrays.FIRST_BYTES[np.minimum(self.lengths, 8)]
-        stems = [arrays.mix((leading & arrays.FIRST_BYTES[size]) * arrays.GOLDEN + np.uint64(size)) for size in STEMS]
+        self.leading = arrays.eight_bytes_at(self.data)[self.starts] & arrays.FIRST_BYTES[np.minimum(self.lengths, 8)]
+        stems = [_stem(self.leading, size) for size in STEMS]
         self.own = np.array([arrays.span_hashes(self.data, self.starts, self.lengths), *stems])
 
     def neighbours(self) -> np.ndarray:
@@ -103,6 +111,11 @@ class _Tokens:
         return offsets - begin - (np.searchsorted(continuations, offsets) - np.searchsorted(continuations, begin))
 
 
+def _stem(leading: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the stems of this size, given the first eight bytes of each word."""
+    return arrays.mix((leading & arrays.FIRST_BYTES[size]) * arrays.GOLDEN + np.uint64(size))
+
+
 def _tag(field: crf.Field, tokens: _Tokens) -> pa.Array:
     marginals = field.marginals(tokens.features(), tokens.first)
     scores = np.zeros(len(tokens.bounds) - 1)
@@ -128,45 +141,67 @@ def _passages(labelled: DataFrame, per_label: int) -> pa.Table:
 
 def _cues(labelled: DataFrame) -> DataFrame:
     """The features whose toxic share would be unlikely by chance, even as the best of so many features."""
-    schema = "feature long, toxic long, clean long, documents long, contexts long"
-    counts = labelled.mapInArrow(_count_features, schema).groupBy("feature")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean", "documents")]
-    counts = counts.agg(*sums, F.bit_or("contexts").alias("contexts"))
-    counts = stored(counts, toxic=F.col("toxic"), clean=F.col("clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = stored(_feature_counts(labelled), toxic=toxic, clean=clean)
     base_rate = (counts.totals["toxic"] + 1) / (counts.totals["toxic"] + counts.totals["clean"] + 2)
 
-    # Each context sets one of 64 bits, and linear counting turns the bits back into a number of contexts.
-    evidence = F.least(F.col("toxic"), -64 * F.log1p(-F.bit_count("contexts") / 64))
-    total = evidence + F.col("clean")
-    surprise = evidence * F.log(evidence / total / base_rate)
-    surprise += F.zeroifnull(F.col("clean") * F.log(F.col("clean") / total / (1 - base_rate)))
+    total = toxic + clean
+    surprise = toxic * F.log(toxic / total / base_rate) + F.zeroifnull(clean * F.log(clean / total / (1 - base_rate)))
     supported = counts.table.where(F.col("documents") >= CUE_DOCUMENTS)
     threshold = math.log(supported.count() + 1) + 2
-    return supported.where((evidence >= CUE_PRECISION * total) & (surprise >= threshold)).select("feature")
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's sums per feature: occurrences by label, toxic documents, and the bits of the toxic contexts."""
-
-    def occurrences() -> Iterator[list[np.ndarray]]:
-        for some in arrays.text_portions(batches):
-            tokens = _Tokens(some["text"])
-            toxic = some["toxic"].to_numpy(zero_copy_only=False)[tokens.row]
-            features, counts = np.unique(tokens.own[:, ~toxic], return_counts=True)
-            nothing = np.zeros_like(counts)
-            yield [features, nothing, counts, nothing, nothing]
-
-            before, after = tokens.neighbours()[:, toxic]
-            bits = (np.uint64(1) << (arrays.mix(before * arrays.GOLDEN + after) >> np.uint64(58))).view(np.int64)
-            features = tokens.own[:, toxic].ravel()
-            order = np.argsort(features, kind="stable")
-            features, token = features[order], order % max(len(bits), 1)
-            documents = arrays.run_starts(features, tokens.row[toxic][token]).astype(np.int64)
-            yield [features, np.ones_like(token), np.zeros_like(token), documents, bits[token]]
-
-    for features, *counts, bits in arrays.gathered(occurrences(), TOKENS_PER_FLUSH):
-        order = np.argsort(features, kind="stable")
-        firsts = np.flatnonzero(arrays.run_starts(features[order]))
-        sums = [np.add.reduceat(column[order], firsts) for column in counts]
-        columns = [features[order[firsts]].view(np.int64), *sums, np.bitwise_or.reduceat(bits[order], firsts)]
-        yield pa.record_batch(columns, ["feature", "toxic", "clean", "documents", "contexts"])
+    return supported.where((toxic >= CUE_PRECISION * total) & (surprise >= threshold)).select("feature")
+
+
+def _feature_counts(labelled: DataFrame) -> DataFrame:
+    """For each `feature`, its different `toxic` and `clean` contexts, and the toxic `documents` that it stands in."""
+    # Clean texts count only by their contexts, so their copies fold without a shuffle of the texts.
+    texts = labelled.where(F.col("toxic")).distinct().union(labelled.where(~F.col("toxic")))
+    text_bytes = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = bucket_count(labelled.sparkSession, text_bytes, TEXT_BYTES_PER_BUCKET)
+    spread = np.uint64(math.ceil(buckets * STEM_SPREAD))
+
+    @arrays.releasing_memory
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *uses, in_toxic in arrays.gathered(map(_uses, arrays.text_portions(batches)), TOKENS_PER_FLUSH):
+            word, leading, toxic, context = _distinct(*uses)
+            # Words that share a feature share their shortest stem, so each (feature, context) is in one bucket only.
+            place = _stem(leading, min(STEMS)) + arrays.mix(context) % spread
+            yield _USES.pack(place, buckets, word=word, leading=leading, toxic=toxic, context=context)
+            feature, documents = np.unique(in_toxic, return_counts=True)
+            yield _USES.pack(feature, buckets, feature=feature, documents=documents)
+
+    parcels = texts.mapInArrow(post, _USES.schema).groupBy("bucket")
+    counts = parcels.applyInArrow(_count_bucket, "feature long, toxic long, clean long, documents long")
+    return counts.groupBy("feature").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "documents")])
+
+
+def _uses(texts: pa.RecordBatch) -> list[np.ndarray]:
+    """Each token's word, first bytes, label and context; then every feature once for each toxic text that has it."""
+    tokens = _Tokens(texts["text"])
+    toxic = texts["toxic"].to_numpy(zero_copy_only=False)[tokens.row]
+    before, after = tokens.neighbours()
+    in_toxic = [_distinct(kind[toxic], tokens.row[toxic])[0] for kind in tokens.own]
+    return [tokens.own[0], tokens.leading, toxic, before * arrays.GOLDEN + after, np.concatenate(in_toxic)]
+
+
+def _count_bucket(parcels: pa.Table) -> pa.Table:
+    """One bucket's part of the counts of each feature."""
+    word, leading, toxic, context, feature, documents = (_USES.unpack(parcels, name) for name in _USES.dtypes)
+
+    def part(name: str, features: np.ndarray, counts: np.ndarray) -> pa.Table:
+        nothing = dict.fromkeys(("toxic", "clean", "documents"), np.zeros_like(counts))
+        return pa.table({"feature": features.view(np.int64)} | nothing | {name: counts})
+
+    parts = [part("documents", feature, documents)]
+    for kind in [word, *[_stem(leading, size) for size in STEMS]]:
+        for name, chosen in (("toxic", toxic), ("clean", ~toxic)):
+            features, _ = _distinct(kind[chosen], context[chosen])
+            parts.append(part(name, *np.unique(features, return_counts=True)))
+    return pa.concat_tables(parts)
+
+
+def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
+    """The different rows of these columns, in order."""
+    order = np.lexsort(columns[::-1])
+    order = order[arrays.run_starts(*[column[order] for column in columns])]
+    return [column[order] for column in columns]

@@ -1,13 +1,14 @@
 """The random field computes exact marginals, and the tagger finds toxic words in held-out documents."""
 
 import random
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.llm import crf, queries
+from pricewright.llm import crf, queries, toxicity
 from pricewright.llm.toxicity import fit_toxicity
 from pricewright.sources.tables import small_table
 from tests.by_hand import read_rows
@@ -60,6 +61,40 @@ def test_spans_are_the_offending_words_anywhere_in_a_text(spark, model):
     assert clean.score < 0.5 < toxic.score and clean.toxic_spans == []
 
 
+@pytest.mark.parametrize("label", [1, 0])
+def test_a_hot_group_of_copies_counts_as_one_text(spark, label):
+    # The insult is made up for the test. The ordinary word 'th' has over 300 contexts in the toxic texts.
+    draw = random.Random(3)
+    rows = [(f"{prose(draw, 5)} th {prose(draw, 5)} grubnik {prose(draw, 5)}", 1) for _ in range(600)]
+    rows += [(prose(draw, 20), 0) for _ in range(1200)]
+    copied = ("th ing th er th grubnik th", label)
+    once, often = (
+        fit_toxicity(small_table(spark, rows + [copied] * copies, "text string, toxic int")) for copies in (1, 3000)
+    )
+    scored = often.score(documents(spark, enumerate(["ou grubnik ly", *[prose(draw, 100) for _ in range(50)]])))
+    assert [row.doc_id for row in scored.where("score >= 0.5").collect()] == [0]
+    assert all(map(np.array_equal, once.field, often.field))
+
+
+def test_contexts_are_counted_exactly_across_tasks_and_buckets(spark, monkeypatch, tiny_limits):
+    monkeypatch.setattr(toxicity, "TOKENS_PER_FLUSH", 500)
+    monkeypatch.setattr(toxicity, "TEXT_BYTES_PER_BUCKET", 10_000)
+    draw = random.Random(4)
+    rows = [(f"{prose(draw, 100)} one common line", at % 2 == 0) for at in range(300)]
+    expected = defaultdict(lambda: (set(), set(), set()))
+    for text, toxic in rows:
+        words = text.encode().split()
+        for before, word, after in zip([None, *words[:-1]], words, [*words[1:], None], strict=True):
+            for size in (None, *toxicity.STEMS):
+                in_toxic, in_clean, toxic_texts = expected[size, word[:size]]
+                (in_toxic if toxic else in_clean).add((before, after))
+                toxic_texts.update([text] * toxic)
+    counts = toxicity._feature_counts(small_table(spark, rows * 2, "text string, toxic boolean").repartition(3))
+    found = sorted(counts.select("toxic", "clean", "documents").collect())
+    assert found == sorted(tuple(map(len, sets)) for sets in expected.values())
+    assert found[-1].toxic > 300
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "th"), (None, "th")]
     found = model.score(documents(spark, rows, ["score", "_helper"])).collect()
