@@ -9,6 +9,9 @@ that is, if it carries at least 1/alpha of the entity's information. Here p(c, t
 stands near c. Throughout those documents the term is replaced by its generalisation if that is below the threshold,
 and removed otherwise. A document without identifiers is never changed.
 
+Every such pair is judged, even if it occurs in a single document. PMI overrates pairs that rare, so their counts are
+smoothed; see `Policy.min_documents`.
+
 Odd input: a null text has no spans and stays null. Texts of any length are searched whole, in linear time. Rows are
 told apart by `doc_id` and text together, so a null or reused id is safe, and repeated rows count once and get the same
 result. Spans that start together are ordered by kind. An empty table gives an empty result.
@@ -43,7 +46,8 @@ class Policy:
     alpha: float = 1.25
     # A term is near a mention within this many words on either side, unless another identifier comes between.
     context_words: int = 10
-    # Fewer joint documents are no evidence: every word that occurs once would seem to identify its neighbours.
+    # Fewer joint documents may be chance, the more so the more documents the entity has. For each of those, the term
+    # is then taken to stand in this many unrelated documents as well.
     min_documents: int = 2
     # The broader form of a lower-case term, or null. It must not itself look like a term.
     generalise: Callable[[Column], Column] = leading_letters
@@ -81,8 +85,7 @@ def _all_edits(texts: DataFrame, policy: Policy) -> DataFrame:
     mentions = stored(find_identifiers(texts)).table
     masks = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
     near = stored(_terms_near(texts, stored(_edit_lists(masks)), policy)).table
-    joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint"))
-    joint = stored(joint.where(F.col("joint") >= policy.min_documents))
+    joint = stored(near.groupBy("entity", "term").agg(F.count("*").alias("joint")))
     if joint.rows == 0:
         return _edit_lists(masks)
     disclosing = stored(_disclosures(texts, mentions, joint, policy))
@@ -165,10 +168,12 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, joint: Stored, policy: P
     with_entity = stored(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
     rows = stored(texts.groupBy("document").count(), repeated=(F.col("count") > 1).cast("long"))
     repeated = rows.where(F.col("count") > 1, rows.totals["repeated"])
-    with_term = stored(_document_frequencies(texts, repeated, joint.select("term"), policy))
+    wanted = stored(joint.table.select("term").distinct())
+    with_term = stored(_document_frequencies(texts, repeated, wanted, policy))
 
     information = F.log(float(rows.rows) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("joint") / F.col("with_term"))
+    smoothing = F.when(F.col("joint") < policy.min_documents, policy.min_documents * F.col("with_entity")).otherwise(0)
+    mutual_information = information + F.log(F.col("joint") / (F.col("with_term") + smoothing))
     judged = attach(attach(joint.table, with_entity, ["entity"]), with_term, ["term"])
     judged = stored(judged.select("entity", "term", (mutual_information < information / policy.alpha).alias("safe")))
     broader = judged.select("entity", F.col("term").alias("broader"), F.col("safe").alias("broader_is_safe"))

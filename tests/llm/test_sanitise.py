@@ -86,6 +86,14 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, either
     assert [found[at].text for at in range(40)] == [text for _, text in rows[:40]]
 
 
+def test_an_identifier_in_a_single_document_is_protected_too(spark, either_limits):
+    # 'quenby' is in 2 of 2,002 documents and 'xylo' in 1. 'the' and 'queen' are nearly everywhere.
+    rows = [(at, f"the queen and item{at}") for at in range(2000)]
+    rows += [(3000, "Quenby went home"), (3001, "The Quenby q@x.org Xylo queen")]
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, rows)).collect()}
+    assert found == dict(rows) | {3001: "The que* [EMAIL] [REDACTED] queen"}
+
+
 def test_a_larger_alpha_also_catches_partial_disclosure(spark):
     # 'ida' is in 8 of 32 documents, 2 of them the address's. It carries log(4) of the address's log(16).
     rows = [(at, f"{at}x " + ("ida i@x.org" if at < 2 else "ida" if at < 8 else "")) for at in range(32)]
