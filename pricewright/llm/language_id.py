@@ -27,53 +27,69 @@ LETTER = r"\p{L}"
 WINDOW_BYTES = 64
 # As many windows as keep a step's arrays in the processor's cache.
 WINDOWS_PER_BATCH = 512
+# A pair of bytes is usual if it makes up more than this share of some language's sample.
+USUAL_PAIR = 1e-4
+# A window is spelt like the learned languages if this share of its pairs is usual.
+FAMILIAR_WINDOW = 2 / 3
 
 
 class LanguageModel(NamedTuple):
-    """The learned languages in sorted order, and the network that tells them apart."""
+    """The learned languages in sorted order, the network that tells them apart, and their usual pairs of bytes."""
 
     languages: tuple[str, ...]
     network: gru.Network | None
+    usual_pairs: np.ndarray | None
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and its probability `score`, which depend on `text` alone."""
-        return with_fields(docs, self._prediction(docs.sparkSession))
+        return with_fields(docs, self._prediction(docs.sparkSession, "score"))
 
     def keep_recognised(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows whose language has at least this probability, with a null `lang` filled by the prediction.
 
+        Probabilities sum to 1, so even junk gets 1/n for the best of n languages. The same share of a text must
+        therefore also lie in windows that are spelt like the learned languages.
+
         A model without languages has no grounds to reject a text, so it keeps all that have a letter.
         """
         if not self.network:
             return docs.where(text_or_empty().rlike(LETTER))
         helper = unused_name(docs)
-        score, language = F.col(helper)["score"], F.col(helper)["lang_pred"]
-        kept = docs.withColumn(helper, self._prediction(docs.sparkSession)).where((score > 0) & (score >= min_score))
+        language, score, familiarity = (F.col(helper)[name] for name in ("lang_pred", "score", "familiarity"))
+        judged = docs.withColumn(helper, self._prediction(docs.sparkSession, "score", "familiarity"))
+        kept = judged.where((score > 0) & (score >= min_score) & (familiarity >= min_score))
         return kept.withColumn("lang", F.coalesce("lang", language)).drop(helper)
 
-    def _prediction(self, spark: SparkSession) -> Column:
+    def _prediction(self, spark: SparkSession, *measures: str) -> Column:
         bound_arrow_batches(spark)
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf(", ".join(["lang_pred string", *[f"{name} double" for name in measures]]))
         @arrays.releasing_memory
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(self._identify, arrays.text_portions(batches))
+            for texts in arrays.text_portions(batches):
+                yield self._identify(texts).select(["lang_pred", *measures]).to_struct_array()
 
         # The mark keeps Spark from running the network once more for a filter on its result.
         return identify.asNondeterministic()(text_or_empty())
 
-    def _identify(self, texts: pa.Array) -> pa.Array:
+    def _identify(self, texts: pa.Array) -> pa.RecordBatch:
         pooled = np.zeros((len(self.languages) + 1, len(texts)))
+        unfamiliar, pair_count = np.zeros((2, len(texts)))
         if self.network:
             windows, row = _windows(texts)
             for begin in range(0, len(row), WINDOWS_PER_BATCH):
                 batch = slice(begin, begin + WINDOWS_PER_BATCH)
                 per_byte = self.network.probabilities(windows[:, batch]) * (windows[:, batch] != gru.PADDING)
                 np.add.at(pooled[1:].T, row[batch], per_byte.sum(axis=1).T)
+                pairs, spelling = _byte_pairs(windows[:, batch])
+                usual, counted = (spelling & self.usual_pairs[pairs]).sum(axis=0), spelling.sum(axis=0)
+                np.add.at(unfamiliar, row[batch], counted * (usual < FAMILIAR_WINDOW * counted))
+                np.add.at(pair_count, row[batch], counted)
         pooled *= pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         names = pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(axis=0))
         scores = pooled.max(axis=0) / np.maximum(pooled.sum(axis=0), 1e-30)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+        familiarity = 1 - unfamiliar / np.maximum(pair_count, 1)
+        return pa.record_batch({"lang_pred": names, "score": scores, "familiarity": familiarity})
 
 
 def fit_languages(
@@ -93,10 +109,25 @@ def fit_languages(
     with_letters = F.filter(passages, lambda passage: passage.rlike(LETTER))
     sample = balanced_passages(labelled, "lang", with_letters, F.xxhash64("text"), max_passages)
     if not sample.num_rows:
-        return LanguageModel((), None)
+        return LanguageModel((), None, None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     windows, row = _windows(sample["text"].combine_chunks())
-    return LanguageModel(tuple(languages), gru.train(windows[:, arrays.run_starts(row)], labels, units, steps))
+    network = gru.train(windows[:, arrays.run_starts(row)], labels, units, steps)
+    usual = [_usual_pairs(windows[:, labels[row] == label]) for label in range(len(languages))]
+    return LanguageModel(tuple(languages), network, np.any(usual, axis=0))
+
+
+def _usual_pairs(windows: np.ndarray) -> np.ndarray:
+    """For every possible pair of bytes, whether it is usual in these windows."""
+    pairs, spelling = _byte_pairs(windows)
+    return np.bincount(pairs[spelling], minlength=1 << 16) > USUAL_PAIR * spelling.sum()
+
+
+def _byte_pairs(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every two neighbouring bytes as one number, and whether they are spelling: with a letter and without a digit."""
+    letter = (windows - np.uint8(ord("a")) < 26) | (windows > 127)
+    counted = (windows - np.uint8(ord("0")) > 9) & (windows != gru.PADDING)
+    return windows[:-1].astype(np.uint16) << 8 | windows[1:], (letter[:-1] | letter[1:]) & counted[:-1] & counted[1:]
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

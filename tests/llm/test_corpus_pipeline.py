@@ -1,6 +1,9 @@
 """Each stage of the pipeline takes effect on what the stage before it kept."""
 
 import random
+import string
+
+import pytest
 
 import corpus_pipeline
 from pricewright.sources.scratch import materialize
@@ -37,6 +40,21 @@ def test_each_stage_makes_its_decisions_and_keeps_the_columns(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()} == present
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "de"], ["en", "de", "ru"]])
+def test_with_few_languages_junk_is_dropped_and_mixed_texts_stay(spark, tmp_path, languages):
+    draw = random.Random(2)
+    clean = [(prose(draw, 150, language), language) for language in languages * 30]
+    clean += [(prose(draw, 2, language), None) for language in languages * 5]
+    clean += [(" ".join(prose(draw, words, language) for language in languages * 4), None) for words in (1, 10, 100)]
+    clean += [(f"{prose(draw, 5)} {'1234567890 ' * 30}", None)]
+    # The junk is made up for the test: letters and signs at random.
+    alphabets = [string.ascii_lowercase + " ", string.ascii_letters + string.punctuation, "αβγδεζηθ "]
+    junk = [("".join(draw.choices(alphabet, k=600)), None) for alphabet in alphabets * 20]
+    docs = small_table(spark, clean + junk, "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.text for row in kept) == sorted(text for text, _ in clean)
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "sequence_id").collect() == []
