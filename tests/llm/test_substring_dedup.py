@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from pricewright.llm import queries
+from pricewright.llm import queries, substring_dedup
 from pricewright.llm.substring_dedup import remove_repeats
 from pricewright.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.by_hand import read_rows
@@ -55,6 +55,21 @@ def test_copies_boilerplate_periods_and_odd_rows(spark, either_limits, length):
         assert (list(map(tuple, row.removed)), row.kept, row.runs) == (*expected[row.doc_id], "theirs")
 
 
+def test_only_the_windows_near_the_ends_of_a_common_passage_are_sorted(spark, monkeypatch):
+    draw, sorted_windows, sort = random.Random(7), [], substring_dedup._sorted_repeats
+
+    def counting(texts, runs, *settings):
+        sorted_windows.extend(run.windows for run in runs.collect())
+        return sort(texts, runs, *settings)
+
+    monkeypatch.setattr(substring_dedup, "_sorted_repeats", counting)
+    passages = [prose(draw, 50) for _ in range(10)]
+    rows = [(at, f"{prose(draw, 30)} {passages[at % 10]} {prose(draw, 30)}") for at in range(400)]
+    found = remove_repeats(documents(spark, rows)).collect()
+    assert {row.doc_id: (list(map(tuple, row.removed)), row.kept) for row in found} == by_every_window(rows, 100)
+    assert 0 < sum(sorted_windows) < 25 * len(rows)
+
+
 def test_the_cover_has_every_difference():
     assert {(one - other) % PERIOD for one in COVER for other in COVER} == set(range(PERIOD))
 
