@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from inspect import signature
+from threading import Lock
 
 from pyspark.ml import Estimator, regression
+from pyspark.sql import DataFrame
 
 from pricewright.errors import SettingsError
 from pricewright.functions.columns import col
@@ -13,9 +15,11 @@ from pricewright.models.model import Fit, MLlibModel
 from pricewright.models.preparation import FEATURES
 from pricewright.models.training_set import TrainingSet
 from pricewright.regressors.base import Regressor
-from pricewright.session import cached
 from pricewright.sources.scratch import checkpoint_folder
 
+# A fit keeps its own copy of all rows in the executors' memory, so fits from several threads take turns.
+_one_fit_at_a_time = Lock()
+
 
 @dataclass(frozen=True)
 class MLlib(Regressor):
@@ -78,8 +82,14 @@ class BoostedTrees(_Trees):
 def _fit(estimator: Estimator, data: TrainingSet) -> Fit:
     # Boosting cuts its lineage only if the context has a checkpoint folder.
     checkpoint_folder(data.rows.sparkSession)
-    assembled = data.preparation.assemble(data.encoded())
-    with cached(assembled.select(FEATURES, col(data.layout.target).alias("label"))) as rows:
+    label = col(data.layout.target).alias("label")
+
+    def labelled(encoded: DataFrame) -> DataFrame:
+        return data.preparation.assemble(encoded).select(FEATURES, label)
+
+    rows = labelled(data.encoded())
+    with _one_fit_at_a_time:
         fitted = estimator.setFeaturesCol(FEATURES).fit(rows)
-        metrics = error_metrics(col("prediction"), col("label"), "row_count", "mse", "r2_score")
-        return Fit(MLlibModel(data.preparation, fitted), *fitted.transform(rows).agg(*metrics).first())
+    metrics = error_metrics(col("prediction"), col("label"), "row_count", "mse", "r2_score")
+    quality = fitted.transform(labelled(data.encoded())).agg(*metrics).first()
+    return Fit(MLlibModel(data.preparation, fitted), *quality)
