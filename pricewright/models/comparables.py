@@ -2,6 +2,7 @@
 
 A k-d tree cuts feature space into cells of about equal size, and large cells into blocks. Each row is first compared
 with one block of its own cell, which bounds its distances, and then with the blocks of all cells within that bound.
+A cell counts only as far as the box around its rows reaches, so a row beside a dense cluster visits few of its cells.
 The tree only routes rows. It sees a bounded sample and the most frequent levels, but no result depends on either.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from pricewright.errors import SettingsError
 from pricewright.functions.columns import col
-from pricewright.models.kd_tree import KdTree
+from pricewright.models.kd_tree import Boxes, KdTree
 from pricewright.models.preparation import Preparation
 from pricewright.models.store import ModelStore
 from pricewright.models.training_set import TrainingSet
@@ -51,11 +52,19 @@ class _Router:
         for batch in batches:
             yield batch.append_column("cell", pa.array(self.tree.home(_points(batch, self.levels))))
 
-    def to_near_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_near_cells(self, boxes: Boxes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeat each row for each `cell` within its `radius`."""
         for batch in batches:
-            rows, cells = self.tree.within(_points(batch, self.levels), batch["radius"].to_numpy())
-            yield batch.take(rows).append_column("cell", pa.array(cells))
+            for rows, cells in self.tree.within(_points(batch, self.levels), batch["radius"].to_numpy(), boxes):
+                yield batch.take(rows).append_column("cell", pa.array(cells))
+
+    def boxes(self, candidates: DataFrame, scores: int) -> Boxes:
+        """The boxes around all candidates, which have this many z-scores. The tree's size bounds what is collected."""
+        axes = [F.get("scores", at) for at in range(scores)]
+        axes += [F.array_contains("levels", level).cast("double") for level in self.levels]
+        lowest, highest = (F.array(*map(extreme, axes)).cast("array<double>") for extreme in (F.min, F.max))
+        corners = candidates.groupBy("cell").agg(lowest.alias("lowest"), highest.alias("highest")).toArrow()
+        return self.tree.boxes(corners["cell"].to_numpy(), _matrix(corners, "lowest"), _matrix(corners, "highest"))
 
 
 class Comparables:
@@ -105,8 +114,9 @@ class Comparables:
         at_home = materialize(compare(asking.withColumns({"block": F.lit(0).cast("long"), "radius": F.lit(np.inf)})))
         radii = at_home.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance")).alias("radius"))
         bounded = asking.withColumnRenamed("cell", "home").join(radii, "id", "left").fillna(np.inf, "radius")
+        boxes = router.boxes(candidates, len(preparation.layout.numeric))
         visits = (
-            bounded.mapInArrow(router.to_near_cells, _with_cell(bounded))
+            bounded.mapInArrow(partial(router.to_near_cells, boxes), _with_cell(bounded))
             .join(F.broadcast(blocks), "cell")
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .where((F.col("cell") != F.col("home")) | (F.col("block") > 0))
@@ -152,7 +162,8 @@ def _in_blocks(candidates: DataFrame, count: int) -> tuple[DataFrame, DataFrame]
 
     Of rows with equal features, none beyond the first `count` could ever be returned.
     """
-    among_equals = F.row_number().over(Window.partitionBy("scores", "levels").orderBy("id"))
+    # Equal rows share their cell. It goes first so that the sort rarely has to compare arrays.
+    among_equals = F.row_number().over(Window.partitionBy("cell", "scores", "levels").orderBy("id"))
     needed = materialize(candidates.withColumn("place", among_equals).where(F.col("place") <= count).drop("place"))
     blocks = materialize(needed.groupBy("cell").agg(F.ceil(F.count("*") / (4 * CELL_ROWS)).alias("blocks")))
     block = F.pmod(F.xxhash64("id"), "blocks")
@@ -165,9 +176,10 @@ def _compare(visits: DataFrame, candidates: DataFrame, count: int, unlisted: int
     slices, _, size = measured(visits.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices")))
 
     def dealt(rows: DataFrame, which: Column) -> GroupedData:
-        task = F.struct(*keys, "slice").alias("task")
+        task = {f"task_{name}": name for name in (*keys, "slice")}
         sliced = lookup(rows, slices, keys, "inner", size).withColumn("slice", which)
-        return sliced.select(task, *[F.col(name).alias(name) for name in rows.columns]).groupBy("task")
+        columns = task | {name: name for name in rows.columns}
+        return sliced.select(*[F.col(name).alias(alias) for alias, name in columns.items()]).groupBy(*task)
 
     asking = dealt(visits, F.pmod(F.xxhash64("id"), "slices"))
     offered = dealt(candidates, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
@@ -179,23 +191,62 @@ def _compare(visits: DataFrame, candidates: DataFrame, count: int, unlisted: int
     return asking.cogroup(offered).applyInArrow(best, schema.add("train_price", "double").add("distance", "double"))
 
 
+class _Block:
+    """Candidates, laid out for comparison.
+
+    Two different levels differ in two indicators, or in one if either is the `unlisted` last level.
+    """
+
+    def __init__(self, rows: pa.Table, unlisted: int):
+        self._scores, self._unlisted, levels = _matrix(rows, "scores").T.copy(), unlisted, _matrix(rows, "levels")
+        firsts, self._kind = [0], np.zeros(len(rows), int)
+        for positions in levels.T:
+            _, firsts, self._kind = np.unique(positions * len(rows) + self._kind, True, True)
+        self._kinds = levels[firsts]
+        self._centre = self._scores.mean(axis=1)
+        centred = self._scores - self._centre[:, None]
+        self._terms = np.vstack([-2 * centred, np.ones(len(rows)), np.square(centred).sum(axis=0)])
+
+    def nearest(self, scores: np.ndarray, levels: np.ndarray, radii: np.ndarray, count: int) -> list[np.ndarray]:
+        """Row, candidate and distance of each row's `count` nearest candidates within its radius.
+
+        A matrix product estimates all distances, and only candidates that its rounding leaves in doubt are measured.
+        """
+        own, kinds, unlisted = levels[:, None], self._kinds, self._unlisted
+        by_kind = ((own != kinds) * (2.0 - (own == unlisted) - (kinds == unlisted))).sum(axis=2)
+        centred, last = scores - self._centre, min(count, len(self._kind)) - 1
+        norms = np.square(centred).sum(axis=1)
+        estimates = np.column_stack([centred, norms, np.ones(len(scores))]) @ self._terms
+        estimates += by_kind.take(self._kind, axis=1)
+        rounding = 1e-12 * (norms + self._terms[-1].max() + by_kind.max(axis=1))
+        bounds = np.minimum(np.partition(estimates, last, axis=1)[:, last], np.square(radii)) + rounding
+        contends = ~(estimates > bounds[:, None])
+
+        def squared(row: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+            total = by_kind[row, self._kind[candidate]]
+            for ours, theirs in zip(scores.T, self._scores):
+                total += np.square(ours[row] - theirs[candidate])
+            return total
+
+        tied = np.flatnonzero(contends.sum(axis=1) > count)
+        if len(tied):
+            exact = squared(tied[:, None], np.arange(len(self._kind)))
+            contends[tied] = False
+            contends[tied[:, None], np.argpartition(exact, last, axis=1)[:, :count]] = True
+        row, candidate = np.divmod(np.flatnonzero(contends), len(self._kind))
+        distance = np.sqrt(squared(row, candidate))
+        return [each[distance <= radii[row]] for each in (row, candidate, distance)]
+
+
 def _best_in_block(visitors: pa.Table, block: pa.Table, count: int, unlisted: int) -> pa.Table:
-    """Two different levels differ in two indicators, or in one if either is the `unlisted` last level."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(visitors) and len(block):
         scores, levels, radii = _matrix(visitors, "scores"), _matrix(visitors, "levels"), visitors["radius"].to_numpy()
-        their_scores = _matrix(block, "scores").T.copy()
-        kinds, kind = np.unique(_matrix(block, "levels"), axis=0, return_inverse=True)
+        candidates = _Block(block, unlisted)
         for start in range(0, len(visitors), 64):
             some = slice(start, start + 64)
-            own = levels[some, None]
-            squared = ((own != kinds) * (2.0 - (own == unlisted) - (kinds == unlisted))).sum(axis=2)[:, kind]
-            for ours, theirs in zip(scores[some].T, their_scores):
-                squared += np.square(ours[:, None] - theirs)
-            nearest = np.argpartition(squared, min(count, len(block)) - 1, axis=1)[:, :count]
-            distances = np.sqrt(np.take_along_axis(squared, nearest, axis=1))
-            row, place = np.nonzero(distances <= radii[some, None])
-            found.append((start + row, nearest[row, place], distances[row, place]))
+            row, candidate, distance = candidates.nearest(scores[some], levels[some], radii[some], count)
+            found.append((start + row, candidate, distance))
     row, candidate, distance = map(np.concatenate, zip(*found))
     chosen = block.select(["id", "price"]).take(candidate).columns
     return pa.table([visitors["id"].take(row), *chosen, distance], ["id", "train_row_id", "train_price", "distance"])

@@ -1,9 +1,25 @@
 """A k-d tree that cuts feature space into cells, and so decides which rows need to meet."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+# A search moves at most this many pairs of a point and a node down the tree at once.
+PAIRS_PER_STEP = 1 << 13
+
+
+class Boxes(NamedTuple):
+    """Per node of a tree, the corners of the smallest box around its points."""
+
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    def distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """How far each point is from the box of its node. A node without points is infinitely far."""
+        gaps = points - np.minimum(np.maximum(points, self.lowest[nodes]), self.highest[nodes])
+        return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+
 
 class KdTree(NamedTuple):
     """Per node: the `axis` and `threshold` of its cut, and its `lower` child, which the upper one follows.
@@ -36,23 +52,35 @@ class KdTree(NamedTuple):
             node[moving] = self.lower[at] + (points[moving, self.axis[at]] > self.threshold[at])
         return node
 
-    def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a point's index and a cell that is nearer to it than its radius."""
-        found = [(np.empty(0, int), np.empty(0, int))]
-        waiting = [(0, np.arange(len(points)), np.zeros(points.shape))]
+    def boxes(self, cells: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> Boxes:
+        """The box of every node, given the corners of those cells that hold any point."""
+        shape = len(self.lower), lowest.shape[1]
+        boxes = Boxes(np.full(shape, np.inf, np.float32), np.full(shape, -np.inf, np.float32))
+        # The margin keeps every point inside when the corners are rounded to single precision.
+        boxes.lowest[cells] = lowest - 2e-7 * np.abs(lowest) - 1e-30
+        boxes.highest[cells] = highest + 2e-7 * np.abs(highest) + 1e-30
+        for node in np.flatnonzero(self.lower)[::-1]:
+            children = slice(self.lower[node], self.lower[node] + 2)
+            boxes.lowest[node], boxes.highest[node] = boxes.lowest[children].min(0), boxes.highest[children].max(0)
+        return boxes
+
+    def within(self, points: np.ndarray, radii: np.ndarray, boxes: Boxes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, each pair of a point's index and a cell whose box is nearer to it than its radius."""
+        waiting = [(np.arange(len(points)), np.zeros(len(points), int))]
         while waiting:
-            node, indexes, gaps = waiting.pop()
-            is_near = np.sqrt(np.square(gaps).sum(axis=1)) < radii[indexes]
-            indexes, gaps = indexes[is_near], gaps[is_near]
-            if not self.lower[node]:
-                found.append((indexes, np.full(len(indexes), node)))
-            elif len(indexes):
-                above = points[indexes, self.axis[node]] - self.threshold[node]
-                for child, gap in enumerate((above, -above), self.lower[node]):
-                    widened = gaps.copy()
-                    widened[:, self.axis[node]] = np.maximum(gap, gaps[:, self.axis[node]])
-                    waiting.append((child, indexes, widened))
-        return tuple(map(np.concatenate, zip(*found)))
+            indexes, nodes = waiting.pop()
+            if len(indexes) > PAIRS_PER_STEP:
+                waiting += zip(np.array_split(indexes, 2), np.array_split(nodes, 2))
+                continue
+            is_near = boxes.distances(points[indexes], nodes) < radii[indexes]
+            is_cell = self.lower[nodes] == 0
+            if (arrived := is_near & is_cell).any():
+                yield indexes[arrived], nodes[arrived]
+            indexes, nodes = indexes[is_near & ~is_cell], nodes[is_near & ~is_cell]
+            if len(indexes):
+                above = points[indexes, self.axis[nodes]] - self.threshold[nodes]
+                pair, side = np.nonzero(np.column_stack([above, -above]) < radii[indexes, None])
+                waiting.append((indexes[pair], self.lower[nodes[pair]] + side))
 
 
 def _cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:

@@ -3,11 +3,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewright import CARS, training_set
 from pricewright.models import comparables
 from pricewright.models.comparables import Comparables
+from pricewright.models.kd_tree import KdTree
 from pricewright.plans import regressors, training_sql
 from tests import by_hand, made_up
 from tests.comparing import sql_result
@@ -41,6 +43,29 @@ def test_distances_are_the_best_possible(spark, monkeypatch, tmp_path, sample_ro
         assert predictions == pytest.approx([np.mean(prices)] * 7)
 
 
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_row_beside_a_dense_cluster_visits_few_cells_however_many_there_are(size):
+    points = np.column_stack([np.linspace(0, 1, size), np.zeros(size)])
+    tree = KdTree.fit(points, most=200, fewest=4)
+    homes = tree.home(points)
+    cells = np.unique(homes)
+    corners = [np.array([extreme(points[homes == cell], axis=0) for cell in cells]) for extreme in (np.min, np.max)]
+    beside = np.array([[0.5, 1.0]])
+    distances = np.linalg.norm(points - beside, axis=1)
+    best = np.argsort(distances)[:5]
+    found = tree.within(beside, distances[best[-1:]], tree.boxes(cells, *corners))
+    visited = {cell for _, some in found for cell in some}
+    assert set(homes[best]) <= visited and len(visited) <= 2
+
+
+def test_tiny_distances_stay_exact_in_a_block_with_a_far_outlier():
+    scores = [[1e9], *[[at * 1e-7] for at in range(50)]]
+    block = pa.table({"id": range(-1, 50), "scores": scores, "levels": [[0]] * 51, "price": [1.0] * 51})
+    visitor = pa.table({"id": [0], "scores": [[20.2e-7]], "levels": [[0]], "radius": [np.inf]})
+    best = comparables._best_in_block(visitor, block, count=3, unlisted=1).sort_by("distance")
+    assert best["train_row_id"].to_pylist() == [20, 21, 19]
+
+
 def test_fewer_saved_rows_than_places(spark, tmp_path):
     saved = [car(row_id=1, selling_price=10), car(row_id=2, selling_price=30, owner="Second")]
     found = nearest(spark, tmp_path, saved, [car(), car(row_id=9, fuel="Steam")], 5)
