@@ -12,11 +12,12 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.models.blocks import Block, BlockRows
 from pricewright.regressors import lone_levels
 from pricewright.regressors.losses import Loss
-from pricewright.regressors.steps import Penalty, Point, Search, head_sums
+from pricewright.regressors.steps import Penalty, Point, Search, Trial, head_sums
 from pricewright.regressors.tail import Tail
 from pricewright.sources.scratch import materialized
 
@@ -33,7 +34,9 @@ def minimise(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> Da
     frame, absorbed = rows.frame, None
     if len(rows.wide_categories) > 1 and all(search.penalty == Penalty() for search in searches):
         frame, absorbed = lone_levels.uncoupled(rows)
-    with materialized(frame) as located:
+    # A task passes on a long record for each level that it meets, so the rows of a level should lie together.
+    by_width = sorted(rows.wide_categories, key=lambda name: -len(rows.categories[name]))
+    with materialized(frame.sort(*by_width, F.hash(*frame.columns))) as located:
         tail = Tail(replace(rows, frame=located))
         _advance_together(rows, tail, searches, max_passes)
     weights = tail.weights([search.best for search in searches])
@@ -45,13 +48,22 @@ def _advance_together(rows: BlockRows, tail: Tail | None, searches: Sequence[Sea
         points = iter(_measure(rows, tail, searches))
         dampings = {search: search.choose([next(points) for _ in search.trials]) for search in searches}
         wanted = [(search.best, damping) for search in searches for damping in dampings[search]]
-        eliminated = iter(tail.eliminate(wanted) if tail and wanted else [None] * len(wanted))
+        steps = iter(tail.steps(wanted) if tail and wanted else [[point.step(damping)] for point, damping in wanted])
         for search in filter(dampings.get, searches):
-            search.follow([search.best.step(damping, next(eliminated)) for damping in dampings[search]])
+            search.follow(_most_promising([next(steps) for _ in dampings[search]]))
         if all(search.is_over for search in searches):
             return
 
 
+def _most_promising(steps: Sequence[Sequence[Trial]]) -> list[Trial]:
+    """Of the steps by damping and category, those of the category that gains most.
+
+    Convergence is judged by their `gain`, so that is raised to what all categories together have left to gain.
+    """
+    chosen = int(np.argmax([step.gain for step in steps[0]]))
+    return [rivals[chosen]._replace(gain=sum(step.gain for step in rivals)) for rivals in steps]
+
+
 def _measure(rows: BlockRows, tail: Tail | None, searches: Sequence[Search]) -> list[Point]:
     """The point of every trial. Without a tail, whose table each pass replaces, known points are not summed again."""
     trials = [(search, trial) for search in searches for trial in search.trials]

@@ -29,12 +29,16 @@ class Penalty(NamedTuple):
 
 
 class Trial(NamedTuple):
-    """The head's coefficients after a step from `origin`, and its expected `gain`. Infinite damping is no step."""
+    """The head's coefficients after a step from `origin`, and its expected `gain`. Infinite damping is no step.
+
+    Of the levels outside the head, those at the positions in `moving` take part in the step.
+    """
 
     coefficients: np.ndarray
     damping: float = math.inf
     origin: Point | None = None
     gain: float = 0.0
+    moving: range = range(0)
 
 
 def head_sums(features: np.ndarray, terms: RowTerms) -> np.ndarray:

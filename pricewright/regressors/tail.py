@@ -1,9 +1,8 @@
 """The weights of any number of levels during Newton's method, kept in a table and never collected.
 
 Each pass sums, per level and trial, the slope of the level's rows and their curvature against the head's features.
-Each level's equation is then solved for its own weight, which leaves a system of the head's size. A row with several
-tail levels counts its curvature once for each of them. That bounds their interplay from above, so steps still lead
-downhill; with one tail level per row they are exact Newton steps.
+A step moves the head and the levels of one category. These share no row, so each level's equation can be solved for
+its own weight, which leaves a system of the head's size. That is an exact Newton step however many rows a level has.
 
 A level's `record` holds per trial: its weight, its slope and, for each curvature, its own and those against the head.
 """
@@ -28,6 +27,9 @@ from pricewright.sources.scratch import Succession
 _SCHEMA = "position bigint, record array<double>"
 _ARROW_SCHEMA = pa.schema({"position": pa.int64(), "record": pa.list_(pa.float64())})
 
+# A task adds up the records of its batches in this many numbers before it passes them on.
+BUFFERED_VALUES = 1 << 22
+
 
 class Tail:
     """The sums of the latest pass for every level outside the head."""
@@ -59,17 +61,25 @@ class Tail:
         ordered = summed.sort_by([("position", "descending"), ("pos", "ascending")])
         return ordered.column(2).to_numpy().reshape(len(trials), -1)
 
-    def eliminate(self, wanted: Sequence[tuple[Point, float]]) -> Sequence[np.ndarray | None]:
-        """For each point of the latest pass and a damping, what `Point.step` needs to know about the tail."""
+    def steps(self, wanted: Sequence[tuple[Point, float]]) -> list[list[Trial]]:
+        """For each point of the latest pass and a damping, one step for each category whose levels could move."""
         trials, size = self._trials, len(wanted[0][0].gradient) + 1
+        spans = list(self._rows.wide_categories.values())
+
+        def eliminated(records: np.ndarray) -> list[np.ndarray]:
+            solved = (_equations(records[:, point.number], point, damping) for point, damping in wanted)
+            return [(equations.T * inverse) @ equations for equations, inverse, _ in solved]
 
         def products(batch: pa.RecordBatch) -> np.ndarray:
             records = _records(batch, trials)
-            solved = (_equations(records[:, point.number], point, damping) for point, damping in wanted)
-            return np.array([(equations.T * inverse) @ equations for equations, inverse, _ in solved])
+            return np.array([eliminated(records[_is_in(batch, span)]) for span in spans])
 
-        summed = sum_over_batches(self._levels, products)
-        return summed.reshape(-1, size, size) if len(summed) else [None] * len(wanted)
+        shape, summed = (len(spans), len(wanted), size, size), sum_over_batches(self._levels, products)
+        summed = summed.reshape(shape) if len(summed) else np.zeros(shape)
+        return [
+            [point.step(damping, own[at])._replace(moving=span) for span, own in zip(spans, summed)]
+            for at, (point, damping) in enumerate(wanted)
+        ]
 
     def weights(self, points: Sequence[Point]) -> DataFrame:
         """Each level's `position` and its `weights` at these points of the latest pass."""
@@ -82,6 +92,11 @@ def _records(batch: pa.RecordBatch, trials: int) -> np.ndarray:
     return batch["record"].flatten().to_numpy().reshape(len(batch), trials, -1)
 
 
+def _is_in(batch: pa.RecordBatch, span: range) -> np.ndarray:
+    positions = batch["position"].to_numpy()
+    return (positions >= span.start) & (positions < span.stop)
+
+
 def _batch(positions: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     lists = pa.FixedSizeListArray.from_arrays(records.ravel(), math.prod(records.shape[1:]))
     return pa.record_batch({"position": positions, "record": lists}).cast(_ARROW_SCHEMA)
@@ -95,7 +110,7 @@ def _equations(records: np.ndarray, point: Point, damping: float) -> tuple[np.nd
     (l2, l1), weight = point.penalty, records[:, 0]
     gradient = records[:, 1] + 2 * l2 * weight
     sign = np.sign(np.where(weight != 0, weight, -gradient))
-    curvatures = records[:, 2:].reshape(len(records), len(point.hessians), -1)
+    curvatures = records[:, 2:].reshape(len(records), len(point.hessians), len(point.gradient) + 1)
     damped = curvatures[:, 0] + damping * curvatures[:, -1]
     own = damped[:, 0] + 2 * l2
     inverse = 1 / np.where((own > 0) & ((weight != 0) | (np.abs(gradient) >= l1)), own, np.inf)
@@ -114,17 +129,47 @@ def _stepped_weights(
 
     for batch in batches:
         records = _records(batch, earlier)
-        weights = [stepped(records[:, trial.origin.number], trial) for trial in trials]
+        before = [records[:, trial.origin.number] for trial in trials]
+        weights = [
+            np.where(_is_in(batch, trial.moving), stepped(own, trial), own[:, 0]) for own, trial in zip(before, trials)
+        ]
         yield _batch(batch["position"], np.column_stack(weights))
 
 
+class _RecordBuffer:
+    """Adds up one task's records by level, in bounded memory."""
+
+    def __init__(self):
+        self._positions, self._records = np.empty(0, int), np.empty(0)
+
+    def add(self, positions: np.ndarray, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Take the records of distinct levels. Yields the earlier ones if there is no room for both."""
+        _, own, slots = np.intersect1d(positions, self._positions, assume_unique=True, return_indices=True)
+        if len(own):
+            self._records[slots, :, 1:] += records[own, :, 1:]
+            positions, records = np.delete(positions, own), np.delete(records, own, axis=0)
+        if len(self._positions) + len(positions) > len(self._records):
+            yield from self.flush()
+            room = max(BUFFERED_VALUES // records[0].size, len(records))
+            self._records = np.empty((room, *records.shape[1:]))
+        if len(positions):
+            self._records[len(self._positions) :][: len(positions)] = records
+            self._positions = np.append(self._positions, positions)
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        """Yield all records and forget them."""
+        if len(self._positions):
+            yield _batch(self._positions, self._records[: len(self._positions)])
+        self._positions, self._records = np.empty(0, int), np.empty(0)
+
+
 def _task_records(
     read: Callable[[pa.RecordBatch], Block],
     categories: Sequence[str],
     trials: Sequence[tuple[Loss, np.ndarray]],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    head = 0
+    head, buffer = 0, _RecordBuffer()
     for block in map(read, batches):
         weights = np.zeros((*block.tail.shape, len(trials)))
         for at, name in enumerate(categories):
@@ -134,17 +179,19 @@ def _task_records(
         order = np.argsort(block.tail[row, category])
         row, category = row[order], category[order]
         positions, firsts = np.unique(block.tail[row, category], return_index=True)
-        coupled = np.column_stack([(block.tail >= 0).sum(axis=1), block.features])[row]
+        coupled = np.vstack([np.ones(len(row)), block.features.T.take(row, axis=1)])
 
         sums, records = [], []
         with np.errstate(over="ignore", invalid="ignore"):
             for (loss, coefficients), own in zip(trials, np.moveaxis(weights, 2, 0)):
                 terms = loss.terms(block, block.features @ coefficients + own.sum(axis=1))
                 sums.append(head_sums(block.features, terms))
-                by_row = np.column_stack([terms.slope[row], *(coupled * each[row, None] for each in terms.curvatures)])
-                records.append(np.column_stack([own[row, category][firsts], np.add.reduceat(by_row, firsts)]))
+                by_row = [terms.slope[row], *(coupled * each[row] for each in terms.curvatures)]
+                by_level = [np.add.reduceat(each, firsts, axis=-1) for each in by_row]
+                records.append(np.vstack([own[row, category][firsts], *by_level]).T)
             head = head + np.array(sums)
-        yield _batch(positions, np.stack(records, axis=1))
+        yield from buffer.add(positions, np.stack(records, axis=1))
+    yield from buffer.flush()
     if np.ndim(head):
         yield _batch(-1 - np.arange(len(trials)), head)
 
