@@ -1,5 +1,6 @@
 """Tree ensembles and other regressors of MLlib, on the assembled features."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from inspect import signature
@@ -17,6 +18,9 @@ from pricewright.models.training_set import TrainingSet
 from pricewright.regressors.base import Regressor
 from pricewright.sources.scratch import checkpoint_folder
 
+# MLlib caches a task's rows as one block of objects, at some hundred bytes a row.
+ROWS_PER_TASK = 250_000
+
 # A fit keeps its own copy of all rows in the executors' memory, so fits from several threads take turns.
 _one_fit_at_a_time = Lock()
 
@@ -87,9 +91,20 @@ def _fit(estimator: Estimator, data: TrainingSet) -> Fit:
     def labelled(encoded: DataFrame) -> DataFrame:
         return data.preparation.assemble(encoded).select(FEATURES, label)
 
-    rows = labelled(data.encoded())
+    rows = labelled(_in_small_parts(data))
     with _one_fit_at_a_time:
         fitted = estimator.setFeaturesCol(FEATURES).fit(rows)
     metrics = error_metrics(col("prediction"), col("label"), "row_count", "mse", "r2_score")
     quality = fitted.transform(labelled(data.encoded())).agg(*metrics).first()
     return Fit(MLlibModel(data.preparation, fitted), *quality)
+
+
+def _in_small_parts(data: TrainingSet) -> DataFrame:
+    """The encoded rows, in partitions of about `ROWS_PER_TASK` at most.
+
+    Spark sizes partitions by their bytes in Parquet, where a row takes a twentieth of what it takes in MLlib's cache.
+    """
+    encoded, parts = data.encoded(), math.ceil(data.size / ROWS_PER_TASK)
+    if parts <= min(data.rows.rdd.getNumPartitions(), len(data.rows.inputFiles())):
+        return encoded
+    return encoded.repartition(parts, col(data.layout.order))
