@@ -107,4 +107,6 @@ def _in_small_parts(data: TrainingSet) -> DataFrame:
     encoded, parts = data.encoded(), math.ceil(data.size / ROWS_PER_TASK)
     if parts <= min(data.rows.rdd.getNumPartitions(), len(data.rows.inputFiles())):
         return encoded
-    return encoded.repartition(parts, col(data.layout.order))
+    # Resampling follows the order of the rows, so a task that is run again must see the same one.
+    order = col(data.layout.order)
+    return encoded.repartition(parts, order).sortWithinPartitions(order)

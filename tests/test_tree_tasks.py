@@ -20,3 +20,14 @@ def test_boosting_gets_every_row_in_partitions_of_bounded_size(spark, monkeypatc
     with training_set(made_up.frame(spark, made_up.listings(500)), CARS) as data:
         assert mllib.BoostedTrees(trees=2).fit(data).rows == sum(sizes) == data.size > 200
     assert max(sizes) < 90
+
+
+def test_a_forest_of_many_tasks_is_the_same_in_whatever_order_the_rows_arrive(spark, monkeypatch):
+    monkeypatch.setattr(mllib, "ROWS_PER_TASK", 60)
+
+    def error(partitions: int) -> float:
+        with training_set(made_up.frame(spark, made_up.listings(500)), CARS) as data:
+            data.rows = data.rows.repartition(partitions)
+            return mllib.RandomForest(trees=3, max_depth=3).fit(data).mse
+
+    assert abs(error(1) / error(3) - 1) < 1e-9
