@@ -19,7 +19,7 @@ SHINGLES_PER_FLUSH = 1 << 20
 TEXT_BYTES_PER_BUCKET = 6 << 20
 
 _TALLY = np.dtype([("doc_id", np.int64), ("size", np.int64), ("shared", np.int64)])
-_POSTINGS = arrays.Parcels(shingle=np.uint64, doc_id=np.int64, tally=_TALLY)
+_POSTINGS = arrays.Parcels(shingle=np.uint32, doc_id=np.int64, tally=_TALLY)
 
 
 def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -37,10 +37,11 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
 
 
 def sharing(texts: DataFrame, words: int, text_bytes: int) -> DataFrame:
-    """Per `doc_id`, the `size` of its set and how many of its shingles are `shared` with any other row.
+    """Per `doc_id`, the `size` of its set and at most how many of its shingles are `shared` with any other row.
 
     A task posts a shingle for at most two of its documents and credits the others itself, so a shingle that is in
-    every document does not crowd its bucket.
+    every document does not crowd its bucket. Within a bucket, half of the hash tells shingles apart. That halves the
+    shuffle; about one in 4,000 then counts as shared although it is not, but no shared one is missed.
     """
     buckets = bucket_count(texts.sparkSession, text_bytes, TEXT_BYTES_PER_BUCKET)
     bound_arrow_batches(texts.sparkSession)
@@ -55,7 +56,8 @@ def sharing(texts: DataFrame, words: int, text_bytes: int) -> DataFrame:
             row, order = np.repeat(np.arange(len(sizes)), sizes), np.argsort(shingles)
             ascending, posted = shingles[order], np.ones(len(shingles), bool)
             posted[order[2:][ascending[2:] == ascending[:-2]]] = False
-            yield _POSTINGS.pack(shingles[posted], buckets, shingle=shingles[posted], doc_id=doc_ids[row[posted]])
+            hashes = arrays.mix(shingles[posted])
+            yield _POSTINGS.pack(hashes, buckets, shingle=hashes >> np.uint64(32), doc_id=doc_ids[row[posted]])
             credited = np.bincount(row[~posted], minlength=len(sizes))
             tallies = np.rec.fromarrays([doc_ids, sizes, credited], dtype=_TALLY)
             yield _POSTINGS.pack(arrays.mix(doc_ids), buckets, tally=tallies)
