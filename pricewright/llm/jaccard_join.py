@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm import shingles
 from pricewright.llm.components import connected_components
-from pricewright.llm.selection import with_ids, without_ids
+from pricewright.llm.selection import thinned_to_ids, with_ids, without_ids
 from pricewright.llm.tables import Stored, attach, identified_texts, stored, stored_result
 
 # A document requires at most this many shared prefix shingles.
@@ -240,11 +240,19 @@ class _PrefixJoin:
         pair = [probe["doc_id"].alias("left"), other["doc_id"].alias("right"), probe["matches"].alias("matches")]
         return in_prefixes.groupBy(*pair).count().where(F.col("count") >= F.col("matches")).select("left", "right")
 
+    def _sets_of(self, ids: Stored) -> Stored:
+        """At least the sets of these documents. If sets must be shuffled, the others are left behind."""
+        if self._sets.fits_broadcast or not ids.rows:
+            return self._sets
+        return self._sets._replace(table=thinned_to_ids(self._sets.table, ids))
+
     def _link(self, pairs: DataFrame) -> None:
         """Verify the pairs on their whole sets, and merge the components that they connect."""
-        pairs = stored(pairs).table
+        listed = stored(pairs)
+        pairs = listed.table
         for end in ("right", "left"):
-            whole_set = self._sets.select(F.col("doc_id").alias(end), F.struct("size", "shared").alias(f"{end}_set"))
+            sets = self._sets_of(listed.select(F.col(end).alias("doc_id")))
+            whole_set = sets.select(F.col("doc_id").alias(end), F.struct("size", "shared").alias(f"{end}_set"))
             pairs = attach(pairs, whole_set, [end], rows_per_key=self._sets.rows)
         overlap = F.size(F.array_intersect("left_set.shared", "right_set.shared"))
         needed = _ceiling(self._pair_share, F.col("left_set.size") + F.col("right_set.size"))

@@ -13,6 +13,11 @@ def with_ids(docs: DataFrame, ids: Stored) -> DataFrame:
     return _filter_join(possible, ids, "left_semi")
 
 
+def thinned_to_ids(docs: DataFrame, ids: Stored) -> DataFrame:
+    """The rows whose `doc_id` is among the ids, and perhaps a few others. No row is shuffled."""
+    return with_ids(docs, ids) if ids.fits_broadcast else _split(docs, ids)[0]
+
+
 def without_ids(docs: DataFrame, ids: Stored) -> DataFrame:
     """The rows whose `doc_id` is null or not among the ids."""
     possible, others = _split(docs, ids)

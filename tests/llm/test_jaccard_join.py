@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from pricewright.llm import jaccard_join, queries
+from pricewright.llm import jaccard_join, queries, tables
 from pricewright.llm.components import connected_components
 from pricewright.llm.jaccard_join import drop_near_copies, similarity_classes
 from pricewright.sources.tables import small_table
@@ -77,6 +77,22 @@ def test_a_large_group_costs_few_verifications_and_keeps_one_document(spark, mon
     assert sum(verified) < 2 * 600
 
 
+def test_only_the_sets_of_candidate_pairs_are_shuffled_for_verification(spark, monkeypatch):
+    draw, moved, attach = random.Random(6), [], jaccard_join.attach
+
+    def counting(rows, entries, keys, *others, **settings):
+        if keys in (["left"], ["right"]):
+            moved.append((entries.fits_broadcast, entries.table.count()))
+        return attach(rows, entries, keys, *others, **settings)
+
+    monkeypatch.setattr(jaccard_join, "attach", counting)
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 10_000)
+    bases = [prose(draw, 200) for _ in range(20)]
+    rows = list(enumerate([*bases, *[f"{base} more" for base in bases]]))
+    assert sorted(similarity_classes(documents(spark, rows)).collect()) == by_all_pairs(rows, 5, "0.8")
+    assert moved == [(False, 20), (False, 20)]
+
+
 def test_long_chains_and_stars_are_contracted_over_several_tasks(spark, tiny_limits):
     links = [*[(at, at + 1) for at in range(150)], *[(1000, at) for at in range(500, 600)], (2000, 2001)]
     random.Random(5).shuffle(links)
