@@ -37,7 +37,7 @@ def minimise(rows: BlockRows, searches: Sequence[Search], max_passes: int) -> Da
     # A task passes on a long record for each level that it meets, so the rows of a level should lie together.
     by_width = sorted(rows.wide_categories, key=lambda name: -len(rows.categories[name]))
     with materialized(frame.sort(*by_width, F.hash(*frame.columns))) as located:
-        tail = Tail(replace(rows, frame=located))
+        tail = Tail(replace(rows, frame=located), together=not all(search.penalty.l2 for search in searches))
         _advance_together(rows, tail, searches, max_passes)
     weights = tail.weights([search.best for search in searches])
     return weights if absorbed is None else lone_levels.restored(weights, absorbed, len(searches))

@@ -3,6 +3,8 @@
 Each pass sums, per level and trial, the slope of the level's rows and their curvature against the head's features.
 A step moves the head and the levels of one category. These share no row, so each level's equation can be solved for
 its own weight, which leaves a system of the head's size. That is an exact Newton step however many rows a level has.
+Without a squared penalty, categories that take turns can stall, so all move together. A row then counts its curvature
+once for each of its tail levels. That bounds their interplay from above, so steps still lead downhill.
 
 A level's `record` holds per trial: its weight, its slope and, for each curvature, its own and those against the head.
 """
@@ -34,8 +36,9 @@ BUFFERED_VALUES = 1 << 22
 class Tail:
     """The sums of the latest pass for every level outside the head."""
 
-    def __init__(self, rows: BlockRows):
+    def __init__(self, rows: BlockRows, together: bool):
         self._rows = rows
+        self._together = together
         self._tables = Succession(rows.frame.sparkSession)
         self._levels: DataFrame | None = None
         self._trials = 0
@@ -50,7 +53,8 @@ class Tail:
                 weights = own.mapInArrow(stepped, _SCHEMA).toDF(name, f"weights_{name}")
                 rows = lookup(rows, weights, [name], table_bytes=len(span) * (64 + 8 * len(trials)))
         tried = [(loss, trial.coefficients) for loss, trial in trials]
-        summarise = partial(_task_records, self._rows.reader(), list(self._rows.categories), tried)
+        categories = list(self._rows.categories)
+        summarise = partial(_task_records, self._rows.reader(), categories, tried, together=self._together)
         records = few_tasks(rows).mapInArrow(summarise, _SCHEMA)
         by_level = records.repartition("position").sortWithinPartitions("position")
         table = self._tables.replace(by_level.mapInArrow(partial(_added_up, len(trials)), _SCHEMA))
@@ -65,6 +69,8 @@ class Tail:
         """For each point of the latest pass and a damping, one step for each category whose levels could move."""
         trials, size = self._trials, len(wanted[0][0].gradient) + 1
         spans = list(self._rows.wide_categories.values())
+        if self._together:
+            spans = [range(max(span.stop for span in spans))]
 
         def eliminated(records: np.ndarray) -> list[np.ndarray]:
             solved = (_equations(records[:, point.number], point, damping) for point, damping in wanted)
@@ -168,6 +174,7 @@ def _task_records(
     categories: Sequence[str],
     trials: Sequence[tuple[Loss, np.ndarray]],
     batches: Iterator[pa.RecordBatch],
+    together: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     head, buffer = 0, _RecordBuffer()
     for block in map(read, batches):
@@ -179,7 +186,8 @@ def _task_records(
         order = np.argsort(block.tail[row, category])
         row, category = row[order], category[order]
         positions, firsts = np.unique(block.tail[row, category], return_index=True)
-        coupled = np.vstack([np.ones(len(row)), block.features.T.take(row, axis=1)])
+        moving = (block.tail >= 0).sum(axis=1)[row] if together else np.ones(len(row))
+        coupled = np.vstack([moving, block.features.T.take(row, axis=1)])
 
         sums, records = [], []
         with np.errstate(over="ignore", invalid="ignore"):
